@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampyard.cleaning.sessions import Detail
 from ampyard.forecasting import backtest, outlook, series
 from ampyard.reporting.measures import forecast_measures
 from ampyard.session import materialize
@@ -9,66 +10,73 @@ from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
 
 
+def _demand(spark: SparkSession, source: str) -> DataFrame:
+    return models_over(spark, source, "city_daily_demand", detail=Detail.TIMES)[0]
+
+
+def _cities(spark: SparkSession, source: str) -> DataFrame:
+    return models_over(spark, source, "dim_city")[0]
+
+
 def city_daily_series(spark: SparkSession, source: str) -> DataFrame:
     """Each city's session counts as a gapless daily series."""
-    return series.daily_series(*models_over(spark, source, "city_daily_demand"))
+    return series.daily_series(_demand(spark, source))
 
 
 def top_cities_rolling_mean(spark: SparkSession, source: str) -> DataFrame:
     """The seven-day rolling mean of sessions in the two busiest cities."""
-    return series.top_cities_rolling_mean(*models_over(spark, source, "city_daily_demand"))
+    counts = materialize(_demand(spark, source).select("city_key", "city_name", "date", "sessions_count"))
+    return series.top_cities_rolling_mean(counts)
 
 
 def holt_winters_fit(spark: SparkSession, source: str) -> DataFrame:
     """Every city's plain and damped Holt-Winters model with weekly seasonality."""
-    return outlook.holt_winters_fits(*models_over(spark, source, "city_daily_demand"))
+    return outlook.holt_winters_fits(_demand(spark, source))
 
 
 def baseline_forecasts(spark: SparkSession, source: str) -> DataFrame:
     """Each city's next 30 days by the three simple baselines that a fitted model must beat."""
-    return outlook.baseline_forecasts(*models_over(spark, source, "city_daily_demand"))
+    return outlook.baseline_forecasts(_demand(spark, source))
 
 
 def demand_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save each city's Holt-Winters forecast for the next 30 days."""
-    forecast = outlook.demand_forecast(*models_over(spark, source, "city_daily_demand", "dim_city"))
+    forecast = outlook.demand_forecast(_demand(spark, source), _cities(spark, source))
     return Results(spark, output).save("demand_forecast", forecast)
 
 
 def forecast_network_total(spark: SparkSession, source: str) -> DataFrame:
     """The city forecasts added up to one network forecast per day."""
-    forecast = outlook.demand_forecast(*models_over(spark, source, "city_daily_demand", "dim_city"))
+    forecast = outlook.demand_forecast(_demand(spark, source), _cities(spark, source))
     return forecast_measures(forecast, ["date"])
 
 
 def forecast_outlook(spark: SparkSession, source: str) -> DataFrame:
     """Each city's mean forecast for the next 30 days beside its mean of the last 30."""
-    return outlook.forecast_outlook(*models_over(spark, source, "city_daily_demand", "dim_city"))
+    return outlook.forecast_outlook(_demand(spark, source), _cities(spark, source))
 
 
 def actuals_with_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each city's actual daily sessions continued by its forecast, as one tagged series."""
-    demand, cities = models_over(spark, source, "city_daily_demand", "dim_city")
-    counts = materialize(demand.select("city_key", "date", "sessions_count"))
-    return outlook.actuals_with_forecast(counts, outlook.demand_forecast(counts, cities))
+    counts = materialize(_demand(spark, source).select("city_key", "date", "sessions_count"))
+    return outlook.actuals_with_forecast(counts, outlook.demand_forecast(counts, _cities(spark, source)))
 
 
 def baseline_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Backtest the three baselines per city from rolling origins, 30 days ahead."""
-    return backtest.run_backtest(*models_over(spark, source, "city_daily_demand"), fitted=[])
+    return backtest.run_backtest(_demand(spark, source), fitted=[])
 
 
 def forecast_backtest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Backtest all five models per city from rolling origins, and save the rows with a verdict."""
-    return backtest.save_backtest(*models_over(spark, source, "city_daily_demand"), Results(spark, output))
+    return backtest.save_backtest(_demand(spark, source), Results(spark, output))
 
 
 def forecast_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """The five models ranked by their backtest error over all cities and origins."""
-    return backtest.model_scores(backtest.run_backtest(*models_over(spark, source, "city_daily_demand")))
+    return backtest.model_scores(backtest.run_backtest(_demand(spark, source)))
 
 
 def forecast_city_wape(spark: SparkSession, source: str) -> DataFrame:
     """Per city, the backtest error of Holt-Winters beside that of the four-week weekday mean."""
-    errors = backtest.run_backtest(*models_over(spark, source, "city_daily_demand"), fitted=["holt_winters"])
-    return backtest.city_wape(errors)
+    return backtest.city_wape(backtest.run_backtest(_demand(spark, source), fitted=["holt_winters"]))
