@@ -11,10 +11,11 @@ from ampyard.operators.gaps import interpolate, previous_known
 def _daily_feed(raw: DataFrame, series: str, *values: Column) -> DataFrame:
     """One row per series and valid date. A feed only ever repeats a day unchanged."""
     typed = raw.select(series, parse_day(F.col("date")).alias("date"), *values)
-    return typed.where(F.col("date").isNotNull()).dropDuplicates([series, "date"])
+    return typed.where("date is not null").dropDuplicates([series, "date"])
 
 
 def clean_cities(raw: DataFrame) -> DataFrame:
+    """The hand-kept city list with exact coordinates and population."""
     return raw.withColumns(
         {
             "latitude": to_decimal("latitude", 9, 5),
@@ -25,10 +26,12 @@ def clean_cities(raw: DataFrame) -> DataFrame:
 
 
 def clean_traffic(raw: DataFrame) -> DataFrame:
+    """One congestion reading per city and day."""
     return _daily_feed(raw, "city_key", to_decimal("congestion_index", 6, 1).alias("congestion_index"))
 
 
 def clean_energy_prices(raw: DataFrame) -> DataFrame:
+    """One wholesale price per country and day."""
     return _daily_feed(raw, "country_code", to_decimal("price_eur_per_mwh", 8, 2).alias("price_eur_per_mwh"))
 
 
@@ -51,21 +54,20 @@ def weather_readings(raw: DataFrame) -> DataFrame:
     return _daily_feed(raw, "city_key", *weather_values())
 
 
-def _mark_filled(filled: DataFrame) -> DataFrame:
-    return filled.withColumn("was_filled", F.col("was_filled") & F.col("temp_avg_c").isNotNull())
-
-
 def interpolate_temperatures(readings: DataFrame) -> DataFrame:
     """Fill each city's missing temperatures from the readings around them, and mark them `was_filled`."""
-    marked = readings.withColumn("was_filled", F.col("temp_avg_c").isNull())
-    return _mark_filled(interpolate(marked, "temp_avg_c", "city_key", "date"))
+    marked = readings.withColumn("was_filled", F.isnull("temp_avg_c"))
+    filled = interpolate(marked, "temp_avg_c", "city_key", "date")
+    return filled.withColumn("was_filled", F.col("was_filled") & F.isnotnull("temp_avg_c"))
 
 
 def forward_fill_temperatures(readings: DataFrame) -> DataFrame:
     """Fill missing temperatures from the past alone, so that later days never change a row."""
-    latest = previous_known(F.col("temp_avg_c"), "city_key", "date")
-    return _mark_filled(readings.withColumns({"was_filled": F.col("temp_avg_c").isNull(), "temp_avg_c": latest}))
+    supplied = F.when(F.isnull("temp_avg_c"), previous_known("temp_avg_c", "city_key", "date"))
+    filled = {"temp_avg_c": F.coalesce("temp_avg_c", "supplied"), "was_filled": F.isnotnull("supplied")}
+    return readings.withColumn("supplied", supplied).withColumns(filled).drop("supplied")
 
 
 def clean_weather(raw: DataFrame) -> DataFrame:
-    return interpolate_temperatures(weather_readings(raw)).drop("was_filled")
+    """One typed reading per city and day, with missing temperatures interpolated."""
+    return interpolate(weather_readings(raw), "temp_avg_c", "city_key", "date")

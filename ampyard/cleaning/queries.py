@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.cleaning import defects, feeds, sessions
+from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources, write_clean_sources
 from ampyard.session import materialize, output_folder
 from ampyard.sources.raw import RawSources
@@ -43,7 +44,7 @@ def weather_forward_fill(spark: SparkSession, source: str) -> DataFrame:
 
 def number_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Gapless serial numbers for all clean sessions, in order of start time."""
-    return sessions.number_sessions(CleanSources.over(spark, source)["charging_sessions"])
+    return sessions.number_sessions(CleanSources.over(spark, source, Detail.TIMES)["charging_sessions"])
 
 
 def inject_session_defects(

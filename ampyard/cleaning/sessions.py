@@ -1,11 +1,13 @@
 """Cleaning the billing records of charging sessions.
 
-The first copy delivered speaks for its session. It is chosen before any value is judged, so a session
+The first copy delivered speaks for its session. It is chosen before any value is looked at, so a session
 whose first copy is unusable is dropped, and a later copy can never change what was once loaded.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from enum import Enum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,79 +18,109 @@ from ampyard.functions.text import canonical_label
 from ampyard.operators.copies import earliest_copy, surplus_copies
 from ampyard.operators.joins import lookup
 from ampyard.operators.ranking import with_position
+from ampyard.session import materialize
+from ampyard.sources.schemas import CLEAN, as_struct
 
 # A missing meter reading is estimated at this share of rated power, up to one large battery.
 LOAD_FACTOR = Decimal("0.85")
 MAX_ESTIMATE_KWH = 95
-# Payment methods whose proper spelling isn't title case.
-PAYMENT_SPELLINGS = {"Rfid Card": "RFID Card"}
+# How the usual payment methods are spelled once cleaned.
+PAYMENT_METHODS = ("App", "RFID Card", "Contactless Card", "Ad-Hoc Qr")
 SERIAL_FORMAT = "SESS-%07d"
 
 
+class Detail(Enum):
+    """How much of each billing record a job needs; the value names the trailing fields it does without.
+
+    Copies are compared field by field, so Spark can't tell by itself that these needn't be read or shuffled.
+    """
+
+    FULL = ()
+    AMOUNTS = ("connector_type", "payment_method")
+    TIMES = ("energy_kwh", "cost_eur", "connector_type", "payment_method")
+
+
 def first_copies(raw: DataFrame, count_as: str | None = None) -> DataFrame:
     """The raw record that speaks for each session."""
     return earliest_copy(raw, "session_id", "ingested_at", count_as)
 
 
-def typed_values() -> dict[str, Column]:
-    """A raw record's time and numbers in their cleaned types, null where they can't be read."""
-    return {
-        "start_time": parse_billing_time(F.col("start_time")),
-        "duration_min": to_decimal("duration_min", 8, 1),
-        "energy_kwh": to_decimal("energy_kwh", 8, 2),
-        "cost_eur": to_decimal("cost_eur", 8, 2),
-    }
+def typed_times() -> dict[str, Column]:
+    """A raw record's start and duration in their cleaned types, null where they can't be read."""
+    return {"start_time": parse_billing_time("start_time"), "duration_min": to_decimal("duration_min", 8, 1)}
+
+
+def typed_amounts() -> dict[str, Column]:
+    """A raw record's energy and cost in their cleaned types, null where they can't be read."""
+    return {name: to_decimal(name, 8, 2) for name in ("energy_kwh", "cost_eur")}
 
 
 def drop_reason() -> Column:
     """Why a raw record is unusable, or null if it is usable."""
-    values = typed_values()
-    has_duration = (values["duration_min"] > 0).eqNullSafe(True)
-    return F.when(values["start_time"].isNull(), "bad_timestamp").when(~has_duration, "bad_duration")
+    times = typed_times()
+    has_duration = (times["duration_min"] > 0).eqNullSafe(True)
+    return F.when(times["start_time"].isNull(), "bad_timestamp").when(~has_duration, "bad_duration")
 
 
 def usable_date() -> Column:
     """The session date of a raw record, or null if it is unusable."""
-    return F.when(drop_reason().isNull(), typed_values()["start_time"].cast("date"))
+    times = typed_times()
+    return F.when(times["duration_min"] > 0, times["start_time"].cast("date"))
 
 
-def repair_sessions(records: DataFrame, stations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Clean records that are already one per session; the `keep` columns are passed along."""
-    usable = records.withColumns(typed_values()).where("start_time is not null and duration_min > 0")
-    power = stations.select("station_id", "power_kw")
-    rated = lookup(usable, power, ["station_id"], spread_by="session_id", only=F.col("energy_kwh").isNull())
+def _usable(records: DataFrame) -> DataFrame:
+    timed = records.withColumns(typed_times()).where("start_time is not null and duration_min > 0")
+    return timed.withColumns({"session_date": day_of("start_time"), "session_hour": F.hour("start_time")})
+
+
+@cache
+def _estimated_energy() -> Column:
     drawn = rounded_quotient(F.col("duration_min") * F.col("power_kw") * F.lit(LOAD_FACTOR), F.lit(60), 2)
-    estimate = F.when(drawn > MAX_ESTIMATE_KWH, MAX_ESTIMATE_KWH).otherwise(drawn).try_cast("decimal(8,2)")
-    return rated.select(
-        "session_id",
-        "station_id",
-        "city_key",
-        "start_time",
-        day_of("start_time").alias("session_date"),
-        F.hour("start_time").alias("session_hour"),
-        "duration_min",
-        F.coalesce("energy_kwh", estimate).alias("energy_kwh"),
-        F.abs("cost_eur").alias("cost_eur"),
-        "connector_type",
-        canonical_label(F.col("payment_method"), PAYMENT_SPELLINGS).alias("payment_method"),
-        *keep,
-    )
-
-
-def clean_sessions(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    return F.when(drawn > MAX_ESTIMATE_KWH, MAX_ESTIMATE_KWH).otherwise(drawn).try_cast("decimal(8,2)")
+
+
+def _repair_amounts(sessions: DataFrame, stations: DataFrame) -> DataFrame:
+    typed, power = sessions.withColumns(typed_amounts()), stations.select("station_id", "power_kw")
+    rated = lookup(typed, power, ["station_id"], spread_by="session_id", only=F.isnull("energy_kwh"))
+    energy = F.coalesce("energy_kwh", _estimated_energy())
+    return rated.withColumns({"energy_kwh": energy, "cost_eur": F.abs("cost_eur")})
+
+
+def repair_sessions(
+    records: DataFrame, stations: DataFrame, keep: Sequence[str] = (), detail: Detail = Detail.FULL
+) -> DataFrame:
+    """Clean records that are already one per session; the `keep` columns are passed along."""
+    sessions = _usable(records)
+    if detail is not Detail.TIMES:
+        sessions = _repair_amounts(sessions, stations)
+    if detail is Detail.FULL:
+        sessions = sessions.withColumn("payment_method", canonical_label("payment_method", PAYMENT_METHODS))
+    columns = [name for name in as_struct(CLEAN["charging_sessions"]).names if name not in detail.value]
+    return sessions.selectExpr(*columns, *keep)
+
+
+def clean_sessions(raw: DataFrame, stations: DataFrame, detail: Detail = Detail.FULL) -> DataFrame:
     """One repaired row per usable session; `stations` are the cleaned ones and give rated power."""
-    return repair_sessions(first_copies(raw), stations)
+    return repair_sessions(first_copies(raw.drop(*detail.value)), stations, detail=detail)
 
 
 def rejected_sessions(raw: DataFrame) -> DataFrame:
-    """Every raw record that `clean_sessions` doesn't keep, with the `reason`."""
+    """Every raw record that `clean_sessions` doesn't keep, with the `reason`.
+
+    The few sessions that are repeated or unusable are found first, and only their copies are compared.
+    """
     shown = ["session_id", "station_id", "start_time", "duration_min", "cost_eur", "ingested_at"]
-    chosen = first_copies(raw).select(*shown)
-    duplicates = surplus_copies(raw.select(*shown), chosen).withColumn("reason", F.lit("duplicate"))
-    return duplicates.unionByName(chosen.withColumn("reason", drop_reason()).dropna(subset="reason"))
+    chosen = first_copies(raw.drop(*Detail.AMOUNTS.value), "copies").withColumn("reason", drop_reason())
+    troubled = materialize(chosen.where("copies > 1 or reason is not null"))
+    repeated = troubled.where("copies > 1")
+    copies = lookup(raw, repeated.select("session_id", "copies"), ["session_id"], spread_by="ingested_at")
+    duplicates = surplus_copies(copies.dropna(subset="copies").select(*shown), repeated.select(*shown))
+    unusable = troubled.dropna(subset="reason").select(*shown, "reason")
+    return duplicates.withColumn("reason", F.lit("duplicate")).unionByName(unusable)
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
     """Gapless serial numbers over all sessions, in order of start time."""
-    numbered = with_position(sessions.select("session_id", "start_time"), ["start_time", "session_id"], "serial")
+    starts = sessions.select("session_id", "start_time")
+    numbered = with_position(starts, ["start_time", "session_id"], "serial")
     return numbered.withColumn("serial_id", F.format_string(SERIAL_FORMAT, "serial"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.cleaning import feeds, sessions
+from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.stations import clean_stations
+from ampyard.functions.numbers import or_zero
 from ampyard.session import concurrently, materialize, small_table
 from ampyard.sources.markdown import markdown_table, write_report
 from ampyard.sources.raw import RawSources, Tables
@@ -26,19 +28,19 @@ _CLEANERS = {
 class CleanSources:
     """The cleaned sources by name, as lazy DataFrames over the raw extracts."""
 
-    def __init__(self, raw: Tables):
-        self._raw = raw
+    def __init__(self, raw: Tables, detail: Detail = Detail.FULL):
+        self._raw, self._detail = raw, detail
         self._cleaned: dict[str, DataFrame] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, source: str) -> "CleanSources":
-        return cls(RawSources(spark, source))
+    def over(cls, spark: SparkSession, source: str, detail: Detail = Detail.FULL) -> "CleanSources":
+        return cls(RawSources(spark, source), detail)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cleaned:
             raw = self._raw[f"{name}_raw"]
             if name == "charging_sessions":
-                self._cleaned[name] = sessions.clean_sessions(raw, self["stations"])
+                self._cleaned[name] = sessions.clean_sessions(raw, self["stations"], self._detail)
             else:
                 self._cleaned[name] = _CLEANERS[name](raw)
         return self._cleaned[name]
@@ -52,8 +54,8 @@ def cleaned_csv(spark: SparkSession, folder: str, name: str) -> Table:
 def session_fixes(chosen: DataFrame) -> DataFrame:
     """Count what cleaning does to the first copies, each of which knows its number of `copies`."""
     timed = F.col("start_time").isNotNull()
-    rows_in = F.coalesce(F.sum("copies"), F.lit(0))
-    return chosen.withColumns(sessions.typed_values()).agg(
+    rows_in = or_zero(F.sum("copies"))
+    return chosen.withColumns(sessions.typed_times() | sessions.typed_amounts()).agg(
         rows_in.alias("rows_in"),
         (rows_in - F.count("*")).alias("duplicates_removed"),
         F.count_if(~timed).alias("bad_timestamps"),
@@ -64,31 +66,43 @@ def session_fixes(chosen: DataFrame) -> DataFrame:
     )
 
 
+def _write_stations(extract: DataFrame, target: Table) -> dict[str, int]:
+    rows_in, rows_out = extract.count(), target.replace(clean_stations(extract))
+    return {
+        "rows_in": rows_in,
+        "duplicates_removed": rows_in - rows_out,
+        "cities": target.read().select("city_key").distinct().count(),
+        "rows_out": rows_out,
+    }
+
+
+def _write_sessions(extract: DataFrame, stations: DataFrame, target: Table) -> dict[str, int]:
+    chosen = materialize(sessions.first_copies(extract, count_as="copies"))
+    rows_out = target.replace(sessions.repair_sessions(chosen, stations))
+    return {**session_fixes(chosen).first().asDict(), "rows_out": rows_out}
+
+
+def _write_feed(extract: DataFrame, target: Table) -> dict[str, int]:
+    counts = {"rows_in": extract.count()}
+    if target.name == "weather":
+        counts["missing_temperatures"] = feeds.weather_readings(extract).where("temp_avg_c is null").count()
+    return {**counts, "rows_out": target.replace(_CLEANERS[target.name](extract))}
+
+
 def write_clean_sources(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
     """Write the seven cleaned sources as CSV, and report how many rows each fix touched."""
-    lazy = CleanSources(raw)
-    stations = materialize(lazy["stations"])
+    stations = clean_stations(raw["stations_raw"])
 
-    def clean(name: str) -> dict[str, int]:
+    def write(name: str) -> dict[str, int]:
         extract, target = raw[f"{name}_raw"], cleaned_csv(spark, folder, name)
         if name == "charging_sessions":
-            chosen = materialize(sessions.first_copies(extract, count_as="copies"))
-            rows_out = target.replace(sessions.repair_sessions(chosen, stations))
-            return {**session_fixes(chosen).first().asDict(), "rows_out": rows_out}
-
-        counts = {"rows_in": extract.count()}
-        rows_out = target.replace(stations if name == "stations" else lazy[name])
-        if name == "stations":
-            counts["duplicates_removed"] = counts["rows_in"] - rows_out
-            counts["cities"] = stations.select("city_key").distinct().count()
-        if name == "weather":
-            counts["missing_temperatures"] = feeds.weather_readings(extract).where("temp_avg_c is null").count()
-        return {**counts, "rows_out": rows_out}
-
-    sections = concurrently(spark, clean, CLEAN)
+            return _write_sessions(extract, stations, target)
+        return _write_stations(extract, target) if name == "stations" else _write_feed(extract, target)
+
+    sections = concurrently(spark, write, CLEAN)
     rows = [(section, *count) for section, counts in sections.items() for count in counts.items()]
     report = small_table(spark, rows, QUALITY_REPORT)
     Table.like(report, folder, "data_quality_report", "csv").replace(report)
-    text = {section: markdown_table(["Metric", "Rows"], counts.items()) for section, counts in sections.items()}
+    text = {name: markdown_table(["Metric", "Rows"], counts.items()) for name, counts in sections.items()}
     write_report(spark, folder, "data_quality_report", "Data quality", text)
     return report

@@ -7,8 +7,8 @@ from ampyard.functions.numbers import to_decimal
 from ampyard.functions.text import canonical_label, trim_label
 from ampyard.operators.copies import earliest_copy
 
-# Connector standards whose proper spelling isn't title case.
-CONNECTOR_SPELLINGS = {"Ccs": "CCS", "Chademo": "CHAdeMO"}
+# How the usual connector standards are spelled once cleaned.
+CONNECTOR_TYPES = ("Type 2", "CCS", "CHAdeMO")
 
 
 def normalize_stations(stations: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def normalize_stations(stations: DataFrame) -> DataFrame:
         "station_id",
         "station_name",
         "city_key",
-        trim_label(F.col("operator")).alias("operator"),
+        trim_label("operator").alias("operator"),
         to_decimal("latitude", 9, 5).alias("latitude"),
         to_decimal("longitude", 9, 5).alias("longitude"),
         "num_connectors",
-        canonical_label(F.col("connector_type"), CONNECTOR_SPELLINGS).alias("connector_type"),
+        canonical_label("connector_type", CONNECTOR_TYPES).alias("connector_type"),
         to_decimal("power_kw", 10, 0).try_cast("int").alias("power_kw"),
         F.col("source").alias("data_source"),
     )

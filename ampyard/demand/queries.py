@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampyard.demand import pooled, scenarios, within_cities
+from ampyard.cleaning.sessions import Detail
+from ampyard.demand import pooled, scenarios, validation, within_cities
 from ampyard.demand.observations import city_panel, model_rows
-from ampyard.demand.poisson import fit_poisson
-from ampyard.demand.validation import validate_models
+from ampyard.demand.poisson import DIAGNOSTICS, fit_poisson
 from ampyard.session import materialize, small_table
 from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
@@ -13,7 +13,7 @@ from ampyard.warehouse.models import models_over
 
 def demand_model_rows(spark: SparkSession, source: str) -> DataFrame:
     """The city-day observations and features that all demand models use."""
-    return model_rows(*models_over(spark, source, "city_daily_demand"))
+    return model_rows(*models_over(spark, source, "city_daily_demand", detail=Detail.TIMES))
 
 
 def demand_drivers_ols(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -48,17 +48,21 @@ def demand_poisson_drivers(spark: SparkSession, source: str, output: str | None
 def demand_poisson_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     """Check the Poisson model for overdispersion and serial correlation."""
     _, diagnostics = fit_poisson(city_panel(demand_model_rows(spark, source)))
-    schema = "observations bigint, cities bigint, mean_sessions double, dispersion double, durbin_watson double"
-    return small_table(spark, [diagnostics], schema)
+    return small_table(spark, [diagnostics], DIAGNOSTICS)
 
 
 def demand_what_if(spark: SparkSession, source: str) -> DataFrame:
     """Each city's expected sessions by temperature and weekend, at the network's median congestion."""
-    demand = materialize(*models_over(spark, source, "city_daily_demand"))
+    demand = materialize(*models_over(spark, source, "city_daily_demand", detail=Detail.TIMES))
     model, _ = fit_poisson(city_panel(model_rows(demand)))
     return scenarios.what_if(model, scenarios.median_congestion(demand).first().congestion_index)
 
 
+def demand_model_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """The coefficients of all three models side by side, each also as a relative change in sessions."""
+    return validation.comparison(spark, validation.fit_models(city_panel(demand_model_rows(spark, source))))
+
+
 def demand_model_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit and save all three models, and show whether the preferred one recovers the assumed effects."""
-    return validate_models(city_panel(demand_model_rows(spark, source)), Results(spark, output))
+    return validation.validate_models(city_panel(demand_model_rows(spark, source)), Results(spark, output))

@@ -5,6 +5,7 @@ Nothing here consults the session's time zone, so no value shifts around a dayli
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class Period:
 
     def months(self) -> Column:
         """An array of the first day of every month."""
-        return F.sequence(F.lit(self.first_day.replace(day=1)), F.lit(self.last_day), F.expr("interval 1 month"))
+        first_month = self.first_day.replace(day=1)
+        return F.sequence(F.lit(first_month), F.lit(self.last_day), F.expr("interval 1 month"))
 
 
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2025, 12, 31))
@@ -48,8 +50,10 @@ def parse_month(text: Column) -> Column:
     return F.when(text.rlike(_DAY_OR_MONTH), month_of(text.try_cast("date")))
 
 
-def parse_billing_time(text: Column) -> Column:
+@cache
+def parse_billing_time(column: str) -> Column:
     """Read either billing format, `yyyy-MM-dd HH:mm:ss[.fraction]` or `dd/MM/yyyy HH:mm`; else null."""
+    text = F.col(column)
     reordered = F.concat(
         text.substr(7, 4), F.lit("-"), text.substr(4, 2), F.lit("-"), text.substr(1, 2), text.substr(11, 6)
     )

@@ -1,10 +1,13 @@
 """Arithmetic that stays exact on money and meter readings and never fails on a zero divisor."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
+@cache
 def to_decimal(column: str, precision: int, scale: int) -> Column:
     """Round a number's shortest decimal form, halves away from zero; NaN and overflow give null."""
     return F.col(column).try_cast(DecimalType(precision, scale))
@@ -15,7 +18,8 @@ def rounded_quotient(numerator: Column, denominator: Column, digits: int) -> Col
 
     Doubles would put quotients such as 1.005 on the wrong side of the tie.
     """
-    return F.round(F.try_divide(numerator.cast("decimal(22,3)"), denominator.cast("decimal(18,2)")), digits)
+    quotient = F.try_divide(numerator.cast("decimal(22,3)"), denominator.cast("decimal(18,2)"))
+    return F.round(quotient, digits)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

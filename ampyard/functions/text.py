@@ -1,6 +1,6 @@
 """Tidying of hand-typed labels."""
 
-from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ WHITE_SPACE = (
 )
 
 
-def trim_label(label: Column) -> Column:
+def trim_label(column: str) -> Column:
     """Strip surrounding white space, tabs and no-break spaces included."""
-    return F.btrim(label, F.lit(WHITE_SPACE))
+    return F.btrim(column, F.lit(WHITE_SPACE))
 
 
 def title_case(label: Column) -> Column:
@@ -26,7 +26,16 @@ def title_case(label: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
-def canonical_label(label: Column, spellings: Mapping[str, str]) -> Column:
-    """Trim and title-case a label, then restore the `spellings` that title case gets wrong."""
-    titled = title_case(trim_label(label))
-    return F.coalesce(*(F.when(titled == plain, proper) for plain, proper in spellings.items()), titled)
+@cache
+def canonical_label(column: str, spellings: tuple[str, ...]) -> Column:
+    """Trim a label and title-case it, unless it is one of the known `spellings` in any case.
+
+    Most rows hold a known label without padding, and are settled before the costlier steps.
+    """
+    known = F.create_map(*(F.lit(text) for proper in spellings for text in (proper.lower(), proper)))
+    trimmed = trim_label(column)
+    return F.coalesce(
+        F.try_element_at(known, F.lower(column)),
+        F.try_element_at(known, F.lower(trimmed)),
+        title_case(trimmed),
+    )

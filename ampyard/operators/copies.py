@@ -16,23 +16,27 @@ _COPIES_PER_BLOCK = 10_000
 
 def copy_order(columns: Sequence[str], key: str, time: str) -> Column:
     """A struct that sorts the copies of a key by `time`, then column by column with nulls last."""
-    values = [name for name in columns if name not in (key, time)]
-    return F.expr(f"struct({', '.join([time, *(f'{name} is null as no_{name}, {name}' for name in values)])})")
+    tie_breaks = [f"{name} is null as no_{name}, {name}" for name in columns if name not in (key, time)]
+    return F.expr(f"struct({', '.join([time, *tie_breaks])})")
 
 
 def earliest_copy(rows: DataFrame, key: str, time: str, count_as: str | None = None) -> DataFrame:
-    """One row per `key`, the first in `copy_order`; `count_as` names a column for the number of copies."""
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    chosen = rows.groupBy(key).agg(F.min(copy_order(rows.columns, key, time)).alias("chosen"), *counts)
+    """One row per `key`, the first in `copy_order`; `count_as` names a column for the number of copies.
+
+    Ties are broken from left to right, so leaving out trailing columns never changes the others.
+    """
+    first = F.min(copy_order(rows.columns, key, time)).alias("chosen")
     columns = [name if name == key else f"chosen.{name}" for name in rows.columns]
-    return chosen.select(*columns, *([count_as] if count_as else []))
+    if count_as is None:
+        return rows.groupBy(key).agg(first).selectExpr(*columns)
+    return rows.groupBy(key).agg(first, F.count("*").alias(count_as)).selectExpr(*columns, count_as)
 
 
 def latest_copy(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per `keys`: the last by the `order` columns, which are never null and leave no ties."""
     values = [name for name in rows.columns if name not in (*keys, *order)]
     chosen = rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("chosen"))
-    return chosen.select(*(name if name in keys else f"chosen.{name}" for name in rows.columns))
+    return chosen.selectExpr(*(name if name in keys else f"chosen.{name}" for name in rows.columns))
 
 
 def surplus_copies(rows: DataFrame, kept: DataFrame) -> DataFrame:
@@ -42,10 +46,11 @@ def surplus_copies(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """
     signed = rows.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
     remaining = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    blocks = remaining.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_BLOCK))))
-    last = F.least("copies", F.col("first") + _COPIES_PER_BLOCK - 1)
+    block_starts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_BLOCK))
+    block_end = F.least("copies", F.col("block_start") + _COPIES_PER_BLOCK - 1)
     return (
-        blocks.repartition(task_count(rows.sparkSession), *rows.columns, "first")
-        .withColumn("copy", F.explode(F.sequence("first", last)))
+        remaining.withColumn("block_start", F.explode(block_starts))
+        .repartition(task_count(rows.sparkSession), *rows.columns, "block_start")
+        .withColumn("copy", F.explode(F.sequence("block_start", block_end)))
         .select(*rows.columns)
     )

@@ -4,48 +4,55 @@ Each works on one series at a time, so apply them to tables with one row per ser
 then holds no more rows than the calendar has days.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ampyard.functions.numbers import rounded_quotient
 
 
-def _last_known(value: Column, series: str, order: Column) -> Column:
-    so_far = Window.partitionBy(series).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(value, ignorenulls=True).over(so_far)
-
-
-def previous_known(value: Column, series: str, day: str) -> Column:
-    """The value itself, else the series' nearest earlier one."""
-    return _last_known(value, series, F.asc(day))
+def previous_known(value: str, series: str, day: str) -> Column:
+    """The series' nearest earlier value that isn't null."""
+    return F.expr(f"lag({value}) ignore nulls over (partition by {series} order by {day})")
 
 
-def next_known(value: Column, series: str, day: str) -> Column:
-    """The value itself, else the series' nearest later one.
+def next_known(value: str, series: str, day: str) -> Column:
+    """The series' nearest later value that isn't null.
 
-    This sorts backwards, because Spark rescans a frame that runs to the end for every row.
+    `lead` takes one pass, whereas Spark would rescan a frame that runs to the end for every row.
     """
-    return _last_known(value, series, F.desc(day))
+    return F.expr(f"lead({value}) ignore nulls over (partition by {series} order by {day})")
 
 
-def nearest_known(value: Column, series: str, day: str) -> Column:
+def nearest_known(value: str, series: str, day: str) -> Column:
     """The value itself, else the nearest earlier one, else the nearest later one."""
-    return F.coalesce(previous_known(value, series, day), next_known(value, series, day))
+    return F.coalesce(value, previous_known(value, series, day), next_known(value, series, day))
+
+
+@cache
+def _blend(value: str, value_type: DecimalType) -> Column:
+    step, step_before, step_after = F.col("step"), F.col("step_before"), F.col("step_after")
+    weighted = F.col("before") * (step_after - step) + F.col("after") * (step - step_before)
+    between = rounded_quotient(weighted, step_after - step_before, value_type.scale).cast(value_type)
+    return F.coalesce(value, between, "before", "after")
 
 
 def interpolate(rows: DataFrame, value: str, series: str, day: str) -> DataFrame:
     """Fill nulls in the decimal column `value` linearly by row position, and flat beyond either end."""
-    value_type = rows.schema[value].dataType
-    step = F.col("step")
-    known = F.when(F.col(value).isNotNull(), F.struct(step, F.col(value).alias("value")))
-    bracketed = rows.withColumn("step", F.row_number().over(Window.partitionBy(series).orderBy(day))).withColumns(
-        {"before": previous_known(known, series, day), "after": next_known(known, series, day)}
+    numbered = rows.withColumn("step", F.row_number().over(Window.partitionBy(series).orderBy(day)))
+    known_step = f"if({value} is null, null, step)"
+    bracketed = numbered.withColumns(
+        {
+            "before": previous_known(value, series, day),
+            "after": next_known(value, series, day),
+            "step_before": previous_known(known_step, series, day),
+            "step_after": next_known(known_step, series, day),
+        }
     )
-    before, after = F.col("before"), F.col("after")
-    blend = before["value"] * (after["step"] - step) + after["value"] * (step - before["step"])
-    between = rounded_quotient(blend, after["step"] - before["step"], value_type.scale).cast(value_type)
-    filled = F.coalesce(value, between, before["value"], after["value"])
-    return bracketed.withColumn(value, filled).select(*rows.columns)
+    filled = _blend(value, rows.schema[value].dataType).alias(value)
+    return bracketed.select(*(filled if name == value else name for name in rows.columns))
 
 
 def densify(rows: DataFrame, series: str, step: str, axis: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins from a large, skewed table to a lookup table that grows with the network."""
+"""Joins from a large, skewed table to a table that grows with the network."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,19 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that `table` reads is, in sum, within `spark.sql.autoBroadcastJoinThreshold`.
+from ampyard.session import is_small
 
-    That bounds a table with at most one row per input row. Spark's own estimate multiplies the sizes of
-    joined inputs, and so shuffles the large side before it learns that a dimension was tiny.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+SALTS = 8
 
 
 def lookup(
@@ -33,12 +23,13 @@ def lookup(
     """Left-join `table`, which has one row per `keys`, onto `rows`.
 
     A table that passes the size check is broadcast. Any other is joined on the keys plus a salt drawn
-    from the `spread_by` column. That splits a hot key over `salts` tasks and puts a plain shuffle under
-    both sides, which adaptive execution needs to split whatever is still too large.
+    from the `spread_by` column. That splits a hot key over `salts` tasks, scatters null keys over all
+    tasks, and puts a plain shuffle under both sides, which lets adaptive execution split whatever is
+    still too large. The table is copied once per salt, so one nearly as long as `rows` should get few.
 
     `only` marks the rows that need the lookup; the others may skip the shuffle and get nulls.
     """
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     if only is not None:
         needed = only.eqNullSafe(True)
@@ -47,9 +38,9 @@ def lookup(
 
     spread = F.hash(spread_by)
     unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
-    salted_rows = rows.withColumn("salt", F.when(unmatchable, spread).otherwise(F.pmod(spread, F.lit(salts))))
+    salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, F.lit(salts)))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_rows.join(salted_table, [*keys, "salt"], "left").drop("salt")
+    return rows.withColumn("salt", salt).join(salted_table, [*keys, "salt"], "left").drop("salt")
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -57,19 +48,25 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The `rows`, which are one per `key`, whose key occurs nowhere in a much larger `history`.
+def recurring(history: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a long but narrow `history` whose `key` comes again in a `delivery`.
 
-    Only the history's key column is read, and it is narrowed to the keys of `rows` first, so that a
-    small delivery is broadcast to the history and the history is not shuffled.
+    Files outside the delivery's range of keys are skipped. A delivery that passes the size check is
+    broadcast, so the history isn't shuffled; otherwise both sides drop their repeats before they meet.
     """
-    seen = history.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(seen, key, "left_anti").select(*rows.columns)
+    lowest, highest = delivery.agg(F.min(key), F.max(key)).first()
+    in_range, keys = history.where(F.col(key).between(lowest, highest)), delivery.select(key).distinct()
+    if is_small(keys):
+        return in_range.join(F.broadcast(keys), key, "left_semi").distinct()
+    return in_range.distinct().join(keys, key, "left_semi")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let `updates` replace or extend `stored`, both one row per `keys`; `action` tells what happened."""
     values = F.struct(*(name for name in stored.columns if name not in keys))
-    both = stored.select(*keys, values.alias("old")).join(updates.select(*keys, values.alias("new")), list(keys), "full")
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    return both.withColumn("row", F.coalesce("new", "old")).select(*keys, "row.*", action.alias("action"))
+    old, new = stored.select(*keys, values.alias("old")), updates.select(*keys, values.alias("new"))
+    action = (
+        F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
+    )
+    merged = old.join(new, list(keys), "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select(*keys, "row.*", action.alias("action"))

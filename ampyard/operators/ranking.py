@@ -43,4 +43,5 @@ def with_mean_rank(
     """Rank the rows by the never-null `value` in each group; tied rows share the mean of their ranks."""
     numbered = with_position(rows, [value, row_id], name, within)
     ties = numbered.groupBy(*within, value).agg(((F.min(name) + F.max(name)) / 2).alias(name))
-    return lookup(numbered.drop(name), ties, [*within, value], spread_by=row_id).select(*rows.columns, name)
+    ranked = lookup(numbered.drop(name), ties, [*within, value], spread_by=row_id, salts=2)
+    return ranked.select(*rows.columns, name)

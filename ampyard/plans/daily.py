@@ -3,19 +3,18 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ampyard.cleaning.feeds import clean_energy_prices
 from ampyard.cleaning.sources import CleanSources
 from ampyard.functions.dates import REPORTING_PERIOD, Period
 from ampyard.operators.copies import latest_copy
 from ampyard.plans import merges
-from ampyard.plans.zones import Bronze, Silver, newest_arrival
+from ampyard.plans.zones import Lake, newest_arrival
 from ampyard.quality.suites import run_data_tests, signal_failures
-from ampyard.session import concurrently, small_table
+from ampyard.session import concurrently, side_by_side, small_table
 from ampyard.sources import billing
 from ampyard.sources.raw import Tables
-from ampyard.sources.releases import Releases
 from ampyard.sources.tables import distinct_days
 from ampyard.warehouse.build import build_models, row_counts
 from ampyard.warehouse.models import Warehouse
@@ -32,16 +31,6 @@ REPORTED_MODELS = (
 )
 
 
-class Lake:
-    """The three zones below one folder. Readers of gold open `gold.current()`."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.bronze = Bronze(spark, f"{folder}/bronze")
-        self.silver = Silver(spark, f"{folder}/silver")
-        self.gold = Releases(spark, f"{folder}/gold")
-
-
 def _land(lake: Lake, raw: Tables, run_date: date) -> dict[str, DataFrame]:
     """Land all deliveries, and return them as bronze now holds them."""
 
@@ -53,18 +42,23 @@ def _land(lake: Lake, raw: Tables, run_date: date) -> dict[str, DataFrame]:
 
 
 def _merge(lake: Lake, landed: Tables, cities: DataFrame) -> dict[str, DataFrame]:
-    """Merge the landed deliveries, stations first, and return the silver tables afterwards."""
+    """Merge the landed deliveries, stations before sessions, and return the silver tables afterwards."""
     silver = lake.silver
-    merges.merge_stations(silver, landed["poi_documents"], cities)
-    merges.merge_weather(silver, landed["weather_responses"])
-    merges.merge_exports(silver, billing.land_records(landed["billing_export_lines"], lake.bronze.folder))
+    records, _, _ = side_by_side(
+        lake.spark,
+        lambda: billing.land_records(landed["billing_export_lines"], lake.bronze.folder),
+        lambda: merges.merge_stations(silver, landed["poi_documents"], cities),
+        lambda: merges.merge_weather(silver, landed["weather_responses"]),
+    )
+    merges.merge_exports(silver, records)
     tables = {"stations": silver.stations, "weather": silver.weather, "charging_sessions": silver.sessions}
     return {name: table.read() for name, table in tables.items()}
 
 
 def _context_sources(lake: Lake, raw: Tables) -> dict[str, DataFrame]:
     """Prices accumulate in bronze, the newest delivery winning; the other feeds are delivered whole."""
-    prices = latest_copy(lake.bronze.table("energy_prices_raw").read_or_empty(), ["country_code", "date"], ["run_date"])
+    delivered = lake.bronze.table("energy_prices_raw").read_or_empty()
+    prices = latest_copy(delivered, ["country_code", "date"], ["run_date"])
     whole = CleanSources(raw)
     return {"energy_prices": clean_energy_prices(prices)} | {
         name: whole[name] for name in ("cities", "traffic", "ev_registrations")
@@ -89,6 +83,6 @@ def run_daily_load(
         lake.gold.publish(draft)
 
     stages = {"bronze": landed, "silver": silver, "gold": {name: gold[name] for name in REPORTED_MODELS}}
-    counts = row_counts({(stage, item): rows for stage, tables in stages.items() for item, rows in tables.items()})
+    counts = row_counts({(stage, item): stages[stage][item] for stage in stages for item in stages[stage]})
     outcome = [("test", "failed", failed), ("publish", "published", int(not failed))]
     return small_table(lake.spark, [*counts, *outcome], "stage string, item string, value bigint")

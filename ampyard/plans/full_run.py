@@ -1,7 +1,6 @@
 """The whole platform in one run, from the raw extracts to the exports and reports."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,10 +17,10 @@ from ampyard.quality import suites
 from ampyard.reporting.explorer import write_explorer_document
 from ampyard.reporting.insights import write_insights
 from ampyard.reporting.utilization import station_demand_summary, utilization_anomalies
-from ampyard.session import concurrently, materialize, small_table
+from ampyard.session import concurrently, materialize, side_by_side, small_table
 from ampyard.siting import expansion
-from ampyard.siting.distances import demand_distance_correlation
 from ampyard.siting.hotspots import HotspotSearch
+from ampyard.siting.maps import write_station_map
 from ampyard.sources.raw import Tables
 from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN
@@ -67,7 +66,8 @@ class Analyses:
         self._results.save("demand_forecast", demand_forecast(self._demand, self._cities))
 
     def expansion_candidates(self) -> None:
-        expansion.save_candidates(self._search, self._results)
+        candidates = expansion.save_candidates(self._search, self._results)
+        write_station_map(self._stations, candidates, self._results.folder)
 
     def demand_model_validation(self) -> None:
         validate_models(city_panel(model_rows(self._demand)), self._results)
@@ -76,8 +76,7 @@ class Analyses:
         save_backtest(self._demand, self._results)
 
     def expansion_stress_test(self) -> None:
-        correlation = demand_distance_correlation(self._stations, self._cities)
-        expansion.save_stress_test(self._search, correlation, self._results)
+        expansion.save_stress_test(self._search, self._stations, self._cities, self._results)
 
 
 class StageFailed(Exception):
@@ -100,17 +99,28 @@ class FullRun:
 
     def run(self, first_stage: str = STAGES[0]) -> DataFrame:
         """Run the stages from `first_stage` on, and list every output with the rows read back from it."""
+        steps = {
+            "clean": self._clean,
+            "load": self._load,
+            "model": self._model,
+            "test": self._test,
+            "analysis": lambda: self._analyses.save(*SAVED_RESULTS["analysis"]),
+            "validation": lambda: self._analyses.save(*SAVED_RESULTS["validation"]),
+            "export": self._export,
+            "report": self._report,
+        }
         for stage in STAGES[STAGES.index(first_stage) :]:
             log.info("Starting stage '%s'", stage)
-            step: Callable[[], None] = getattr(self, f"_{stage}")
             try:
-                step()
+                steps[stage]()
             except Exception as cause:
                 raise StageFailed(stage, cause) from cause
 
         outputs = {("model", name): self._warehouse[name] for name in TABLES}
-        outputs |= {(stage, name): self._results[name] for stage, names in SAVED_RESULTS.items() for name in names}
-        return small_table(self.spark, build.row_counts(outputs), "stage string, output string, row_count bigint")
+        for stage, names in SAVED_RESULTS.items():
+            outputs |= {(stage, name): self._results[name] for name in names}
+        counts = build.row_counts(outputs)
+        return small_table(self.spark, counts, "stage string, output string, row_count bigint")
 
     @cached_property
     def _results(self) -> Results:
@@ -139,23 +149,24 @@ class FullRun:
         build.build_models(Warehouse(self.spark, self._sources, self.period), f"{self.output}/warehouse")
 
     def _test(self) -> None:
-        reports = [
-            self._results.save("warehouse_data_tests", suites.run_data_tests(self._warehouse)),
-            self._results.save("warehouse_integrity_checks", suites.run_integrity_checks(self._warehouse)),
-        ]
+        warehouse, results = self._warehouse, self._results
+        reports = side_by_side(
+            self.spark,
+            lambda: results.save("warehouse_data_tests", suites.run_data_tests(warehouse)),
+            lambda: results.save("warehouse_integrity_checks", suites.run_integrity_checks(warehouse)),
+        )
         for report in reports:
             suites.signal_failures(report, self.stop_on_failed_tests)
 
-    def _analysis(self) -> None:
-        self._analyses.save(*SAVED_RESULTS["analysis"])
-
-    def _validation(self) -> None:
-        self._analyses.save(*SAVED_RESULTS["validation"])
-
     def _export(self) -> None:
         build.export_tables(self._warehouse, f"{self.output}/exports")
         build.export_results(self._results.for_reporting_tool(), f"{self.output}/exports")
 
     def _report(self) -> None:
-        write_insights(self._warehouse["fct_charging_sessions"], self._warehouse["station_utilization"], self._results)
-        write_explorer_document(self._warehouse, self._results)
+        warehouse, results = self._warehouse, self._results
+        fact, utilization = warehouse["fct_charging_sessions"], warehouse["station_utilization"]
+        side_by_side(
+            self.spark,
+            lambda: write_insights(fact, utilization, results),
+            lambda: write_explorer_document(warehouse, results),
+        )

@@ -7,7 +7,7 @@ from ampyard.cleaning.feeds import interpolate_temperatures, weather_values
 from ampyard.cleaning.sessions import drop_reason, repair_sessions
 from ampyard.cleaning.stations import normalize_stations
 from ampyard.operators.copies import earliest_copy, latest_copy
-from ampyard.operators.joins import stack, unseen, upsert
+from ampyard.operators.joins import recurring, stack, upsert
 from ampyard.plans.zones import Silver
 from ampyard.session import materialize
 from ampyard.sources.registry import extract_stations
@@ -34,7 +34,8 @@ def merge_weather(silver: Silver, responses: DataFrame) -> DataFrame:
     newest = latest_copy(extract_weather(responses), city_day, ["fetched_at", "response_id", "position"])
     measured = F.when(~F.col("was_filled"), F.col("temp_avg_c"))
     stored = silver.weather.read().withColumn("temp_avg_c", measured).drop("was_filled")
-    merged = materialize(interpolate_temperatures(upsert(stored, newest.select(*city_day, *weather_values()), city_day)))
+    readings = upsert(stored, newest.select(*city_day, *weather_values()), city_day)
+    merged = materialize(interpolate_temperatures(readings))
     silver.weather.replace(merged)
     return merged.drop("was_filled")
 
@@ -48,6 +49,7 @@ def merge_exports(silver: Silver, records: DataFrame) -> None:
     dropped = Table(silver.spark, silver.folder, "dropped_exports", DROPPED_EXPORT)
     known = stack([table.read_or_empty().select("session_id") for table in (silver.sessions, dropped)])
     chosen = materialize(earliest_copy(records, "session_id", "run_date"))
-    new = materialize(unseen(chosen, known, "session_id")).withColumn("origin", F.lit("export"))
+    unknown = chosen.join(recurring(known, chosen, "session_id"), "session_id", "left_anti")
+    new = materialize(unknown).withColumn("origin", F.lit("export"))
     dropped.append(new.withColumn("reason", drop_reason()).dropna(subset="reason"))
     silver.sessions.append(repair_sessions(new, silver.stations.read(), keep=["run_date", "origin"]))

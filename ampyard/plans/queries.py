@@ -3,23 +3,25 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ampyard.plans import history, merges
-from ampyard.plans.daily import Lake, run_daily_load
+from ampyard.plans.daily import run_daily_load
 from ampyard.plans.full_run import STAGES, Analyses, FullRun
-from ampyard.plans.zones import newest_arrival
+from ampyard.plans.incremental import monthly_demand_mart
+from ampyard.plans.zones import Lake, newest_arrival
 from ampyard.reporting.explorer import QUOTED_ANALYSES, write_explorer_document
-from ampyard.session import concurrently, output_folder
+from ampyard.session import concurrently, materialize, output_folder
 from ampyard.sources import billing
 from ampyard.sources.raw import RawSources
 from ampyard.sources.results import Results
-from ampyard.warehouse.models import Warehouse
+from ampyard.warehouse.models import Warehouse, models_over
 
 
-def _open(spark: SparkSession, source: str, output: str | None, *silver_tables: str) -> tuple[RawSources, Lake]:
-    """The raw extracts and the lake; silver tables that don't exist yet start as the cleaned history."""
+def _open(spark: SparkSession, source: str, output: str | None, *tables: str) -> tuple[RawSources, Lake]:
+    """The raw extracts and the lake; silver `tables` that don't exist yet start as the cleaned history."""
     raw, lake = RawSources(spark, source), Lake(spark, output_folder(spark, output))
-    history.start_from_history(raw, lake.silver, *silver_tables)
+    history.start_from_history(raw, lake.silver, *tables)
     return raw, lake
 
 
@@ -31,7 +33,8 @@ def end_to_end_run(
     first_stage: str = STAGES[0],
 ) -> DataFrame:
     """Clean, load, model, test, analyse, validate, export and report; lists the outputs with row counts."""
-    return FullRun(spark, RawSources(spark, source), output_folder(spark, output), stop_on_failure).run(first_stage)
+    full_run = FullRun(spark, RawSources(spark, source), output_folder(spark, output), stop_on_failure)
+    return full_run.run(first_stage)
 
 
 def daily_ingestion_run(
@@ -66,6 +69,32 @@ def backfill_run_dates(
     return history.backfill(raw["charging_sessions_raw"], lake.silver, first, last, run_dates_per_step)
 
 
+def replay_run_date(
+    spark: SparkSession, output: str, run_date: date, bronze_format: str = "json"
+) -> DataFrame:
+    """Load one ingestion day again from the bronze zone in `output`; returns all silver sessions."""
+    lake = Lake(spark, output_folder(spark, output), bronze_format)
+    history.replay_run_date(lake.bronze, lake.silver, run_date)
+    return lake.silver.sessions.read().drop("origin")
+
+
+def refresh_monthly_mart(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """Work a range of ingestion days into the monthly demand mart, rewriting only the months they touch.
+
+    Returns the whole mart; `refreshed` marks the rows that have changed since it was first built.
+    """
+    stations = materialize(*models_over(spark, source, "dim_station"))
+    mart = monthly_demand_mart(output_folder(spark, output), stations)
+    mart.apply(history.ingested_between(RawSources(spark, source)["charging_sessions_raw"], first, last))
+    return mart.read().withColumn("refreshed", F.col("last_batch") > 0).drop("last_batch")
+
+
 def merge_exports_into_silver(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the billing files and add their new sessions to silver; returns all sessions with their origin."""
     raw, lake = _open(spark, source, output, "stations", "charging_sessions")
@@ -88,9 +117,10 @@ def upsert_weather_from_responses(spark: SparkSession, source: str, output: str
 def explorer_document(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the explorer's JSON document, first running the analyses not saved in `output` yet.
 
-    Returns its lines; joined in `line_no` order, their `text` is the document.
+    Returns its entries: one row per top-level `member` and `key`, with the value as `json`.
     """
-    warehouse = Warehouse.over(spark, source).materialize("dim_station", "station_utilization", "city_daily_demand")
+    warehouse = Warehouse.over(spark, source).materialize("dim_station", "stg_charging_sessions")
+    warehouse.materialize("station_utilization", "city_daily_demand")
     results = Results(spark, output)
     if missing := [name for name in QUOTED_ANALYSES if name not in results]:
         Analyses(warehouse, results).save(*missing)

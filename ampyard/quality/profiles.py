@@ -21,10 +21,8 @@ RAW_KEYS = {
 
 def key_profile(rows: DataFrame, key: list[str]) -> DataFrame:
     """How many keys repeat, and how many of those disagree on anything but their ingestion time."""
-    content = F.struct(*(name for name in rows.columns if name not in (*key, "ingested_at")))
-    keys = rows.groupBy(*key).agg(
-        F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("conflicting")
-    )
+    versions = rows.groupBy(*rows.drop("ingested_at").columns).count()
+    keys = versions.groupBy(*key).agg(F.sum("count").alias("copies"), (F.count("*") > 1).alias("conflicting"))
     return keys.agg(
         or_zero(F.sum("copies")).alias("row_count"),
         F.count("*").alias("distinct_keys"),
@@ -36,9 +34,8 @@ def key_profile(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def duplicate_key_report(raw: Tables) -> DataFrame:
     """The key profile of every raw source."""
-    return stack(
-        [key_profile(raw[name], key).select(F.lit(name).alias("table_name"), "*") for name, key in RAW_KEYS.items()]
-    )
+    profiles = {name: key_profile(raw[name], key) for name, key in RAW_KEYS.items()}
+    return stack([profile.select(F.lit(name).alias("table_name"), "*") for name, profile in profiles.items()])
 
 
 def orphan_sessions(sessions: DataFrame, stations: DataFrame) -> DataFrame:

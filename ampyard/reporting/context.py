@@ -14,15 +14,16 @@ from ampyard.reporting import measures
 # What a session is assumed to have met where a feed has no reading: a mild day with average traffic.
 DEFAULT_TEMP_C = Decimal("10.0")
 DEFAULT_CONGESTION = Decimal("50.0")
+# The conditions that demand is plotted against, and how wide their bands are.
+BAND_WIDTHS = {"temp_avg_c": 5, "congestion_index": 10}
 
 
 def session_context(fact: DataFrame, weather: DataFrame, traffic: DataFrame) -> DataFrame:
     """Every session with its day's temperature and congestion. The feeds meet first, to join it once."""
     readings = weather.select("city_key", "date", "temp_avg_c").join(traffic, ["city_key", "date"], "full")
     sessions = fact.select("session_id", "city_key", "session_date")
-    found = lookup(
-        sessions, readings.withColumnRenamed("date", "session_date"), ["city_key", "session_date"], "session_id"
-    )
+    city_days = readings.withColumnRenamed("date", "session_date")
+    found = lookup(sessions, city_days, ["city_key", "session_date"], spread_by="session_id", salts=2)
     return found.select(
         *sessions.columns,
         F.coalesce("temp_avg_c", F.lit(DEFAULT_TEMP_C)).alias("temp_avg_c"),
@@ -33,7 +34,11 @@ def session_context(fact: DataFrame, weather: DataFrame, traffic: DataFrame) ->
 
 
 def city_context_kpis(
-    cities: DataFrame, weather: DataFrame, traffic: DataFrame, prices: DataFrame, period: Period = REPORTING_PERIOD
+    cities: DataFrame,
+    weather: DataFrame,
+    traffic: DataFrame,
+    prices: DataFrame,
+    period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
     """Mean temperature, congestion and wholesale price for every city and month of the period."""
     month = month_of("date").alias("month")
@@ -54,6 +59,29 @@ def cold_day_sessions(cities: DataFrame, fact: DataFrame, weather: DataFrame) ->
     return every_city.withColumn("cold_share", ratio(F.col("cold_day_sessions"), F.col("total_sessions")))
 
 
+def demand_by_conditions(demand: DataFrame) -> DataFrame:
+    """The scatter of daily sessions against temperature and congestion, condensed into bands.
+
+    `demand_index` compares a band's sessions with what the same cities have on an average day, so that a
+    band isn't busy merely because large cities fall into it.
+    """
+    bands = (
+        F.struct(F.lit(name).alias("condition"), (F.floor(F.col(name) / width) * width).alias("band_from"))
+        for name, width in BAND_WIDTHS.items()
+    )
+    city_mean = F.avg("sessions_count").over(Window.partitionBy("city_key"))
+    days = demand.withColumn("usual", city_mean).select(F.inline(F.array(*bands)), "sessions_count", "usual")
+    return (
+        days.dropna(subset="band_from")
+        .groupBy("condition", F.col("band_from").cast("int").alias("band_from"))
+        .agg(
+            F.count("*").alias("city_days"),
+            mean("sessions_count").alias("avg_sessions"),
+            ratio(F.sum("sessions_count"), F.sum("usual")).alias("demand_index"),
+        )
+    )
+
+
 def energy_price_trend(prices: DataFrame) -> DataFrame:
     """Each country's monthly price level and range, and the earliest day on which it peaked."""
     price = "price_eur_per_mwh"
@@ -82,9 +110,9 @@ def registration_kpis(registrations: DataFrame, period: Period = REPORTING_PERIO
 def registrations_by_region(registrations: DataFrame, cities: DataFrame) -> DataFrame:
     """Registrations per region and month. A distinct bridge keeps a country from counting once per city."""
     bridge = cities.select("country_code", "region").distinct()
-    national = registrations.groupBy("country_code", "month").agg(F.sum("registrations").alias("registrations"))
+    national = registrations.groupBy("country_code", "month").agg(F.sum("registrations").alias("total"))
     return (
         national.join(bridge, "country_code", "left")
         .groupBy("region", "month")
-        .agg(F.count("*").alias("countries"), F.sum("registrations").alias("total_registrations"))
+        .agg(F.count("*").alias("countries"), F.sum("total").alias("total_registrations"))
     )

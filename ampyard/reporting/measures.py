@@ -101,7 +101,7 @@ def price_measures(prices: DataFrame, by: Grouping = ()) -> DataFrame:
 def cold_day_measures(fact: DataFrame, weather: DataFrame, by: Grouping = ()) -> DataFrame:
     """Cold city-days and the sessions on them; `by` may draw on `city_key` and `date`."""
     demand = fact.groupBy("city_key", F.col("session_date").alias("date")).count()
-    cold = weather.where(F.col("temp_avg_c") < COLD_BELOW_C).select("city_key", "date", F.lit(True).alias("cold"))
+    cold = weather.where(F.col("temp_avg_c") < COLD_BELOW_C).selectExpr("city_key", "date", "true as cold")
     return (
         demand.join(cold, ["city_key", "date"], "full")
         .groupBy(*by)

@@ -2,64 +2,78 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampyard.cleaning.sessions import Detail
 from ampyard.reporting import context, explorer, insights, sessions, utilization
-from ampyard.session import output_folder
+from ampyard.session import materialize
 from ampyard.sources.results import Results
 from ampyard.sources.tables import store
-from ampyard.warehouse.build import build_model
-from ampyard.warehouse.models import Warehouse, models_over
+from ampyard.warehouse.models import models_over
+
+
+def _fact(spark: SparkSession, source: str, detail: Detail) -> DataFrame:
+    return models_over(spark, source, "fct_charging_sessions", detail=detail)[0]
+
+
+def _station_days(spark: SparkSession, source: str) -> DataFrame:
+    return models_over(spark, source, "station_utilization", detail=Detail.TIMES)[0]
 
 
 def session_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Session, energy, revenue and station measures, overall and by each reporting dimension."""
-    return sessions.session_kpis(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.session_kpis(_fact(spark, source, Detail.FULL))
+
+
+def city_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Every city with its location, its session measures and its sessions per million inhabitants."""
+    cities, fact = models_over(spark, source, "dim_city", "fct_charging_sessions", detail=Detail.AMOUNTS)
+    return sessions.city_overview(cities, fact)
 
 
 def sessions_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """Each city's monthly sessions against the same month a year earlier."""
-    return sessions.sessions_year_over_year(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.sessions_year_over_year(_fact(spark, source, Detail.TIMES))
 
 
 def network_daily_trend(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the calendar dimension, and show the network's demand on each of its days."""
-    warehouse = Warehouse.over(spark, source)
-    calendar = build_model(warehouse, "dim_date", output_folder(spark, output))
-    return sessions.network_daily_trend(warehouse["stg_charging_sessions"], calendar)
+    cleaned, calendar = models_over(spark, source, "stg_charging_sessions", "dim_date", detail=Detail.AMOUNTS)
+    return sessions.network_daily_trend(cleaned, store(calendar, output, "dim_date"))
 
 
 def busiest_hours(spark: SparkSession, source: str) -> DataFrame:
     """Each city's sessions by starting hour, with its busiest hour marked."""
-    return sessions.busiest_hours(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.busiest_hours(_fact(spark, source, Detail.TIMES))
 
 
 def retail_wholesale_spread(spark: SparkSession, source: str) -> DataFrame:
     """The margin between retail and wholesale price per country, charger class and month."""
-    return sessions.retail_wholesale_spread(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.retail_wholesale_spread(_fact(spark, source, Detail.AMOUNTS))
 
 
 def approx_active_stations(spark: SparkSession, source: str) -> DataFrame:
     """Estimated active stations per country, by month and for all time."""
-    return sessions.approx_active_stations(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.approx_active_stations(_fact(spark, source, Detail.TIMES))
 
 
 def approx_session_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated 5th, 50th and 95th percentiles of duration, energy and price per charger class."""
-    return sessions.approx_session_percentiles(*models_over(spark, source, "fct_charging_sessions"))
+    return sessions.approx_session_percentiles(_fact(spark, source, Detail.AMOUNTS))
 
 
 def station_demand_summary(spark: SparkSession, source: str) -> DataFrame:
     """Every station with its location, total sessions and mean utilization."""
-    return utilization.station_demand_summary(*models_over(spark, source, "dim_station", "station_utilization"))
+    stations, days = models_over(spark, source, "dim_station", "station_utilization", detail=Detail.TIMES)
+    return utilization.station_demand_summary(stations, days)
 
 
 def utilization_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Mean and peak utilization and the number of underutilized stations per city and month."""
-    return utilization.utilization_kpis(*models_over(spark, source, "station_utilization"))
+    return utilization.utilization_kpis(_station_days(spark, source))
 
 
 def utilization_by_city(spark: SparkSession, source: str) -> DataFrame:
     """Cities ranked by the mean utilization of their station-days."""
-    return utilization.utilization_by_city(*models_over(spark, source, "station_utilization"))
+    return utilization.utilization_by_city(_station_days(spark, source))
 
 
 def underutilized_leaderboard(spark: SparkSession, source: str) -> DataFrame:
@@ -69,39 +83,42 @@ def underutilized_leaderboard(spark: SparkSession, source: str) -> DataFrame:
 
 def utilization_heatmap(spark: SparkSession, source: str) -> DataFrame:
     """Utilization as a station-by-day matrix, one month per row."""
-    return utilization.utilization_heatmap(*models_over(spark, source, "station_utilization"))
+    return utilization.utilization_heatmap(_station_days(spark, source))
 
 
 def utilization_anomalies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the station-days more than 2.5 standard deviations from their station's mean."""
-    anomalies = utilization.utilization_anomalies(*models_over(spark, source, "station_utilization"))
+    anomalies = utilization.utilization_anomalies(_station_days(spark, source))
     return Results(spark, output).save("utilization_anomalies", anomalies)
 
 
 def anomaly_overlay(spark: SparkSession, source: str) -> DataFrame:
     """Each city's daily utilization with that day's anomalies."""
-    return utilization.anomaly_overlay(*models_over(spark, source, "station_utilization"))
+    return utilization.anomaly_overlay(_station_days(spark, source))
 
 
 def session_context_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Every session with its day's temperature and congestion, defaulted where a feed has none."""
-    return context.session_context(
-        *models_over(spark, source, "fct_charging_sessions", "fct_weather_daily", "fct_traffic_daily")
-    )
+    reads = ("fct_charging_sessions", "fct_weather_daily", "fct_traffic_daily")
+    return context.session_context(*models_over(spark, source, *reads, detail=Detail.TIMES))
 
 
 def city_context_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Mean temperature, congestion and wholesale price for every city and month."""
-    return context.city_context_kpis(
-        *models_over(spark, source, "dim_city", "fct_weather_daily", "fct_traffic_daily", "fct_energy_prices")
-    )
+    reads = ("dim_city", "fct_weather_daily", "fct_traffic_daily", "fct_energy_prices")
+    return context.city_context_kpis(*models_over(spark, source, *reads))
 
 
 def cold_day_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Each city's sessions on days colder than 5 degrees Celsius."""
-    return context.cold_day_sessions(
-        *models_over(spark, source, "dim_city", "fct_charging_sessions", "fct_weather_daily")
-    )
+    reads = ("dim_city", "fct_charging_sessions", "fct_weather_daily")
+    return context.cold_day_sessions(*models_over(spark, source, *reads, detail=Detail.TIMES))
+
+
+def demand_by_conditions(spark: SparkSession, source: str) -> DataFrame:
+    """Daily sessions by band of temperature and of congestion, relative to each city's usual level."""
+    (demand,) = models_over(spark, source, "city_daily_demand", detail=Detail.TIMES)
+    return context.demand_by_conditions(demand)
 
 
 def energy_price_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -121,11 +138,12 @@ def registrations_by_region(spark: SparkSession, source: str) -> DataFrame:
 
 def headline_insights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the insights report, quoting the analyses already saved in `output`; returns its headline."""
-    fact, station_days = models_over(spark, source, "fct_charging_sessions", "station_utilization")
+    reads = ("fct_charging_sessions", "station_utilization")
+    fact, station_days = models_over(spark, source, *reads, detail=Detail.AMOUNTS)
     return insights.write_insights(fact, station_days, Results(spark, output))
 
 
 def explorer_city_series(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per city with its daily demand and conditions as aligned lists."""
-    demand = Warehouse.over(spark, source).materialize("city_daily_demand")["city_daily_demand"]
-    return store(explorer.city_series(demand), output, "explorer_city_series", "json")
+    (demand,) = models_over(spark, source, "city_daily_demand", detail=Detail.AMOUNTS)
+    return store(explorer.city_series(materialize(demand)), output, "explorer_city_series", "json")

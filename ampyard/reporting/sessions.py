@@ -1,6 +1,6 @@
 """Reports on charging sessions: the network overview and its breakdowns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampyard.functions.dates import REPORTING_PERIOD, Period, month_of
@@ -29,6 +29,15 @@ def session_kpis(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFram
     return stack([measures.measure_subtotals(by_member, ["dimension", "member"]), overall])
 
 
+def city_overview(cities: DataFrame, fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Every city with its location and session measures, for the overview map."""
+    places = cities.select("city_key", "city_name", "country", "latitude", "longitude", "population_millions")
+    measured = places.join(measures.session_measures(fact, ["city_key"], period), "city_key", "left")
+    return measured.fillna(0, ["total_sessions", "active_stations"]).withColumn(
+        "sessions_per_million", ratio(F.col("total_sessions"), F.col("population_millions"))
+    )
+
+
 def sessions_year_over_year(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Each city's sessions in every month of the period, against the same month a year earlier."""
     months = (
@@ -94,15 +103,12 @@ def approx_active_stations(fact: DataFrame) -> DataFrame:
 
 def approx_session_percentiles(fact: DataFrame) -> DataFrame:
     """Estimated percentiles of duration, energy and price per charger class."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
-        )
-        for name in PROFILED_MEASURES
-    ]
-    classes = fact.groupBy("charger_class").agg(F.array(*profiles).alias("profiles"))
+
+    def profile(name: str) -> Column:
+        at = F.percentile_approx(F.col(name).cast("double"), list(QUANTILES.values()), _QUANTILE_ACCURACY)
+        return F.struct(F.lit(name).alias("measure"), F.count(name).alias("n"), at.alias("at"))
+
+    classes = fact.groupBy("charger_class").agg(F.array(*map(profile, PROFILED_MEASURES)).alias("profiles"))
     estimates = (F.col("at")[index].alias(name) for index, name in enumerate(QUANTILES))
     measured = classes.select("charger_class", F.inline("profiles")).where("n > 0")
     return measured.select("charger_class", "measure", "n", *estimates)

@@ -30,6 +30,7 @@ def station_demand_summary(stations: DataFrame, utilization: DataFrame) -> DataF
 
 
 def utilization_kpis(utilization: DataFrame) -> DataFrame:
+    """The utilization measures per city and month."""
     return measures.utilization_measures(utilization, ["city_key", month_of("session_date").alias("month")])
 
 
@@ -64,9 +65,8 @@ def utilization_heatmap(utilization: DataFrame) -> DataFrame:
         .groupBy("station_id", month_of("session_date").alias("month"), "city_key")
         .agg(rates.alias("rates"))
     )
-    daily = F.transform(
-        F.sequence("month", F.last_day("month")), lambda day: F.coalesce(F.try_element_at("rates", day), F.lit(0.0))
-    )
+    days = F.sequence("month", F.last_day("month"))
+    daily = F.transform(days, lambda day: F.coalesce(F.try_element_at("rates", day), F.lit(0.0)))
     return months.withColumns({"active_days": F.size("rates"), "daily_utilization": daily}).drop("rates")
 
 
@@ -76,11 +76,13 @@ def with_z_scores(utilization: DataFrame) -> DataFrame:
     The sums are over whole numbers, so a constant station has exactly no spread and a day right on the
     threshold is not pushed over it by rounding. A window holds one row per day of one station.
     """
-    station, points = Window.partitionBy("station_id"), F.col("points")
-    days, level, squares = (each.over(station) for each in (F.count("*"), F.sum(points), F.sum(points * points)))
+    station, points = Window.partitionBy("station_id"), measures.utilization_points()
+    sums = {"days": F.count("*"), "level": F.sum(points), "squares": F.sum(points * points)}
+    days, level, squares = map(F.col, sums)
     spread = days * squares - level * level
     z = F.when(spread > 0, (days * points - level) / F.sqrt(spread)).otherwise(0.0)
-    return utilization.withColumn("points", measures.utilization_points()).withColumn("z_utilization", z).drop("points")
+    summed = utilization.withColumns({name: aggregate.over(station) for name, aggregate in sums.items()})
+    return summed.withColumn("z_utilization", z).drop(*sums)
 
 
 def _is_anomaly() -> Column:
@@ -89,9 +91,11 @@ def _is_anomaly() -> Column:
 
 def utilization_anomalies(utilization: DataFrame) -> DataFrame:
     """The station-days that lie unusually far from their station's mean, highest first."""
-    flagged = with_z_scores(utilization).where(_is_anomaly())
-    return flagged.select("station_id", "city_name", "session_date", "utilization_rate", "z_utilization").orderBy(
-        F.desc("z_utilization"), "station_id", "session_date"
+    return (
+        with_z_scores(utilization)
+        .where(_is_anomaly())
+        .select("station_id", "city_name", "session_date", "utilization_rate", "z_utilization")
+        .orderBy(F.desc("z_utilization"), "station_id", "session_date")
     )
 
 

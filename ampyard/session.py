@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ampyard.sources import files
+from ampyard.sources.schemas import as_struct
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,8 +24,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # These only affect speed and housekeeping: every job gives the same rows on a plain session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,26 +41,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the cluster names it in `spark.checkpoint.dir`."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    """The folder that all executors can reach, as the cluster names it in `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="ampyard-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    temporary = f"file:{tempfile.mkdtemp(prefix='ampyard-')}"
+    files.remove_at_exit(spark, temporary)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -78,6 +88,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that `rows` reads is, in sum, within `spark.sql.autoBroadcastJoinThreshold`.
+
+    That bounds a table with at most one row per input row. Spark's own estimate multiplies the sizes of
+    joined inputs, and so shuffles the large side of a join before it learns that the other was tiny.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+    return sum(sizes) <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give CPU-heavy work, which adaptive execution would size by its few bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -85,7 +107,7 @@ def task_count(spark: SparkSession) -> int:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few result rows, such as coefficients or row counts, as a DataFrame that writes to one file."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
@@ -98,3 +120,8 @@ def concurrently(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return {item: future.result() for item, future in zip(items, running)}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run a few independent jobs at once, and give their results in order."""
+    return list(concurrently(spark, lambda job: job(), jobs).values())

@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.reporting.queries import station_demand_summary
 from ampyard.session import materialize
-from ampyard.siting import distances, expansion
+from ampyard.siting import distances, expansion, maps
 from ampyard.siting.hotspots import HotspotSearch
 from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
 
 
+def _stations(spark: SparkSession, source: str) -> DataFrame:
+    """Every station with its location and total sessions, stored because each study reads it repeatedly."""
+    needed = ["station_id", "city_key", "city_name", "latitude", "longitude", "total_sessions"]
+    return materialize(station_demand_summary(spark, source).select(*needed))
+
+
+def _cities(spark: SparkSession, source: str) -> DataFrame:
+    return models_over(spark, source, "dim_city")[0]
+
+
 def station_distances(spark: SparkSession, source: str) -> DataFrame:
     """Each station's distance to its city centre and to the nearest other station of its city."""
     return distances.station_distances(*models_over(spark, source, "stg_stations", "dim_city"))
@@ -17,27 +27,39 @@ def station_distances(spark: SparkSession, source: str) -> DataFrame:
 
 def demand_distance_correlation(spark: SparkSession, source: str) -> DataFrame:
     """Whether a station's demand depends on its distance from the centre, per city and pooled."""
-    summary = station_demand_summary(spark, source)
-    return distances.demand_distance_correlation(summary, *models_over(spark, source, "dim_city"))
+    return distances.demand_distance_correlation(_stations(spark, source), _cities(spark, source))
+
+
+def demand_spacing_correlation(spark: SparkSession, source: str) -> DataFrame:
+    """Whether a station's demand depends on how far away the next station is, per city and pooled."""
+    return distances.demand_spacing_correlation(_stations(spark, source), _cities(spark, source))
 
 
 def expansion_candidates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save each city's demand hotspots, flagging those more than 3 km from any of its stations."""
-    return expansion.save_candidates(HotspotSearch(station_demand_summary(spark, source)), Results(spark, output))
+    return expansion.save_candidates(HotspotSearch(_stations(spark, source)), Results(spark, output))
+
+
+def station_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write a GeoJSON map of the stations with their demand and of the flagged expansion sites."""
+    stations, results = _stations(spark, source), Results(spark, output)
+    candidates = expansion.save_candidates(HotspotSearch(stations), results)
+    return maps.write_station_map(stations, candidates, results.folder)
 
 
 def expansion_threshold_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     """The number of candidates per city at distance thresholds of 1, 2, 3 and 5 km."""
-    return expansion.threshold_sensitivity(HotspotSearch(station_demand_summary(spark, source)))
+    return expansion.threshold_sensitivity(HotspotSearch(_stations(spark, source)))
 
 
 def expansion_seed_sensitivity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The hotspot search repeated with 20 seeds, to show how stable the flagged sites are."""
-    return expansion.seed_sensitivity(HotspotSearch(station_demand_summary(spark, source)), Results(spark, output))
+    return expansion.seed_sensitivity(HotspotSearch(_stations(spark, source)), Results(spark, output))
 
 
-def expansion_stress_test(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def expansion_stress_test(
+    spark: SparkSession, source: str, output: str | None = None, permutations: int = expansion.PERMUTATIONS
+) -> DataFrame:
     """Save a test of the flagged sites against 200 random shuffles of demand."""
-    summary = materialize(station_demand_summary(spark, source))
-    correlation = distances.demand_distance_correlation(summary, *models_over(spark, source, "dim_city"))
-    return expansion.save_stress_test(HotspotSearch(summary), correlation, Results(spark, output))
+    stations, cities, results = _stations(spark, source), _cities(spark, source), Results(spark, output)
+    return expansion.save_stress_test(HotspotSearch(stations), stations, cities, results, permutations)

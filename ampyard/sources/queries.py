@@ -34,4 +34,10 @@ def extract_weather_from_responses(spark: SparkSession, source: str, output: str
 
 def land_billing_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the records of the daily billing files by run date, keeping rejected lines beside them."""
-    return billing.land_records(RawSources(spark, source)["billing_export_lines"], output_folder(spark, output))
+    lines = RawSources(spark, source)["billing_export_lines"]
+    return billing.land_records(lines, output_folder(spark, output))
+
+
+def rejected_billing_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every line of the daily billing files that gives no record, with what is wrong with it."""
+    return billing.rejected_lines(RawSources(spark, source)["billing_export_lines"])

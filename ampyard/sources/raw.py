@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampyard.sources import files
+from ampyard.sources import billing, files
 from ampyard.sources.schemas import RAW, as_struct
 from ampyard.sources.tables import READ_OPTIONS
 
@@ -17,22 +17,32 @@ class Tables(Protocol):
 
 
 class RawSources:
-    """The extracts in one folder, each a file or folder called `<name>.parquet`, `.csv` or `.json`."""
+    """The extracts in one folder, each a file or folder called `<name>.parquet`, `.csv` or `.json`.
+
+    The billing files may instead lie as they were delivered, below a folder `billing_exports`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def locate(self, name: str) -> tuple[str, str]:
+        """The path and the format of an extract."""
         for format in ("parquet", "csv", "json"):
             path = f"{self.folder}/{name}.{format}"
-            if not files.exists(self.spark, path):
-                continue
-            if format == "csv":
-                return read_csv_extract(self.spark, path, RAW[name])
-            return self.spark.read.schema(RAW[name]).options(**READ_OPTIONS[format]).load(path, format)
+            if files.exists(self.spark, path):
+                return path, format
         raise FileNotFoundError(f"{self.folder} has no {name}.parquet, {name}.csv or {name}.json")
 
+    def __getitem__(self, name: str) -> DataFrame:
+        drop_folder = f"{self.folder}/billing_exports"
+        if name == "billing_export_lines" and files.exists(self.spark, drop_folder):
+            return billing.read_lines(self.spark, drop_folder)
+        path, format = self.locate(name)
+        if format == "csv":
+            return read_csv_extract(self.spark, path, RAW[name])
+        return self.spark.read.schema(RAW[name]).options(**READ_OPTIONS[format]).load(path, format)
+
 
 def read_csv_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV extract by its header names into the declared types; an unreadable value becomes null.

@@ -37,7 +37,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     document = F.col("document")
     # `from_json` ignores whatever follows the first value; as the content of a list, that is an error.
     one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))).eqNullSafe(2)
-    connection_titles = F.forall(document["Connections"], lambda each: _is_text(each["ConnectionType"]["Title"]))
+    connection_titles = F.forall(document["Connections"]["ConnectionType"]["Title"], _is_text)
     well_formed = (
         one_value
         & document["_malformed"].isNull()
@@ -51,6 +51,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         .when(document["ID"].isNull(), "no_id")
     )
     parsed = documents.withColumn("document", F.from_json("body", DOCUMENT, _STRICT_JSON))
+    # Behind a generator, a filter on `problem` isn't pushed down to parse the body again for each test.
     return parsed.withColumn("problem", F.explode(F.array(problem)))
 
 
@@ -62,6 +63,7 @@ def unusable_documents(documents: DataFrame) -> DataFrame:
 def extract_stations(documents: DataFrame, cities: DataFrame) -> DataFrame:
     """One flat station row per usable document; one without coordinates is placed at its city's centre."""
     address, connections = F.col("document.AddressInfo"), F.col("document.Connections")
+    title, operator = address["Title"].cast("string"), F.col("document.OperatorInfo.Title").cast("string")
     first_type = F.get(connections, 0)["ConnectionType"]["Title"].cast("string")
     top_power = F.array_max(F.transform(connections, lambda each: F.coalesce(each["PowerKW"], F.lit(0.0))))
     usable = parse_documents(documents).where(F.col("problem").isNull())
@@ -69,9 +71,9 @@ def extract_stations(documents: DataFrame, cities: DataFrame) -> DataFrame:
     return lookup(usable, centres, ["city_key"], spread_by="record_id").select(
         "record_id",
         F.concat(F.lit(ID_PREFIX), F.col("document.ID").cast("string")).alias("station_id"),
-        F.coalesce(address["Title"].cast("string"), F.concat("city_key", F.lit(NAME_SUFFIX))).alias("station_name"),
+        F.coalesce(title, F.concat("city_key", F.lit(NAME_SUFFIX))).alias("station_name"),
         "city_key",
-        F.coalesce(F.col("document.OperatorInfo.Title").cast("string"), F.lit(DEFAULT_OPERATOR)).alias("operator"),
+        F.coalesce(operator, F.lit(DEFAULT_OPERATOR)).alias("operator"),
         F.coalesce(address["Latitude"], "latitude").alias("latitude"),
         F.coalesce(address["Longitude"], "longitude").alias("longitude"),
         F.greatest(F.size(connections), F.lit(1)).alias("num_connectors"),

@@ -76,7 +76,7 @@ _RESULTS = {
     ),
 }
 
-_FOR_REPORTING_TOOL = ("demand_forecast", "expansion_candidates", "utilization_anomalies", "demand_drivers_ols")
+_EXPORTED = ("demand_forecast", "expansion_candidates", "utilization_anomalies", "demand_drivers_ols")
 
 
 class Results:
@@ -101,7 +101,7 @@ class Results:
 
     def for_reporting_tool(self) -> list[Table]:
         """The results that are exported together with the warehouse tables."""
-        return [self.table(name) for name in _FOR_REPORTING_TOOL]
+        return [self.table(name) for name in _EXPORTED]
 
     def __contains__(self, name: str) -> bool:
         return self.table(name).is_complete()

@@ -1,5 +1,8 @@
 """Declared schemas of the raw deliveries and of the cleaned sources. Nothing is ever inferred."""
 
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -41,11 +44,19 @@ CLEAN = {
 }
 
 
+@cache
+def _parse(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parse(schema) if isinstance(schema, str) else schema
 
 
-def conform(rows: DataFrame, schema: str | StructType) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and with its types."""
-    fields = as_struct(schema).fields
-    return rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in fields))
+def conform(rows: DataFrame, schema: str | StructType, absent: Collection[str] = ()) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and with its types; the `absent` ones hold nulls."""
+    types = [(field.name, field.dataType.simpleString()) for field in as_struct(schema)]
+    if rows.dtypes == types:
+        return rows
+    casts = (f"cast({'null' if name in absent else name} as {kind}) as {name}" for name, kind in types)
+    return rows.selectExpr(*casts)

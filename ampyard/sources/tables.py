@@ -1,5 +1,7 @@
 """Named outputs in Parquet, CSV or JSON Lines that read back exactly as they were written."""
 
+import secrets
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -8,11 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ampyard.session import output_folder, small_table
+from ampyard.session import is_small, output_folder, small_table, temporary_settings
 from ampyard.sources import files
 from ampyard.sources.schemas import as_struct
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = threading.Lock()
 
 WRITE_OPTIONS = {
     "parquet": {},
@@ -45,7 +49,7 @@ READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """The table `name` inside `folder`, optionally split into one subfolder per value of a date column.
+    """The table `name` inside `folder`, optionally split into one subfolder per date or batch number.
 
     Writing replaces at most the table's own subfolder, never anything else in `folder`.
     """
@@ -86,11 +90,9 @@ class Table:
         """The table's rows, or none before its first write."""
         return self._load([self.path] if self.exists() else [])
 
-    def read_partitions(self, days: Iterable[date]) -> DataFrame:
+    def read_partitions(self, values: Iterable[date | int]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other."""
-        wanted = {self._partition_name(day) for day in days}
-        present = wanted.intersection(files.names_in(self.spark, self.path))
-        return self._load([f"{self.path}/{name}" for name in sorted(present)])
+        return self._load(self._partition_paths(values))
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, and tell how many were written."""
@@ -100,29 +102,49 @@ class Table:
         return written.get["rows"]
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._arrange(rows)).mode("append").save(self.path)
+        """Add `rows` as new files.
+
+        Each write stages its files under a number of its own. It would otherwise also publish the finished
+        tasks that a killed job left behind, and so double their rows.
+        """
+        writer = self._writer(self._arrange(rows)).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path)
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
         """Replace the partitions that `rows` has, clear the `emptied` ones, and leave the rest alone."""
         writer = self._writer(self._arrange(rows)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for path in (f"{self.path}/{self._partition_name(day)}" for day in emptied):
-            if files.exists(self.spark, path):
-                self._load([]).drop(self.partition_by).write.save(path, self.format, "overwrite")
+        for path in self._partition_paths(emptied):
+            self._load([]).drop(self.partition_by).write.save(path, self.format, "overwrite")
 
-    def _partition_name(self, day: date) -> str:
-        return f"{self.partition_by}={day.isoformat()}"
+    def _partition_paths(self, values: Iterable[date | int]) -> list[str]:
+        wanted = {f"{self.partition_by}={value}" for value in values}
+        present = wanted.intersection(files.names_in(self.spark, self.path)) if wanted else ()
+        return [f"{self.path}/{name}" for name in sorted(present)]
 
     def _load(self, paths: list[str]) -> DataFrame:
+        """Folders are listed with one task per core, where Spark would start one per folder."""
         if not paths:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, **READ_OPTIONS[self.format])
-        return reader.load(paths, self.format).select(*self.columns)
+        if not self.partition_by:
+            return reader.load(paths, self.format)
+        cores = self.spark.sparkContext.defaultParallelism
+        with _listing, temporary_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.load(paths, self.format).selectExpr(*self.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a hot one over many tasks."""
-        rows = rows.select(*self.columns)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        """Give each partition one file, but split a hot one over many tasks.
+
+        Rebalancing goes by bytes, and would leave all the folders of a small table to a single task.
+        """
+        if rows.columns != self.columns:
+            rows = rows.selectExpr(*self.columns)
+        if not self.partition_by:
+            return rows
+        if is_small(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])

@@ -12,6 +12,7 @@ from ampyard.sources.tables import Table
 from ampyard.streaming.landing import drain
 
 RETRY_GAP = "15 minutes"
+DISORDER = "1 day"
 BURST = "session_id string, first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz, copies bigint"
 
 # Merging before the shuffle keeps a session with very many copies from landing on one task.
@@ -32,7 +33,7 @@ def _require_order(query: StreamingQuery, disorder: str) -> None:
             )
 
 
-def collapse_retries(records: DataFrame, folder: str, disorder: str = "1 day") -> DataFrame:
+def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER) -> DataFrame:
     """Write each burst of a session's copies once it is over; returns those and the bursts still open.
 
     A burst lasts while each copy follows the one before within `RETRY_GAP`. Files may land up to
@@ -51,7 +52,8 @@ def collapse_retries(records: DataFrame, folder: str, disorder: str = "1 day") -
         .toDF(*closed.columns)
     )
     with temporary_settings(spark, _STREAM_SETTINGS):
-        _require_order(drain(bursts.writeStream.format("parquet").option("path", closed.path), progress), disorder)
+        query = drain(bursts.writeStream.format("parquet").option("path", closed.path), progress)
+    _require_order(query, disorder)
     if not files.names_in(spark, f"{progress}/commits"):
         return closed.read_or_empty()
     still_open = spark.read.format("statestore").load(progress).select("value.*").drop("session_window")

@@ -47,7 +47,7 @@ def add_subtotals(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataF
     return parts.groupBy(*keys).agg(*sums, *more).where("sessions > 0")
 
 
-def _totals_from_subtotals() -> list[Column]:
+def _totals() -> list[Column]:
     known = (F.when(F.col(f"with_{name}") > 0, F.col(name)) for name in ("energy", "revenue"))
     return [value.alias(name) for value, name in zip((F.col("sessions"), *known), DEMAND_TOTALS)]
 
@@ -63,7 +63,7 @@ def utilization_from_subtotals(days: DataFrame, stations: DataFrame) -> DataFram
     rate = F.least(rounded_quotient(F.col("minutes"), capacity, 4).cast("double"), F.lit(1.0))
     equipped = stations.select(*described, "num_connectors")
     return lookup(days, equipped, ["station_id"], spread_by="session_date", salts=1).select(
-        *described, "session_date", *_totals_from_subtotals(), _mean_duration(), rate.alias("utilization_rate")
+        *described, "session_date", *_totals(), _mean_duration(), rate.alias("utilization_rate")
     )
 
 
@@ -81,9 +81,8 @@ def monthly_demand_from_subtotals(station_months: DataFrame, **more: Column) ->
     more = {"active_stations": F.count("station_id"), **more}
     months = add_subtotals(station_months, keys, *(aggregate.alias(name) for name, aggregate in more.items()))
     mean_energy = rounded_quotient(F.col("energy"), F.col("with_energy"), 2).cast("double")
-    return months.select(
-        *keys, *_totals_from_subtotals(), mean_energy.alias("avg_energy_kwh_per_session"), _mean_duration(), *more
-    )
+    means = [mean_energy.alias("avg_energy_kwh_per_session"), _mean_duration()]
+    return months.select(*keys, *_totals(), *means, *more)
 
 
 def regional_demand_monthly(fact: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources
 from ampyard.functions.dates import REPORTING_PERIOD, Period
-from ampyard.session import materialize
+from ampyard.session import concurrently, materialize
 from ampyard.sources.raw import Tables
 from ampyard.sources.schemas import CLEAN, conform
 from ampyard.sources.tables import Table
@@ -34,6 +35,12 @@ class Model:
 
 
 _TOTALS = "sessions_count bigint, total_energy_kwh decimal(18,2), total_revenue_eur decimal(18,2)"
+_MADE_FROM_AMOUNTS = (
+    "effective_price_eur_per_kwh",
+    "total_energy_kwh",
+    "total_revenue_eur",
+    "avg_energy_kwh_per_session",
+)
 
 _MODELS = (
     *(Model(f"stg_{source}", "staging", (source,), schema) for source, schema in CLEAN.items()),
@@ -138,9 +145,9 @@ class Warehouse:
         return self
 
     def materialize(self, *names: str) -> "Warehouse":
-        """Compute these models once, in this order, because several jobs are about to read them."""
-        for name in names:
-            self[name] = materialize(self[name])
+        """Compute these models once, side by side, because several jobs are about to read them."""
+        lazy = {name: self[name] for name in names}
+        self._frames |= concurrently(self.spark, lambda name: materialize(lazy[name]), names)
         return self
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -161,7 +168,18 @@ class Warehouse:
         return model.build(*inputs) if model.build else conform(inputs[0], model.schema)
 
 
-def models_over(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    """The named models as lazy DataFrames over a folder of raw extracts."""
-    warehouse = Warehouse.over(spark, source)
-    return [warehouse[name] for name in names]
+def models_over(
+    spark: SparkSession, source: str, *names: str, detail: Detail = Detail.FULL
+) -> list[DataFrame]:
+    """The named models as lazy DataFrames over a folder of raw extracts.
+
+    With less `detail` fewer billing fields are read, and the models lack the columns made from the others.
+    """
+    sources = CleanSources.over(spark, source, detail)
+    warehouse = Warehouse(spark, sources)
+    if detail is Detail.FULL:
+        return [warehouse[name] for name in names]
+    staged = conform(sources["charging_sessions"], CLEAN["charging_sessions"], absent=detail.value)
+    warehouse["stg_charging_sessions"] = staged
+    lacking = [*detail.value, *(_MADE_FROM_AMOUNTS if detail is Detail.TIMES else ())]
+    return [warehouse[name].drop(*lacking) for name in names]

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources, cleaned_csv
 from ampyard.session import concurrently, output_folder
 from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN
+from ampyard.sources.tables import store
 from ampyard.warehouse import build, star
-from ampyard.warehouse.models import Warehouse
+from ampyard.warehouse.models import MODELS, Warehouse, models_over
 
 
-def _build_one(spark: SparkSession, source: str, output: str | None, name: str) -> DataFrame:
-    return build.build_model(Warehouse.over(spark, source), name, output_folder(spark, output))
+def _build_one(
+    spark: SparkSession, source: str, output: str | None, name: str, detail: Detail = Detail.FULL
+) -> DataFrame:
+    (rows,) = models_over(spark, source, name, detail=detail)
+    return store(rows, output, name, partition_by=MODELS[name].partition_by)
 
 
 def dim_city(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -30,6 +35,11 @@ def fct_energy_prices(spark: SparkSession, source: str, output: str | None = Non
     return _build_one(spark, source, output, "fct_energy_prices")
 
 
+def fct_weather_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the daily temperature and precipitation per city."""
+    return _build_one(spark, source, output, "fct_weather_daily")
+
+
 def fct_traffic_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the daily congestion per city."""
     return _build_one(spark, source, output, "fct_traffic_daily")
@@ -47,12 +57,12 @@ def fct_charging_sessions(spark: SparkSession, source: str, output: str | None =
 
 def station_utilization(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the share of connector time that each station spent charging, per day."""
-    return _build_one(spark, source, output, "station_utilization")
+    return _build_one(spark, source, output, "station_utilization", Detail.AMOUNTS)
 
 
 def regional_demand_monthly(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write demand and active stations per country, city and month."""
-    return _build_one(spark, source, output, "regional_demand_monthly")
+    return _build_one(spark, source, output, "regional_demand_monthly", Detail.AMOUNTS)
 
 
 def ev_market_growth(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -62,7 +72,7 @@ def ev_market_growth(spark: SparkSession, source: str, output: str | None = None
 
 def city_daily_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each city's daily demand beside its weather, traffic, price and weekday."""
-    return _build_one(spark, source, output, "city_daily_demand")
+    return _build_one(spark, source, output, "city_daily_demand", Detail.AMOUNTS)
 
 
 def load_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -13,11 +13,13 @@ FAST, FAST_FROM_KW = "Fast (50-149kW)", 50
 STANDARD = "Standard (<50kW)"
 
 KWH_PER_MWH = 1000
+_STATION_ATTRIBUTES = ("station_id", "city_key", "country_code", "region", "operator", "charger_class")
 
 
 def dim_date(spark: SparkSession, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One row per day of the reporting period."""
-    return spark.range(1, numPartitions=1).select(F.explode(period.days()).alias("date_day")).withColumns(
+    days = spark.range(1, numPartitions=1).select(F.explode(period.days()).alias("date_day"))
+    return days.withColumns(
         {
             "year": F.year("date_day"),
             "quarter": F.quarter("date_day"),
@@ -55,23 +57,25 @@ def fct_charging_sessions(sessions: DataFrame, stations: DataFrame, prices: Data
 
     The city is the station's and not the billed one, which operators often get wrong.
     """
-    attributes = stations.select("station_id", "city_key", "country_code", "region", "operator", "charger_class")
+    attributes = stations.select(*_STATION_ATTRIBUTES)
+    wholesale = rounded_quotient(F.col("price_eur_per_mwh"), F.lit(KWH_PER_MWH), 4).cast("double")
+    day_prices = prices.select(
+        "country_code", F.col("date").alias("session_date"), wholesale.alias("wholesale_price_eur_per_kwh")
+    )
     located = lookup(sessions.drop("city_key"), attributes, ["station_id"], spread_by="session_id")
-    day_prices = prices.withColumnRenamed("date", "session_date")
     priced = lookup(located, day_prices, ["country_code", "session_date"], spread_by="session_id")
-    effective = rounded_quotient(F.col("cost_eur"), F.col("energy_kwh"), 4)
-    wholesale = rounded_quotient(F.col("price_eur_per_mwh"), F.lit(KWH_PER_MWH), 4)
+    effective = rounded_quotient(F.col("cost_eur"), F.col("energy_kwh"), 4).cast("double")
     return priced.select(
         "session_id",
-        *attributes.columns,
+        *_STATION_ATTRIBUTES,
         "session_date",
         "session_hour",
         "start_time",
         "duration_min",
         "energy_kwh",
         "cost_eur",
-        effective.cast("double").alias("effective_price_eur_per_kwh"),
-        wholesale.cast("double").alias("wholesale_price_eur_per_kwh"),
+        effective.alias("effective_price_eur_per_kwh"),
+        "wholesale_price_eur_per_kwh",
         "connector_type",
         "payment_method",
     )
