@@ -1,20 +1,50 @@
-"""Helpers for comparing tables and for finding the sample data."""
+"""Helpers for building small tables, comparing tables, and finding the sample data."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ampyard.sources.schemas import RAW
+from ampyard.definitions import definition
+from ampyard.session import build_session, small_table
+from ampyard.sources.schemas import RAW, as_struct
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A local session that keeps its files in `folder` and, like a cluster, retries a failed task."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+    }
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A table from rows given by column name; a column that a row leaves out is null."""
+    return small_table(spark, ([row.get(name) for name in as_struct(schema).names] for row in rows), schema)
+
+
+def write_extracts(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Write all ten raw extracts; those that aren't given have no rows."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in RAW.items():
+        table_of(spark, schema, tables.get(name, [])).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB with the raw tables of `folder` as views."""
     with duckdb.connect() as connection:
@@ -25,6 +55,25 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined(name: str, folder: str) -> pa.Table:
+    """The rows that the SQL definition of result `name` gives for the raw tables of `folder`."""
+    return run_sql(definition(name), folder)
+
+
+def text_in(folder: Path) -> str:
+    """The part files of a written table, joined in name order."""
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+
+
+def document_in(folder: Path) -> dict:
+    return json.loads(text_in(folder))
+
+
+def files_in(folder: Path) -> set[str]:
+    """The data files below a folder. Their names are unique to the write that made them."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+
+
 def _sort_key(value: object) -> str:
     if isinstance(value, list | tuple):
         return "|".join(map(_sort_key, value))
@@ -35,7 +84,7 @@ def _alike(left: object, right: object) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_alike, left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or repr(left) == repr(right)
     return left == right
 
 
@@ -54,5 +103,5 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns in the same order, and the same rows in any order."""
-    assert actual.schema.names == expected.schema.names
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert_rows(actual, rows_of(expected))

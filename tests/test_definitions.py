@@ -1,0 +1,53 @@
+"""Every job that has a SQL definition returns exactly its rows, and every other job copes with no data."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from ampyard.cli import jobs
+from ampyard.definitions import definition_files
+from tests.support import assert_same_table, defined
+
+JOBS = jobs()
+DEFINED = [name for name in JOBS if name in definition_files()]
+ANALYSES = [
+    name
+    for name, job in JOBS.items()
+    if name not in DEFINED and job.__module__ not in ("ampyard.plans.queries", "ampyard.warehouse.queries")
+]
+# The folder of extracts, and the session that it is processed in.
+SESSIONS = {"sample": "spark", "odd": "spark_at_scale", "empty": "spark"}
+# These replace the same catalog tables, so they can't run at the same time.
+CATALOG_JOBS = ("load_warehouse", "build_star_schema")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request):
+    """The result of each selected case. The jobs are tiny, so several are run at a time."""
+
+    def run(name, session, folder):
+        return JOBS[name](session, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as together, ThreadPoolExecutor(1) as in_turn:
+        running = {}
+        for case in cases:
+            name, data = case["name"], case["data"]
+            inputs = map(request.getfixturevalue, (SESSIONS[data], data))
+            running[name, data] = (in_turn if name in CATALOG_JOBS else together).submit(run, name, *inputs)
+        yield running
+        for job in running.values():
+            job.cancel()
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("data", SESSIONS)
+def test_job_returns_the_rows_of_its_definition(request, outcomes, name, data):
+    assert_same_table(outcomes[name, data].result(), defined(name, request.getfixturevalue(data)))
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_job_copes_with_odd_or_no_rows_and_returns_no_nan(outcomes, name, data):
+    cells = (cell for row in outcomes[name, data].result().to_pylist() for cell in row.values())
+    assert all(cell == cell for cell in cells)
