@@ -23,8 +23,9 @@ _RECORD = rf"\A(?:{_TEXT},){{4}}(?:{_NUMBER},){{3}}{_TEXT},{_TEXT}\z"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a drop folder as (file_name, line_no, line); a large file is read by many tasks."""
+    url_encoded = F.regexp_replace(F.substring_index("_metadata.file_path", "/", -2), r"\+", "%2B")
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("file_name"),
+        F.url_decode(url_encoded).alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order_in_block"),

@@ -42,7 +42,7 @@ def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER)
     spark = records.sparkSession
     closed, progress = Table(spark, folder, "retry_bursts", BURST), f"{folder}/retry_bursts_state/progress"
     # A watermark needs an instant. Counting from the epoch gives one without involving a time zone.
-    instant = F.expr("timestamp_micros(timestampdiff(microsecond, timestamp_ntz '1970-01-01', ingested_at))")
+    instant = F.expr("timestamp_seconds(cast(ingested_at - timestamp_ntz '1970-01-01' as decimal(18, 6)))")
     bursts = (
         records.select("session_id", "ingested_at", instant.alias("instant"))
         .withWatermark("instant", disorder)

@@ -72,7 +72,7 @@ def _stations(draw: random.Random) -> list[dict]:
         scattered[1] | {"connector_type": "ccs"},
         scattered[2] | {"power_kw": 400, "ingested_at": LANDED + timedelta(days=1)},
         scattered[3] | {"station_name": None},
-        station("OCM-7", station_name='Quay, "East"\nGate', operator=" Volt & Co\t"),
+        station("OCM-7", station_name='Quay, "East"\nGate', operator="\u00a0Volt & Co\t"),
         station("shared", connector_type=" chademo ", operator="", num_connectors=0),
         station("bare", operator=None, num_connectors=None, power_kw=None, connector_type=None),
         station("lost", latitude=None, longitude=math.nan),
@@ -94,7 +94,7 @@ def _records(draw: random.Random) -> list[dict]:
                 duration_min=round(draw.expovariate(1 / 50), 1),
                 energy_kwh=None if number % 9 == 0 else round(draw.uniform(0, 60), 2),
                 cost_eur=None if number % 31 == 0 else round(draw.uniform(-2, 30), 2),
-                payment_method=draw.choice(["App", "RFID CARD", "ad-hoc qr", "\tcarte prépayée ", None]),
+                payment_method=draw.choice(["App", "RFID CARD", "ad-hoc qr", "\tcarte prépayée\u00a0", None]),
                 ingested_at=start + timedelta(minutes=draw.choice([40, 40, 40, 900, 4000])),
             )
         )

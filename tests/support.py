@@ -3,15 +3,16 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.definitions import definition
-from ampyard.session import build_session, small_table
+from ampyard.session import build_session, concurrently, small_table
 from ampyard.sources.schemas import RAW, as_struct
 
 
@@ -39,12 +40,27 @@ def table_of(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataF
 
 def write_extracts(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all ten raw extracts; those that aren't given have no rows."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in RAW.items():
-        table_of(spark, schema, tables.get(name, [])).write.parquet(str(folder / f"{name}.parquet"))
+    extracts = {name: table_of(spark, schema, tables.get(name, [])) for name, schema in RAW.items()}
+    concurrently(spark, lambda name: extracts[name].write.parquet(f"{folder}/{name}.parquet"), extracts)
     return str(folder)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner: object, step: str, when: Callable[..., object] = lambda *_: True):
+    """Within the block, stop the job instead of running `owner.step` with arguments for which `when` holds."""
+    original = getattr(owner, step)
+
+    def run_or_stop(*arguments):
+        if when(*arguments):
+            raise Stop(step)
+        return original(*arguments)
+
+    return mock.patch.object(owner, step, run_or_stop)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB with the raw tables of `folder` as views."""
     with duckdb.connect() as connection:
