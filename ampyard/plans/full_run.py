@@ -132,7 +132,7 @@ class FullRun:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self._sources, self.period).use_tables(f"{self.output}/warehouse")
+        return Warehouse.stored(self.spark, f"{self.output}/warehouse", self._sources, self.period)
 
     @cached_property
     def _analyses(self) -> Analyses:

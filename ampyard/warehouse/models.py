@@ -138,11 +138,19 @@ class Warehouse:
         """Models computed on demand from a folder of raw extracts."""
         return cls(spark, CleanSources.over(spark, source), period)
 
-    def use_tables(self, folder: str) -> "Warehouse":
-        """From now on read the twelve tables from an earlier build in `folder`."""
+    @classmethod
+    def stored(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        sources: Tables | None = None,
+        period: Period = REPORTING_PERIOD,
+    ) -> "Warehouse":
+        """The twelve tables of an earlier build in `folder`; only the staging views need the `sources`."""
+        warehouse = cls(spark, sources or {}, period)
         for name in TABLES:
-            self[name] = MODELS[name].table(self.spark, folder).read()
-        return self
+            warehouse[name] = MODELS[name].table(spark, folder).read()
+        return warehouse
 
     def materialize(self, *names: str) -> "Warehouse":
         """Compute these models once, side by side, because several jobs are about to read them."""

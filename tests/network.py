@@ -94,7 +94,7 @@ def _records(draw: random.Random) -> list[dict]:
                 duration_min=round(draw.expovariate(1 / 50), 1),
                 energy_kwh=None if number % 9 == 0 else round(draw.uniform(0, 60), 2),
                 cost_eur=None if number % 31 == 0 else round(draw.uniform(-2, 30), 2),
-                payment_method=draw.choice(["App", "RFID CARD", "ad-hoc qr", "\tcarte prépayée\u00a0", None]),
+                payment_method=draw.choice(["App", "RFID CARD", "ad-hoc qr", "\tcarte prépayée\xa0", None]),
                 ingested_at=start + timedelta(minutes=draw.choice([40, 40, 40, 900, 4000])),
             )
         )
@@ -136,7 +136,8 @@ def _weather(draw: random.Random) -> list[dict]:
         if number % 53 != 2
     ]
     blank = [reading("esk", number, None) for number in range(16)]
-    return [*readings, *readings[:5], *blank, reading("esk", 16, math.nan), reading("esk", 0, 1.0, date="2024-1-9")]
+    unreadable = [reading("esk", 16, math.nan), reading("esk", 0, 1.0, date="2024-1-9")]
+    return [*readings, *readings[:5], *blank, *unreadable]
 
 
 def _documents() -> list[dict]:
@@ -180,19 +181,20 @@ def _billing_lines() -> list[dict]:
 
 def odd_network() -> dict[str, list[dict]]:
     """All ten extracts, with nulls, repeats, ties, impossible values and unknown keys."""
-    draw = random.Random(5)
+    draw, levels, counts = random.Random(5), [None, -12.35, 80.05, 95.125], [None, 0, 7, 16]
+    revised_days = [day(7), "soon", day(10), day(500)]
     traffic = [
         {"city_key": key, "date": day(n), "congestion_index": None if n % 17 == 0 else draw.uniform(0, 100)}
         for key in ("aalby", "brixa", "ghost")
         for n in range(20, 90)
     ]
     prices = [
-        {"country_code": code, "date": day(n), "price_eur_per_mwh": draw.choice([None, -12.35, 80.05, 95.125])}
+        {"country_code": code, "date": day(n), "price_eur_per_mwh": draw.choice(levels)}
         for code in ("XA", "XZ")
         for n in range(45, 62)
     ]
     registrations = [
-        {"country_code": code, "month": month, "ev_type": kind, "registrations": draw.choice([None, 0, 7, 16])}
+        {"country_code": code, "month": month, "ev_type": kind, "registrations": draw.choice(counts)}
         for code in ("XA", "XZ")
         for month in ("2023-12", "2024-01-01", "2024-01-15", "2024-02", "2024-04", "2024-13", "2025-02-30")
         for kind in ("BEV", "PHEV", "bev", None)
@@ -213,7 +215,7 @@ def odd_network() -> dict[str, list[dict]]:
         "ev_registrations_raw": [*registrations, *registrations[:6]],
         "poi_documents": _documents(),
         "weather_responses": [
-            response(1, [day(7), "soon", day(10), day(500)], [None, 1.0, 30.25, math.nan], [1.0, 1.0, None, 2.0]),
+            response(1, revised_days, [None, 1.0, 30.25, math.nan], [1.0, 1.0, None, 2.0]),
             response(2, [day(500), day(500)], [3.0, 4.0], [0.0, 0.0]),
             response(3, [day(1)], [9.0, 9.0], [0.0]),
             response(4, [], [], []),

@@ -50,7 +50,7 @@ class Stop(Exception):
 
 
 def stopping(owner: object, step: str, when: Callable[..., object] = lambda *_: True):
-    """Within the block, stop the job instead of running `owner.step` with arguments for which `when` holds."""
+    """Within the block, stop the job at a call of `owner.step` whose arguments satisfy `when`."""
     original = getattr(owner, step)
 
     def run_or_stop(*arguments):

@@ -81,16 +81,18 @@ def test_cleaning_twice_leaves_one_set_of_files_and_a_report(spark, odd, tmp_pat
 def test_defects_strike_their_shares_independently(spark):
     size = 200_000
     ids = spark.range(size).selectExpr("concat('C', id) as session_id")
-    draws = {name: defects.drawn("session_id", share, 0, name) for name, share in defects.DEFECT_SHARES.items()}
+    shares = defects.DEFECT_SHARES
+    draws = {name: defects.drawn("session_id", share, 0, name) for name, share in shares.items()}
     both = draws["alt_format"] & draws["upper_cased"]
     other_seed = draws["alt_format"] & defects.drawn("session_id", 0.15, 1, "alt_format")
     counts = ids.agg(*map(F.count_if, [*draws.values(), both, other_seed])).first()
-    for count, share in zip(counts, [*defects.DEFECT_SHARES.values(), 0.15 * 0.10, 0.15 * 0.15], strict=True):
+    for count, share in zip(counts, [*shares.values(), 0.15 * 0.10, 0.15 * 0.15], strict=True):
         assert abs(count - size * share) <= 5 * math.sqrt(size * share * (1 - share))
 
 
 def test_cleaning_undoes_the_injected_defects(spark, sample, tmp_path):
-    flags = queries.inject_session_defects(spark, sample, str(tmp_path), seed=4).toPandas().set_index("session_id")
+    draws = queries.inject_session_defects(spark, sample, str(tmp_path), seed=4)
+    flags = draws.toPandas().set_index("session_id")
     spoiled = read_csv_extract(spark, str(tmp_path / "spoiled_sessions"), RAW["charging_sessions_raw"])
     assert spoiled.count() == len(flags) + flags["repeated"].sum() > len(flags)
 

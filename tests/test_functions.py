@@ -80,7 +80,8 @@ def test_quotients_round_exact_halves_away_from_zero(spark):
 
 
 def test_great_circle_distances(spark):
-    stockholm_to_oslo, antipodes, date_line = (59.3293, 18.0686, 59.9139, 10.7522), (8, 1, -8, -179), (0, 179.5, 0, -179.5)
+    stockholm_to_oslo = (59.3293, 18.0686, 59.9139, 10.7522)
+    antipodes, date_line = (8, 1, -8, -179), (0, 179.5, 0, -179.5)
     trips = [stockholm_to_oslo, antipodes, date_line, (5, 5, 5, 5), (5, None, 5, 5)]
     found = evaluate(spark, "array<double>", trips, great_circle_km(*(F.col("value")[at] for at in range(4))))
     assert found == pytest.approx([416.3, 6371 * math.pi, 6371 * math.pi / 180, 0, None], abs=0.05)

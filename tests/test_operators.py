@@ -35,7 +35,8 @@ def test_earliest_copy_breaks_ties_by_code_point_with_nulls_last(spark, copies):
     in_order = sorted(copies, key=lambda row: (row[3], *((v is None, v) for v in row[1:3])), reverse=True)
     first, counts = {row[0]: row for row in in_order}, Counter(row[0] for row in copies)
     rows = small_table(spark, copies, COPY).repartition(5)
-    assert_rows(earliest_copy(rows, "id", "time", "copies"), [(*row, counts[id]) for id, row in first.items()])
+    counted = [(*row, counts[id]) for id, row in first.items()]
+    assert_rows(earliest_copy(rows, "id", "time", "copies"), counted)
     assert_rows(earliest_copy(rows.drop("amount"), "id", "time"), [(*r[:2], r[3]) for r in first.values()])
 
 
@@ -100,7 +101,8 @@ def test_gaps_are_filled_by_position_within_each_series(spark):
     steps = {"a": ["0.0", "0.0", "0.0", "0.0", "0.0", "-0.1", "-0.1", "4.0", "4.0"], "c": ["9.9"]}
 
     def rows(series):
-        return [(key, at * at, text and Decimal(text)) for key in series for at, text in enumerate(series[key])]
+        cells = ((key, at, text) for key in series for at, text in enumerate(series[key]))
+        return [(key, at * at, text and Decimal(text)) for key, at, text in cells]
 
     table = small_table(spark, reversed(rows(known)), "series string, day int, value decimal(5,1)")
     assert_rows(interpolate(table, "value", "series", "day"), rows(known | lines))

@@ -27,8 +27,8 @@ def busy_fact(spark):
 
 
 def test_estimated_station_counts_are_close(busy_fact):
-    rows = busy_fact.selectExpr("ifnull(country_code, '') as country", "trunc(session_date, 'MM') as month", "station_id")
-    rows = rows.toPandas()
+    groups = ["ifnull(country_code, '') as country", "trunc(session_date, 'MM') as month"]
+    rows = busy_fact.selectExpr(*groups, "station_id").toPandas()
     estimates = sessions.approx_active_stations(busy_fact).collect()
     assert len(estimates) == 3 * (3 + 1)
     for country, month, count, stations in estimates:
@@ -45,8 +45,8 @@ def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(busy_fact
         values = np.sort(own[profile.measure].dropna().astype(float))
         assert profile.n == len(values)
         for name, share in sessions.QUANTILES.items():
-            ranks = np.array([math.floor((share - 0.005) * profile.n), math.ceil((share + 0.005) * profile.n) + 1])
-            lowest, highest = values[ranks.clip(1, profile.n) - 1]
+            first, last = math.floor((share - 0.005) * profile.n), math.ceil((share + 0.005) * profile.n) + 1
+            lowest, highest = values[np.clip([first, last], 1, profile.n) - 1]
             assert lowest <= profile[name] <= highest
 
 
@@ -54,7 +54,7 @@ def test_measures_follow_any_filter_and_grouping(spark, odd):
     (fact,) = models_over(spark, odd, "fct_charging_sessions")
     measured = measures.session_measures(fact.where("session_hour < 12"), ["session_date", "session_hour"])
     mornings = defined("fct_charging_sessions", odd).to_pandas().query("session_hour < 12")
-    expected = mornings.groupby(["session_date", "session_hour"]).agg({"session_id": "nunique", "station_id": "nunique"})
+    expected = mornings.groupby(["session_date", "session_hour"])[["session_id", "station_id"]].nunique()
     shown = measured.select("session_date", "session_hour", "total_sessions", "active_stations")
     assert_rows(shown, expected.reset_index().itertuples(index=False))
 

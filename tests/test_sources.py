@@ -31,7 +31,8 @@ from tests.support import (
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, number) for number in (1, 2, 3))
 # Awkward text, made up for the test.
 AWKWARD = [None, "", " ", " padded\t", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "#first", "null", "\\N"]
-AWKWARD += ["two\nlines", "\n", "a\r\nb", "a\rb", "\r", "é\xa0\U0001f50c", "\ufeffmark", "nul\x00", "x" * 30_000]
+AWKWARD += ["two\nlines", "\n", "a\r\nb", "a\rb", "\r", "é\xa0\U0001f50c", "\ufeffmark", "nul\x00"]
+AWKWARD += ["x" * 30_000]
 
 
 @pytest.fixture
@@ -116,7 +117,7 @@ def test_registry_documents_fall_back_to_defaults(spark, odd, tmp_path):
 def test_registry_documents_of_another_shape_are_unusable(spark):
     bodies = [{"ID": "7"}, {"ID": 7.5}, {"id": 7}, {"ID": None}, "{'ID': 7}", '{"ID": 7} {"ID": 8}', "7"]
     bodies += [{"ID": 7, "AddressInfo": "here"}, {"ID": 7, "OperatorInfo": {"Title": 5}}]
-    bodies += [{"ID": 7, "Connections": [{"ConnectionType": {"Title": ["CCS"]}}]}, {"ID": 7, "Connections": 2}]
+    bodies += [{"ID": 7, "Connections": plugs} for plugs in (2, [{"ConnectionType": {"Title": ["CCS"]}}])]
     table = table_of(spark, RAW["poi_documents"], (network.document(*each) for each in enumerate(bodies)))
     assert_rows(registry.unusable_documents(table).select("record_id"), zip(range(len(bodies))))
 
