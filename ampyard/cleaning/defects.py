@@ -1,30 +1,35 @@
-"""Spoiling clean sessions with the known billing defects, to rehearse cleaning on data of real size."""
+"""Spoiling clean sessions and stations with their known defects, to rehearse cleaning at real size."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions.dates import format_day_first_time, format_iso_time
-from ampyard.sources.schemas import BILLING_RECORD, as_struct
 
-# The share of sessions that each defect strikes.
-DEFECT_SHARES = {
+# The share of sessions, and of stations, that each defect strikes.
+SESSION_DEFECTS = {
     "alt_format": 0.15,
     "energy_blanked": 0.03,
     "sign_flipped": 0.01,
     "upper_cased": 0.10,
     "repeated": 0.015,
 }
+STATION_DEFECTS = {"lower_cased": 0.08, "repeated": 0.03}
 _DRAW_STEPS = 2**40
 
 
-def drawn(key: str, share: float, seed: int, purpose: str) -> Column:
-    """Pick a share of the keys by hash, so that neither row order nor a retried task changes the pick."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), key), F.lit(_DRAW_STEPS)) < share * _DRAW_STEPS
+def draws(key: str, shares: Mapping[str, float], seed: int) -> dict[str, Column]:
+    """An independent flag per defect. It is a hash, so neither row order nor a retried task changes it."""
+    return {
+        defect: F.pmod(F.xxhash64(F.lit(seed), F.lit(defect), key), F.lit(_DRAW_STEPS)) < share * _DRAW_STEPS
+        for defect, share in shares.items()
+    }
 
 
 def spoil_sessions(sessions: DataFrame, seed: int = 0) -> DataFrame:
-    """Apply five independent draws; a flag column named after each defect shows whom it picked."""
-    flags = {defect: drawn("session_id", share, seed, defect) for defect, share in DEFECT_SHARES.items()}
+    """Apply the billing defects; a flag column named after each shows whom it picked."""
+    flags = draws("session_id", SESSION_DEFECTS, seed)
     start, cost, payment = F.col("start_time"), F.col("cost_eur"), F.col("payment_method")
     return sessions.withColumns(flags).withColumns(
         {
@@ -38,7 +43,14 @@ def spoil_sessions(sessions: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def as_billing_records(spoiled: DataFrame) -> DataFrame:
-    """The spoiled sessions as an operator would deliver them: no flags, and `repeated` rows twice."""
-    copies = F.sequence(F.lit(0), F.col("repeated").cast("int"))
-    return spoiled.withColumn("copy", F.explode(copies)).select(*as_struct(BILLING_RECORD).names)
+def spoil_stations(stations: DataFrame, seed: int = 0) -> DataFrame:
+    """Apply the defects of station dumps; a flag column named after each shows whom it picked."""
+    label = F.when(F.col("lower_cased"), F.lower("connector_type")).otherwise(F.col("connector_type"))
+    flagged = stations.withColumns(draws("station_id", STATION_DEFECTS, seed))
+    return flagged.withColumn("connector_type", label).withColumnRenamed("data_source", "source")
+
+
+def as_delivered(spoiled: DataFrame) -> DataFrame:
+    """Spoiled rows as an operator would send them: nothing derived, no flags, and `repeated` rows twice."""
+    copies = spoiled.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("repeated").cast("int"))))
+    return copies.drop("copy", "session_date", "session_hour", *SESSION_DEFECTS, *STATION_DEFECTS)

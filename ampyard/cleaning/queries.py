@@ -52,7 +52,16 @@ def inject_session_defects(
 ) -> DataFrame:
     """Write a billing file of deliberately spoiled sessions, and show which defect struck which."""
     spoiled = materialize(defects.spoil_sessions(CleanSources.over(spark, source)["charging_sessions"], seed))
-    store(defects.as_billing_records(spoiled), output, "spoiled_sessions", "csv")
+    store(defects.as_delivered(spoiled), output, "spoiled_sessions", "csv")
     return spoiled.select(
-        "session_id", "start_time", "energy_kwh", "cost_eur", "payment_method", *defects.DEFECT_SHARES
+        "session_id", "start_time", "energy_kwh", "cost_eur", "payment_method", *defects.SESSION_DEFECTS
     )
+
+
+def inject_station_defects(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Write a dump of deliberately spoiled stations, and show which defect struck which."""
+    spoiled = materialize(defects.spoil_stations(CleanSources.over(spark, source)["stations"], seed))
+    store(defects.as_delivered(spoiled), output, "spoiled_stations", "csv")
+    return spoiled.select("station_id", "connector_type", *defects.STATION_DEFECTS)

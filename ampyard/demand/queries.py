@@ -1,4 +1,4 @@
-"""Entry points that model daily demand from a folder of raw extracts."""
+"""Entry points that model daily demand from a folder of raw extracts or a built warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,6 +4,7 @@ Each works on one series at a time, so apply them to tables with one row per ser
 then holds no more rows than the calendar has days.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,10 +56,10 @@ def interpolate(rows: DataFrame, value: str, series: str, day: str) -> DataFrame
     return bracketed.select(*(filled if name == value else name for name in rows.columns))
 
 
-def densify(rows: DataFrame, series: str, step: str, axis: Column) -> DataFrame:
-    """Give every series, the null one too, one row per entry of the array `axis`; new rows hold nulls."""
-    values = [name for name in rows.columns if name not in (series, step)]
+def densify(rows: DataFrame, series: Sequence[str], step: str, axis: Column) -> DataFrame:
+    """Give every series, null ones too, one row per entry of the array `axis`; new rows hold nulls."""
+    values = [name for name in rows.columns if name not in (*series, step)]
     known = F.map_from_entries(F.collect_list(F.struct(step, F.struct(*values))))
-    packed = rows.groupBy(series).agg(known.alias("known")).withColumn("axis", axis)
+    packed = rows.groupBy(*series).agg(known.alias("known")).withColumn("axis", axis)
     steps = packed.withColumn(step, F.explode("axis")).withColumn("found", F.try_element_at("known", step))
-    return steps.select(series, step, "found.*")
+    return steps.select(*series, step, "found.*")

@@ -24,9 +24,8 @@ from ampyard.siting.maps import write_station_map
 from ampyard.sources.raw import Tables
 from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN
-from ampyard.sources.tables import Table
 from ampyard.warehouse import build
-from ampyard.warehouse.models import TABLES, Warehouse
+from ampyard.warehouse.models import SOURCES_FOLDER, TABLES, TABLES_FOLDER, Warehouse, loaded_sources
 
 log = logging.getLogger(__name__)
 
@@ -126,13 +125,9 @@ class FullRun:
     def _results(self) -> Results:
         return Results(self.spark, f"{self.output}/results")
 
-    @cached_property
-    def _sources(self) -> dict[str, DataFrame]:
-        return {name: Table(self.spark, f"{self.output}/sources", name, CLEAN[name]).read() for name in CLEAN}
-
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse.stored(self.spark, f"{self.output}/warehouse", self._sources, self.period)
+        return Warehouse.over(self.spark, self.output, self.period)
 
     @cached_property
     def _analyses(self) -> Analyses:
@@ -143,10 +138,11 @@ class FullRun:
 
     def _load(self) -> None:
         cleaned = {name: cleaned_csv(self.spark, f"{self.output}/cleaned", name).read() for name in CLEAN}
-        build.load_sources(self.spark, cleaned, f"{self.output}/sources")
+        build.load_sources(self.spark, cleaned, f"{self.output}/{SOURCES_FOLDER}")
 
     def _model(self) -> None:
-        build.build_models(Warehouse(self.spark, self._sources, self.period), f"{self.output}/warehouse")
+        warehouse = Warehouse(self.spark, loaded_sources(self.spark, self.output), self.period)
+        build.build_models(warehouse, f"{self.output}/{TABLES_FOLDER}")
 
     def _test(self) -> None:
         warehouse, results = self._warehouse, self._results

@@ -10,7 +10,7 @@ from ampyard.operators.copies import earliest_copy, latest_copy
 from ampyard.operators.joins import recurring, stack, upsert
 from ampyard.plans.zones import Silver
 from ampyard.session import materialize
-from ampyard.sources.registry import extract_stations
+from ampyard.sources.registry import extract_stations, parse_documents
 from ampyard.sources.tables import Table
 from ampyard.sources.weather_archive import extract_weather
 
@@ -19,7 +19,8 @@ DROPPED_EXPORT = "session_id string, file_name string, line_no bigint, run_date
 
 def merge_stations(silver: Silver, documents: DataFrame, cities: DataFrame) -> DataFrame:
     """Let each station's newest registry document replace or add it; returns all stations with `action`."""
-    newest = latest_copy(extract_stations(documents, cities), ["station_id"], ["fetched_at", "record_id"])
+    extract = extract_stations(parse_documents(documents), cities)
+    newest = latest_copy(extract, ["station_id"], ["fetched_at", "record_id"])
     merged = materialize(upsert(silver.stations.read(), normalize_stations(newest), ["station_id"]))
     silver.stations.replace(merged)
     return merged

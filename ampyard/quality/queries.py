@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampyard.cleaning.sessions import Detail
 from ampyard.quality import profiles, suites
 from ampyard.sources.raw import RawSources
-from ampyard.warehouse.models import Warehouse
+from ampyard.warehouse.models import Warehouse, models_over
 
 
 def _warehouse(spark: SparkSession, source: str) -> Warehouse:
@@ -32,8 +33,8 @@ def warehouse_constraint_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Show which unknown station ids are billed, and how much revenue hangs on them."""
-    warehouse = Warehouse.over(spark, source)
-    return profiles.orphan_sessions(warehouse["stg_charging_sessions"], warehouse["stg_stations"])
+    reads = ("stg_charging_sessions", "stg_stations")
+    return profiles.orphan_sessions(*models_over(spark, source, *reads, detail=Detail.AMOUNTS))
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:

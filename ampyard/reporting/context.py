@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.dates import REPORTING_PERIOD, Period, month_of
 from ampyard.functions.numbers import mean, ratio
-from ampyard.operators.gaps import densify
 from ampyard.operators.joins import lookup
 from ampyard.reporting import measures
 
@@ -98,15 +97,6 @@ def energy_price_trend(prices: DataFrame) -> DataFrame:
     )
 
 
-def registration_kpis(registrations: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Registrations, battery share and change on the calendar month before, per country and month."""
-    months = measures.registration_measures(registrations, ["country_code", "month"])
-    every_month = densify(months, "country_code", "month", period.months()).fillna(0, "total_registrations")
-    current = F.col("total_registrations")
-    previous = F.lag(current).over(Window.partitionBy("country_code").orderBy("month"))
-    return every_month.withColumn("mom_change", ratio(current - previous, previous))
-
-
 def registrations_by_region(registrations: DataFrame, cities: DataFrame) -> DataFrame:
     """Registrations per region and month. A distinct bridge keeps a country from counting once per city."""
     bridge = cities.select("country_code", "region").distinct()

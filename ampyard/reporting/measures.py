@@ -5,11 +5,12 @@ A dashboard's filter context is an ordinary `where` on the input; its rows and c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ampyard.functions.dates import REPORTING_PERIOD, Period, is_weekend
+from ampyard.functions.dates import REPORTING_PERIOD, Period, is_weekend, month_of
 from ampyard.functions.numbers import mean, or_zero, ratio, total
+from ampyard.operators.gaps import densify
 from ampyard.operators.joins import stack
 from ampyard.warehouse.marts import registrations_of
 
@@ -30,10 +31,15 @@ def mean_utilization() -> Column:
     return F.try_divide(F.sum(utilization_points()), F.count("utilization_rate") * _POINTS_PER_UNIT)
 
 
+def _per_station(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Grouping by station first leaves few rows for the distinct counts."""
+    return rows.groupBy("station_id", *(name for name in by if name != "station_id"))
+
+
 def station_subtotals(fact: DataFrame, by: Sequence[str], period: Period = REPORTING_PERIOD) -> DataFrame:
     """Additive subtotals per station and `by`, from which any coarser grouping can be measured."""
     weekend = is_weekend("session_date") & period.contains(F.col("session_date"))
-    return fact.groupBy(*dict.fromkeys(["station_id", *by])).agg(
+    return _per_station(fact, by).agg(
         F.count("*").alias("sessions"),
         F.count_if(weekend).alias("weekend_sessions"),
         F.sum("energy_kwh").alias("energy_kwh"),
@@ -64,14 +70,36 @@ def session_measures(fact: DataFrame, by: Sequence[str] = (), period: Period = R
     return measure_subtotals(station_subtotals(fact, by, period), by)
 
 
-def utilization_measures(utilization: DataFrame, by: Grouping = ()) -> DataFrame:
+def sessions_year_over_year(
+    fact: DataFrame, by: Sequence[str] = (), period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The sessions in every month of the period, against the same month a year earlier."""
+    months = (
+        fact.where(period.contains(F.col("session_date")))
+        .groupBy(*by, month_of("session_date").alias("month"))
+        .agg(F.count("*").alias("sessions"))
+    )
+    every_month = densify(months, by, "month", period.months()).fillna(0, "sessions")
+    prior = F.lag("sessions", 12).over(Window.partitionBy(*by).orderBy("month"))
+    return every_month.withColumns(
+        {"prior_year_sessions": prior, "yoy_change": ratio(F.col("sessions") - prior, prior)}
+    )
+
+
+def utilization_measures(utilization: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean and peak utilization, and how many stations had at least one underutilized day."""
-    idle_station = F.when(F.col("utilization_rate") < UNDERUTILIZED_BELOW, F.col("station_id"))
-    return utilization.groupBy(*by).agg(
-        mean_utilization().alias("avg_utilization"),
-        F.max("utilization_rate").alias("peak_utilization"),
-        F.count_distinct("station_id").alias("active_stations"),
-        F.count_distinct(idle_station).alias("underutilized_stations"),
+    stations = _per_station(utilization, by).agg(
+        F.count("*").alias("days"),
+        F.sum(utilization_points()).alias("points"),
+        F.min("utilization_rate").alias("lowest"),
+        F.max("utilization_rate").alias("highest"),
+    )
+    underutilized = F.when(F.col("lowest") < UNDERUTILIZED_BELOW, F.col("station_id"))
+    return stations.groupBy(*by).agg(
+        ratio(F.sum("points"), F.sum("days") * _POINTS_PER_UNIT).alias("avg_utilization"),
+        F.max("highest").alias("peak_utilization"),
+        F.count("station_id").alias("active_stations"),
+        F.count(underutilized).alias("underutilized_stations"),
     )
 
 
@@ -84,6 +112,17 @@ def registration_measures(registrations: DataFrame, by: Grouping = ()) -> DataFr
     )
 
 
+def registrations_month_over_month(
+    registrations: DataFrame, by: Sequence[str] = (), period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The registration measures in every month of the period, and the change on the month before."""
+    months = registration_measures(registrations, [*by, "month"])
+    every_month = densify(months, by, "month", period.months()).fillna(0, "total_registrations")
+    current = F.col("total_registrations")
+    previous = F.lag(current).over(Window.partitionBy(*by).orderBy("month"))
+    return every_month.withColumn("mom_change", ratio(current - previous, previous))
+
+
 def city_feed_measures(weather: DataFrame, traffic: DataFrame, by: Grouping = ()) -> DataFrame:
     """Mean temperature and congestion, each over the days that its own feed has."""
     return (

@@ -1,9 +1,9 @@
-"""Entry points that compute a report from a folder of raw extracts."""
+"""Entry points that compute a report from a folder of raw extracts or a built warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.cleaning.sessions import Detail
-from ampyard.reporting import context, explorer, insights, sessions, utilization
+from ampyard.reporting import context, explorer, insights, measures, sessions, utilization
 from ampyard.session import materialize
 from ampyard.sources.results import Results
 from ampyard.sources.tables import store
@@ -31,7 +31,7 @@ def city_overview(spark: SparkSession, source: str) -> DataFrame:
 
 def sessions_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """Each city's monthly sessions against the same month a year earlier."""
-    return sessions.sessions_year_over_year(_fact(spark, source, Detail.TIMES))
+    return measures.sessions_year_over_year(_fact(spark, source, Detail.TIMES), ["city_key"])
 
 
 def network_daily_trend(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -128,7 +128,8 @@ def energy_price_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def registration_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Registrations, battery share and monthly change for every country and month."""
-    return context.registration_kpis(*models_over(spark, source, "fct_ev_registrations"))
+    (registrations,) = models_over(spark, source, "fct_ev_registrations")
+    return measures.registrations_month_over_month(registrations, ["country_code"])
 
 
 def registrations_by_region(spark: SparkSession, source: str) -> DataFrame:

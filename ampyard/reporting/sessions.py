@@ -38,20 +38,6 @@ def city_overview(cities: DataFrame, fact: DataFrame, period: Period = REPORTING
     )
 
 
-def sessions_year_over_year(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each city's sessions in every month of the period, against the same month a year earlier."""
-    months = (
-        fact.where(period.contains(F.col("session_date")))
-        .groupBy("city_key", month_of("session_date").alias("month"))
-        .agg(F.count("*").alias("sessions"))
-    )
-    every_month = densify(months, "city_key", "month", period.months()).fillna(0, "sessions")
-    prior = F.lag("sessions", 12).over(Window.partitionBy("city_key").orderBy("month"))
-    return every_month.withColumns(
-        {"prior_year_sessions": prior, "yoy_change": ratio(F.col("sessions") - prior, prior)}
-    )
-
-
 def network_daily_trend(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The whole network's sessions, energy and revenue on each day of the calendar."""
     days = sessions.groupBy(F.col("session_date").alias("date_day")).agg(*demand_totals())
@@ -65,7 +51,8 @@ def network_daily_trend(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
 def busiest_hours(fact: DataFrame) -> DataFrame:
     """Each city's sessions by starting hour, with the busiest hour marked; the earliest wins a tie."""
     hours = fact.groupBy("city_key", "session_hour").agg(F.count("*").alias("sessions"))
-    clock = densify(hours, "city_key", "session_hour", F.sequence(F.lit(0), F.lit(23))).fillna(0, "sessions")
+    every_hour = F.sequence(F.lit(0), F.lit(23))
+    clock = densify(hours, ["city_key"], "session_hour", every_hour).fillna(0, "sessions")
     city = Window.partitionBy("city_key")
     return clock.withColumns(
         {

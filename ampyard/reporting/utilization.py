@@ -31,7 +31,8 @@ def station_demand_summary(stations: DataFrame, utilization: DataFrame) -> DataF
 
 def utilization_kpis(utilization: DataFrame) -> DataFrame:
     """The utilization measures per city and month."""
-    return measures.utilization_measures(utilization, ["city_key", month_of("session_date").alias("month")])
+    dated = utilization.withColumn("month", month_of("session_date"))
+    return measures.utilization_measures(dated, ["city_key", "month"])
 
 
 def city_utilization(utilization: DataFrame) -> DataFrame:

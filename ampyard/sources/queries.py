@@ -20,7 +20,7 @@ def _set_aside(rows: DataFrame, folder: str, name: str) -> None:
 def extract_stations_from_poi(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Flatten the station registry's documents into a CSV extract, setting unusable ones aside."""
     raw, output = RawSources(spark, source), output_folder(spark, output)
-    documents = raw["poi_documents"]
+    documents = registry.parse_documents(raw["poi_documents"])
     _set_aside(registry.unusable_documents(documents), output, "unusable_documents")
     return store(registry.extract_stations(documents, raw["cities_raw"]), output, "station_extract", "csv")
 

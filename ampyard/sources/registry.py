@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.operators.joins import lookup
+from ampyard.session import materialize
 
 # What a station gets where its document is silent, and how registry stations are tagged.
 ID_PREFIX = "OCM-"
@@ -32,9 +33,7 @@ def _is_text(title: Column) -> Column:
     return title.isNull() | F.schema_of_variant(title).isin("STRING", "VOID")
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add the parsed `document`, and a `problem` that is null for usable documents."""
-    document = F.col("document")
+def _problem(document: Column) -> Column:
     # `from_json` ignores whatever follows the first value; as the content of a list, that is an error.
     one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))).eqNullSafe(2)
     connection_titles = F.forall(document["Connections"]["ConnectionType"]["Title"], _is_text)
@@ -45,40 +44,56 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         & _is_text(document["OperatorInfo"]["Title"])
         & F.coalesce(connection_titles, F.lit(True))
     )
-    problem = (
+    return (
         F.when(F.col("body").isNull(), "no_body")
         .when(~well_formed, "malformed")
         .when(document["ID"].isNull(), "no_id")
     )
+
+
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Parse every body once, into a stored table of what it states and its `problem`, if it has one.
+
+    Bodies can be very long, so only those with a problem are kept.
+    """
+    document = F.col("document")
+    address, connections = document["AddressInfo"], document["Connections"]
     parsed = documents.withColumn("document", F.from_json("body", DOCUMENT, _STRICT_JSON))
-    # Behind a generator, a filter on `problem` isn't pushed down to parse the body again for each test.
-    return parsed.withColumn("problem", F.explode(F.array(problem)))
+    stated = parsed.withColumn("problem", _problem(document)).withColumns(
+        {
+            "body": F.when(F.isnotnull("problem"), F.col("body")),
+            "id": document["ID"].cast("string"),
+            "title": address["Title"].cast("string"),
+            "operator": document["OperatorInfo"]["Title"].cast("string"),
+            "stated_latitude": address["Latitude"],
+            "stated_longitude": address["Longitude"],
+            "connections": F.array_size(connections),
+            "first_type": F.get(connections, 0)["ConnectionType"]["Title"].cast("string"),
+            "top_power": F.array_max(F.transform(connections["PowerKW"], F.zeroifnull)),
+        }
+    )
+    return materialize(stated.drop("document"))
 
 
-def unusable_documents(documents: DataFrame) -> DataFrame:
+def unusable_documents(parsed: DataFrame) -> DataFrame:
     """The documents that give no station, as delivered, each with its `problem`."""
-    return parse_documents(documents).where(F.col("problem").isNotNull()).drop("document")
+    return parsed.dropna(subset="problem").select("record_id", "city_key", "fetched_at", "body", "problem")
 
 
-def extract_stations(documents: DataFrame, cities: DataFrame) -> DataFrame:
+def extract_stations(parsed: DataFrame, cities: DataFrame) -> DataFrame:
     """One flat station row per usable document; one without coordinates is placed at its city's centre."""
-    address, connections = F.col("document.AddressInfo"), F.col("document.Connections")
-    title, operator = address["Title"].cast("string"), F.col("document.OperatorInfo.Title").cast("string")
-    first_type = F.get(connections, 0)["ConnectionType"]["Title"].cast("string")
-    top_power = F.array_max(F.transform(connections, lambda each: F.coalesce(each["PowerKW"], F.lit(0.0))))
-    usable = parse_documents(documents).where(F.col("problem").isNull())
-    centres = cities.select("city_key", "latitude", "longitude")
+    usable, centres = parsed.where("problem is null"), cities.select("city_key", "latitude", "longitude")
     return lookup(usable, centres, ["city_key"], spread_by="record_id").select(
         "record_id",
-        F.concat(F.lit(ID_PREFIX), F.col("document.ID").cast("string")).alias("station_id"),
-        F.coalesce(title, F.concat("city_key", F.lit(NAME_SUFFIX))).alias("station_name"),
+        F.concat(F.lit(ID_PREFIX), "id").alias("station_id"),
+        F.coalesce("title", F.concat("city_key", F.lit(NAME_SUFFIX))).alias("station_name"),
         "city_key",
-        F.coalesce(operator, F.lit(DEFAULT_OPERATOR)).alias("operator"),
-        F.coalesce(address["Latitude"], "latitude").alias("latitude"),
-        F.coalesce(address["Longitude"], "longitude").alias("longitude"),
-        F.greatest(F.size(connections), F.lit(1)).alias("num_connectors"),
-        F.coalesce(first_type, F.lit(DEFAULT_CONNECTOR)).alias("connector_type"),
-        F.when(top_power != 0, top_power).otherwise(DEFAULT_POWER_KW).alias("power_kw"),
+        F.coalesce("operator", F.lit(DEFAULT_OPERATOR)).alias("operator"),
+        F.coalesce("stated_latitude", "latitude").alias("latitude"),
+        F.coalesce("stated_longitude", "longitude").alias("longitude"),
+        F.greatest("connections", F.lit(1)).alias("num_connectors"),
+        F.coalesce("first_type", F.lit(DEFAULT_CONNECTOR)).alias("connector_type"),
+        F.coalesce(F.nullifzero("top_power"), F.lit(DEFAULT_POWER_KW)).alias("power_kw"),
         F.lit(SOURCE).alias("source"),
         "fetched_at",
     )

@@ -33,6 +33,7 @@ class Releases:
         return f"{self.folder}/{_PREFIX}{last + 1:08d}"
 
     def publish(self, draft: str) -> None:
+        """Put a completely written draft in force."""
         files.write_text(self.spark, draft, _MARKER, "")
 
     def _names(self) -> list[str]:

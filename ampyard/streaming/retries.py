@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,22 +15,35 @@ RETRY_GAP = "15 minutes"
 DISORDER = "1 day"
 BURST = "session_id string, first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz, copies bigint"
 
-# Merging before the shuffle keeps a session with very many copies from landing on one task.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STREAM_SETTINGS = {
+    # Merging before the shuffle keeps a session with very many copies from landing on one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Every burst of a batch passes through the state, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The order of every batch of a run is checked afterwards.
+    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+}
+_DISORDER_MARKER = "_DISORDER_EXCEEDED"
 
 
 class DisorderExceeded(Exception):
     """Records landed so far out of ingestion order that their bursts may already have been closed."""
 
 
-def _require_order(query: StreamingQuery, disorder: str) -> None:
+def _require_order(spark: SparkSession, query: StreamingQuery, state: str) -> None:
+    """Fail if any record came behind the watermark. A marker keeps later runs from passing over the gap."""
     for batch in query.recentProgress:
         times = {name: datetime.fromisoformat(time) for name, time in batch.eventTime.items()}
         if "min" in times and times["min"] <= times["watermark"]:
-            raise DisorderExceeded(
-                f"Batch {batch.batchId} has a record ingested at {times['min']}, more than {disorder} behind "
-                "the stream. Run it again into a new folder with a larger `disorder`."
-            )
+            files.write_text(spark, state, _DISORDER_MARKER, batch.json)
+    if files.exists(spark, f"{state}/{_DISORDER_MARKER}"):
+        raise DisorderExceeded(
+            f"The batch in {state}/{_DISORDER_MARKER} reaches behind the watermark. "
+            "Run the stream again into a new folder with a larger `disorder`."
+        )
 
 
 def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER) -> DataFrame:
@@ -40,7 +53,8 @@ def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER)
     `disorder` out of ingestion order, which is also how long a burst stays in the stream's state.
     """
     spark = records.sparkSession
-    closed, progress = Table(spark, folder, "retry_bursts", BURST), f"{folder}/retry_bursts_state/progress"
+    closed, state = Table(spark, folder, "retry_bursts", BURST), f"{folder}/retry_bursts_state"
+    progress = f"{state}/progress"
     # A watermark needs an instant. Counting from the epoch gives one without involving a time zone.
     instant = F.expr("timestamp_seconds(cast(ingested_at - timestamp_ntz '1970-01-01' as decimal(18, 6)))")
     bursts = (
@@ -53,7 +67,7 @@ def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER)
     )
     with temporary_settings(spark, _STREAM_SETTINGS):
         query = drain(bursts.writeStream.format("parquet").option("path", closed.path), progress)
-    _require_order(query, disorder)
+    _require_order(spark, query, state)
     if not files.names_in(spark, f"{progress}/commits"):
         return closed.read_or_empty()
     still_open = spark.read.format("statestore").load(progress).select("value.*").drop("session_window")

@@ -9,11 +9,15 @@ from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources
 from ampyard.functions.dates import REPORTING_PERIOD, Period
 from ampyard.session import concurrently, materialize
+from ampyard.sources import files
 from ampyard.sources.raw import Tables
 from ampyard.sources.schemas import CLEAN, conform
 from ampyard.sources.tables import Table
 from ampyard.warehouse import marts, star
 
+# Where a run keeps the loaded sources and the built tables, inside its output folder.
+SOURCES_FOLDER, TABLES_FOLDER = "sources", "warehouse"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -124,38 +128,42 @@ MODELS = {model.name: model for model in _MODELS}
 TABLES = tuple(model.name for model in _MODELS if model.materialized == "table")
 
 
-class Warehouse:
-    """The models by name. Each is a lazy DataFrame over the cleaned sources until a stored one is set."""
+def loaded_sources(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The cleaned sources as a run has loaded them into its `output` folder."""
+    return {name: Table(spark, f"{output}/{SOURCES_FOLDER}", name, CLEAN[name]).read() for name in CLEAN}
 
-    def __init__(self, spark: SparkSession, sources: Tables, period: Period = REPORTING_PERIOD):
-        self.spark = spark
-        self.period = period
-        self._sources = sources
-        self._frames: dict[str, DataFrame] = {}
 
-    @classmethod
-    def over(cls, spark: SparkSession, source: str, period: Period = REPORTING_PERIOD) -> "Warehouse":
-        """Models computed on demand from a folder of raw extracts."""
-        return cls(spark, CleanSources.over(spark, source), period)
+class Warehouse:
+    """The models by name, as lazy DataFrames.
 
-    @classmethod
-    def stored(
-        cls,
+    With `stored_in`, the twelve tables are read from an earlier build in that folder. Everything else is
+    derived from the cleaned `sources`, until a stored table is set in its place.
+    """
+
+    def __init__(
+        self,
         spark: SparkSession,
-        folder: str,
-        sources: Tables | None = None,
+        sources: Tables,
         period: Period = REPORTING_PERIOD,
+        stored_in: str | None = None,
+    ):
+        self.spark, self.sources, self.period, self.stored_in = spark, sources, period, stored_in
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def over(
+        cls, spark: SparkSession, source: str, period: Period = REPORTING_PERIOD, detail: Detail = Detail.FULL
     ) -> "Warehouse":
-        """The twelve tables of an earlier build in `folder`; only the staging views need the `sources`."""
-        warehouse = cls(spark, sources or {}, period)
-        for name in TABLES:
-            warehouse[name] = MODELS[name].table(spark, folder).read()
-        return warehouse
+        """The warehouse that a run has built in the folder `source`, else that of the raw extracts there."""
+        if not files.exists(spark, f"{source}/{TABLES_FOLDER}"):
+            return cls(spark, CleanSources.over(spark, source, detail), period)
+        return cls(spark, loaded_sources(spark, source), period, stored_in=f"{source}/{TABLES_FOLDER}")
 
     def materialize(self, *names: str) -> "Warehouse":
         """Compute these models once, side by side, because several jobs are about to read them."""
-        lazy = {name: self[name] for name in names}
-        self._frames |= concurrently(self.spark, lambda name: materialize(lazy[name]), names)
+        if not self.stored_in:
+            lazy = {name: self[name] for name in names}
+            self._frames |= concurrently(self.spark, lambda name: materialize(lazy[name]), names)
         return self
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -170,8 +178,10 @@ class Warehouse:
         if name == "calendar":
             return star.dim_date(self.spark, self.period)
         if name not in MODELS:
-            return self._sources[name]
+            return self.sources[name]
         model = MODELS[name]
+        if self.stored_in and name in TABLES:
+            return model.table(self.spark, self.stored_in).read()
         inputs = [self[read] for read in model.reads]
         return model.build(*inputs) if model.build else conform(inputs[0], model.schema)
 
@@ -179,15 +189,14 @@ class Warehouse:
 def models_over(
     spark: SparkSession, source: str, *names: str, detail: Detail = Detail.FULL
 ) -> list[DataFrame]:
-    """The named models as lazy DataFrames over a folder of raw extracts.
+    """The named models of a folder that holds raw extracts or a built warehouse.
 
     With less `detail` fewer billing fields are read, and the models lack the columns made from the others.
     """
-    sources = CleanSources.over(spark, source, detail)
-    warehouse = Warehouse(spark, sources)
+    warehouse = Warehouse.over(spark, source, detail=detail)
     if detail is Detail.FULL:
         return [warehouse[name] for name in names]
-    staged = conform(sources["charging_sessions"], CLEAN["charging_sessions"], absent=detail.value)
-    warehouse["stg_charging_sessions"] = staged
+    sessions = warehouse.sources["charging_sessions"]
+    warehouse["stg_charging_sessions"] = conform(sessions, CLEAN["charging_sessions"], absent=detail.value)
     lacking = [*detail.value, *(_MADE_FROM_AMOUNTS if detail is Detail.TIMES else ())]
     return [warehouse[name].drop(*lacking) for name in names]

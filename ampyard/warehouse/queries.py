@@ -10,7 +10,7 @@ from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN
 from ampyard.sources.tables import store
 from ampyard.warehouse import build, star
-from ampyard.warehouse.models import MODELS, Warehouse, models_over
+from ampyard.warehouse.models import MODELS, SOURCES_FOLDER, TABLES_FOLDER, Warehouse, models_over
 
 
 def _build_one(
@@ -84,15 +84,15 @@ def load_warehouse(spark: SparkSession, source: str, output: str | None = None)
         files.replace(cleaned[name])
         return files.read()
 
-    loaded = build.load_sources(spark, concurrently(spark, hand_over, CLEAN), f"{output}/sources")
+    loaded = build.load_sources(spark, concurrently(spark, hand_over, CLEAN), f"{output}/{SOURCES_FOLDER}")
     return build.table_profile(loaded)
 
 
 def build_star_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build all nineteen models in dependency order and list them with their row counts."""
     output = output_folder(spark, output)
-    loaded = build.load_sources(spark, CleanSources.over(spark, source), f"{output}/sources")
-    return build.model_inventory(build.build_models(Warehouse(spark, loaded), f"{output}/warehouse"))
+    loaded = build.load_sources(spark, CleanSources.over(spark, source), f"{output}/{SOURCES_FOLDER}")
+    return build.model_inventory(build.build_models(Warehouse(spark, loaded), f"{output}/{TABLES_FOLDER}"))
 
 
 def export_bi_tables(

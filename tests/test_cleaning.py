@@ -14,7 +14,7 @@ from ampyard.cleaning.stations import clean_stations
 from ampyard.sources.raw import read_csv_extract
 from ampyard.sources.schemas import CLEAN, RAW
 from tests.network import LANDED, record, station
-from tests.support import assert_rows, assert_same_table, defined, table_of
+from tests.support import assert_rows, assert_same_table, defined, sample_folder, table_of
 
 
 def clean(spark, *records):
@@ -81,10 +81,10 @@ def test_cleaning_twice_leaves_one_set_of_files_and_a_report(spark, odd, tmp_pat
 def test_defects_strike_their_shares_independently(spark):
     size = 200_000
     ids = spark.range(size).selectExpr("concat('C', id) as session_id")
-    shares = defects.DEFECT_SHARES
-    draws = {name: defects.drawn("session_id", share, 0, name) for name, share in shares.items()}
+    shares = defects.SESSION_DEFECTS
+    draws = defects.draws("session_id", shares, seed=0)
     both = draws["alt_format"] & draws["upper_cased"]
-    other_seed = draws["alt_format"] & defects.drawn("session_id", 0.15, 1, "alt_format")
+    other_seed = draws["alt_format"] & defects.draws("session_id", shares, seed=1)["alt_format"]
     counts = ids.agg(*map(F.count_if, [*draws.values(), both, other_seed])).first()
     for count, share in zip(counts, [*shares.values(), 0.15 * 0.10, 0.15 * 0.15], strict=True):
         assert abs(count - size * share) <= 5 * math.sqrt(size * share * (1 - share))
@@ -107,3 +107,14 @@ def test_cleaning_undoes_the_injected_defects(spark, sample, tmp_path):
             before["energy_kwh"] = found["energy_kwh"]
         assert found == before
     assert not after
+
+
+def test_cleaning_undoes_the_defects_of_a_station_dump(spark, tmp_path):
+    source = sample_folder("sf0.1")
+    flags = queries.inject_station_defects(spark, source, str(tmp_path)).toPandas()
+    shares = {name: flags[name].mean() for name in defects.STATION_DEFECTS}
+    assert shares == pytest.approx(defects.STATION_DEFECTS, abs=0.02)
+    spoiled = read_csv_extract(spark, str(tmp_path / "spoiled_stations"), RAW["stations_raw"])
+    assert spoiled.count() == len(flags) + flags["repeated"].sum()
+    assert not spoiled.where("connector_type = 'ccs'").isEmpty()
+    assert_same_table(clean_stations(spoiled), defined("clean_stations", source))

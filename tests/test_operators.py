@@ -112,4 +112,4 @@ def test_gaps_are_filled_by_position_within_each_series(spark):
 def test_densify_covers_the_axis_for_the_null_series_too(spark):
     table = small_table(spark, [(None, 1, 5), ("a", 9, 6)], "series string, step int, value int")
     expected = [(None, 1, 5), (None, 2, None), ("a", 1, None), ("a", 2, None)]
-    assert_rows(densify(table, "series", "step", F.lit([1, 2])), expected)
+    assert_rows(densify(table, ["series"], "step", F.lit([1, 2])), expected)

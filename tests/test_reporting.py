@@ -3,13 +3,15 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ampyard.plans.queries import explorer_document
 from ampyard.reporting import measures, queries, sessions
+from ampyard.session import temporary_settings
 from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
-from tests.support import assert_rows, defined, document_in, files_in
+from tests.support import assert_rows, defined, document_in, files_in, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,21 @@ def test_measures_follow_any_filter_and_grouping(spark, odd):
     assert_rows(shown, expected.reset_index().itertuples(index=False))
 
 
+def test_time_comparisons_also_work_for_the_whole_network(spark, odd):
+    network = measures.sessions_year_over_year(*models_over(spark, odd, "fct_charging_sessions"))
+    cities = defined("sessions_year_over_year", odd).group_by("month")
+    sums = cities.aggregate([("sessions", "sum"), ("prior_year_sessions", "sum")])
+    assert_rows(network.drop("yoy_change"), rows_of(sums))
+
+
+def test_anomalies_are_written_highest_first(spark, sample, tmp_path):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        anomalies = queries.utilization_anomalies(spark, sample, str(tmp_path))
+    parts = sorted((tmp_path / "utilization_anomalies").glob("part-*"))
+    scores = pd.concat(map(pd.read_csv, parts))["z_utilization"]
+    assert len(parts) > 1 and len(scores) == anomalies.count() and scores.is_monotonic_decreasing
+
+
 def test_the_insights_report_quotes_only_saved_results(spark, odd, tmp_path):
     results = Results(spark, str(tmp_path))
     results.save_rows("demand_model_validation", [("cold_deg", math.log(1.015), 0.0, -1.0, 1.0, True, 1)])

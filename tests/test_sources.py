@@ -119,7 +119,8 @@ def test_registry_documents_of_another_shape_are_unusable(spark):
     bodies += [{"ID": 7, "AddressInfo": "here"}, {"ID": 7, "OperatorInfo": {"Title": 5}}]
     bodies += [{"ID": 7, "Connections": plugs} for plugs in (2, [{"ConnectionType": {"Title": ["CCS"]}}])]
     table = table_of(spark, RAW["poi_documents"], (network.document(*each) for each in enumerate(bodies)))
-    assert_rows(registry.unusable_documents(table).select("record_id"), zip(range(len(bodies))))
+    unusable = registry.unusable_documents(registry.parse_documents(table))
+    assert_rows(unusable.select("record_id"), zip(range(len(bodies))))
 
 
 def test_weather_answers_keep_their_positions(spark, odd, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 
 from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources
+from ampyard.cli import jobs
 from ampyard.functions.dates import Period
 from ampyard.quality import queries as quality
 from ampyard.quality import rules
@@ -46,7 +47,8 @@ def test_the_fact_takes_its_city_from_the_station(spark):
         energy_prices=[{"country_code": "XA", "date": "2024-03-04", "price_eur_per_mwh": -80.05}],
         charging_sessions=[record("A", city_key="wrong"), record("B", station_id="S2", energy_kwh=0.0)],
     )["fct_charging_sessions"]
-    shown = fact.select("city_key", "charger_class", "effective_price_eur_per_kwh", "wholesale_price_eur_per_kwh")
+    prices = ["effective_price_eur_per_kwh", "wholesale_price_eur_per_kwh"]
+    shown = fact.select("city_key", "charger_class", *prices)
     assert_rows(shown, [("aalby", star.ULTRA_FAST, 0.5, -0.0801), (None, None, None, None)])
 
 
@@ -56,7 +58,7 @@ def test_utilization_is_capped_and_full_without_known_capacity(spark):
     utilization = warehouse_of(
         spark,
         stations=[station(name, num_connectors=count) for name, count in connectors.items()],
-        charging_sessions=[record(name, station_id=name, duration_min=span) for name, span in minutes.items()],
+        charging_sessions=[record(name, station_id=name, duration_min=minutes[name]) for name in minutes],
     )["station_utilization"]
     expected = dict.fromkeys(minutes, 1.0) | {"two": 0.25}
     assert_rows(utilization.select("station_id", "utilization_rate"), expected.items())
@@ -82,6 +84,12 @@ def test_rebuilding_replaces_every_model(spark, sample, odd, tmp_path):
     assert_same_table(spark.sql("select * from stg_stations"), defined("clean_stations", odd))
 
 
+def test_jobs_read_a_built_warehouse_without_the_raw_extracts(spark, odd, tmp_path):
+    queries.build_star_schema(spark, odd, str(tmp_path))
+    for name in ("session_kpis", "network_daily_trend", "city_daily_series", "warehouse_data_tests"):
+        assert_same_table(jobs()[name](spark, str(tmp_path)), defined(name, odd))
+
+
 def test_exports_read_back_as_their_models(spark, odd, tmp_path):
     results, exports = Results(spark, f"{tmp_path}/results"), tmp_path / "exports"
     results.save_rows("demand_drivers_ols", [("const", 1.5, 0.2, False)])
