@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Spark's casts accept many loose spellings, so text must match one of these shapes before it is cast.
@@ -24,6 +24,10 @@ class Period:
     first_day: date
     last_day: date
 
+    def __post_init__(self):
+        if self.last_day < self.first_day:
+            raise ValueError(f"The period ends on {self.last_day}, before it begins.")
+
     def contains(self, day: Column) -> Column:
         return day.between(self.first_day, self.last_day)
 
@@ -38,6 +42,13 @@ class Period:
 
 
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2025, 12, 31))
+PERIOD_SETTING = "spark.ampyard.period"
+
+
+def reporting_period(spark: SparkSession) -> Period:
+    """The period that the session names as `<first day>/<last day>`, else the default one."""
+    days = spark.conf.get(PERIOD_SETTING, None)
+    return Period(*map(date.fromisoformat, days.split("/"))) if days else REPORTING_PERIOD
 
 
 def parse_day(text: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from ampyard.cleaning.feeds import clean_energy_prices
 from ampyard.cleaning.sources import CleanSources
-from ampyard.functions.dates import REPORTING_PERIOD, Period
 from ampyard.operators.copies import latest_copy
 from ampyard.plans import merges
 from ampyard.plans.zones import Lake, newest_arrival
@@ -65,9 +64,7 @@ def _context_sources(lake: Lake, raw: Tables) -> dict[str, DataFrame]:
     }
 
 
-def run_daily_load(
-    lake: Lake, raw: Tables, run_date: date | None = None, period: Period = REPORTING_PERIOD
-) -> DataFrame:
+def run_daily_load(lake: Lake, raw: Tables, run_date: date | None = None) -> DataFrame:
     """Take the deliveries in `raw` through all three zones, and report each stage as (stage, item, value).
 
     `run_date` files the rows that carry no delivery date; by default it is that of the newest delivery.
@@ -75,7 +72,7 @@ def run_daily_load(
     landed = _land(lake, raw, run_date or newest_arrival(*(raw[source] for source in DELIVERIES)))
     silver = _merge(lake, landed, raw["cities_raw"])
     draft = lake.gold.draft()
-    gold = build_models(Warehouse(lake.spark, silver | _context_sources(lake, raw), period), draft)
+    gold = build_models(Warehouse(lake.spark, silver | _context_sources(lake, raw)), draft)
     failed = signal_failures(run_data_tests(gold))
     if failed:
         log.warning("Gold stays as it was; the rejected build is in %s", draft)

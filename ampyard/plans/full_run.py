@@ -12,7 +12,6 @@ from ampyard.demand.observations import city_panel, model_rows
 from ampyard.demand.validation import validate_models
 from ampyard.forecasting.backtest import save_backtest
 from ampyard.forecasting.outlook import demand_forecast
-from ampyard.functions.dates import REPORTING_PERIOD, Period
 from ampyard.quality import suites
 from ampyard.reporting.explorer import write_explorer_document
 from ampyard.reporting.insights import write_insights
@@ -94,7 +93,6 @@ class FullRun:
     raw: Tables
     output: str
     stop_on_failed_tests: bool = False
-    period: Period = REPORTING_PERIOD
 
     def run(self, first_stage: str = STAGES[0]) -> DataFrame:
         """Run the stages from `first_stage` on, and list every output with the rows read back from it."""
@@ -127,7 +125,7 @@ class FullRun:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse.over(self.spark, self.output, self.period)
+        return Warehouse.over(self.spark, self.output)
 
     @cached_property
     def _analyses(self) -> Analyses:
@@ -141,7 +139,7 @@ class FullRun:
         build.load_sources(self.spark, cleaned, f"{self.output}/{SOURCES_FOLDER}")
 
     def _model(self) -> None:
-        warehouse = Warehouse(self.spark, loaded_sources(self.spark, self.output), self.period)
+        warehouse = Warehouse(self.spark, loaded_sources(self.spark, self.output))
         build.build_models(warehouse, f"{self.output}/{TABLES_FOLDER}")
 
     def _test(self) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.cleaning.sessions import Detail
+from ampyard.functions.dates import reporting_period
 from ampyard.reporting import context, explorer, insights, measures, sessions, utilization
 from ampyard.session import materialize
 from ampyard.sources.results import Results
@@ -20,18 +21,19 @@ def _station_days(spark: SparkSession, source: str) -> DataFrame:
 
 def session_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Session, energy, revenue and station measures, overall and by each reporting dimension."""
-    return sessions.session_kpis(_fact(spark, source, Detail.FULL))
+    return sessions.session_kpis(_fact(spark, source, Detail.FULL), reporting_period(spark))
 
 
 def city_overview(spark: SparkSession, source: str) -> DataFrame:
     """Every city with its location, its session measures and its sessions per million inhabitants."""
     cities, fact = models_over(spark, source, "dim_city", "fct_charging_sessions", detail=Detail.AMOUNTS)
-    return sessions.city_overview(cities, fact)
+    return sessions.city_overview(cities, fact, reporting_period(spark))
 
 
 def sessions_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """Each city's monthly sessions against the same month a year earlier."""
-    return measures.sessions_year_over_year(_fact(spark, source, Detail.TIMES), ["city_key"])
+    fact = _fact(spark, source, Detail.TIMES)
+    return measures.sessions_year_over_year(fact, ["city_key"], reporting_period(spark))
 
 
 def network_daily_trend(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -106,7 +108,7 @@ def session_context_lookup(spark: SparkSession, source: str) -> DataFrame:
 def city_context_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Mean temperature, congestion and wholesale price for every city and month."""
     reads = ("dim_city", "fct_weather_daily", "fct_traffic_daily", "fct_energy_prices")
-    return context.city_context_kpis(*models_over(spark, source, *reads))
+    return context.city_context_kpis(*models_over(spark, source, *reads), reporting_period(spark))
 
 
 def cold_day_sessions(spark: SparkSession, source: str) -> DataFrame:
@@ -129,7 +131,7 @@ def energy_price_trend(spark: SparkSession, source: str) -> DataFrame:
 def registration_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Registrations, battery share and monthly change for every country and month."""
     (registrations,) = models_over(spark, source, "fct_ev_registrations")
-    return measures.registrations_month_over_month(registrations, ["country_code"])
+    return measures.registrations_month_over_month(registrations, ["country_code"], reporting_period(spark))
 
 
 def registrations_by_region(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources
-from ampyard.functions.dates import REPORTING_PERIOD, Period
+from ampyard.functions.dates import reporting_period
 from ampyard.session import concurrently, materialize
 from ampyard.sources import files
 from ampyard.sources.raw import Tables
@@ -140,24 +140,17 @@ class Warehouse:
     derived from the cleaned `sources`, until a stored table is set in its place.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        sources: Tables,
-        period: Period = REPORTING_PERIOD,
-        stored_in: str | None = None,
-    ):
-        self.spark, self.sources, self.period, self.stored_in = spark, sources, period, stored_in
+    def __init__(self, spark: SparkSession, sources: Tables, stored_in: str | None = None):
+        self.spark, self.sources, self.stored_in = spark, sources, stored_in
+        self.period = reporting_period(spark)
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def over(
-        cls, spark: SparkSession, source: str, period: Period = REPORTING_PERIOD, detail: Detail = Detail.FULL
-    ) -> "Warehouse":
+    def over(cls, spark: SparkSession, source: str, detail: Detail = Detail.FULL) -> "Warehouse":
         """The warehouse that a run has built in the folder `source`, else that of the raw extracts there."""
         if not files.exists(spark, f"{source}/{TABLES_FOLDER}"):
-            return cls(spark, CleanSources.over(spark, source, detail), period)
-        return cls(spark, loaded_sources(spark, source), period, stored_in=f"{source}/{TABLES_FOLDER}")
+            return cls(spark, CleanSources.over(spark, source, detail))
+        return cls(spark, loaded_sources(spark, source), stored_in=f"{source}/{TABLES_FOLDER}")
 
     def materialize(self, *names: str) -> "Warehouse":
         """Compute these models once, side by side, because several jobs are about to read them."""

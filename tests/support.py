@@ -19,7 +19,7 @@ from ampyard.sources.schemas import RAW, as_struct
 def start_session(folder: Path) -> SparkSession:
     """A local session that keeps its files in `folder` and, like a cluster, retries a failed task."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),

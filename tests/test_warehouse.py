@@ -1,17 +1,15 @@
 """Building, loading, exporting and checking the warehouse."""
 
-from datetime import date
-
 import pytest
 
 from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources
 from ampyard.cli import jobs
-from ampyard.functions.dates import Period
+from ampyard.functions.dates import PERIOD_SETTING
 from ampyard.quality import queries as quality
 from ampyard.quality import rules
 from ampyard.quality.suites import ChecksFailed
-from ampyard.session import small_table
+from ampyard.session import small_table, temporary_settings
 from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN, RAW, as_struct
 from ampyard.warehouse import build, queries, star
@@ -65,7 +63,8 @@ def test_utilization_is_capped_and_full_without_known_capacity(spark):
 
 
 def test_the_calendar_follows_the_period_and_iso_weeks(spark):
-    calendar = star.dim_date(spark, Period(date(2024, 12, 29), date(2024, 12, 30))).drop("date_day")
+    with temporary_settings(spark, {PERIOD_SETTING: "2024-12-29/2024-12-30"}):
+        calendar = warehouse_of(spark)["dim_date"].drop("date_day")
     assert_rows(calendar, [(2024, 4, 12, "December", 52, 7, True), (2024, 4, 12, "December", 1, 1, False)])
 
 
