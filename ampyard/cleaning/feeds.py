@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.dates import parse_day, parse_month
 from ampyard.functions.numbers import to_decimal
+from ampyard.operators.filters import where_parsed
 from ampyard.operators.gaps import interpolate, previous_known
 
 
 def _daily_feed(raw: DataFrame, series: str, *values: Column) -> DataFrame:
     """One row per series and valid date. A feed only ever repeats a day unchanged."""
     typed = raw.select(series, parse_day(F.col("date")).alias("date"), *values)
-    return typed.where("date is not null").dropDuplicates([series, "date"])
+    return where_parsed(typed, "date").dropDuplicates([series, "date"])
 
 
 def clean_cities(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ampyard.functions.dates import day_of, parse_billing_time
 from ampyard.functions.numbers import rounded_quotient, to_decimal
 from ampyard.functions.text import canonical_label
 from ampyard.operators.copies import earliest_copy, surplus_copies
+from ampyard.operators.filters import where_parsed
 from ampyard.operators.joins import lookup
 from ampyard.operators.ranking import with_position
 from ampyard.session import materialize
@@ -69,7 +70,7 @@ def usable_date() -> Column:
 
 
 def _usable(records: DataFrame) -> DataFrame:
-    timed = records.withColumns(typed_times()).where("start_time is not null and duration_min > 0")
+    timed = where_parsed(records.withColumns(typed_times()), "start_time", "duration_min > 0")
     return timed.withColumns({"session_date": day_of("start_time"), "session_hour": F.hour("start_time")})
 
 

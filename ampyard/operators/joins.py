@@ -12,6 +12,22 @@ from ampyard.session import is_small
 SALTS = 8
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
+) -> DataFrame:
+    """Left-join `table` onto `rows` by the `keys` and a salt that is drawn from the column `spread_by`.
+
+    That splits a hot key over `salts` tasks, scatters null keys over all tasks, and puts a plain shuffle
+    under both sides, which lets adaptive execution split whatever is still too large. The table is copied
+    once per salt, so one that is nearly as long as `rows` should get few.
+    """
+    spread = F.hash(spread_by)
+    unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
+    salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, F.lit(salts)))
+    salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("salt", salt).join(salted_table, [*keys, "salt"], "left").drop("salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -20,27 +36,17 @@ def lookup(
     only: Column | None = None,
     salts: int = SALTS,
 ) -> DataFrame:
-    """Left-join `table`, which has one row per `keys`, onto `rows`.
-
-    A table that passes the size check is broadcast. Any other is joined on the keys plus a salt drawn
-    from the `spread_by` column. That splits a hot key over `salts` tasks, scatters null keys over all
-    tasks, and puts a plain shuffle under both sides, which lets adaptive execution split whatever is
-    still too large. The table is copied once per salt, so one nearly as long as `rows` should get few.
+    """Left-join a `table` with one row per `keys`: broadcast if it passes the size check, else salted.
 
     `only` marks the rows that need the lookup; the others may skip the shuffle and get nulls.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    if only is not None:
-        needed = only.eqNullSafe(True)
-        found = lookup(rows.where(needed), table, keys, spread_by, salts=salts)
-        return found.unionByName(rows.where(~needed), allowMissingColumns=True)
-
-    spread = F.hash(spread_by)
-    unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, F.lit(salts)))
-    salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn("salt", salt).join(salted_table, [*keys, "salt"], "left").drop("salt")
+    if only is None:
+        return salted_join(rows, table, keys, spread_by, salts)
+    needed = only.eqNullSafe(True)
+    found = salted_join(rows.where(needed), table, keys, spread_by, salts)
+    return found.unionByName(rows.where(~needed), allowMissingColumns=True)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.dates import REPORTING_PERIOD, Period, month_of
 from ampyard.functions.numbers import mean, ratio
-from ampyard.operators.joins import lookup
+from ampyard.operators.joins import lookup, salted_join
 from ampyard.reporting import measures
 
 # What a session is assumed to have met where a feed has no reading: a mild day with average traffic.
@@ -22,7 +22,7 @@ def session_context(fact: DataFrame, weather: DataFrame, traffic: DataFrame) ->
     readings = weather.select("city_key", "date", "temp_avg_c").join(traffic, ["city_key", "date"], "full")
     sessions = fact.select("session_id", "city_key", "session_date")
     city_days = readings.withColumnRenamed("date", "session_date")
-    found = lookup(sessions, city_days, ["city_key", "session_date"], spread_by="session_id", salts=2)
+    found = salted_join(sessions, city_days, ["city_key", "session_date"], spread_by="session_id", salts=2)
     return found.select(
         *sessions.columns,
         F.coalesce("temp_avg_c", F.lit(DEFAULT_TEMP_C)).alias("temp_avg_c"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions.dates import parse_day
+from ampyard.operators.filters import where_parsed
 
 SOURCE = "archive_api"
 _LISTS = ("daily.time", "daily.temperature_2m_mean", "daily.precipitation_sum")
@@ -24,7 +25,7 @@ def extract_weather(responses: DataFrame) -> DataFrame:
     entries = responses.where(_lists_line_up()).select(
         "response_id", "city_key", "fetched_at", F.posexplode(F.arrays_zip(*_LISTS)).alias("index", "entry")
     )
-    return entries.select(
+    readings = entries.select(
         "response_id",
         (F.col("index") + 1).alias("position"),
         "city_key",
@@ -33,4 +34,5 @@ def extract_weather(responses: DataFrame) -> DataFrame:
         F.nanvl("entry.precipitation_sum", F.lit(None)).alias("precipitation_mm"),
         F.lit(SOURCE).alias("source"),
         "fetched_at",
-    ).where(F.col("date").isNotNull())
+    )
+    return where_parsed(readings, "date")
