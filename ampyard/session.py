@@ -1,5 +1,6 @@
 """Session defaults, the shared scratch space, and small helpers for running Spark jobs."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -29,13 +30,28 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine a single JVM does all the work, so it gets more memory and a collector for throughput.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=20 "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
+
+def _is_local(master: str | None) -> bool:
+    return master is not None and master.partition("[")[0] == "local"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("ampyard").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = {**DEFAULT_SETTINGS, **(LOCAL_SETTINGS if _is_local(master) else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("ampyard").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -63,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     temporary = f"file:{tempfile.mkdtemp(prefix='ampyard-')}"
     files.remove_at_exit(spark, temporary)
