@@ -3,6 +3,7 @@
 Nothing here consults the session's time zone, so no value shifts around a daylight-saving change.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -91,6 +92,12 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def is_among(day: str, days: Collection[date]) -> Column:
+    """Whether a date is one of at least one `days`. `isin` would fail on a year before 1000."""
+    literals = ", ".join(f"date '{each}'" for each in sorted(days))
+    return F.expr(f"{day} in ({literals})")
+
+
 def month_of(day: str | Column) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

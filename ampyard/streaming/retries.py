@@ -1,7 +1,5 @@
 """Collapsing the double writes of retried deliveries with a watermarked session window."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +24,8 @@ _STREAM_SETTINGS = {
     # The order of every batch of a run is checked afterwards.
     "spark.sql.streaming.numRecentProgressUpdates": "100000",
 }
+# A watermark needs instants after 1970. Counting from the year 0 gives such, and involves no time zone.
+_INSTANT = "timestamp_seconds(cast(ingested_at - timestamp_ntz '0000-01-01' as decimal(18, 6)))"
 _DISORDER_MARKER = "_DISORDER_EXCEEDED"
 
 
@@ -36,7 +36,7 @@ class DisorderExceeded(Exception):
 def _require_order(spark: SparkSession, query: StreamingQuery, state: str) -> None:
     """Fail if any record came behind the watermark. A marker keeps later runs from passing over the gap."""
     for batch in query.recentProgress:
-        times = {name: datetime.fromisoformat(time) for name, time in batch.eventTime.items()}
+        times = {name: (len(iso), iso) for name, iso in batch.eventTime.items()}
         if "min" in times and times["min"] <= times["watermark"]:
             files.write_text(spark, state, _DISORDER_MARKER, batch.json)
     if files.exists(spark, f"{state}/{_DISORDER_MARKER}"):
@@ -46,26 +46,28 @@ def _require_order(spark: SparkSession, query: StreamingQuery, state: str) -> No
         )
 
 
-def collapse_retries(records: DataFrame, folder: str, disorder: str = DISORDER) -> DataFrame:
+def collapse_retries(
+    records: DataFrame, folder: str, disorder: str = DISORDER, state_partitions: int | None = None
+) -> DataFrame:
     """Write each burst of a session's copies once it is over; returns those and the bursts still open.
 
     A burst lasts while each copy follows the one before within `RETRY_GAP`. Files may land up to
-    `disorder` out of ingestion order, which is also how long a burst stays in the stream's state.
+    `disorder` out of ingestion order, which is also how long a burst stays in the stream's state. The first
+    run fixes the number of `state_partitions` for good; by default there is one per core.
     """
     spark = records.sparkSession
     closed, state = Table(spark, folder, "retry_bursts", BURST), f"{folder}/retry_bursts_state"
     progress = f"{state}/progress"
-    # A watermark needs an instant. Counting from the epoch gives one without involving a time zone.
-    instant = F.expr("timestamp_seconds(cast(ingested_at - timestamp_ntz '1970-01-01' as decimal(18, 6)))")
     bursts = (
-        records.select("session_id", "ingested_at", instant.alias("instant"))
+        records.selectExpr("session_id", "ingested_at", f"{_INSTANT} as instant")
         .withWatermark("instant", disorder)
         .groupBy("session_id", F.session_window("instant", RETRY_GAP))
         .agg(F.min("ingested_at"), F.max("ingested_at"), F.count("*"))
         .drop("session_window")
         .toDF(*closed.columns)
     )
-    with temporary_settings(spark, _STREAM_SETTINGS):
+    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         query = drain(bursts.writeStream.format("parquet").option("path", closed.path), progress)
     _require_order(spark, query, state)
     if not files.names_in(spark, f"{progress}/commits"):

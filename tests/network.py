@@ -112,6 +112,7 @@ def _records(draw: random.Random) -> list[dict]:
         *(record(f"span-{span}", duration_min=span) for span in (None, 0.0, 0.04, -5.0, math.nan, 1e9, 9e3)),
         record("no-such-hour-in-berlin", start_time="2024-03-31T02:30:00.123456789"),
         record("clock-reset", start_time="2000-01-01 00:00:07"),
+        record("dawn-of-time", start_time="0001-01-01 00:00:00", ingested_at=datetime(1970, 1, 1)),
         record("new-year", start_time="2026-01-01 00:00:00"),
         record("halves", duration_min=0.05, energy_kwh=2.675, cost_eur=-1.005),
         record("overflow", energy_kwh=1e7, cost_eur=math.inf, payment_method="x" * 1000),

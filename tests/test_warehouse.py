@@ -72,7 +72,8 @@ def test_loading_twice_doubles_nothing_and_changes_no_value(spark, odd, tmp_path
     for _ in range(2):
         queries.load_warehouse(spark, odd, str(tmp_path))
     for name in CLEAN:
-        assert_same_table(spark.table(f"raw.{name}"), CleanSources.over(spark, odd)[name])
+        loaded = spark.table(f"{build.SOURCE_SCHEMA}.{name}")
+        assert_same_table(loaded, CleanSources.over(spark, odd)[name])
 
 
 def test_rebuilding_replaces_every_model(spark, sample, odd, tmp_path):
