@@ -66,12 +66,12 @@ def session_fixes(chosen: DataFrame) -> DataFrame:
     )
 
 
-def _write_stations(extract: DataFrame, target: Table) -> dict[str, int]:
-    rows_in, rows_out = extract.count(), target.replace(clean_stations(extract))
+def _write_stations(extract: DataFrame, stations: DataFrame, target: Table) -> dict[str, int]:
+    rows_in, rows_out = extract.count(), target.replace(stations)
     return {
         "rows_in": rows_in,
         "duplicates_removed": rows_in - rows_out,
-        "cities": target.read().select("city_key").distinct().count(),
+        "cities": stations.select("city_key").distinct().count(),
         "rows_out": rows_out,
     }
 
@@ -90,14 +90,19 @@ def _write_feed(extract: DataFrame, target: Table) -> dict[str, int]:
 
 
 def write_clean_sources(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
-    """Write the seven cleaned sources as CSV, and report how many rows each fix touched."""
-    stations = clean_stations(raw["stations_raw"])
+    """Write the seven cleaned sources as CSV, and report how many rows each fix touched.
+
+    The stations are cleaned first, because the sessions take their rated power from them.
+    """
+    stations = materialize(clean_stations(raw["stations_raw"]))
 
     def write(name: str) -> dict[str, int]:
         extract, target = raw[f"{name}_raw"], cleaned_csv(spark, folder, name)
         if name == "charging_sessions":
             return _write_sessions(extract, stations, target)
-        return _write_stations(extract, target) if name == "stations" else _write_feed(extract, target)
+        if name == "stations":
+            return _write_stations(extract, stations, target)
+        return _write_feed(extract, target)
 
     sections = concurrently(spark, write, CLEAN)
     rows = [(section, *count) for section, counts in sections.items() for count in counts.items()]

@@ -62,11 +62,11 @@ def backfill_run_dates(
     output: str | None = None,
     first: date | None = None,
     last: date | None = None,
-    run_dates_per_step: int = history.RUN_DATES_PER_STEP,
+    records_per_step: int | None = None,
 ) -> DataFrame:
     """Load a range of ingestion days into silver, and return the ledger of what each day brought."""
     raw, lake = _open(spark, source, output, "stations")
-    return history.backfill(raw["charging_sessions_raw"], lake.silver, first, last, run_dates_per_step)
+    return history.backfill(raw["charging_sessions_raw"], lake.silver, first, last, records_per_step)
 
 
 def replay_run_date(

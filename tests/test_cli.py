@@ -16,9 +16,9 @@ REPOSITORY = Path(__file__).parents[1]
 
 
 def test_options_follow_the_parameters_of_a_job():
-    arguments = "backfill_run_dates --source raw --first 2025-01-15 --run-dates-per-step 7"
+    arguments = "backfill_run_dates --source raw --first 2025-01-15 --records-per-step 7"
     chosen = build_parser().parse_args(arguments.split())
-    assert (chosen.first, chosen.last, chosen.run_dates_per_step) == (date(2025, 1, 15), None, 7)
+    assert (chosen.first, chosen.last, chosen.records_per_step) == (date(2025, 1, 15), None, 7)
 
 
 def test_every_job_is_explained_in_the_help_and_the_readme():
