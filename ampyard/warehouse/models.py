@@ -11,12 +11,13 @@ from ampyard.functions.dates import reporting_period
 from ampyard.session import concurrently, materialize
 from ampyard.sources import files
 from ampyard.sources.raw import Tables
+from ampyard.sources.releases import Releases
 from ampyard.sources.schemas import CLEAN, conform
 from ampyard.sources.tables import Table
 from ampyard.warehouse import marts, star
 
-# Where a run keeps the loaded sources and the built tables, inside its output folder.
-SOURCES_FOLDER, TABLES_FOLDER = "sources", "warehouse"
+# Where a run keeps the loaded sources and the built tables, and a lake its releases of those.
+SOURCES_FOLDER, TABLES_FOLDER, GOLD_FOLDER = "sources", "warehouse", "gold"
 
 
 @dataclass(frozen=True)
@@ -126,6 +127,16 @@ _MODELS = (
 
 MODELS = {model.name: model for model in _MODELS}
 TABLES = tuple(model.name for model in _MODELS if model.materialized == "table")
+# Silver moves on after gold is published, so in a release these tables stand in for the cleaned sources.
+_HELD_IN = {
+    "cities": "dim_city",
+    "stations": "dim_station",
+    "charging_sessions": "fct_charging_sessions",
+    "weather": "fct_weather_daily",
+    "traffic": "fct_traffic_daily",
+    "energy_prices": "fct_energy_prices",
+    "ev_registrations": "fct_ev_registrations",
+}
 
 
 def loaded_sources(spark: SparkSession, output: str) -> dict[str, DataFrame]:
@@ -147,10 +158,13 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, source: str, detail: Detail = Detail.FULL) -> "Warehouse":
-        """The warehouse that a run has built in the folder `source`, else that of the raw extracts there."""
-        if not files.exists(spark, f"{source}/{TABLES_FOLDER}"):
-            return cls(spark, CleanSources.over(spark, source, detail))
-        return cls(spark, loaded_sources(spark, source), stored_in=f"{source}/{TABLES_FOLDER}")
+        """The warehouse in `source`: a run's build, a lake's published gold, or that of raw extracts."""
+        if files.exists(spark, f"{source}/{TABLES_FOLDER}"):
+            return cls(spark, loaded_sources(spark, source), stored_in=f"{source}/{TABLES_FOLDER}")
+        if gold := Releases(spark, f"{source}/{GOLD_FOLDER}").current():
+            held = {name: MODELS[model].table(spark, gold).read() for name, model in _HELD_IN.items()}
+            return cls(spark, held, stored_in=gold)
+        return cls(spark, CleanSources.over(spark, source, detail))
 
     def materialize(self, *names: str) -> "Warehouse":
         """Compute these models once, side by side, because several jobs are about to read them."""

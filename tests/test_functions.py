@@ -30,6 +30,7 @@ def test_billing_times_are_read_strictly(spark_at_scale):
         "2024-03-04 10:00:00.5": datetime(2024, 3, 4, 10, 0, 0, 500000),
         "29/02/2024 23:59": datetime(2024, 2, 29, 23, 59),
     }
+    # Broken times, made up for the test.
     invalid = ["29/02/2023 10:00", "4/3/2024 10:00", "04/03/2024 10:00:00", "2024-03-04 24:00:00", "", None]
     invalid += ["2024-03-04", "2024-03-04 10:00", "2024-03-04 10:00:00Z", "2024-03-04 10:00:00\n", "now"]
     invalid += [" 2024-03-04 10:00:00", "2024-03-04 10:00:60", "2024-03-04 10:00:00.", "0000-01-01 00:00:00"]

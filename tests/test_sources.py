@@ -115,6 +115,7 @@ def test_registry_documents_fall_back_to_defaults(spark, odd, tmp_path):
 
 
 def test_registry_documents_of_another_shape_are_unusable(spark):
+    # Broken documents, made up for the test.
     bodies = [{"ID": "7"}, {"ID": 7.5}, {"id": 7}, {"ID": None}, "{'ID': 7}", '{"ID": 7} {"ID": 8}', "7"]
     bodies += [{"ID": 7, "AddressInfo": "here"}, {"ID": 7, "OperatorInfo": {"Title": 5}}]
     bodies += [{"ID": 7, "Connections": plugs} for plugs in (2, [{"ConnectionType": {"Title": ["CCS"]}}])]
