@@ -2,8 +2,9 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from ampyard.sources import billing, files
 from ampyard.sources.schemas import RAW, as_struct
@@ -44,12 +45,27 @@ class RawSources:
         return self.spark.read.schema(RAW[name]).options(**READ_OPTIONS[format]).load(path, format)
 
 
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Such a value leaves a line with an odd number of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        # Tools that hold missing values as floats write whole numbers as 22.0.
+        text = F.regexp_replace(text, r"\.0*\z", "")
+    return text.try_cast(field.dataType).alias(field.name)
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV extract by its header names into the declared types; an unreadable value becomes null.
 
-    Extracts that don't record `ingested_at` count as ingested when their file was last written.
+    A large file is split over many tasks, unless a value spans lines. Extracts that don't record
+    `ingested_at` count as ingested when their file was last written.
     """
-    text = spark.read.options(**{**READ_OPTIONS["csv"], "mode": "PERMISSIVE"}).csv(path)
+    tolerant = {"mode": "PERMISSIVE", "multiLine": _has_line_breaks_in_values(spark, path)}
+    text = spark.read.options(**READ_OPTIONS["csv"] | tolerant).csv(path)
     if "ingested_at" not in text.columns:
         text = text.withColumn("ingested_at", F.col("_metadata.file_modification_time"))
-    return text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in as_struct(schema)))
+    return text.select(*map(_typed, as_struct(schema)))

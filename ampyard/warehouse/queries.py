@@ -98,10 +98,13 @@ def build_star_schema(spark: SparkSession, source: str, output: str | None = Non
 def export_bi_tables(
     spark: SparkSession, source: str, output: str | None = None, results: str | None = None
 ) -> DataFrame:
-    """Export the twelve tables as CSV, together with the analysis results saved in `results`."""
+    """Export the twelve tables as CSV, together with whichever analysis results have been saved.
+
+    Those are looked for in `results`, by default the folder of that name in `source`.
+    """
     warehouse = Warehouse.over(spark, source).materialize("stg_stations", "stg_charging_sessions")
-    output = output_folder(spark, output)
-    build.export_results(Results(spark, results).for_reporting_tool(), output)
+    saved, output = Results(spark, results or f"{source}/results"), output_folder(spark, output)
+    build.export_results(saved.for_reporting_tool(), output)
     return build.export_tables(warehouse, output)
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ampyard.cleaning.queries import clean_all_sources
-from ampyard.session import small_table
+from ampyard.session import small_table, temporary_settings
 from ampyard.sources import billing, documents, queries, registry
 from ampyard.sources.raw import RawSources
 from ampyard.sources.releases import ReleasedTable
@@ -173,15 +173,26 @@ def test_extracts_in_text_formats_clean_like_parquet_ones(spark, odd, tmp_path,
 
 
 def test_a_csv_extract_may_lack_the_ingestion_time(spark, tmp_path):
-    station = network.station("S1", power_kw="high")
+    station = network.station("S1", power_kw="high", num_connectors=4.0)
     del station["ingested_at"]
     with (tmp_path / "stations_raw.csv").open("w", newline="") as file:
         csv.writer(file).writerows([station.keys(), station.values()])
     found = RawSources(spark, str(tmp_path))["stations_raw"].first()
-    assert (found.station_id, found.latitude, found.power_kw) == ("S1", 59.3, None)
+    assert (found.station_id, found.latitude, found.power_kw, found.num_connectors) == ("S1", 59.3, None, 4)
     assert found.ingested_at is not None
 
 
+@pytest.mark.parametrize("name", ['Quay, "East"', "Quay\nEast"])
+def test_a_large_csv_extract_is_split_unless_a_value_spans_lines(spark, tmp_path, name):
+    stations = [network.station(f"S{number}", station_name=name) for number in range(300)]
+    with (tmp_path / "stations_raw.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([stations[0].keys(), *(station.values() for station in stations)])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = RawSources(spark, str(tmp_path))["stations_raw"]
+        assert_same_table(found, table_of(spark, RAW["stations_raw"], stations))
+        assert (found.select(F.spark_partition_id()).distinct().count() == 1) == ("\n" in name)
+
+
 def test_a_missing_extract_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="cities_raw.parquet"):
         RawSources(spark, str(tmp_path))["cities_raw"]
