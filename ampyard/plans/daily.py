@@ -64,16 +64,19 @@ def _context_sources(lake: Lake, raw: Tables) -> dict[str, DataFrame]:
     }
 
 
-def run_daily_load(lake: Lake, raw: Tables, run_date: date | None = None) -> DataFrame:
+def run_daily_load(
+    lake: Lake, raw: Tables, run_date: date | None = None, stop_on_failure: bool = False
+) -> DataFrame:
     """Take the deliveries in `raw` through all three zones, and report each stage as (stage, item, value).
 
     `run_date` files the rows that carry no delivery date; by default it is that of the newest delivery.
+    With `stop_on_failure`, a failed data test raises an error for a scheduler to notice.
     """
     landed = _land(lake, raw, run_date or newest_arrival(*(raw[source] for source in DELIVERIES)))
     silver = _merge(lake, landed, raw["cities_raw"])
     draft = lake.gold.draft()
     gold = build_models(Warehouse(lake.spark, silver | _context_sources(lake, raw)), draft)
-    failed = signal_failures(run_data_tests(gold))
+    failed = signal_failures(run_data_tests(gold), stop_on_failure)
     if failed:
         log.warning("Gold stays as it was; the rejected build is in %s", draft)
     else:

@@ -38,11 +38,15 @@ def end_to_end_run(
 
 
 def daily_ingestion_run(
-    spark: SparkSession, source: str, output: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_date: date | None = None,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
     """Land the new deliveries, merge them into silver, rebuild gold, and publish it if all tests pass."""
     raw, lake = _open(spark, source, output, "stations", "weather", "charging_sessions")
-    return run_daily_load(lake, raw, run_date)
+    return run_daily_load(lake, raw, run_date, stop_on_failure)
 
 
 def bronze_to_silver(

@@ -1,5 +1,6 @@
 """The command line, and where jobs keep their files."""
 
+import os
 import subprocess
 import sys
 from datetime import date
@@ -10,7 +11,7 @@ import pytest
 
 from ampyard.cli import build_parser, jobs, main
 from ampyard.session import materialize, shared_folder, temporary_settings
-from tests.support import assert_same_table, defined
+from tests.support import assert_same_table, defined, files_in
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -36,10 +37,21 @@ def test_failed_checks_set_the_exit_status(odd):
     assert main(["warehouse_integrity_checks", "--source", odd, "--stop-on-failure"]) == 1
 
 
-def test_a_job_runs_on_one_machine_without_any_setting(odd):
-    command = [sys.executable, "-m", "ampyard", "dim_city", "--source", odd, "--master", "local[2]"]
-    finished = subprocess.run(command, cwd=REPOSITORY, capture_output=True, text=True, timeout=300)
-    assert finished.returncode == 0 and "dunmor" in finished.stdout, finished.stderr
+def run_in_new_process(folder, *arguments):
+    command = [sys.executable, "-m", "ampyard", *arguments, "--master", "local[4]"]
+    environment = {**os.environ, "PYTHONPATH": os.pathsep.join([str(REPOSITORY), *sys.path])}
+    finished = subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True)
+    assert finished.returncode == 0, finished.stderr
+    return finished.stdout
+
+
+def test_one_machine_needs_neither_a_shared_nor_an_output_folder(odd, tmp_path):
+    assert "dunmor" in run_in_new_process(tmp_path, "dim_city", "--source", odd)
+
+
+def test_a_relative_output_folder_is_relative_to_the_working_directory(odd, tmp_path):
+    run_in_new_process(tmp_path, "load_warehouse", "--source", odd, "--output", "my run", "--show", "0")
+    assert files_in(tmp_path / "my run/sources/cities")
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
