@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampyard.cleaning.sessions import Detail
 from ampyard.demand import pooled, scenarios, validation, within_cities
 from ampyard.demand.observations import city_panel, model_rows
-from ampyard.demand.poisson import DIAGNOSTICS, fit_poisson
+from ampyard.demand.poisson import DIAGNOSTICS, PoissonModel, fit_poisson
 from ampyard.session import materialize, small_table
 from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
@@ -51,10 +51,16 @@ def demand_poisson_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, [diagnostics], DIAGNOSTICS)
 
 
-def demand_what_if(spark: SparkSession, source: str) -> DataFrame:
-    """Each city's expected sessions by temperature and weekend, at the network's median congestion."""
+def demand_what_if(spark: SparkSession, source: str, results: str | None = None) -> DataFrame:
+    """Each city's expected sessions by temperature and weekend, at the network's median congestion.
+
+    With `results`, the Poisson model saved in that folder is scored, and none is fitted.
+    """
     demand = materialize(*models_over(spark, source, "city_daily_demand", detail=Detail.TIMES))
-    model, _ = fit_poisson(city_panel(model_rows(demand)))
+    if results:
+        model = PoissonModel.load(Results(spark, results))
+    else:
+        model, _ = fit_poisson(city_panel(model_rows(demand)))
     return scenarios.what_if(model, scenarios.median_congestion(demand).first().congestion_index)
 
 

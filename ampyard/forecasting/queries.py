@@ -1,4 +1,7 @@
-"""Entry points that forecast demand from a folder of raw extracts or a built warehouse."""
+"""Entry points that forecast demand from a folder of raw extracts or a built warehouse.
+
+A report that is given a `results` folder reads the forecast or backtest saved there, and fits nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +48,12 @@ def demand_forecast(spark: SparkSession, source: str, output: str | None = None)
     return Results(spark, output).save("demand_forecast", forecast)
 
 
-def forecast_network_total(spark: SparkSession, source: str) -> DataFrame:
+def forecast_network_total(spark: SparkSession, source: str, results: str | None = None) -> DataFrame:
     """The city forecasts added up to one network forecast per day."""
-    forecast = outlook.demand_forecast(_demand(spark, source), _cities(spark, source))
+    if results:
+        forecast = Results(spark, results)["demand_forecast"]
+    else:
+        forecast = outlook.demand_forecast(_demand(spark, source), _cities(spark, source))
     return forecast_measures(forecast, ["date"])
 
 
@@ -56,8 +62,11 @@ def forecast_outlook(spark: SparkSession, source: str) -> DataFrame:
     return outlook.forecast_outlook(_demand(spark, source), _cities(spark, source))
 
 
-def actuals_with_forecast(spark: SparkSession, source: str) -> DataFrame:
+def actuals_with_forecast(spark: SparkSession, source: str, results: str | None = None) -> DataFrame:
     """Each city's actual daily sessions continued by its forecast, as one tagged series."""
+    if results:
+        forecast = Results(spark, results)["demand_forecast"]
+        return outlook.actuals_with_forecast(_demand(spark, source), forecast)
     counts = materialize(_demand(spark, source).select("city_key", "date", "sessions_count"))
     return outlook.actuals_with_forecast(counts, outlook.demand_forecast(counts, _cities(spark, source)))
 
@@ -72,11 +81,15 @@ def forecast_backtest(spark: SparkSession, source: str, output: str | None = Non
     return backtest.save_backtest(_demand(spark, source), Results(spark, output))
 
 
-def forecast_model_scores(spark: SparkSession, source: str) -> DataFrame:
+def forecast_model_scores(spark: SparkSession, source: str, results: str | None = None) -> DataFrame:
     """The five models ranked by their backtest error over all cities and origins."""
+    if results:
+        return backtest.model_scores(Results(spark, results)["forecast_backtest"])
     return backtest.model_scores(backtest.run_backtest(_demand(spark, source)))
 
 
-def forecast_city_wape(spark: SparkSession, source: str) -> DataFrame:
+def forecast_city_wape(spark: SparkSession, source: str, results: str | None = None) -> DataFrame:
     """Per city, the backtest error of Holt-Winters beside that of the four-week weekday mean."""
+    if results:
+        return backtest.city_wape(Results(spark, results)["forecast_backtest"])
     return backtest.city_wape(backtest.run_backtest(_demand(spark, source), fitted=["holt_winters"]))

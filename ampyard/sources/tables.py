@@ -147,7 +147,9 @@ class Table:
         return rows.hint("rebalance", self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """`is_complete` needs the success marker, even on a cluster that has it switched off."""
         writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
