@@ -3,9 +3,9 @@ select
     city_key,
     session_date,
     count(*) as stations,
-    avg(u.utilization_rate) as avg_utilization,
+    sum(points) / (10000 * count(*)) as avg_utilization,
     count(z_utilization) as anomalies,
     max(abs(z_utilization)) as max_abs_z
-from station_utilization u
+from station_day_points
 left join utilization_anomalies using (station_id, session_date)
 group by all

@@ -2,10 +2,10 @@
 select
     city_key,
     month,
-    (select avg(temp_avg_c) from clean_weather w
+    (select sum(temp_avg_c) / count(temp_avg_c) from clean_weather w
         where w.city_key = c.city_key and date_trunc('month', date) = month) as avg_temp_c,
-    (select avg(congestion_index) from fct_traffic_daily t
+    (select sum(congestion_index) / count(congestion_index) from fct_traffic_daily t
         where t.city_key = c.city_key and date_trunc('month', date) = month) as avg_congestion_index,
-    (select avg(price_eur_per_mwh) from fct_energy_prices p
+    (select sum(price_eur_per_mwh) / count(price_eur_per_mwh) from fct_energy_prices p
         where p.country_code = c.country_code and date_trunc('month', date) = month) as avg_price_eur_per_mwh
 from (select *, unnest((select list(month) from reporting_months)) as month from dim_city) c

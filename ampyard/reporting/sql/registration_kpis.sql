@@ -13,6 +13,6 @@ select
     month,
     total_registrations,
     battery / nullif(total_registrations, 0) as bev_share,
-    total_registrations / nullif(lag(total_registrations) over (partition by country_code order by month), 0) - 1
-        as mom_change
+    (total_registrations - lag(total_registrations) over (partition by country_code order by month))
+        / nullif(lag(total_registrations) over (partition by country_code order by month), 0) as mom_change
 from months

@@ -14,7 +14,7 @@ select
     sum(energy_kwh)::decimal(18, 2) as total_energy_kwh,
     sum(cost_eur)::decimal(18, 2) as total_revenue_eur,
     total_energy_kwh / nullif(total_sessions, 0) as avg_session_energy_kwh,
-    avg(duration_min) as avg_duration_min,
+    sum(duration_min) / count(duration_min) as avg_duration_min,
     total_revenue_eur / nullif(total_energy_kwh, 0) as avg_price_eur_per_kwh,
     count(distinct session_id) filter (is_weekend) / nullif(total_sessions, 0) as weekend_share,
     total_sessions / nullif(active_stations, 0) as sessions_per_station

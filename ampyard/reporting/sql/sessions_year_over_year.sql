@@ -10,7 +10,10 @@ grid as (
     from (select * from counts union all select city_key, m.month, 0 from reporting_months m, counts)
     group by all
 )
-select now.*, prior.sessions as prior_year_sessions, now.sessions / nullif(prior.sessions, 0) - 1 as yoy_change
+select
+    now.*,
+    prior.sessions as prior_year_sessions,
+    (now.sessions - prior.sessions) / nullif(prior.sessions, 0) as yoy_change
 from grid now
 left join grid prior on prior.city_key is not distinct from now.city_key
     and prior.month + interval 1 year = now.month

@@ -36,6 +36,7 @@ class DisorderExceeded(Exception):
 def _require_order(spark: SparkSession, query: StreamingQuery, state: str) -> None:
     """Fail if any record came behind the watermark. A marker keeps later runs from passing over the gap."""
     for batch in query.recentProgress:
+        # Times in ISO form sort as text, once those with a longer year come last.
         times = {name: (len(iso), iso) for name, iso in batch.eventTime.items()}
         if "min" in times and times["min"] <= times["watermark"]:
             files.write_text(spark, state, _DISORDER_MARKER, batch.json)
