@@ -32,16 +32,21 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     only: Column | None = None,
     salts: int = SALTS,
 ) -> DataFrame:
     """Left-join a `table` with one row per `keys`: broadcast if it passes the size check, else salted.
 
+    `spread_by` is None where no key can be hot, because `rows` has at most one row per key and day. The
+    join is then a plain one, whose partitioning later steps can reuse.
+
     `only` marks the rows that need the lookup; the others may skip the shuffle and get nulls.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
+    if spread_by is None:
+        return rows.join(table, list(keys), "left")
     if only is None:
         return salted_join(rows, table, keys, spread_by, salts)
     needed = only.eqNullSafe(True)

@@ -62,7 +62,7 @@ def utilization_from_subtotals(days: DataFrame, stations: DataFrame) -> DataFram
     capacity = F.col("num_connectors").cast("bigint") * MINUTES_PER_DAY
     rate = F.least(rounded_quotient(F.col("minutes"), capacity, 4).cast("double"), F.lit(1.0))
     equipped = stations.select(*described, "num_connectors")
-    return lookup(days, equipped, ["station_id"], spread_by="session_date", salts=1).select(
+    return lookup(days, equipped, ["station_id"], spread_by=None).select(
         *described, "session_date", *_totals(), _mean_duration(), rate.alias("utilization_rate")
     )
 
@@ -75,20 +75,23 @@ def station_utilization(sessions: DataFrame, stations: DataFrame) -> DataFrame:
     return utilization_from_subtotals(subtotals(sessions, ["station_id", "session_date"]), stations)
 
 
-def monthly_demand_from_subtotals(station_months: DataFrame, **more: Column) -> DataFrame:
+def monthly_demand_from_subtotals(
+    station_months: DataFrame, stations: DataFrame, **more: Column
+) -> DataFrame:
     """`regional_demand_monthly` from the subtotals per station and month, along with `more` aggregates."""
-    keys = ["country_code", "city_key", "month"]
-    more = {"active_stations": F.count("station_id"), **more}
-    months = add_subtotals(station_months, keys, *(aggregate.alias(name) for name, aggregate in more.items()))
+    places = stations.select("station_id", "country_code", "city_key")
+    located = lookup(station_months, places, ["station_id"], spread_by=None)
+    keys, more = ["country_code", "city_key", "month"], {"active_stations": F.count("station_id"), **more}
+    months = add_subtotals(located, keys, *(aggregate.alias(name) for name, aggregate in more.items()))
     mean_energy = rounded_quotient(F.col("energy"), F.col("with_energy"), 2).cast("double")
     means = [mean_energy.alias("avg_energy_kwh_per_session"), _mean_duration()]
     return months.select(*keys, *_totals(), *means, *more)
 
 
-def regional_demand_monthly(fact: DataFrame) -> DataFrame:
+def regional_demand_monthly(sessions: DataFrame, stations: DataFrame) -> DataFrame:
     """Sessions, energy, revenue and active stations per country, city and month."""
-    keys = ["country_code", "city_key", "station_id", month_of("session_date").alias("month")]
-    return monthly_demand_from_subtotals(subtotals(fact, keys))
+    station_months = subtotals(sessions, ["station_id", month_of("session_date").alias("month")])
+    return monthly_demand_from_subtotals(station_months, stations)
 
 
 def registrations_of(ev_type: str) -> Column:
@@ -129,7 +132,7 @@ def city_daily_demand(
 
     places = cities.select("city_key", "city_name", "country", "country_code")
     weekdays = calendar.select(F.col("date_day").alias("date"), "day_of_week", "is_weekend")
-    days = lookup(days, places, ["city_key"], spread_by="date", salts=1)
+    days = lookup(days, places, ["city_key"], spread_by=None)
     days = lookup(days, weekdays, ["date"], spread_by="city_key")
     days = lookup(days, prices, ["country_code", "date"], spread_by="city_key")
     return days.select(

@@ -51,11 +51,11 @@ def test_surplus_copies_subtracts_one_multiset_from_another(spark, copies):
     assert_rows(surplus, (Counter(rows) - Counter(kept)).elements())
 
 
-@pytest.mark.parametrize("salts", [1, 8])
-def test_lookup_is_a_left_join(either_spark, copies, salts):
+@pytest.mark.parametrize(("spread_by", "salts"), [("id", 1), ("id", 8), (None, 8)])
+def test_lookup_is_a_left_join(either_spark, copies, spread_by, salts):
     names = {"": "blank", "a": "first", "unused": "none"}
     table = small_table(either_spark, [*names.items(), (None, "never")], "label string, name string")
-    found = lookup(small_table(either_spark, copies, COPY), table, ["label"], spread_by="id", salts=salts)
+    found = lookup(small_table(either_spark, copies, COPY), table, ["label"], spread_by, salts=salts)
     assert_rows(found.select("id", "label", "name"), [(*row[:2], names.get(row[1])) for row in copies])
 
 
