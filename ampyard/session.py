@@ -92,17 +92,45 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/ampyard-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table in the shared folder and continue from that table.
+class Scratch:
+    """Scratch tables in the shared folder, which can be released together once nothing reads them.
 
-    The table outlives any executor, later readers prune its columns, and joins see its true size.
-    It is removed when the application ends.
+    A table outlives any executor, later readers prune its columns, and joins see its true size. Used as a
+    context manager, it releases its tables at the end of the block; the rest go when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/ampyard-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def folder(self) -> str:
+        """The path for one new table."""
+        self._made.append(f"{shared_folder(self._spark)}/ampyard-scratch-{uuid.uuid4().hex}")
+        return self._made[-1]
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a new table and continue from that table."""
+        path = self.folder()
+        rows.write.parquet(path)
+        files.remove_at_exit(self._spark, path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the tables that this object has made."""
+        while self._made:
+            system, location = files.locate(self._spark, self._made.pop())
+            system.delete(location, True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table that lasts as long as the application."""
+    return Scratch(rows.sparkSession).table(rows)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -3,25 +3,25 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The full address of a path. The catalog would take a relative one as relative to its own folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -29,7 +29,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a short UTF-8 file, such as a report or a marker."""
-    system, location = _locate(spark, f"{folder}/{name}")
+    system, location = locate(spark, f"{folder}/{name}")
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -39,5 +39,5 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 def remove_at_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
-    system, location = _locate(spark, scratch)
+    system, location = locate(spark, scratch)
     system.deleteOnExit(location)
