@@ -1,6 +1,7 @@
 """What the operators share about tables of documents, which have at least `doc_id` and `text`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.session import Scratch, temporary_settings
@@ -44,6 +45,21 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         return (scratch or Scratch(rows.sparkSession)).table(rows)
 
 
+class _WithCode:
+    """Pickles as `value` together with the code of its classes, and unpickles as `value`."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors, which need not have this package to read it."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def shares(amount: Column, per_share: int) -> Column:
     """Into how many shares `amount` is split so that none exceeds `per_share` on average; one at least."""
     return F.greatest(F.ceil(amount / per_share), F.lit(1)).cast("int")

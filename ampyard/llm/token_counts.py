@@ -1,30 +1,29 @@
 """Token counts under a unigram model, by dynamic programming that a trie shares between pre-tokens.
 
-The best segmentation of a prefix doesn't depend on what follows it. Each task therefore inserts its distinct
-pre-tokens in a trie and works out the forward score of a node once, when the node is made. Nothing is
-shuffled, and no token is ever written down.
+The best segmentation of a prefix doesn't depend on what follows it. Each task therefore inserts the distinct
+pre-tokens of a block of texts in a trie, works out the forward score of every node once, level by level, and
+reads the counts off the terminal nodes. Nothing is shuffled, and no token is ever written down.
 """
 
-import math
-from collections import deque
 from collections.abc import Iterator
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from ampyard.llm.arrays import blocks, offsets_of
-from ampyard.llm.corpus import texts_of
+from ampyard.llm.arrays import blocks, code_points, offsets_of, owners_of, ranges
+from ampyard.llm.corpus import broadcast, texts_of
 
-BLOCK_BYTES = 16 << 20
-TRIE_NODES = 400_000
+BLOCK_BYTES = 4 << 20
 SPACE_MARK = "▁"
 # How far below the rarest piece a character without a piece scores, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 
-Ending = tuple[int, float, int]
+_END = 0x110000
+_UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
 
 def piece_scores(processor: SentencePieceProcessor) -> dict[str, float]:
@@ -43,53 +42,85 @@ def piece_scores(processor: SentencePieceProcessor) -> dict[str, float]:
     return dict(zip(pieces, scores.tolist()))
 
 
+class Vocabulary:
+    """The pieces of a unigram model, arranged for finding all those that end at a position.
+
+    They are the suffixes of the longest one. Row `n` of `lengths` and `scores` lists these for piece `n`,
+    longest first; pieces count from 1, and row 0 is for a character that ends no piece.
+    """
+
+    def __init__(self, pieces: dict[str, float], byte_fallback: bool):
+        self.byte_fallback, self.unknown_score = byte_fallback, min(pieces.values()) - UNKNOWN_PENALTY
+        endings = [[(1, self.unknown_score)]]
+        states = {"": 0}
+        for piece in pieces:
+            suffixes = [piece[start:] for start in range(len(piece))]
+            longer = [(len(suffix), pieces[suffix]) for suffix in suffixes[:-1] if suffix in pieces]
+            endings.append([*longer, (1, pieces.get(piece[-1], self.unknown_score))])
+            for suffix in suffixes:
+                states.setdefault(suffix, len(states))
+        width = max(map(len, endings))
+        table = np.array([row + [(1, -np.inf)] * (width - len(row)) for row in endings])
+        self.lengths, self.scores = table[:, :, 0].astype(np.int32), table[:, :, 1].copy()
+        edges = [(states[suffix[1:]] * (_END + 1) + ord(suffix[0]), state) for suffix, state in states.items() if suffix]
+        self._edges, self._targets = pa.array(edge for edge, _ in edges), np.array([state for _, state in edges])
+        self._piece_at = np.zeros(len(states), np.int32)
+        self._piece_at[[states[piece] for piece in pieces]] = np.arange(1, len(pieces) + 1)
+
+    def longest_pieces(self, characters: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest piece that ends at each of the positions `ends`, found by reading backwards."""
+        longest, state = np.zeros(len(ends), np.int32), np.zeros(len(ends), np.int64)
+        searching, back = np.arange(len(ends)), 0
+        while searching.size:
+            wanted = state * (_END + 1) + characters[ends[searching] - back]
+            edge = pc.index_in(wanted, self._edges).fill_null(-1).to_numpy()
+            searching, state, back = searching[edge >= 0], self._targets[edge[edge >= 0]], back + 1
+            piece = self._piece_at[state]
+            longest[searching[piece > 0]] = piece[piece > 0]
+        return longest
+
+
 class PretokenTrie:
-    """Pre-tokens by prefix. A node holds the score and the token count of its prefix's best segmentation.
+    """The trie of some distinct pre-tokens, with its nodes numbered level by level from the root, 0.
 
-    Of equally good segmentations the one with the longer last piece wins. A full trie starts afresh, which
-    bounds its memory and changes no count.
+    Pre-tokens are inserted in sorted order, where each follows the path of the one before it up to the first
+    character that differs. `node_at` gives the node of every character, and `terminals` that of every pre-token.
     """
 
-    def __init__(self, scores: dict[str, float], byte_fallback: bool, capacity: int = TRIE_NODES):
-        self._scores, self._byte_fallback, self._capacity = scores, byte_fallback, capacity
-        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self._longest = max(map(len, scores))
-        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
-        self._matches: dict[str, tuple[str, list[Ending]]] = {}
-        self.nodes: dict[tuple[int, str], tuple[float, int, str, int]] = {}
-
-    def _match(self, tail: str) -> tuple[str, list[Ending]]:
-        """What of `tail` may still grow into a piece, and (length, score, tokens) of pieces that end it."""
-        suffixes = [tail[start:] for start in range(len(tail) + 1)]
-        endings = [(len(piece), self._scores[piece], 1) for piece in suffixes if piece in self._scores]
-        if tail[-1] not in self._scores:
-            endings.append((1, self._unknown, len(tail[-1].encode()) if self._byte_fallback else 1))
-        if len(self._matches) >= self._capacity:
-            self._matches.clear()
-        self._matches[tail] = next(suffix for suffix in suffixes if suffix in self._beginnings), endings
-        return self._matches[tail]
-
-    def insert(self, pretoken: str) -> int:
-        """Add a pre-token, scoring only the nodes that are new, and give the count at its terminal node."""
-        nodes, matches = self.nodes, self._matches
-        if len(nodes) >= self._capacity:
-            nodes.clear()
-        node = (0.0, 0, "", 0)
-        path = deque([node], self._longest)
-        for character in pretoken:
-            edge, tail = (node[3], character), node[2]
-            if (node := nodes.get(edge)) is None:
-                tail, endings = matches.get(tail + character) or self._match(tail + character)
-                best, count = -math.inf, 0
-                for length, score, tokens in endings:
-                    before = path[-length]
-                    if before[0] + score > best:
-                        best, count = before[0] + score, before[1] + tokens
-                node = (best, count, tail, len(nodes) + 1)
-                if len(nodes) < self._capacity:
-                    nodes[edge] = node
-            path.append(node)
-        return node[1]
+    def __init__(self, pretokens: pa.Array):
+        order = pc.sort_indices(pretokens).to_numpy()
+        characters, bounds = code_points(pretokens.take(order))
+        self.characters, lengths = characters.copy(), np.diff(bounds)
+        self.characters[bounds[1:] - 1] = _END
+        word, depth = owners_of(lengths), ranges(0, lengths)
+        differs = self.characters != self.characters[bounds[np.maximum(word - 1, 0)] + depth]
+        differs[0] = True
+        differences = offsets_of(differs)
+        is_new = (differences[1:] > differences[bounds[word]]) & (self.characters != _END)
+
+        by_level = np.argsort(depth.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        self.node_at = np.empty(len(depth), np.int32)
+        self.node_at[by_level] = np.cumsum(is_new[by_level])
+        self.node_at[bounds[1:] - 1] = 0
+        self.positions = by_level[is_new[by_level]]
+        self.levels = offsets_of(np.bincount(depth[self.positions]))
+        self.terminals = np.empty(len(order), np.int32)
+        self.terminals[order] = self.node_at[bounds[1:] - 2]
+
+    def terminal_counts(self, vocabulary: Vocabulary) -> np.ndarray:
+        """The tokens in the best segmentation of each pre-token; of equals, the longer last piece wins."""
+        forward, counts = np.zeros(len(self.positions) + 1), np.zeros(len(self.positions) + 1, np.int64)
+        pieces = vocabulary.longest_pieces(self.characters, self.positions)
+        spelt_out = 1 + np.digitize(self.characters[self.positions], _UTF8_LIMITS) * vocabulary.byte_fallback
+        for first, stop in pairwise(self.levels):
+            scores = vocabulary.scores[pieces[first:stop]]
+            before = self.node_at[self.positions[first:stop, None] - vocabulary.lengths[pieces[first:stop]]]
+            totals = forward[before] + scores
+            best = np.arange(stop - first), totals.argmax(axis=1)
+            forward[first + 1 : stop + 1] = totals[best]
+            added = np.where(scores[best] == vocabulary.unknown_score, spelt_out[first:stop], 1)
+            counts[first + 1 : stop + 1] = counts[before[best]] + added
+        return counts[self.terminals]
 
 
 def _pretokens(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
@@ -113,22 +144,20 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     Null and empty texts have no tokens, and long ones count in full. Each input row gives one row, whether
     or not its id is null or repeats; other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast(Path(model_path).read_bytes())
-    scores = context.broadcast(piece_scores(SentencePieceProcessor(model_file=model_path)))
+    model = SentencePieceProcessor(model_file=model_path)
+    pieces = Vocabulary(piece_scores(model), model.is_byte(model.piece_to_id("<0x00>")))
+    shared = broadcast(docs.sparkSession, (model, pieces))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        trie = PretokenTrie(scores.value, processor.is_byte(processor.piece_to_id("<0x00>")))
+        processor, vocabulary = shared.value
         for block in blocks(batches, BLOCK_BYTES):
             normalised = (processor.normalize(text.as_py()) for text in block["text"])
             pretokens, offsets = _pretokens([text.replace(SPACE_MARK, " ").encode() for text in normalised])
-            encoded = pretokens.dictionary_encode()
-            distinct = encoded.dictionary.to_pylist()
-            counts = np.zeros(len(distinct), np.int64)
-            for index in sorted(range(len(distinct)), key=distinct.__getitem__):
-                counts[index] = trie.insert(distinct[index])
-            totals = offsets_of(counts[encoded.indices.to_numpy()])[offsets]
+            totals = np.zeros(len(offsets), np.int64)
+            if len(pretokens):
+                encoded = pretokens.dictionary_encode()
+                counts = PretokenTrie(encoded.dictionary).terminal_counts(vocabulary)
+                totals = offsets_of(counts[encoded.indices.to_numpy()])[offsets]
             yield pa.record_batch(
                 {"doc_id": block["doc_id"], "n_pretokens": np.diff(offsets), "n_tokens": np.diff(totals)}
             )
