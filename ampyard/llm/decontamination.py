@@ -40,7 +40,8 @@ UNITS = """
     $ € £ ¥ cent cents dollar dollars euro euros yen usd eur gbp % percent
 """.split()
 
-NUMBER, NAME, UNIT = 1, 2, 3
+# Placeholders are even symbols, and plain words odd ones.
+NUMBER, NAME, UNIT = 2, 4, 6
 _WORD = r"[a-zA-Z\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%]"
 
 
@@ -49,7 +50,7 @@ def _plain(word: Column) -> Column:
     return (
         F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
         .when(word.isin(UNITS), UNIT)
-        .otherwise(F.xxhash64(word))
+        .otherwise(F.xxhash64(word).bitwiseOR(1))
     )
 
 
@@ -73,29 +74,23 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     return sized.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("start"))
 
 
-def _inside(array: str, window: int) -> list[Column]:
-    """The elements of the row's window, filled up with nulls, which a hash passes over."""
-    return [F.when(F.col("width") > step, F.get(array, F.col("start") + step)) for step in range(window)]
-
-
-def _verbatim_hash(window: int) -> Column:
-    return F.xxhash64(*_inside("words", window))
+def _slice(array: str) -> Column:
+    return F.slice(array, F.col("start") + 1, F.col("width"))
 
 
-def _template_hash(template: str, window: int) -> Column:
-    symbols = _inside(template, window)
-    plain = reduce(add, (F.when(~symbol.isin(NUMBER, NAME, UNIT), 1).otherwise(0) for symbol in symbols))
-    return F.when(plain >= MIN_PLAIN_WORDS, F.xxhash64(*symbols)).otherwise(_verbatim_hash(window))
+def _verbatim_hash() -> Column:
+    return F.xxhash64(_slice("words"))
 
 
-def _slice(array: str) -> Column:
-    return F.slice(array, F.col("start") + 1, F.col("width"))
+def _template_hash(symbols: Column, window: int) -> Column:
+    plain = reduce(add, (F.coalesce(F.get(symbols, step), F.lit(0)).bitwiseAND(1) for step in range(window)))
+    return F.when(plain >= MIN_PLAIN_WORDS, F.xxhash64(symbols)).otherwise(_verbatim_hash())
 
 
 def _filter_entry() -> dict[str, Column]:
     """The block of the Bloom filter that a window's `hash` belongs to, and its three bits there."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (32, 40, 48))
-    return {"block": F.pmod("hash", F.lit(FILTER_BLOCKS)), "bits": F.expr(bits)}
+    return {"block": F.col("hash").bitwiseAND(FILTER_BLOCKS - 1), "bits": F.expr(bits)}
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -103,7 +98,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     key = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")).alias("key")
     items = _templates(benchmark.select("item_id", "text").distinct(), key)
     items = items.where(F.size("words") >= MIN_PLAIN_WORDS).withColumn("nameless", F.transform("words", _plain))
-    hashes = F.array(_template_hash("template", window), _template_hash("nameless", window), _verbatim_hash(window))
+    hashes = F.array(*(_template_hash(_slice(each), window) for each in ("template", "nameless")), _verbatim_hash())
     return _windows(items, F.array(F.least(F.size("words"), F.lit(window)))).select(
         F.col("key").alias("item"),
         F.size("words").alias("item_words"),
@@ -118,8 +113,8 @@ def _matched_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """For each alignment (`key`, `item`, `shift`), the item's words in matching windows and what stands there."""
     widths = sorted(width for (width,) in items.select(F.size("asked")).distinct().collect()) or [window]
     bloom = items.withColumns(_filter_entry()).groupBy("block").agg(F.bit_or("bits").alias("set_bits"))
-    windows = _windows(_templates(docs, row_key()), F.lit(widths))
-    windows = windows.withColumn("hash", _template_hash("template", window)).withColumns(_filter_entry())
+    windows = _windows(_templates(docs, row_key()), F.lit(widths)).withColumn("symbols", _slice("template"))
+    windows = windows.withColumn("hash", _template_hash(F.col("symbols"), window)).withColumns(_filter_entry())
     likely = windows.join(F.broadcast(bloom), "block").where("bits & set_bits = bits")
     hits = likely.select("key", "start", "hash", _slice("words").alias("found")).join(items, "hash")
     words = hits.select("*", F.posexplode(F.arrays_zip("asked", "found", "kinds")).alias("step", "word"))
