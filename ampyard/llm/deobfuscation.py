@@ -57,7 +57,7 @@ SPACERS = " .,-_*/·~­​‌‍"
 
 # Costs of the channel, as negative log-probabilities.
 SUBSTITUTED = 2.0
-SIGN_BEFORE_LETTER = 5.0
+SIGN_BEFORE_LETTER = 7.0
 SPACED_OUT = 0.3
 SPLIT = 5.0
 DOUBLED = 6.0
