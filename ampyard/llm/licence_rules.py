@@ -20,6 +20,11 @@ KEYWORDS = (
     "liable",
     "advertising",
     "software",
+    "cc by",
+    "cc-by",
+    "cc0",
+    "gpl",
+    "bsd",
 )
 
 _UNDER = r"(?:under|license|license identifier|governed by|subject to)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
