@@ -57,6 +57,10 @@ _RESULTS = {
         """city_key string, origin date, model string, abs_err double, actual_sum bigint, mae double,
         mase double""",
     ),
+    "forecast_city_wape": (
+        "csv",
+        "city_key string, origins bigint, holt_winters double, weekday_mean_4w double",
+    ),
     "expansion_candidates": (
         "csv",
         """city_key string, cluster_no int, city_name string, candidate_latitude double,
@@ -66,7 +70,8 @@ _RESULTS = {
         "json",
         """centres bigint, observed bigint, null_counts array<bigint>, null_mean double, null_p5 double,
         null_p95 double, p_value double, pooled_rho double, pooled_p_value double,
-        flagged_by_threshold_km map<string, bigint>""",
+        flagged_by_threshold_km map<string, bigint>, lowest_city_rho double, highest_city_rho double,
+        flagged_by_seed array<bigint>, fewest_flagged bigint, most_flagged bigint""",
     ),
     "headline_insights": (
         "json",
