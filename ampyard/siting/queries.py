@@ -10,10 +10,10 @@ from ampyard.sources.results import Results
 from ampyard.warehouse.models import models_over
 
 
-def _stations(spark: SparkSession, source: str) -> DataFrame:
+def _stations(spark: SparkSession, source: str, *more: str) -> DataFrame:
     """Every station with its location and total sessions, stored because each study reads it repeatedly."""
     needed = ["station_id", "city_key", "city_name", "latitude", "longitude", "total_sessions"]
-    return materialize(station_demand_summary(spark, source).select(*needed))
+    return materialize(station_demand_summary(spark, source).select(*needed, *more))
 
 
 def _cities(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +42,7 @@ def expansion_candidates(spark: SparkSession, source: str, output: str | None =
 
 def station_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a GeoJSON map of the stations with their demand and of the flagged expansion sites."""
-    stations, results = _stations(spark, source), Results(spark, output)
+    stations, results = _stations(spark, source, "avg_utilization"), Results(spark, output)
     candidates = expansion.save_candidates(HotspotSearch(stations), results)
     return maps.write_station_map(stations, candidates, results.folder)
 
