@@ -89,7 +89,15 @@ def _write_feed(extract: DataFrame, target: Table) -> dict[str, int]:
     return {**counts, "rows_out": target.replace(_CLEANERS[target.name](extract))}
 
 
-def write_clean_sources(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
+def _set_aside(raw: RawSources, name: str, folder: str) -> dict[str, int]:
+    """Write the malformed lines of a CSV extract, and give their count if there are any."""
+    if (lines := raw.malformed_lines(f"{name}_raw")) is None:
+        return {}
+    count = Table.like(lines, f"{folder}/malformed_lines", name, "json").replace(lines)
+    return {"malformed_lines": count} if count else {}
+
+
+def write_clean_sources(spark: SparkSession, raw: RawSources, folder: str) -> DataFrame:
     """Write the seven cleaned sources as CSV, and report how many rows each fix touched.
 
     The stations are cleaned first, because the sessions take their rated power from them.
@@ -104,7 +112,7 @@ def write_clean_sources(spark: SparkSession, raw: Tables, folder: str) -> DataFr
             return _write_stations(extract, stations, target)
         return _write_feed(extract, target)
 
-    sections = concurrently(spark, write, CLEAN)
+    sections = concurrently(spark, lambda name: _set_aside(raw, name, folder) | write(name), CLEAN)
     rows = [(section, *count) for section, counts in sections.items() for count in counts.items()]
     report = small_table(spark, rows, QUALITY_REPORT)
     Table.like(report, folder, "data_quality_report", "csv").replace(report)

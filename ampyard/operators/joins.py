@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ampyard.session import is_small
 
 SALTS = 8
+# So many keys at either end of a delivery are looked up one by one, lest they stretch its range of keys.
+OUTLYING_KEYS = 16
 
 
 def salted_join(
@@ -59,25 +61,43 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _among(keys: DataFrame, key: str) -> Column:
+    """A filter that all the distinct `keys` pass, and by which a scan can skip files and pages."""
+    ends = [keys.orderBy(order).limit(OUTLYING_KEYS) for order in (F.asc(key), F.desc(key))]
+    outlying = sorted(value for (value,) in stack(ends).collect())
+    if not outlying:
+        return F.lit(False)
+    inner = F.col(key).between(outlying[len(outlying) // 2 - 1], outlying[len(outlying) // 2])
+    return reduce(or_, (F.col(key) == value for value in dict.fromkeys(outlying)), inner)
+
+
 def recurring(history: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """The distinct rows of a long but narrow `history` whose `key` comes again in a `delivery`.
 
     Files outside the delivery's range of keys are skipped. A delivery that passes the size check is
     broadcast, so the history isn't shuffled; otherwise both sides drop their repeats before they meet.
     """
-    lowest, highest = delivery.agg(F.min(key), F.max(key)).first()
-    in_range, keys = history.where(F.col(key).between(lowest, highest)), delivery.select(key).distinct()
+    keys = delivery.select(key).dropna().distinct()
+    in_range = history.where(_among(keys, key))
     if is_small(keys):
         return in_range.join(F.broadcast(keys), key, "left_semi").distinct()
     return in_range.distinct().join(keys, key, "left_semi")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let `updates` replace or extend `stored`, both one row per `keys`; `action` tells what happened."""
+def upsert(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> DataFrame:
+    """Let `updates` replace or extend `stored`, both one row per `keys`; `action` tells what happened.
+
+    A stored row stays if it comes after its update by the `version` columns, in which null is the earliest.
+    """
     values = F.struct(*(name for name in stored.columns if name not in keys))
     old, new = stored.select(*keys, values.alias("old")), updates.select(*keys, values.alias("new"))
-    action = (
-        F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    )
-    merged = old.join(new, list(keys), "full").withColumn("row", F.coalesce("new", "old"))
+    stays = F.col("new").isNull()
+    if version:
+        stored_at, updated_at = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("old", "new"))
+        stays |= stored_at > updated_at
+    action = F.when(stays, "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
+    merged = old.join(new, list(keys), "full")
+    merged = merged.withColumn("row", F.when(stays, F.col("old")).otherwise(F.col("new")))
     return merged.select(*keys, "row.*", action.alias("action"))

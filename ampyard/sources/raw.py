@@ -2,14 +2,16 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.sources import billing, files
-from ampyard.sources.schemas import RAW, as_struct
+from ampyard.sources.csv_extracts import LineExtract, read_multi_line_extract
+from ampyard.sources.schemas import RAW
 from ampyard.sources.tables import READ_OPTIONS
 
+# The extracts whose values may hold line breaks: station names and JSON bodies.
+MULTI_LINE = ("stations_raw", "poi_documents")
+
 
 class Tables(Protocol):
     """Anything that hands out DataFrames by name; a plain dict will do."""
@@ -40,32 +42,15 @@ class RawSources:
         if name == "billing_export_lines" and files.exists(self.spark, drop_folder):
             return billing.read_lines(self.spark, drop_folder)
         path, format = self.locate(name)
-        if format == "csv":
-            return read_csv_extract(self.spark, path, RAW[name])
-        return self.spark.read.schema(RAW[name]).options(**READ_OPTIONS[format]).load(path, format)
-
-
-def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """Such a value leaves a line with an odd number of quotes."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        # Tools that hold missing values as floats write whole numbers as 22.0.
-        text = F.regexp_replace(text, r"\.0*\z", "")
-    return text.try_cast(field.dataType).alias(field.name)
-
-
-def read_csv_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV extract by its header names into the declared types; an unreadable value becomes null.
-
-    A large file is split over many tasks, unless a value spans lines. Extracts that don't record
-    `ingested_at` count as ingested when their file was last written.
-    """
-    tolerant = {"mode": "PERMISSIVE", "multiLine": _has_line_breaks_in_values(spark, path)}
-    text = spark.read.options(**READ_OPTIONS["csv"] | tolerant).csv(path)
-    if "ingested_at" not in text.columns:
-        text = text.withColumn("ingested_at", F.col("_metadata.file_modification_time"))
-    return text.select(*map(_typed, as_struct(schema)))
+        if format != "csv":
+            return self.spark.read.schema(RAW[name]).options(**READ_OPTIONS[format]).load(path, format)
+        if name in MULTI_LINE:
+            return read_multi_line_extract(self.spark, path, RAW[name])
+        return LineExtract(self.spark, path).records(RAW[name])
+
+    def malformed_lines(self, name: str) -> DataFrame | None:
+        """The lines of an extract that give no record; None where a malformed one would raise an error."""
+        path, format = self.locate(name)
+        if format != "csv" or name in MULTI_LINE:
+            return None
+        return LineExtract(self.spark, path).malformed_lines()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.sources import files
+from ampyard.sources.schemas import as_struct, conform
 from ampyard.sources.tables import Table
 
 _PREFIX = "release-"
@@ -65,3 +66,21 @@ class ReleasedTable:
 
     def _table(self, release: str) -> Table:
         return Table(self._releases.spark, release, "rows", self._schema)
+
+
+class VersionedTable(ReleasedTable):
+    """A released table whose rows remember, in the columns `version`, which delivery they came from."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, version: str):
+        super().__init__(spark, folder, name, f"{schema}, {version}")
+        self.version = as_struct(version).names
+
+    def read(self) -> DataFrame:
+        return self.read_with_version().drop(*self.version)
+
+    def read_with_version(self) -> DataFrame:
+        return super().read()
+
+    def replace(self, rows: DataFrame) -> int:
+        """Rows without a version count as older than any delivery."""
+        return super().replace(conform(rows, self._schema, absent=set(self.version) - set(rows.columns)))

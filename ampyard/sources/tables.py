@@ -51,7 +51,8 @@ READ_OPTIONS = {
 class Table:
     """The table `name` inside `folder`, optionally split into one subfolder per date or batch number.
 
-    Writing replaces at most the table's own subfolder, never anything else in `folder`.
+    Writing replaces at most the table's own subfolder, never anything else in `folder`. With
+    `subfolder_by`, each partition is split once more, and it is these subfolders that are replaced.
     """
 
     spark: SparkSession
@@ -60,6 +61,7 @@ class Table:
     schema: str | StructType
     format: str = "parquet"
     partition_by: str | None = None
+    subfolder_by: str | None = None
 
     @classmethod
     def like(
@@ -110,7 +112,7 @@ class Table:
         writer = self._writer(self._arrange(rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[date | int] = ()) -> None:
         """Replace the partitions that `rows` has, clear the `emptied` ones, and leave the rest alone."""
         writer = self._writer(self._arrange(rows)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
@@ -150,7 +152,8 @@ class Table:
         """`is_complete` needs the success marker, even on a cluster that has it switched off."""
         writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        levels = [name for name in (self.partition_by, self.subfolder_by) if name]
+        return writer.partitionBy(*levels) if levels else writer
 
 
 def store(

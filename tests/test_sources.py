@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ampyard.cleaning.queries import clean_all_sources
 from ampyard.session import small_table, temporary_settings
-from ampyard.sources import billing, documents, queries, registry
+from ampyard.sources import billing, documents, index, queries, registry
+from ampyard.sources.index import KeyIndex
 from ampyard.sources.raw import RawSources
 from ampyard.sources.releases import ReleasedTable
 from ampyard.sources.schemas import CLEAN, RAW
@@ -46,7 +47,7 @@ def daily_table(spark, tmp_path):
 @pytest.mark.parametrize("files", [1, 30])
 def test_tables_read_back_exactly_as_written(spark_at_scale, tmp_path, format, files):
     others = [(Decimal("-0.10"), 1e-7, datetime(2024, 3, 31, 2, 30, 0, 1)), (None, math.inf, None)]
-    rows = [(text, *others[index % 2], text) for index, text in enumerate(AWKWARD)] + [(None,) * 5]
+    rows = [(text, *others[at % 2], text) for at, text in enumerate(AWKWARD)] + [(None,) * 5]
     schema = "first string, cost decimal(8,2), share double, at timestamp_ntz, last string"
     table = small_table(spark_at_scale, rows, schema).repartition(files)
     assert_rows(store(table, str(tmp_path), "awkward", format), rows)
@@ -98,6 +99,21 @@ def test_the_parts_of_a_document_join_up_to_valid_json(spark, tmp_path, bytes_pe
     expected = {"by_name": by_name, "names": sorted(texts), "nothing": [], "count": len(texts)}
     assert document_in(tmp_path / "document") == expected
     assert (len(files_in(tmp_path / "document")) > 1) == (bytes_per_file == 9_000)
+    entries = [json.loads(line) for line in text_in(tmp_path / "document_entries").split("\n")[:-1]]
+    assert {entry["key"]: entry["value"] for entry in entries if entry["member"] == "by_name"} == by_name
+    assert {"member": "count", "key": "", "value": len(texts)} in entries and len(entries) == 2 * len(texts) + 1
+
+
+def test_an_index_finds_keys_across_compactions_and_repeated_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "FAN_IN", 2)
+    keys = KeyIndex(spark, str(tmp_path), "keys", "key bigint, entry int")
+    for entry in (0, 1, 1, 2, 3, 4):
+        keys.add(spark.range(entry, 500, 5).selectExpr("id as key", f"{entry} as entry"), entry)
+    assert keys.entries() == 5
+    assert {path.split("/")[-2] for path in keys.read(5).inputFiles()} == {"segment=3", "segment=4"}
+    wanted = [3, *range(400, 460), 999]
+    delivery = small_table(spark, zip(wanted), "key bigint")
+    assert_rows(keys.find(delivery, 3), [(key, key % 5) for key in wanted if key % 5 < 3])
 
 
 def test_registry_documents_fall_back_to_defaults(spark, odd, tmp_path):
@@ -182,15 +198,43 @@ def test_a_csv_extract_may_lack_the_ingestion_time(spark, tmp_path):
     assert found.ingested_at is not None
 
 
-@pytest.mark.parametrize("name", ['Quay, "East"', "Quay\nEast"])
-def test_a_large_csv_extract_is_split_unless_a_value_spans_lines(spark, tmp_path, name):
-    stations = [network.station(f"S{number}", station_name=name) for number in range(300)]
-    with (tmp_path / "stations_raw.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([stations[0].keys(), *(station.values() for station in stations)])
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        found = RawSources(spark, str(tmp_path))["stations_raw"]
-        assert_same_table(found, table_of(spark, RAW["stations_raw"], stations))
-        assert (found.select(F.spark_partition_id()).distinct().count() == 1) == ("\n" in name)
+def write_csv(path, rows):
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([rows[0].keys(), *(row.values() for row in rows)])
+    # Where a value is QUOTE, the file gets a stray quote, made up for the test.
+    path.write_bytes(path.read_bytes().replace(b"QUOTE", b'"App'))
+
+
+def test_a_stray_quote_costs_one_line_which_is_set_aside_and_counted(spark, empty, tmp_path):
+    shutil.copytree(empty, tmp_path / "raw", ignore=shutil.ignore_patterns("charging_sessions_raw.*"))
+    records = [network.record(f"N{number}", connector_type='Type "2", AC') for number in range(1000)]
+    records[9]["payment_method"] = "QUOTE"
+    write_csv(tmp_path / "raw/charging_sessions_raw.csv", records)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        found = RawSources(spark, f"{tmp_path}/raw")["charging_sessions_raw"]
+        assert_same_table(found, table_of(spark, RAW["charging_sessions_raw"], records[:9] + records[10:]))
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+    report = clean_all_sources(spark, f"{tmp_path}/raw", str(tmp_path)).where("section = 'charging_sessions'")
+    assert dict(report.drop("section").collect()).items() >= {"rows_in": 999, "malformed_lines": 1}.items()
+    assert json.loads(text_in(tmp_path / "malformed_lines/charging_sessions"))["line"].startswith("N9,")
+
+
+def test_files_of_one_extract_must_agree_on_the_order_of_columns(spark, tmp_path):
+    (tmp_path / "cities_raw.csv").mkdir()
+    write_csv(tmp_path / "cities_raw.csv/a.csv", [network.city("aalby")])
+    write_csv(tmp_path / "cities_raw.csv/b.csv", [dict(reversed(network.city("brixa").items()))])
+    with pytest.raises(Exception, match="another order"):
+        RawSources(spark, str(tmp_path))["cities_raw"].collect()
+
+
+def test_station_names_may_span_lines_and_an_unclosed_quote_raises(spark, tmp_path):
+    stations = [network.station(f"S{number}", station_name='Quay,\n"East"') for number in range(30)]
+    write_csv(tmp_path / "stations_raw.csv", stations)
+    found = RawSources(spark, str(tmp_path))["stations_raw"]
+    assert_same_table(found, table_of(spark, RAW["stations_raw"], stations))
+    write_csv(tmp_path / "stations_raw.csv", [network.station("S", operator="QUOTE"), *stations])
+    with pytest.raises(ValueError, match="unclosed quote"):
+        RawSources(spark, str(tmp_path))["stations_raw"]
 
 
 def test_a_missing_extract_is_named(spark, tmp_path):
