@@ -80,9 +80,19 @@ def _estimated_energy() -> Column:
     return F.when(drawn > MAX_ESTIMATE_KWH, MAX_ESTIMATE_KWH).otherwise(drawn).try_cast("decimal(8,2)")
 
 
+def with_rated_power(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Give `power_kw` to the raw records that lack their energy.
+
+    Where the stations can't be broadcast, those few records take a path of their own. Doing that before
+    `first_copies` keeps the shuffle of all sessions from being read twice.
+    """
+    power, unmetered = stations.select("station_id", "power_kw"), typed_amounts()["energy_kwh"].isNull()
+    return lookup(records, power, ["station_id"], "session_id", unmetered).select(*records.columns, "power_kw")
+
+
 def _repair_amounts(sessions: DataFrame, stations: DataFrame) -> DataFrame:
-    typed, power = sessions.withColumns(typed_amounts()), stations.select("station_id", "power_kw")
-    rated = lookup(typed, power, ["station_id"], spread_by="session_id", only=F.isnull("energy_kwh"))
+    rated = sessions if "power_kw" in sessions.columns else with_rated_power(sessions, stations)
+    rated = rated.withColumns(typed_amounts())
     energy = F.coalesce("energy_kwh", _estimated_energy())
     return rated.withColumns({"energy_kwh": energy, "cost_eur": F.abs("cost_eur")})
 
@@ -102,19 +112,24 @@ def repair_sessions(
 
 def clean_sessions(raw: DataFrame, stations: DataFrame, detail: Detail = Detail.FULL) -> DataFrame:
     """One repaired row per usable session; `stations` are the cleaned ones and give rated power."""
-    return repair_sessions(first_copies(raw.drop(*detail.value)), stations, detail=detail)
+    records = raw.drop(*detail.value)
+    if detail is not Detail.TIMES:
+        records = with_rated_power(records, stations)
+    return repair_sessions(first_copies(records), stations, detail=detail)
 
 
 def rejected_sessions(raw: DataFrame) -> DataFrame:
     """Every raw record that `clean_sessions` doesn't keep, with the `reason`.
 
     The few sessions that are repeated or unusable are found first, and only their copies are compared.
+    Copies may agree in every column, so it is their place in the scan of `raw` that spreads them over tasks.
     """
     shown = ["session_id", "station_id", "start_time", "duration_min", "cost_eur", "ingested_at"]
     chosen = first_copies(raw.drop(*Detail.AMOUNTS.value), "copies").withColumn("reason", drop_reason())
     troubled = materialize(chosen.where("copies > 1 or reason is not null"))
     repeated = troubled.where("copies > 1")
-    copies = lookup(raw, repeated.select("session_id", "copies"), ["session_id"], spread_by="ingested_at")
+    placed = raw.select(*shown, F.monotonically_increasing_id().alias("place"))
+    copies = lookup(placed, repeated.select("session_id", "copies"), ["session_id"], spread_by="place")
     duplicates = surplus_copies(copies.dropna(subset="copies").select(*shown), repeated.select(*shown))
     unusable = troubled.dropna(subset="reason").select(*shown, "reason")
     return duplicates.withColumn("reason", F.lit("duplicate")).unionByName(unusable)

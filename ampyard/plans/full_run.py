@@ -20,7 +20,7 @@ from ampyard.session import concurrently, materialize, side_by_side, small_table
 from ampyard.siting import expansion
 from ampyard.siting.hotspots import HotspotSearch
 from ampyard.siting.maps import write_station_map
-from ampyard.sources.raw import Tables
+from ampyard.sources.raw import RawSources
 from ampyard.sources.results import Results
 from ampyard.sources.schemas import CLEAN
 from ampyard.warehouse import build
@@ -90,7 +90,7 @@ class FullRun:
     """One run into the folder `output`. A stage reads what earlier ones wrote and replaces its own output."""
 
     spark: SparkSession
-    raw: Tables
+    raw: RawSources
     output: str
     stop_on_failed_tests: bool = False
 
@@ -158,9 +158,8 @@ class FullRun:
 
     def _report(self) -> None:
         warehouse, results = self._warehouse, self._results
-        fact, utilization = warehouse["fct_charging_sessions"], warehouse["station_utilization"]
         side_by_side(
             self.spark,
-            lambda: write_insights(fact, utilization, results),
+            lambda: write_insights(warehouse["stg_charging_sessions"], warehouse["dim_station"], results),
             lambda: write_explorer_document(warehouse, results),
         )

@@ -1,5 +1,7 @@
 """Entry points that compute a report from a folder of raw extracts or a built warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.cleaning.sessions import Detail
@@ -24,6 +26,19 @@ def session_kpis(spark: SparkSession, source: str) -> DataFrame:
     return sessions.session_kpis(_fact(spark, source, Detail.FULL), reporting_period(spark))
 
 
+def session_breakdown(
+    spark: SparkSession,
+    source: str,
+    by: str = "region,charger_class,month",
+    where: str = "true",
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """The session measures by any columns of the fact or by month, under any filter and range of dates."""
+    fact, groups = _fact(spark, source, Detail.FULL).where(where), by.replace(",", " ").split()
+    return sessions.session_breakdown(fact, groups, first, last, reporting_period(spark))
+
+
 def city_overview(spark: SparkSession, source: str) -> DataFrame:
     """Every city with its location, its session measures and its sessions per million inhabitants."""
     cities, fact = models_over(spark, source, "dim_city", "fct_charging_sessions", detail=Detail.AMOUNTS)
@@ -141,9 +156,8 @@ def registrations_by_region(spark: SparkSession, source: str) -> DataFrame:
 
 def headline_insights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the insights report, quoting the analyses already saved in `output`; returns its headline."""
-    reads = ("fct_charging_sessions", "station_utilization")
-    fact, station_days = models_over(spark, source, *reads, detail=Detail.AMOUNTS)
-    return insights.write_insights(fact, station_days, Results(spark, output))
+    cleaned, stations = models_over(spark, source, "stg_charging_sessions", "dim_station", detail=Detail.AMOUNTS)
+    return insights.write_insights(cleaned, stations, Results(spark, output))
 
 
 def explorer_city_series(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,8 @@
 """Reports on charging sessions: the network overview and its breakdowns."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,21 @@ def session_kpis(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFram
     return stack([measures.measure_subtotals(by_member, ["dimension", "member"]), overall])
 
 
+def session_breakdown(
+    fact: DataFrame,
+    by: Sequence[str],
+    first: date | None = None,
+    last: date | None = None,
+    period: Period = REPORTING_PERIOD,
+) -> DataFrame:
+    """The session measures from `first` to `last`, both included, `by` columns of the fact or `month`."""
+    if first:
+        fact = fact.where(F.col("session_date") >= first)
+    if last:
+        fact = fact.where(F.col("session_date") <= last)
+    return measures.session_measures(fact.withColumn("month", month_of("session_date")), by, period)
+
+
 def city_overview(cities: DataFrame, fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Every city with its location and session measures, for the overview map."""
     places = cities.select("city_key", "city_name", "country", "latitude", "longitude", "population_millions")

@@ -24,8 +24,10 @@ def demand_totals() -> list[Column]:
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, DEMAND_TOTALS)]
 
 
-def subtotals(sessions: DataFrame, keys: Sequence[str | Column], sign: Column | None = None) -> DataFrame:
-    """The `SUBTOTALS` per `keys`. A session whose `sign` is negative is taken away."""
+def subtotals(
+    sessions: DataFrame, keys: Sequence[str | Column], sign: Column | None = None, **more: Column
+) -> DataFrame:
+    """The `SUBTOTALS` and `more` aggregates per `keys`. A session whose `sign` is negative is taken away."""
 
     def signed_sum(value: Column) -> Column:
         return F.sum(value if sign is None else F.when(sign < 0, -value).otherwise(value))
@@ -38,6 +40,7 @@ def subtotals(sessions: DataFrame, keys: Sequence[str | Column], sign: Column |
         signed_sum(energy.isNotNull().cast("int")).alias("with_energy"),
         signed_sum(cost).alias("revenue"),
         signed_sum(cost.isNotNull().cast("int")).alias("with_revenue"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 
@@ -118,7 +121,8 @@ def ev_market_growth(registrations: DataFrame) -> DataFrame:
 
 
 def city_daily_demand(
-    fact: DataFrame,
+    sessions: DataFrame,
+    stations: DataFrame,
     cities: DataFrame,
     calendar: DataFrame,
     weather: DataFrame,
@@ -127,7 +131,10 @@ def city_daily_demand(
 ) -> DataFrame:
     """Each city-day that has weather, with its demand, congestion, wholesale price and weekday."""
     city_day = ["city_key", "date"]
-    demand = fact.groupBy("city_key", F.col("session_date").alias("date")).agg(*demand_totals())
+    station_days = sessions.groupBy("station_id", F.col("session_date").alias("date")).agg(*demand_totals())
+    located = lookup(station_days, stations.select("station_id", "city_key"), ["station_id"], spread_by=None)
+    sums = (F.sum(name).cast(located.schema[name].dataType).alias(name) for name in DEMAND_TOTALS)
+    demand = located.groupBy(*city_day).agg(*sums)
     days = weather.join(demand, city_day, "left").join(traffic, city_day, "left")
 
     places = cities.select("city_key", "city_name", "country", "country_code")

@@ -111,7 +111,8 @@ _MODELS = (
         "city_daily_demand",
         "analytics",
         (
-            "fct_charging_sessions",
+            "stg_charging_sessions",
+            "dim_station",
             "dim_city",
             "dim_date",
             "fct_weather_daily",
