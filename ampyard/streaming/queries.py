@@ -32,16 +32,11 @@ def stream_sessions_to_silver(
 
 
 def stream_retry_dedup(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    disorder: str = retries.DISORDER,
-    state_partitions: int | None = None,
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Collapse retried double writes, passing each burst of a session's copies on once."""
     records = _records(spark, source, files_per_batch)
-    return retries.collapse_retries(records, output_folder(spark, output), disorder, state_partitions)
+    return retries.collapse_retries(records, output_folder(spark, output))
 
 
 def stream_daily_city_totals(

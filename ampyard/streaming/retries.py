@@ -1,77 +1,112 @@
-"""Collapsing the double writes of retried deliveries with a watermarked session window."""
+"""Collapsing the double writes of retried deliveries into bursts, in whatever order the records land.
 
-from pyspark.sql import DataFrame, SparkSession
+There is no watermark, so no record is ever too late. The table has one folder per batch. A batch merges its
+records with the stored bursts of the same sessions and days, and rewrites only the folders that lose a burst.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from ampyard.session import temporary_settings
-from ampyard.sources import files
+from ampyard.operators.joins import stack
+from ampyard.session import Scratch, side_by_side, small_table
+from ampyard.sources.index import KeyIndex
 from ampyard.sources.tables import Table
 from ampyard.streaming.landing import drain
 
-RETRY_GAP = "15 minutes"
-DISORDER = "1 day"
+RETRY_GAP_MINUTES = 15
 BURST = "session_id string, first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz, copies bigint"
 
-_STREAM_SETTINGS = {
-    # Merging before the shuffle keeps a session with very many copies from landing on one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Every burst of a batch passes through the state, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # The order of every batch of a run is checked afterwards.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-}
-# A watermark needs instants after 1970. Counting from the year 0 gives such, and involves no time zone.
-_INSTANT = "timestamp_seconds(cast(ingested_at - timestamp_ntz '0000-01-01' as decimal(18, 6)))"
-_DISORDER_MARKER = "_DISORDER_EXCEEDED"
-
-
-class DisorderExceeded(Exception):
-    """Records landed so far out of ingestion order that their bursts may already have been closed."""
-
-
-def _require_order(spark: SparkSession, query: StreamingQuery, state: str) -> None:
-    """Fail if any record came behind the watermark. A marker keeps later runs from passing over the gap."""
-    for batch in query.recentProgress:
-        # Times in ISO form sort as text, once those with a longer year come last.
-        times = {name: (len(iso), iso) for name, iso in batch.eventTime.items()}
-        if "min" in times and times["min"] <= times["watermark"]:
-            files.write_text(spark, state, _DISORDER_MARKER, batch.json)
-    if files.exists(spark, f"{state}/{_DISORDER_MARKER}"):
-        raise DisorderExceeded(
-            f"The batch in {state}/{_DISORDER_MARKER} reaches behind the watermark. "
-            "Run the stream again into a new folder with a larger `disorder`."
+_STORED_BURST = f"{BURST}, batch bigint"
+_GAP = f"interval {RETRY_GAP_MINUTES} minutes"
+
+
+def _pieces(records: DataFrame) -> DataFrame:
+    """Copies within one gap-long slot are of one burst. That bounds a session's rows by the calendar."""
+    minutes = F.expr("cast(ingested_at - timestamp_ntz '0000-01-01' as bigint) div 60")
+    slot = F.floor(minutes / RETRY_GAP_MINUTES).alias("slot")
+    pieces = records.groupBy("session_id", slot).agg(
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.count("*").alias("copies"),
+    )
+    return pieces.drop("slot")
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that lie within the gap. A burst goes to the latest of the `sources` of its pieces."""
+    in_order = Window.partitionBy("session_id").orderBy("first_ingested_at", "batch")
+    reach = F.max("last_ingested_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(_GAP)
+    numbered = pieces.withColumn("is_new", F.col("first_ingested_at") > reach).withColumn(
+        "burst", F.count_if("is_new").over(in_order)
+    )
+    bursts = numbered.groupBy("session_id", "burst").agg(
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        F.sum("copies").alias("copies"),
+        F.max("batch").alias("batch"),
+        F.collect_set("batch").alias("sources"),
+    )
+    return bursts.drop("burst")
+
+
+def _days_in_reach(bursts: DataFrame) -> DataFrame:
+    days = f"sequence(date(first_ingested_at - {_GAP}), date(last_ingested_at + {_GAP}))"
+    return bursts.selectExpr(f"explode({days}) as day", "batch")
+
+
+class RetryBursts:
+    """The table of bursts under batches in any order; equal to collapsing all records at once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._table = Table(spark, folder, "retry_bursts", _STORED_BURST, partition_by="batch")
+        self.state_folder = f"{self._table.path}_state"
+        self._days = KeyIndex(spark, self.state_folder, "days", "day date, batch bigint")
+
+    def read(self) -> DataFrame:
+        return self._table.read_or_empty().drop("batch")
+
+    def apply(self, records: DataFrame, batch: int) -> None:
+        """Work in batch number `batch`. After a failure, apply it again.
+
+        The new content of all folders concerned is logged before the table is touched. A repeated batch only
+        copies that log once more, so it can't count a record twice.
+        """
+        planned = Table(self._spark, f"{self.state_folder}/planned", str(batch), _STORED_BURST)
+        if not planned.is_complete():
+            with Scratch(self._spark) as scratch:
+                planned.replace(self._plan(records, batch, scratch))
+        sizes = planned.read().groupBy("batch").sum("copies").collect() if batch else []
+        bursts = planned.read().where("copies > 0")
+        side_by_side(
+            self._spark,
+            lambda: self._table.replace_partitions(bursts, [number for number, copies in sizes if not copies]),
+            lambda: self._days.add(_days_in_reach(bursts.where(F.col("batch") == batch)), batch),
         )
 
+    def _plan(self, records: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
+        """The bursts of this batch's folder and of those that it changes, and a blank row for each of those."""
+        pieces = scratch.table(_pieces(records)).withColumn("batch", F.lit(batch).cast("bigint"))
+        days = pieces.selectExpr("explode(array(date(first_ingested_at), date(last_ingested_at))) as day")
+        same_days = self._days.read(batch).join(days.distinct(), "day").select("batch").distinct()
+        near = [number for (number,) in same_days.collect()] if batch else []
+        if not near:
+            return _merged(pieces)
+        stored = self._table.read_partitions(near).join(pieces, "session_id", "left_semi")
+        merged = scratch.table(_merged(pieces.unionByName(stored)))
+        sources = merged.where(F.col("batch") == batch).select(F.explode("sources")).distinct()
+        changed = [number for (number,) in sources.collect() if number != batch]
+        untouched = self._table.read_partitions(changed).join(pieces, "session_id", "left_anti")
+        blanks = small_table(self._spark, [(0, number) for number in changed], "copies bigint, batch bigint")
+        return stack([merged.where(F.col("batch").isin(batch, *changed)), untouched, blanks])
 
-def collapse_retries(
-    records: DataFrame, folder: str, disorder: str = DISORDER, state_partitions: int | None = None
-) -> DataFrame:
-    """Write each burst of a session's copies once it is over; returns those and the bursts still open.
 
-    A burst lasts while each copy follows the one before within `RETRY_GAP`. Files may land up to
-    `disorder` out of ingestion order, which is also how long a burst stays in the stream's state. The first
-    run fixes the number of `state_partitions` for good; by default there is one per core.
+def collapse_retries(records: DataFrame, folder: str) -> DataFrame:
+    """Keep one row for each burst of a session's copies, and return them.
+
+    A burst lasts while each copy follows the one before within `RETRY_GAP_MINUTES`.
     """
-    spark = records.sparkSession
-    closed, state = Table(spark, folder, "retry_bursts", BURST), f"{folder}/retry_bursts_state"
-    progress = f"{state}/progress"
-    bursts = (
-        records.selectExpr("session_id", "ingested_at", f"{_INSTANT} as instant")
-        .withWatermark("instant", disorder)
-        .groupBy("session_id", F.session_window("instant", RETRY_GAP))
-        .agg(F.min("ingested_at"), F.max("ingested_at"), F.count("*"))
-        .drop("session_window")
-        .toDF(*closed.columns)
-    )
-    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        query = drain(bursts.writeStream.format("parquet").option("path", closed.path), progress)
-    _require_order(spark, query, state)
-    if not files.names_in(spark, f"{progress}/commits"):
-        return closed.read_or_empty()
-    still_open = spark.read.format("statestore").load(progress).select("value.*").drop("session_window")
-    return closed.read().union(still_open)
+    bursts = RetryBursts(records.sparkSession, folder)
+    arrivals = records.select("session_id", "ingested_at")
+    drain(arrivals.writeStream.foreachBatch(bursts.apply), f"{bursts.state_folder}/progress")
+    return bursts.read()
