@@ -1,5 +1,7 @@
 """Cleaning the station dumps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ampyard.operators.copies import earliest_copy
 CONNECTOR_TYPES = ("Type 2", "CCS", "CHAdeMO")
 
 
-def normalize_stations(stations: DataFrame) -> DataFrame:
+def normalize_stations(stations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tidy the labels and fix the types of station rows, from the dumps or from the registry."""
     return stations.select(
         "station_id",
@@ -24,6 +26,7 @@ def normalize_stations(stations: DataFrame) -> DataFrame:
         canonical_label("connector_type", CONNECTOR_TYPES).alias("connector_type"),
         to_decimal("power_kw", 10, 0).try_cast("int").alias("power_kw"),
         F.col("source").alias("data_source"),
+        *keep,
     )
 
 

@@ -14,7 +14,6 @@ from ampyard.quality.suites import run_data_tests, signal_failures
 from ampyard.session import concurrently, side_by_side, small_table
 from ampyard.sources import billing
 from ampyard.sources.raw import Tables
-from ampyard.sources.tables import distinct_days
 from ampyard.warehouse.build import build_models, row_counts
 from ampyard.warehouse.models import Warehouse
 
@@ -31,11 +30,10 @@ REPORTED_MODELS = (
 
 
 def _land(lake: Lake, raw: Tables, run_date: date) -> dict[str, DataFrame]:
-    """Land all deliveries, and return them as bronze now holds them."""
+    """Land all deliveries, and return all that bronze now holds for their days."""
 
     def land(source: str) -> DataFrame:
-        days = distinct_days(lake.bronze.land(source, raw[source], run_date), "run_date")
-        return lake.bronze.table(source).read_partitions(days).drop("run_date")
+        return lake.bronze.read(source, lake.bronze.land(source, raw[source], run_date))
 
     return concurrently(lake.spark, land, DELIVERIES)
 
@@ -56,7 +54,7 @@ def _merge(lake: Lake, landed: Tables, cities: DataFrame) -> dict[str, DataFrame
 
 def _context_sources(lake: Lake, raw: Tables) -> dict[str, DataFrame]:
     """Prices accumulate in bronze, the newest delivery winning; the other feeds are delivered whole."""
-    delivered = lake.bronze.table("energy_prices_raw").read_or_empty()
+    delivered = lake.bronze.table("energy_prices_raw").read_or_empty().drop("delivery")
     prices = latest_copy(delivered, ["country_code", "date"], ["run_date"])
     whole = CleanSources(raw)
     return {"energy_prices": clean_energy_prices(prices)} | {
@@ -82,7 +80,11 @@ def run_daily_load(
     else:
         lake.gold.publish(draft)
 
-    stages = {"bronze": landed, "silver": silver, "gold": {name: gold[name] for name in REPORTED_MODELS}}
+    stages = {
+        "bronze": {source: raw[source] for source in DELIVERIES},
+        "silver": silver,
+        "gold": {name: gold[name] for name in REPORTED_MODELS},
+    }
     counts = row_counts({(stage, item): stages[stage][item] for stage in stages for item in stages[stage]})
     outcome = [("test", "failed", failed), ("publish", "published", int(not failed))]
     return small_table(lake.spark, [*counts, *outcome], "stage string, item string, value bigint")

@@ -18,27 +18,31 @@ DROPPED_EXPORT = "session_id string, file_name string, line_no bigint, run_date
 
 
 def merge_stations(silver: Silver, documents: DataFrame, cities: DataFrame) -> DataFrame:
-    """Let each station's newest registry document replace or add it; returns all stations with `action`."""
-    extract = extract_stations(parse_documents(documents), cities)
-    newest = latest_copy(extract, ["station_id"], ["fetched_at", "record_id"])
-    merged = materialize(upsert(silver.stations.read(), normalize_stations(newest), ["station_id"]))
-    silver.stations.replace(merged)
-    return merged
+    """Let each station's newest registry document replace or add it; returns all stations with `action`.
+
+    A document that is older than the stored one changes nothing, so days may be loaded in any order.
+    """
+    table, extract = silver.stations, extract_stations(parse_documents(documents), cities)
+    newest = normalize_stations(latest_copy(extract, ["station_id"], table.version), keep=table.version)
+    merged = materialize(upsert(table.read_with_version(), newest, ["station_id"], table.version))
+    table.replace(merged)
+    return merged.drop(*table.version)
 
 
 def merge_weather(silver: Silver, responses: DataFrame) -> DataFrame:
     """Let each city-day's newest answer replace or add it; returns all readings with `action`.
 
-    Filled temperatures are emptied and filled again, because the readings around them may have changed.
+    An answer that is older than the stored one changes nothing. Filled temperatures are emptied and filled
+    again, because the readings around them may have changed.
     """
-    city_day = ["city_key", "date"]
-    newest = latest_copy(extract_weather(responses), city_day, ["fetched_at", "response_id", "position"])
+    table, city_day = silver.weather, ["city_key", "date"]
+    newest = latest_copy(extract_weather(responses), city_day, table.version)
     measured = F.when(~F.col("was_filled"), F.col("temp_avg_c"))
-    stored = silver.weather.read().withColumn("temp_avg_c", measured).drop("was_filled")
-    readings = upsert(stored, newest.select(*city_day, *weather_values()), city_day)
+    stored = table.read_with_version().withColumn("temp_avg_c", measured).drop("was_filled")
+    readings = upsert(stored, newest.select(*city_day, *weather_values(), *table.version), city_day, table.version)
     merged = materialize(interpolate_temperatures(readings))
-    silver.weather.replace(merged)
-    return merged.drop("was_filled")
+    table.replace(merged)
+    return merged.drop("was_filled", *table.version)
 
 
 def merge_exports(silver: Silver, records: DataFrame) -> None:
