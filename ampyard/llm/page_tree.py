@@ -10,8 +10,8 @@ from xxhash import xxh3_64_intdigest
 
 # Elements that flow within a block of text.
 INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby
-    s samp small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math mfrac mi mn mo mrow
+    msub msup nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 # Elements that never hold anything, and those that only wrap the page.
 EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
@@ -19,8 +19,8 @@ EMPTY = frozenset("area base body col embed head hr html input link meta param t
 RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Elements that occur any number of times in a row, so that their position says nothing about their role.
 SERIAL = frozenset("blockquote dd dl dt figure h2 h3 h4 h5 h6 li ol option p pre tr ul".split())
-# Elements that may stand within a paragraph without ending it.
-EMBEDDED = frozenset("audio button canvas label math object select svg template video".split())
+# Media and controls, which stand within a line of text and are no part of it.
+EMBEDDED = frozenset("audio button canvas label object select svg template video".split())
 # Open elements that the start of an element ends.
 ENDED_BY = {
     "li": {"li"},
@@ -34,7 +34,7 @@ ENDED_BY = {
 
 # What authors call the article, and what they call the things around it: elements, then words of class, id or role.
 ARTICLE_TAGS = frozenset("article main".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split()) | EMBEDDED - {"math"}
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
@@ -45,7 +45,9 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW}
+_END_TAG = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW | EMBEDDED}
+# More digits than any character has, and perhaps more than Python converts.
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -94,7 +96,7 @@ class Page:
         self.nodes, self.blocks = [Node(signed_hash(host), -1, "")], []
         self._open, self._open_tags = [0], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
-        position = 0
+        position, never_closed = 0, set()
         while token := _TOKEN.search(html, position):
             self._text(html[position : token.start()])
             position, (closing, tag, attributes) = token.end(), token.groups("")
@@ -104,7 +106,14 @@ class Page:
             elif tag == "br":
                 self._text(" ")
             elif tag in RAW and not closing:
-                position = _RAW_END[tag].search(html, position).start()
+                position = _END_TAG[tag].search(html, position).start()
+            elif tag in EMBEDDED:
+                if closing or attributes.endswith("/") or tag in never_closed:
+                    continue
+                if (end := _END_TAG[tag].search(html, position)).group():
+                    position = end.start()
+                else:
+                    never_closed.add(tag)
             elif tag == "hr":
                 self._end_block()
             elif not tag or tag in INLINE or tag in EMPTY:
@@ -118,7 +127,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += len(text) * self._in_link
 
     def _end_block(self) -> None:
@@ -139,17 +148,17 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
-        if tag not in EMBEDDED and self.nodes[self._open[-1]].tag == "p":
+        if self.nodes[self._open[-1]].tag == "p":
             self._close("p")
         while (innermost := self.nodes[self._open[-1]].tag) in ENDED_BY.get(tag, ()):
             self._close(innermost)
         parent, (words, hidden) = self.nodes[self._open[-1]], _names(attributes)
         label = ".".join([tag, *words])
-        parent.children[label] = 1 if tag in SERIAL else parent.children.get(label, 0) + 1
+        parent.children[label] = parent.children.get(label, 0) + 1
         furniture = {tag} & FURNITURE_TAGS | FURNITURE_WORDS.intersection(words)
         if parent.in_article:
             furniture -= {"header"}
-        key = signed_hash(f"{label} {parent.children[label]}", parent.key)
+        key = signed_hash(f"{label} {0 if tag in SERIAL else parent.children[label]}", parent.key)
         self.nodes.append(Node(key, self._open[-1], tag, parent.in_article or tag in ARTICLE_TAGS, hidden or bool(furniture)))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
