@@ -3,7 +3,8 @@
 Every level 1, 2, 3, ... of an element's weight emits random points at unit rate, each aimed at one component
 of the signature, and a component keeps the earliest point from the levels that the bag reaches. Two bags then
 agree on a component with a probability equal to their weighted Jaccard similarity. Levels aren't visited one
-by one: a range of them is one Poisson process, which is halved only while it has a point early enough to count.
+by one: a range of them is one Poisson process, which is halved only while it has a point early enough to
+count.
 """
 
 from typing import NamedTuple
@@ -42,7 +43,8 @@ def shingle_bags(texts: pa.Array, words_per_shingle: int) -> Bags:
     packed = np.sort(owners_of(counts).astype(np.uint64) << _ELEMENT_BITS | elements)
     first = np.flatnonzero(run_starts(packed))
     owner = packed[first] >> _ELEMENT_BITS
-    return Bags(owner.astype(np.int64), packed[first] ^ owner << _ELEMENT_BITS, np.diff(first, append=len(packed)))
+    element = packed[first] ^ (owner << _ELEMENT_BITS)
+    return Bags(owner.astype(np.int64), element, np.diff(first, append=len(packed)))
 
 
 def _exponential(bits: np.ndarray) -> np.ndarray:
@@ -50,12 +52,12 @@ def _exponential(bits: np.ndarray) -> np.ndarray:
 
 
 def _seed(element: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The randomness of an element's process over the levels above `low` up to `high`, the same in any bag."""
+    """The seed of an element's process over the levels above `low` up to `high`, alike in any bag."""
     return mix(element + (low + high).astype(np.uint64) * GOLDEN)
 
 
 def _first_points(bags: Bags, horizon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, seed and time of the first point of each level that its bag reaches, if within the bag's horizon.
+    """Owner, seed and time of the first point of each level that a bag reaches, if within its horizon.
 
     The roots of the hierarchy cover the levels 1, 2, 3-4, 5-8 and so on. When a process is halved, its point
     falls to one half at random, and the other half, having no memory, starts anew from that time.

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampyard.llm.corpus import stored
+from ampyard.llm.corpus import per_key, stored
 from ampyard.session import Scratch
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = ("node", "root"), ("root", "node")
-    return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("at"), F.col(b).alias("to")) for a, b in ends))))
+    arcs = (F.struct(F.col(tail).alias("at"), F.col(head).alias("to")) for tail, head in ends)
+    return edges.select(F.inline(F.array(*arcs)))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -21,11 +22,11 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def _contract(edges: DataFrame) -> DataFrame:
     """Hang first each node's larger neighbours, then its smaller ones, on the least node in sight."""
     arcs = _both_ways(edges)
-    least = arcs.groupBy("at").agg(F.min(F.least("at", "to")).alias("root"))
-    large = arcs.where("to > at").join(least.hint("rebalance"), "at").select(F.col("to").alias("node"), "root")
-    least = large.groupBy("node").agg(F.min("root").alias("least"))
+    least = per_key(arcs, "at", F.min(F.least("at", "to")).alias("root"))
+    large = arcs.where("to > at").join(least, "at").select(F.col("to").alias("node"), "root")
+    least = per_key(large, "node", F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    small = large.join(least.hint("rebalance"), "node")
+    small = large.join(least, "node")
     return small.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from ampyard.session import Scratch, temporary_settings
 
 ROW_KEY = "struct<doc_id: long, text_hash: long>"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Ten thousand documents, the default batch, would be held several times over on either side of the JVM.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 def doc_id() -> Column:
@@ -41,10 +45,20 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and free the shuffle files that led to it."""
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, WHILE_STORING):
         return (scratch or Scratch(rows.sparkSession)).table(rows)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a `key` of type long, for a join back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. Grouping by the
+    complement of the key hides that this small side is partitioned already.
+    """
+    grouped = rows.groupBy(F.bitwise_not(key).alias(key)).agg(*aggregates)
+    return grouped.withColumn(key, F.bitwise_not(key))
+
+
 class _WithCode:
     """Pickles as `value` together with the code of its classes, and unpickles as `value`."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ampyard.llm.arrays import blocks, lists_of, mix, text_bytes
 from ampyard.llm.bag_minhash import shingle_bags, signatures
 from ampyard.llm.components import connected_components
-from ampyard.llm.corpus import ROW_KEY, keyed_rows, row_key, share_of, shares, stored, valid_text
+from ampyard.llm.corpus import ROW_KEY, keyed_rows, per_key, row_key, share_of, shares, stored, valid_text
 from ampyard.session import Scratch
 
 _SKETCH_BYTES = 1 << 20
@@ -39,7 +39,7 @@ class Similarity:
     words_per_shingle: int = 5
     bands: int = 25
     rows_per_band: int = 5
-    tile_bytes: int = 2 << 20
+    tile_bytes: int = 1 << 20
 
 
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -47,7 +47,8 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _SKETCH_BYTES, lambda batch: text_bytes(batch) + _TEXT_OVERHEAD):
-            rows = signatures(shingle_bags(block["text"], rule.words_per_shingle), rule.bands * rule.rows_per_band)
+            bags = shingle_bags(block["text"], rule.words_per_shingle)
+            rows = signatures(bags, rule.bands * rule.rows_per_band)
             buckets = np.zeros(len(rows) * rule.bands, np.uint64)
             for component in rows.reshape(-1, rule.rows_per_band).T:
                 buckets = mix(buckets ^ component)
@@ -86,26 +87,27 @@ def _links_in_tile(tile: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
 
-def _verify(members: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+def _verify(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Links between classes, from all pairs within a `group` of which at least one member is `probing`.
 
     Probing members are dealt to the rows of a grid of tiles and all members to its columns.
     """
-    grids = members.groupBy("group").agg(
-        F.least(shares(F.sum(F.when(F.col("probing"), F.col("size"))), rule.tile_bytes), F.count_if("probing"))
-        .cast("int")
-        .alias("rows"),
-        F.least(shares(F.sum("size"), rule.tile_bytes), F.count("*")).cast("int").alias("columns"),
-    )
-    members = members.join(stored(grids, scratch), "group")
+
+    def lines_for(sizes: Column) -> Column:
+        return F.least(shares(F.sum(sizes), rule.tile_bytes), F.count(sizes)).cast("int")
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    probing, size = F.col("probing"), F.col("size")
+    shape = lines_for(F.when(probing, size)).alias("rows"), lines_for(size).alias("columns")
+    members = members.join(per_key(members, "group", *shape), "group")
     own_row, own_column = share_of("node", "rows"), share_of("node", "columns")
-    tile = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own_row, column))
-    tiles = members.select("*", F.inline(F.when(F.col("probing"), F.array_union(down, across)).otherwise(down)))
-    tiles = tiles.select(
-        "group", "row", "column", "node", "class", (F.col("probing") & (F.col("row") == own_row)).alias("probing")
-    )
+    tiles = members.select("*", F.inline(F.when(probing, F.array_union(down, across)).otherwise(down)))
+    probes_here = (probing & (F.col("row") == own_row)).alias("probing")
+    tiles = tiles.select("group", "row", "column", "node", "class", probes_here)
     by_tile = tiles.join(texts, "node").groupBy("group", "row", "column")
     return by_tile.applyInArrow(lambda rows: _links_in_tile(rows, rule), "node long, root long")
 
@@ -121,15 +123,13 @@ def _stars(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _mixed(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of groups that hold several classes. All outside a group's largest class are to probe it."""
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of groups with several classes. All outside a group's largest class are to probe it."""
     tallies = members.groupBy("group", "class").count()
-    largest = tallies.groupBy("group").agg(
-        F.count("*").alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest")
-    )
-    mixed = members.join(stored(largest.where("classes > 1"), scratch), "group")
+    largest = F.max(F.struct("count", "class"))["class"].alias("largest")
+    mixed = per_key(tallies, "group", F.count("*").alias("classes"), largest).where("classes > 1")
     probing = (F.col("class") != F.col("largest")).alias("probing")
-    return stored(mixed.select("group", "node", "size", "class", probing), scratch)
+    return members.join(mixed, "group").select("group", "node", "size", "class", probing)
 
 
 def _may_have_partner(members: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
@@ -144,31 +144,32 @@ def _may_have_partner(members: DataFrame, texts: DataFrame, rule: Similarity, sc
             owner, element, weight = shingle_bags(block["text"], rule.words_per_shingle)
             share = (weight / np.bincount(owner, weight)[owner]).astype(np.float32)
             rows = block.select(["node", "class"]).take(owner)
-            yield rows.append_column("element", pa.array(element.view(np.int64))).append_column("share", pa.array(share))
+            rows = rows.append_column("element", pa.array(element.view(np.int64)))
+            yield rows.append_column("share", pa.array(share))
 
     nodes = members.select("node", "class").distinct().join(texts, "node")
     shingles = stored(nodes.mapInArrow(unpack, "node long, class long, element long, share float"), scratch)
-    common = shingles.groupBy("element").agg((F.min("class") < F.max("class")).alias("common")).where("common")
-    shared = shingles.join(stored(common, scratch), "element").groupBy("node").agg(F.sum("share").alias("share"))
+    common = per_key(shingles, "element", (F.min("class") < F.max("class")).alias("common")).where("common")
+    shared = shingles.join(common, "element").groupBy("node").agg(F.sum("share").alias("share"))
     return stored(shared.where(F.col("share") >= rule.threshold - 1e-6).select("node"), scratch)
 
 
 def _roots(nodes: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """`node` and `root` for the nodes whose class is named after another node."""
     members = nodes.select("node", "size", F.explode("buckets").alias("group"))
-    pivots = members.groupBy("group").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    members = stored(members.join(stored(pivots.where("members > 1"), scratch), "group"), scratch)
+    pivots = per_key(members, "group", F.min("node").alias("pivot"), F.count("*").alias("members"))
+    members = stored(members.join(pivots.where("members > 1"), "group"), scratch)
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
-    texts = stored(texts.join(candidates, "key").select("node", "text").dropDuplicates(["node"]), scratch)
-    roots = connected_components(_verify(_stars(members), texts, rule, scratch), scratch)
+    texts = stored(texts.join(candidates, "key").select("node", "text").distinct(), scratch)
+    roots = connected_components(_verify(_stars(members), texts, rule), scratch)
 
     rest = members.where("members > 2 and node != pivot").join(roots, "node", "left")
-    rest = _mixed(rest.withColumn("class", F.coalesce("root", "node")), scratch)
+    rest = stored(_mixed(rest.withColumn("class", F.coalesce("root", "node"))), scratch)
     if not rest.isEmpty():
-        rest = _mixed(rest.join(_may_have_partner(rest, texts, rule, scratch), "node"), scratch)
+        rest = stored(_mixed(rest.join(_may_have_partner(rest, texts, rule, scratch), "node")), scratch)
     if rest.isEmpty():
         return roots
-    return connected_components(roots.unionByName(_verify(rest, texts, rule, scratch)), scratch)
+    return connected_components(roots.unionByName(_verify(rest, texts, rule)), scratch)
 
 
 def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -177,22 +178,27 @@ def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
     order = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     with Scratch(docs.sparkSession) as scratch:
         sketches = stored(_sketches(texts, rule), scratch)
-        nodes = sketches.groupBy("digest", "size", "buckets").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+        nodes = sketches.groupBy("digest", "size", "buckets").agg(
+            F.min(order).alias("first"), F.count("*").alias("copies")
+        )
         nodes = stored(nodes.select("*", "first.key", F.monotonically_increasing_id().alias("node")), scratch)
         placed = nodes.join(_roots(nodes, texts, rule, scratch), "node", "left")
-        placed = stored(placed.select("digest", "first", "copies", F.coalesce("root", "node").alias("class")), scratch)
-        classes = placed.groupBy("class").agg(F.min("first")["key"].alias("keeper"), F.sum("copies").alias("class_size"))
-        by_digest = placed.join(stored(classes, scratch), "class")
+        placed = placed.select("digest", "first", "copies", F.coalesce("root", "node").alias("class"))
+        classes = per_key(
+            placed, "class", F.min("first")["key"].alias("keeper"), F.sum("copies").alias("class_size")
+        )
+        by_digest = placed.join(classes, "class")
         return stored(sketches.join(by_digest, "digest").select("key", "keeper", "class_size"))
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """`doc_id`, `class_id` (the least id of its class) and `class_size` of every document.
 
-    Two documents are linked if the weighted Jaccard similarity of their counted shingles (lower case, split at
-    white space) reaches the threshold, and a class is a connected component of these links. A text with fewer
-    words than a shingle is linked only to the same words; null and blank texts form one class. Long texts count
-    in full. Each input row gives one row, whether or not its id is null or repeats; other columns are ignored.
+    Two documents are linked if the weighted Jaccard similarity of their counted shingles (lower case, split
+    at white space) reaches the threshold, and a class is a connected component of these links. A text with
+    fewer words than a shingle is linked only to the same words; null and blank texts form one class. Long
+    texts count in full. Each input row gives one row, whether or not its id is null or repeats; other columns
+    are ignored.
     """
     return _classes(docs, rule).select("key.doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size")
 
