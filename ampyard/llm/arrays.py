@@ -1,5 +1,7 @@
 """Small Arrow and numpy helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -74,6 +76,13 @@ def blocks(
         yield block
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each sit on their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class Words(NamedTuple):
     """The words of some texts: text `i` is `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
 

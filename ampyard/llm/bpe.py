@@ -2,18 +2,22 @@
 
 Spark splits the texts into words, and each distinct word of the whole corpus is encoded once. Joining every
 occurrence to that table would shuffle the corpus twice and send a common word to one task. So documents are
-stored in blocks, as positions in their block's list of words. Only these lists are joined, in which a word
-occurs once per block, and the ids return to the blocks, which are bucketed and don't move.
+stored in blocks, as positions in their block's list of words, in which a word occurs once. The table is
+sharded by the hash of the word: each list is dealt out to the shards, and their answers are joined back, by
+block and position, to the blocks, which are bucketed and don't move.
 """
 
 import json
 import uuid
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,20 +26,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ampyard.llm.arrays import blocks, indexed_words, lists_of, offsets_of
-from ampyard.llm.corpus import doc_id, stored, valid_text
-from ampyard.session import Scratch, small_table, task_count
+from ampyard.llm.arrays import blocks, indexed_words, lists_of, offsets_of, release_memory, run_starts
+from ampyard.llm.corpus import WHILE_STORING, doc_id, stored, valid_text
+from ampyard.session import Scratch, small_table, task_count, temporary_settings
 from ampyard.sources import files
 
-BLOCK_WORDS = 6_000_000
+BLOCK_WORDS = 5_000_000
 WORDS_PER_ROW = 250_000
+WORDS_PER_SHARD = 100_000
 MAX_BROADCAST_PIECES = 2_000_000
-
-# A word ends at ASCII white space, or where plain Latin letters meet sentence punctuation. The tokenizer cuts
-# there in every Unicode version; all finer cuts are left to it.
-WORD = r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?![^\s.,;:!?])|\S++"
+# Decoding joins this many consecutive ids in one row, as a row costs far more than a lookup.
+IDS_PER_ROW = 8
 
 _BLOCK_ROWS = "block long, words array<string>, doc_ids array<long>, lengths array<long>, slots binary"
+_QUESTION = "shard long, asking long, asked binary, lines binary"
+_ANSWER = "asking long, asked binary, counts binary, ids binary"
 
 
 def _read_tokenizer(path: str) -> str:
@@ -45,9 +50,9 @@ def _read_tokenizer(path: str) -> str:
     return definition
 
 
-def _pack(slots: np.ndarray) -> bytes:
-    """Compress 32-bit numbers by byte planes, in which the high bytes of small numbers cost next to nothing."""
-    return zstandard.compress(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers by byte planes, in which the high bytes of small ones cost very little."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy().tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -80,7 +85,10 @@ def _block_rows(number: int, block: pa.RecordBatch, schema: pa.Schema) -> Iterat
 
 
 def _store_blocks(docs: DataFrame, block_words: int) -> DataFrame:
-    """Split the texts and store them in blocks, as a table bucketed by block."""
+    """Split the texts and store them in blocks, as a table bucketed by block.
+
+    The tokenizer cuts at spaces and line feeds under any normalisation; all finer cuts are left to it.
+    """
     spark = docs.sparkSession
     schema = to_arrow_schema(StructType.fromDDL(_BLOCK_ROWS))
 
@@ -88,13 +96,16 @@ def _store_blocks(docs: DataFrame, block_words: int) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(blocks(batches, block_words, _word_counts), first):
             yield from _block_rows(number, block, schema)
+            del block
+        release_memory()
 
-    words = docs.select(doc_id(), F.regexp_extract_all(valid_text(), F.lit(WORD), 0).alias("words"))
+    one_line = F.replace(valid_text(), F.lit("\n"), F.lit(" "))
+    words = docs.select(doc_id(), F.split(one_line, " ").alias("words"))
     name, path = f"ampyard_blocks_{uuid.uuid4().hex}", Scratch(spark).folder()
     buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    words.mapInArrow(index, _BLOCK_ROWS).write.bucketBy(buckets, "block").saveAsTable(
-        name, "parquet", path=path, compression="zstd"
-    )
+    writer = words.mapInArrow(index, _BLOCK_ROWS).write.bucketBy(buckets, "block")
+    with temporary_settings(spark, WHILE_STORING):
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
     files.remove_at_exit(spark, path)
     table = spark.table(name)
     # The table is external: its files outlast the catalog entry, and the DataFrame remembers the buckets.
@@ -102,29 +113,78 @@ def _store_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return table
 
 
-def word_table(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct `word` once, with its `ids`."""
-    definition = words.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_path))
+def _questions(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Deal the word list of each block out to the shards of the table, in one packed row for each."""
+    for batch in batches:
+        for block, listed in zip(batch["block"].to_pylist(), batch["words"]):
+            hashes = map(
+                xxhash.xxh3_64_intdigest, listed.values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            )
+            shard = (np.fromiter(hashes, np.uint64) % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard, kind="stable")
+            starts = np.flatnonzero(run_starts(shard[order]))
+            lines = pc.binary_join(lists_of(listed.values.take(order), np.append(starts, len(order))), "\n")
+            yield pa.record_batch(
+                {
+                    "shard": shard[order[starts]].astype(np.int64),
+                    "asking": np.full(len(starts), block),
+                    "asked": [_pack(slots) for slots in np.split(order, starts[1:])],
+                    "lines": [zstandard.compress(each.as_buffer(), 1) for each in lines],
+                }
+            )
+
+
+class _WordTable(dict):
+    """One shard of the table of distinct words: the ids of a word, encoded when it is first asked for."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        return self[word]
+
+    def answer(self, questions: pa.RecordBatch) -> pa.RecordBatch:
+        """For each row of words, how many ids each word has, and all those ids."""
+        counts, ids = [], []
+        for lines in questions["lines"]:
+            found = [self[word] for word in zstandard.decompress(lines.as_py()).split(b"\n")]
+            counts.append(_pack(np.fromiter(map(len, found), np.int64) // 4))
+            ids.append(_pack(np.frombuffer(b"".join(found), np.uint32)))
+        return pa.record_batch(
+            {"asking": questions["asking"], "asked": questions["asked"], "counts": counts, "ids": ids}
+        )
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    return words.select("word").distinct().mapInArrow(merge, "word string, ids array<int>")
+def _word_ids(lists: DataFrame, definition: str) -> DataFrame:
+    """Look the `words` of every `block` up in the table of distinct words."""
+    spark = lists.sparkSession
+    (distinct,) = lists.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+    shards, shared = distinct // WORDS_PER_SHARD + 1, spark.sparkContext.broadcast(definition)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(_WordTable(shared.value).answer, batches)
+        release_memory()
+
+    questions = lists.mapInArrow(partial(_questions, shards=shards), _QUESTION)
+    return questions.groupBy("shard").applyInArrow(look_up, _ANSWER)
 
 
 def _assemble(documents: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's words at every position where its documents have these words."""
-    ids_by_slot = answers.sort_by("slot")["ids"].combine_chunks()
+    asked, counts, ids = (
+        np.concatenate([_unpack(each.as_py()) for each in answers[name]])
+        for name in ("asked", "counts", "ids")
+    )
+    ids_by_slot = lists_of(ids.view(np.int32), offsets_of(counts)).take(np.argsort(asked))
     parts = []
     for doc_ids, lengths, slots in zip(documents["doc_ids"], documents["lengths"], documents["slots"]):
         words = ids_by_slot.take(_unpack(slots.as_py()))
         offsets = words.offsets.to_numpy()[offsets_of(lengths.values.to_numpy())]
         parts.append(pa.record_batch({"doc_id": doc_ids.values, "ids": lists_of(words.values, offsets)}))
+    release_memory()
     return pa.Table.from_batches(parts)
 
 
@@ -135,10 +195,8 @@ def encode(docs: DataFrame, tokenizer_path: str, block_words: int = BLOCK_WORDS)
     but one that is spelt out in a text is recognised. Null and blank texts have no ids. Each input row gives
     one row, whether or not its id is null or repeats; other columns are ignored.
     """
-    _read_tokenizer(tokenizer_path)
-    rows = _store_blocks(docs, block_words)
-    wanted = rows.select(F.col("block").alias("asking"), F.posexplode("words").alias("slot", "word"))
-    answers = wanted.join(stored(word_table(wanted, tokenizer_path)), "word").select("asking", "slot", "ids")
+    definition, rows = _read_tokenizer(tokenizer_path), _store_blocks(docs, block_words)
+    answers = _word_ids(rows.where(F.col("words").isNotNull()).select("block", "words"), definition)
     documents = rows.where(F.col("slots").isNotNull()).drop("words")
     by_block = documents.groupBy("block").cogroup(answers.groupBy("asking"))
     return by_block.applyInArrow(_assemble, "doc_id long, ids array<int>")
@@ -150,9 +208,11 @@ def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def whole(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(parts)
         first = pc.indices_nonzero(rows["carried"].is_valid()).to_numpy().astype(np.int64)
-        known = offsets_of(rows["piece"].is_valid().to_numpy(zero_copy_only=False))
-        pieces = lists_of(rows["piece"].drop_null(), known[np.append(first, rows.num_rows)])
-        return pa.record_batch({"carried": rows["carried"].take(first), "decoded": pc.binary_join(pieces, " ")})
+        filled = pc.binary_length(rows["pieces"]).to_numpy() > 0
+        pieces = lists_of(rows["pieces"].filter(filled), offsets_of(filled)[np.append(first, rows.num_rows)])
+        return pa.record_batch(
+            {"carried": rows["carried"].take(first), "decoded": pc.binary_join(pieces, " ")}
+        )
 
     held = []
     for batch in batches:
@@ -175,13 +235,16 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
     tokenizer = Tokenizer.from_str(_read_tokenizer(tokenizer_path))
     if tokenizer.decoder is not None or tokenizer.get_vocab_size() > MAX_BROADCAST_PIECES:
         raise ValueError(f"{tokenizer_path} has its own decoder or over {MAX_BROADCAST_PIECES} pieces.")
-    pieces = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id int")
-    tokens = encoded.select(F.struct(*keep).alias("carried"), "ids").select(
-        "carried", F.posexplode_outer("ids").alias("position", "id")
-    )
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(is_first, F.col("carried")).alias("carried"), "piece"
+    pieces = stored(small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id int"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
+    lanes = range(IDS_PER_ROW)
+    rows = encoded.select(F.struct(*keep).alias("carried"), "ids").withColumn("start", F.explode(starts))
+    rows = rows.select(
+        F.when(F.col("start") == 0, F.col("carried")).alias("carried"),
+        *(F.get("ids", F.col("start") + lane).alias(f"id_{lane}") for lane in lanes),
     )
+    for lane in lanes:
+        rows = rows.join(F.broadcast(pieces.toDF(f"piece_{lane}", f"id_{lane}")), f"id_{lane}", "left")
+    joined = rows.select("carried", F.concat_ws(" ", *(f"piece_{lane}" for lane in lanes)).alias("pieces"))
     schema = StructType([joined.schema["carried"]]).add("decoded", "string")
     return joined.mapInArrow(_stitch, schema).select("carried.*", "decoded")
