@@ -87,7 +87,8 @@ def with_rated_power(records: DataFrame, stations: DataFrame) -> DataFrame:
     `first_copies` keeps the shuffle of all sessions from being read twice.
     """
     power, unmetered = stations.select("station_id", "power_kw"), typed_amounts()["energy_kwh"].isNull()
-    return lookup(records, power, ["station_id"], "session_id", unmetered).select(*records.columns, "power_kw")
+    rated = lookup(records, power, ["station_id"], spread_by="session_id", only=unmetered)
+    return rated.select(*records.columns, "power_kw")
 
 
 def _repair_amounts(sessions: DataFrame, stations: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def merge_weather(silver: Silver, responses: DataFrame) -> DataFrame:
     newest = latest_copy(extract_weather(responses), city_day, table.version)
     measured = F.when(~F.col("was_filled"), F.col("temp_avg_c"))
     stored = table.read_with_version().withColumn("temp_avg_c", measured).drop("was_filled")
-    readings = upsert(stored, newest.select(*city_day, *weather_values(), *table.version), city_day, table.version)
+    readings = upsert(
+        stored, newest.select(*city_day, *weather_values(), *table.version), city_day, table.version
+    )
     merged = materialize(interpolate_temperatures(readings))
     table.replace(merged)
     return merged.drop("was_filled", *table.version)

@@ -156,7 +156,9 @@ def registrations_by_region(spark: SparkSession, source: str) -> DataFrame:
 
 def headline_insights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the insights report, quoting the analyses already saved in `output`; returns its headline."""
-    cleaned, stations = models_over(spark, source, "stg_charging_sessions", "dim_station", detail=Detail.AMOUNTS)
+    cleaned, stations = models_over(
+        spark, source, "stg_charging_sessions", "dim_station", detail=Detail.AMOUNTS
+    )
     return insights.write_insights(cleaned, stations, Results(spark, output))
 
 

@@ -43,7 +43,9 @@ class LineExtract:
         header = (lines.select("value").first() or [""])[0]
         self._names = next(csv.reader([header]))
         self._lines = lines.where(F.col("value") != header)
-        self._is_record = F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{max(len(self._names) - 1, 0)}}}\z")
+        self._is_record = F.col("value").rlike(
+            rf"\A{_FIELD}(?:,{_FIELD}){{{max(len(self._names) - 1, 0)}}}\z"
+        )
 
     def records(self, schema: str) -> DataFrame:
         """The well-formed lines, in the columns and types of `schema`."""
@@ -52,7 +54,9 @@ class LineExtract:
         complaint = F.concat(F.lit("The columns are in another order in "), "_metadata.file_path")
         line = F.when(F.col("value").rlike(only_names), F.raise_error(complaint)).otherwise(F.col("value"))
         layout = ", ".join(f"field_{place} string" for place in range(len(names)))
-        parsed = self._lines.where(self._is_record).withColumn("value", F.from_csv(line, layout, _FIELD_OPTIONS))
+        parsed = self._lines.where(self._is_record).withColumn(
+            "value", F.from_csv(line, layout, _FIELD_OPTIONS)
+        )
         fields = (F.col(f"value.field_{place}").alias(name) for place, name in enumerate(names))
         return _conformed(parsed.select(*fields, "_metadata"), schema)
 
@@ -66,7 +70,9 @@ def read_multi_line_extract(spark: SparkSession, path: str, schema: str) -> Data
 
     In such a file nothing tells where the record with an unclosed quote ends, so one raises an error.
     """
-    quotes = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))))
+    quotes = spark.read.text(path).groupBy("_metadata.file_path").agg(
+        F.sum(F.regexp_count("value", F.lit('"')))
+    )
     if unbalanced := quotes.where(quotes[1] % 2 == 1).first():
         raise ValueError(f"{unbalanced.file_path} has an unclosed quote.")
     strict = READ_OPTIONS["csv"] | {"unescapedQuoteHandling": "RAISE_ERROR"}

@@ -77,15 +77,16 @@ class RetryBursts:
             with Scratch(self._spark) as scratch:
                 planned.replace(self._plan(records, batch, scratch))
         sizes = planned.read().groupBy("batch").sum("copies").collect() if batch else []
+        emptied = [number for number, copies in sizes if not copies]
         bursts = planned.read().where("copies > 0")
         side_by_side(
             self._spark,
-            lambda: self._table.replace_partitions(bursts, [number for number, copies in sizes if not copies]),
+            lambda: self._table.replace_partitions(bursts, emptied),
             lambda: self._days.add(_days_in_reach(bursts.where(F.col("batch") == batch)), batch),
         )
 
     def _plan(self, records: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
-        """The bursts of this batch's folder and of those that it changes, and a blank row for each of those."""
+        """The bursts of this batch's folder and of those that it changes, each with a blank row."""
         pieces = scratch.table(_pieces(records)).withColumn("batch", F.lit(batch).cast("bigint"))
         days = pieces.selectExpr("explode(array(date(first_ingested_at), date(last_ingested_at))) as day")
         same_days = self._days.read(batch).join(days.distinct(), "day").select("batch").distinct()

@@ -101,7 +101,9 @@ def test_the_parts_of_a_document_join_up_to_valid_json(spark, tmp_path, bytes_pe
     assert (len(files_in(tmp_path / "document")) > 1) == (bytes_per_file == 9_000)
     entries = [json.loads(line) for line in text_in(tmp_path / "document_entries").split("\n")[:-1]]
     assert {entry["key"]: entry["value"] for entry in entries if entry["member"] == "by_name"} == by_name
-    assert {"member": "count", "key": "", "value": len(texts)} in entries and len(entries) == 2 * len(texts) + 1
+    assert {
+        "member": "count", "key": "", "value": len(texts)
+    } in entries and len(entries) == 2 * len(texts) + 1
 
 
 def test_an_index_finds_keys_across_compactions_and_repeated_entries(spark, tmp_path, monkeypatch):

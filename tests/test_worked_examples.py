@@ -151,13 +151,18 @@ def test_the_leaderboard_has_idle_stations_first_and_none_at_exactly_a_fifth(rep
 def test_the_spread_weighs_by_energy_and_counts_negative_prices(report):
     assert_rows(
         report["retail_wholesale_spread"],
-        [("XA", FAST, JANUARY, 3, 50, 0.3, 0.07, 0.23), ("XA", STANDARD, JANUARY, 1, 20, 0.5, 0.0801, 0.4199)],
+        [
+            ("XA", FAST, JANUARY, 3, 50, 0.3, 0.07, 0.23),
+            ("XA", STANDARD, JANUARY, 1, 20, 0.5, 0.0801, 0.4199),
+        ],
     )
 
 
 def test_the_rolling_mean_goes_by_rows_and_a_tie_to_the_smaller_city(report):
     counts, sums = {0: 2, 21: 1, 27: 1}, [None] * 6 + [2] + [0] * 14 + [1] * 6 + [2]
-    aalby = [("aalby", on(n), "Aalby", 1, counts.get(n, 0), total and total / 7) for n, total in enumerate(sums)]
+    aalby = [
+        ("aalby", on(n), "Aalby", 1, counts.get(n, 0), total and total / 7) for n, total in enumerate(sums)
+    ]
     brixa = [("brixa", on(n), "Aalby", 2, int(n == 0), None) for n in range(6)]
     assert_rows(report["top_cities_rolling_mean"], [*aalby, *brixa, ("brixa", on(9), "Aalby", 2, 0, 1 / 7)])
 
@@ -173,7 +178,8 @@ def test_baselines_need_four_weeks_and_repeat_weekly(report):
 
 
 def test_temperatures_are_carried_forward_within_a_city_only(report):
-    rows = {(key, when): (temp, rain, filled) for key, when, temp, rain, _, filled in rows_of(report["weather_forward_fill"])}
+    readings = rows_of(report["weather_forward_fill"])
+    rows = {(key, when): (temp, rain, filled) for key, when, temp, rain, _, filled in readings}
     assert len(rows) == 37 and sum(filled for *_, filled in rows.values()) == 2
     assert rows["aalby", on(1)] == (Decimal("-0.1"), 0, True) and rows["brixa", on(0)] == (None, 0, False)
     assert rows["corvo", on(0)] == (Decimal("4.9"), None, False) and rows["corvo", on(2)][0] == Decimal("4.9")
@@ -196,7 +202,9 @@ def test_the_audit_counts_each_offending_row_once(report):
 
 def test_orphans_are_matched_by_exact_id(report):
     first, second, third = (datetime(2024, 1, number, 10) for number in (1, 2, 3))
-    assert_rows(report["orphan_sessions"], [("a1", 2, Decimal("2.5"), first, third), (None, 1, None, second, second)])
+    assert_rows(
+        report["orphan_sessions"], [("a1", 2, Decimal("2.5"), first, third), (None, 1, None, second, second)]
+    )
 
 
 def test_copies_conflict_only_in_other_columns_than_the_ingestion_time(report):
@@ -257,7 +265,9 @@ def test_bands_include_their_lower_end_and_compare_with_each_city_s_mean(report)
 
 
 def test_the_breakdown_takes_any_grouping_filter_and_dates(spark, source):
-    breakdown = jobs()["session_breakdown"](spark, source, "city_key, month", "energy_kwh >= 10", on(21), on(31))
+    breakdown = jobs()["session_breakdown"](
+        spark, source, "city_key, month", "energy_kwh >= 10", on(21), on(31)
+    )
     assert_rows(
         breakdown.select("city_key", "month", "total_sessions", "avg_session_energy_kwh"),
         [("aalby", JANUARY, 2, 15.0), ("brixa", FEBRUARY, 1, 10.0)],
