@@ -11,7 +11,7 @@ from ampyard.cleaning import defects, queries, sessions
 from ampyard.cleaning.sessions import Detail
 from ampyard.cleaning.sources import CleanSources, cleaned_csv
 from ampyard.cleaning.stations import clean_stations
-from ampyard.sources.raw import read_csv_extract
+from ampyard.sources.csv_extracts import LineExtract, read_multi_line_extract
 from ampyard.sources.schemas import CLEAN, RAW
 from tests.network import LANDED, record, station
 from tests.support import assert_rows, assert_same_table, defined, sample_folder, table_of
@@ -93,7 +93,7 @@ def test_defects_strike_their_shares_independently(spark):
 def test_cleaning_undoes_the_injected_defects(spark, sample, tmp_path):
     draws = queries.inject_session_defects(spark, sample, str(tmp_path), seed=4)
     flags = draws.toPandas().set_index("session_id")
-    spoiled = read_csv_extract(spark, str(tmp_path / "spoiled_sessions"), RAW["charging_sessions_raw"])
+    spoiled = LineExtract(spark, str(tmp_path / "spoiled_sessions")).records(RAW["charging_sessions_raw"])
     assert spoiled.count() == len(flags) + flags["repeated"].sum() > len(flags)
 
     repaired = sessions.clean_sessions(spoiled, CleanSources.over(spark, sample)["stations"])
@@ -114,7 +114,7 @@ def test_cleaning_undoes_the_defects_of_a_station_dump(spark, tmp_path):
     flags = queries.inject_station_defects(spark, source, str(tmp_path)).toPandas()
     shares = {name: flags[name].mean() for name in defects.STATION_DEFECTS}
     assert shares == pytest.approx(defects.STATION_DEFECTS, abs=0.02)
-    spoiled = read_csv_extract(spark, str(tmp_path / "spoiled_stations"), RAW["stations_raw"])
+    spoiled = read_multi_line_extract(spark, str(tmp_path / "spoiled_stations"), RAW["stations_raw"])
     assert spoiled.count() == len(flags) + flags["repeated"].sum()
     assert not spoiled.where("connector_type = 'ccs'").isEmpty()
     assert_same_table(clean_stations(spoiled), defined("clean_stations", source))
