@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 
 from ampyard.llm.arrays import blocks
 from ampyard.llm.corpus import stored
-from ampyard.llm.page_tree import ARTICLE_TAGS, Page, signed_hash
+from ampyard.llm.page_tree import ARTICLE_TAGS, HEADINGS, Page, signed_hash
 
-# A branch is noise below this share of the main text's importance; within an article element, below half of it.
+# A branch is noise below this share of the main text's importance. Within an article element it takes half
+# of that, and headings stay.
 NOISE_THRESHOLD = 0.5
 # The weight of a node's own presentation in the importance of its branch.
 PRESENTATION_WEIGHT = 0.1
-# Entropy is measured as if the node had this many more pages, so that two or three alike don't make a template.
-UNSEEN_PAGES = 3
+# A text on this many pages has all the entropy that counts, so a rotating advert is as low as a fixed menu.
+TEMPLATE_PAGES = 5
 MAX_BROADCAST_NODES = 250_000
 
 _BLOCK_BYTES = 4 << 20
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _DIGITS = re.compile(r"[0-9]+")
 # Presentation and content importance of a node that only one page has.
 _UNIQUE = (1.0, 1.0)
@@ -44,7 +46,7 @@ Importances = Mapping[int, tuple[float, float]]
 def _hosted(pages: DataFrame) -> DataFrame:
     """The pages with their HTML as `text`. A page whose URL names no host is a site of its own."""
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    host = F.lower(F.regexp_extract(F.make_valid_utf8("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
+    host = F.lower(F.regexp_extract(F.make_valid_utf8("url"), _HOST, 1))
     site = F.coalesce(F.nullif(host, F.lit("")), F.xxhash64(html).cast("string"))
     return pages.select("page_id", "url", site.alias("host"), html.alias("text"))
 
@@ -62,27 +64,30 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tally.update((key, signed_hash(str(children)), 0) for key, children in styles.items())
             masked = ((page.nodes[each.node].key, _DIGITS.sub("0", each.text)) for each in page.blocks)
             tally.update({(key, signed_hash(text), len(text)) for key, text in masked})
-        yield pa.record_batch([*map(list, zip(*tally)), list(tally.values())], ["node", "feature", "size", "pages"])
+        yield pa.record_batch(
+            [*map(list, zip(*tally)), list(tally.values())], ["node", "feature", "size", "pages"]
+        )
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """`node`, its `pages`, and its `presentation` and `content` importance, for nodes that pages share."""
-    partial = _hosted(pages).select("host", "text").mapInArrow(_features, "node long, feature long, size long, pages long")
+    documents = _hosted(pages).select("host", "text")
+    partial = documents.mapInArrow(_features, "node long, feature long, size long, pages long")
     features = partial.groupBy("node", "feature", "size").agg(F.sum("pages").alias("pages"))
     pages, size = F.col("pages"), F.col("size")
     styled = F.when(size == 0, pages)
+    # A feature that is spread over n pages has the entropy log(n).
+    text_entropy = F.log(float(TEMPLATE_PAGES), F.least(pages, F.lit(TEMPLATE_PAGES)))
     nodes = features.groupBy("node").agg(
         F.sum(styled).alias("pages"),
         (F.sum(styled * F.log(pages)) / F.sum(styled)).alias("style_spread"),
-        F.try_divide(F.sum(size * pages * F.log(pages)), F.sum(size * pages)).alias("text_spread"),
+        F.try_divide(F.sum(size * pages * text_entropy), F.sum(size * pages)).alias("text_spread"),
     )
-    # A feature on n pages has the entropy log(n) over pages; the most possible is that of being on all of them.
-    most = F.log(pages + UNSEEN_PAGES)
     return nodes.where(pages > 1).select(
         "node",
         "pages",
-        F.round((F.log(pages) - F.col("style_spread")) / most, 9).alias("presentation"),
-        F.round(1 - F.coalesce("text_spread", F.lit(0.0)) / most, 9).alias("content"),
+        F.round(1 - F.col("style_spread") / F.log(pages), 9).alias("presentation"),
+        F.round(1 - F.coalesce("text_spread", F.lit(0.0)), 9).alias("content"),
     )
 
 
@@ -125,15 +130,17 @@ def main_text(page: Page, tree: Importances, threshold: float = NOISE_THRESHOLD)
         worth[node.parent] += worth[number]
         if number in spine:
             spine.add(node.parent)
-        elif branch < size[number] * (limit / 2 if node.in_article else limit):
-            noisy[number] = True
+        elif not node.in_article:
+            noisy[number] |= branch < size[number] * limit
+        elif node.tag not in HEADINGS:
+            noisy[number] |= branch < size[number] * limit / 2
     for number, node in enumerate(nodes[1:], 1):
         noisy[number] |= noisy[node.parent]
     return "\n".join(block.text for block in page.blocks if not noisy[block.node])
 
 
 def _with_own_nodes(hosted: DataFrame, tree: DataFrame) -> DataFrame:
-    """The pages with their part of the tree as `nodes`, by joins, for a tree that is too large to broadcast."""
+    """The pages with their part of the tree as `nodes`, for a tree that is too large to broadcast."""
 
     def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
@@ -143,7 +150,9 @@ def _with_own_nodes(hosted: DataFrame, tree: DataFrame) -> DataFrame:
     keyed = hosted.withColumn("page", F.xxhash64("page_id", "host", "text"))
     wanted = keyed.select("page", "host", "text").mapInArrow(list_nodes, "page long, nodes array<long>")
     known = wanted.select("page", F.explode("nodes").alias("node")).join(tree, "node")
-    by_page = known.groupBy("page").agg(F.collect_set(F.struct("node", "presentation", "content")).alias("nodes"))
+    by_page = known.groupBy("page").agg(
+        F.collect_set(F.struct("node", "presentation", "content")).alias("nodes")
+    )
     return keyed.join(by_page, "page", "left").drop("page")
 
 

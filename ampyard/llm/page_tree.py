@@ -1,4 +1,4 @@
-"""One web page as a tree of its block elements and a list of its blocks of text, however broken the HTML is."""
+"""One web page as a tree of its block elements and a list of its blocks of text, however broken it is."""
 
 import re
 from collections import Counter
@@ -11,7 +11,8 @@ from xxhash import xxh3_64_intdigest
 # Elements that flow within a block of text.
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math mfrac mi mn mo mrow
-    msub msup nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+    msub msup nobr picture q rp rt ruby s samp small source span strike strong sub sup time
+    tt u var wbr""".split()
 )
 # Elements that never hold anything, and those that only wrap the page.
 EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
@@ -21,6 +22,7 @@ RAW = frozenset("iframe noembed noframes noscript script style textarea title".s
 SERIAL = frozenset("blockquote dd dl dt figure h2 h3 h4 h5 h6 li ol option p pre tr ul".split())
 # Media and controls, which stand within a line of text and are no part of it.
 EMBEDDED = frozenset("audio button canvas label object select svg template video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Open elements that the start of an element ends.
 ENDED_BY = {
     "li": {"li"},
@@ -32,17 +34,21 @@ ENDED_BY = {
     "option": {"option"},
 }
 
-# What authors call the article, and what they call the things around it: elements, then words of class, id or role.
+# What authors call the article, and what they call the things around it: elements, then words of class, id or
+# role.
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _END_TAG = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW | EMBEDDED}
@@ -51,7 +57,6 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def signed_hash(text: str, seed: int = 0) -> int:
@@ -137,7 +142,7 @@ class Page:
 
     def _close(self, tag: str) -> None:
         innermost = self.nodes[self._open[-1]].tag
-        if tag in _HEADINGS and innermost in _HEADINGS:
+        if tag in HEADINGS and innermost in HEADINGS:
             tag = innermost
         if self._open_tags[tag]:
             self._end_block()
@@ -159,6 +164,7 @@ class Page:
         if parent.in_article:
             furniture -= {"header"}
         key = signed_hash(f"{label} {0 if tag in SERIAL else parent.children[label]}", parent.key)
-        self.nodes.append(Node(key, self._open[-1], tag, parent.in_article or tag in ARTICLE_TAGS, hidden or bool(furniture)))
+        in_article = parent.in_article or tag in ARTICLE_TAGS
+        self.nodes.append(Node(key, self._open[-1], tag, in_article, hidden or bool(furniture)))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
