@@ -52,11 +52,13 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np
     return np.vstack(numbers), np.vstack(found)
 
 
-def assign(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+def assign(
+    vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of vector and list: the nearest list, and for boundary vectors up to `replicas` in all.
 
-    A further list must be within `ratio` times the nearest distance. It is skipped if its centroid is closer to
-    one already chosen than to the vector, since queries would mostly read both lists anyway.
+    A further list must be within `ratio` times the nearest distance. It is skipped if its centroid is closer
+    to one already chosen than to the vector, since queries would mostly read both lists anyway.
     """
     near, distance = _nearest(vectors, centroids, 2 * replicas)
     chosen = distance <= ratio * distance[:, :1]
@@ -64,7 +66,9 @@ def assign(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: flo
         chosen[:, rank] &= chosen[:, :rank].sum(axis=1) < replicas
         for earlier in range(rank):
             rows = np.flatnonzero(chosen[:, rank] & chosen[:, earlier])
-            between = 2 - 2 * np.einsum("ij,ij->i", centroids[near[rows, rank]], centroids[near[rows, earlier]])
+            between = 2 - 2 * np.einsum(
+                "ij,ij->i", centroids[near[rows, rank]], centroids[near[rows, earlier]]
+            )
             chosen[rows, rank] = between >= distance[rows, rank]
     return np.nonzero(chosen)[0], near[chosen]
 

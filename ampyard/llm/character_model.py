@@ -32,7 +32,7 @@ class CharacterModel(NamedTuple):
 
 
 def symbol_table() -> np.ndarray:
-    """The symbol of every code point: a to z with any case or accent are 1 to 26, other letters share the rest."""
+    """Each code point's symbol: a to z in any case or accent are 1 to 26; other letters share the rest."""
     table = np.full(0x110000, BOUNDARY, np.int8)
     for letter in filter(str.isalpha, map(chr, range(len(table)))):
         base = unicodedata.normalize("NFKD", letter)[0].lower()

@@ -97,8 +97,12 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of all items, each under three hashes, as copies with changed case show no names."""
     key = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")).alias("key")
     items = _templates(benchmark.select("item_id", "text").distinct(), key)
-    items = items.where(F.size("words") >= MIN_PLAIN_WORDS).withColumn("nameless", F.transform("words", _plain))
-    hashes = F.array(*(_template_hash(_slice(each), window) for each in ("template", "nameless")), _verbatim_hash())
+    items = items.where(F.size("words") >= MIN_PLAIN_WORDS).withColumn(
+        "nameless", F.transform("words", _plain)
+    )
+    hashes = F.array(
+        *(_template_hash(_slice(each), window) for each in ("template", "nameless")), _verbatim_hash()
+    )
     return _windows(items, F.array(F.least(F.size("words"), F.lit(window)))).select(
         F.col("key").alias("item"),
         F.size("words").alias("item_words"),
@@ -110,12 +114,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _matched_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each alignment (`key`, `item`, `shift`), the item's words in matching windows and what stands there."""
+    """For each alignment (`key`, `item`, `shift`), the item's matched words and what stands there."""
     widths = sorted(width for (width,) in items.select(F.size("asked")).distinct().collect()) or [window]
     bloom = items.withColumns(_filter_entry()).groupBy("block").agg(F.bit_or("bits").alias("set_bits"))
     windows = _windows(_templates(docs, row_key()), F.lit(widths)).withColumn("symbols", _slice("template"))
-    windows = windows.withColumn("hash", _template_hash(F.col("symbols"), window)).withColumns(_filter_entry())
-    likely = windows.join(F.broadcast(bloom), "block").where("bits & set_bits = bits")
+    windows = windows.withColumn("hash", _template_hash(F.col("symbols"), window))
+    likely = windows.withColumns(_filter_entry()).join(
+        F.broadcast(bloom), "block"
+    ).where("bits & set_bits = bits")
     hits = likely.select("key", "start", "hash", _slice("words").alias("found")).join(items, "hash")
     words = hits.select("*", F.posexplode(F.arrays_zip("asked", "found", "kinds")).alias("step", "word"))
     return words.select(
@@ -128,20 +134,27 @@ def _matched_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _is_consistent(slots: Column) -> Column:
+    """Whether, among distinct slots, no value of the item has two fillings and no two names have one."""
+
+    def all_differ(values: Column) -> Column:
+        return F.size(F.array_distinct(values)) == F.size(values)
+
+    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+    return all_differ(slots["asked"]) & all_differ(names["found"])
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
     """One row for each contaminated document `key`. A group never holds more than one item's words."""
-    kinds_of = lambda slots, side: F.size(F.array_distinct(slots[side]))
-    slots = F.col("slots")
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    consistent = (kinds_of(slots, "asked") == F.size(slots)) & (kinds_of(names, "found") == F.size(names))
     with Scratch(docs.sparkSession) as scratch:
         words = _matched_words(docs, stored(_item_windows(benchmark, window), scratch), window)
         alignments = words.groupBy("key", "item", "item_words", "shift").agg(
             F.collect_set("position").alias("positions"),
             F.collect_set(F.when(F.col("slot.kind").isin(NUMBER, NAME, UNIT), F.col("slot"))).alias("slots"),
         )
-        changed = F.exists(slots, lambda slot: slot["asked"] != slot["found"]).alias("changed")
-        accepted = alignments.where(consistent).select("key", "item", "item_words", "positions", changed)
+        changed = F.exists("slots", lambda slot: slot["asked"] != slot["found"]).alias("changed")
+        consistent = alignments.where(_is_consistent(F.col("slots")))
+        accepted = consistent.select("key", "item", "item_words", "positions", changed)
         matches = (
             accepted.withColumn("position", F.explode("positions"))
             .groupBy("key", "item", "item_words")
@@ -163,8 +176,8 @@ def find_contamination(
     """For every document `doc_id`, `contaminated`, `item_ids`, `coverage` and `reparameterised`.
 
     A document holds an item of `benchmark` (`item_id`, `text`) if consistent alignments match at least
-    `min_words` of its words, or all of a shorter one. Case, spacing and punctuation don't matter. `coverage` is
-    the largest matched share of an item, and `reparameterised` says that a slot had another value.
+    `min_words` of its words, or all of a shorter one. Case, spacing and punctuation don't matter. `coverage`
+    is the largest matched share of an item, and `reparameterised` says that a slot had another value.
 
     Null and empty texts match nothing, nor does an empty benchmark; repeated items count once, and long texts
     are read in full. Each input row gives one row, whether or not its id is null or repeats; other columns
@@ -187,4 +200,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, min_words: int = MIN_MATCHED_WORDS
 ) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    return keyed_rows(docs).join(_leaks(docs, benchmark, window, min_words), "key", "left_anti").select("row.*")
+    leaks = _leaks(docs, benchmark, window, min_words)
+    return keyed_rows(docs).join(leaks, "key", "left_anti").select("row.*")

@@ -53,7 +53,7 @@ LEET = {
     "€": "e",
 }
 # What is put between the letters of a word: space, punctuation, the soft hyphen and zero-width characters.
-SPACERS = " .,-_*/·~­​‌‍"
+SPACERS = " .,-_*/·~\xad\u200b\u200c\u200d"
 
 # Costs of the channel, as negative log-probabilities.
 SUBSTITUTED = 2.0
@@ -67,13 +67,13 @@ FRAGMENT_LOG_CHANCE = -7.0
 # Longer stretches are decoded in sections, which bounds the number of steps.
 SECTION_CHARACTERS = 256
 
-_LATTICE_BYTES = 256 << 10
+_LATTICE_BYTES = 2 << 20
 _NOTHING = -1
 _LEET_CODES, _SPACER_CODES = (np.array([ord(each) for each in signs]) for signs in (LEET, SPACERS))
 
 
 class Lattice(NamedTuple):
-    """The arcs of position `p` are `offsets[p]:offsets[p + 1]`; each has a character to `read` and a `cost`."""
+    """Position `p` has the arcs `offsets[p]:offsets[p + 1]`, each a character to `read` at a `cost`."""
 
     offsets: np.ndarray
     read: np.ndarray
@@ -104,11 +104,13 @@ def _stretches(texts: pa.Array, model: CharacterModel) -> Words:
     joined = pc.binary_join(parts, " ").dictionary_encode()
     stretch_codes = codes[first]
     stretch_codes[long] = len(distinct) + joined.indices.to_numpy()
-    return Words(pa.concat_arrays([distinct, joined.dictionary]), stretch_codes, np.searchsorted(cuts, offsets))
+    return Words(
+        pa.concat_arrays([distinct, joined.dictionary]), stretch_codes, np.searchsorted(cuts, offsets)
+    )
 
 
 def build_lattice(characters: np.ndarray, model: CharacterModel) -> Lattice:
-    """The readings of stretches of text that each end in a line feed. A stretch without a letter has only one."""
+    """The readings of stretches that each end in a line feed. One without a letter has only one."""
     letter, ends = model.symbols[characters] != BOUNDARY, np.flatnonzero(characters == ord("\n"))
     lengths = np.diff(ends, prepend=-1)
     worded = np.repeat(np.logical_or.reduceat(letter, ends - lengths + 1), lengths)
@@ -142,7 +144,7 @@ def build_lattice(characters: np.ndarray, model: CharacterModel) -> Lattice:
 
 
 def viterbi(lattice: Lattice, starts: np.ndarray, lengths: np.ndarray, model: CharacterModel) -> np.ndarray:
-    """What is read at each position, along the best paths through the given sections and as written elsewhere."""
+    """What is read at each position: the best path within the given sections, the text elsewhere."""
     section = np.arange(len(starts))
     context, score = np.zeros(len(starts), np.int32), np.zeros(len(starts))
     alive, trail = section, []
@@ -162,7 +164,9 @@ def viterbi(lattice: Lattice, starts: np.ndarray, lengths: np.ndarray, model: Ch
         top = np.maximum.reduceat(score[order], np.flatnonzero(run_starts(rival_group)))
         leading = np.flatnonzero(score[order] == top[rival_group])
         best = order[leading[run_starts(rival_group[leading])]]
-        trail.append((alive[parent[best]], position[parent[best]], read[best], np.flatnonzero(finished[best])))
+        trail.append(
+            (alive[parent[best]], position[parent[best]], read[best], np.flatnonzero(finished[best]))
+        )
         alive = np.flatnonzero(~finished[best])
         section, context, score = (each[best[alive]] for each in (section, context, score))
 
@@ -189,7 +193,6 @@ def _decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The likeliest originals of texts, in lower case and with single spaces for all white space."""
     distinct, codes, offsets = _stretches(texts, model)
-    sizes = lambda batch: pc.binary_length(batch["text"]).to_numpy() + 1
-    batches = blocks([pa.record_batch({"text": distinct})], _LATTICE_BYTES, sizes)
+    batches = blocks([pa.record_batch({"text": distinct})], _LATTICE_BYTES)
     decoded = pa.concat_arrays([_decode(batch["text"], model) for batch in batches])
     return pc.binary_join(lists_of(decoded.take(codes), offsets), " ")

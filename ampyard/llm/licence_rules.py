@@ -27,10 +27,15 @@ KEYWORDS = (
     "bsd",
 )
 
-_UNDER = r"(?:under|license|license identifier|governed by|subject to)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+_UNDER = (
+    r"(?:under|license|license identifier|governed by|subject to)"
+    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+)
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: ?v| version)? ?"
 _COMMONS = r"(?:cc by|creative commons attribution)"
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
+_NON_COMMERCIAL = r"(?:nc|non ?commercial)"
+_SHARE_ALIKE = r"(?:sa|share ?alike)"
+_NO_DERIVATIVES = r"(?:nd|no ?deriv\w*)"
 _GPL = r"(?:gnu general public|gpl)"
 _LGPL = r"(?:(?:lesser|library) general public|lgpl)"
 
@@ -42,7 +47,8 @@ SENTENCES = {
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"the above copyright notice and this permission notice shall be included",
     "ISC_NAME": rf"{_UNDER} isc|isc licensed?",
-    "ISC_GRANT": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "ISC_GRANT": r"permission to use copy modify and(?: or)? distribute this software "
+    r"for any purpose with or without fee",
     "BSD_3_NAME": r"bsd 3 clause|(?:3 clause|new|revised|modified) bsd",
     "BSD_2_NAME": r"bsd 2 clause|(?:2 clause|simplified) bsd",
     "BSD_GRANT": r"redistribution and use in source and binary forms",
@@ -64,7 +70,8 @@ SENTENCES = {
     "GPL_2_NAME": rf"{_GPL}{_VERSION}2(?:\.0)?",
     "OR_LATER": r"or(?: at your option)? any later version|or later",
     "GNU_NO_WARRANTY": r"is distributed in the hope that it will be useful",
-    "GNU_COPY": r"you should have received a copy of the gnu|see the gnu(?: \w+)? general public license for more",
+    "GNU_COPY": r"you should have received a copy of the gnu"
+    r"|see the gnu(?: \w+)? general public license for more",
     "CC_BY_NC_SA_NAME": rf"{_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
     "CC_BY_NC_ND_NAME": rf"{_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
     "CC_BY_NC_NAME": rf"{_COMMONS} {_NON_COMMERCIAL}(?! (?:{_SHARE_ALIKE}|{_NO_DERIVATIVES}) )",
@@ -82,7 +89,10 @@ SENTENCES = {
 }
 
 # What follows these words up to a "but" is denied, and identifies nothing.
-DENIAL = r" (?:not|never|no longer|isn t)(?: be| been)? (?:licensed|released|distributed|available|covered|under|in the public)\b.*?(?= but |$)"
+DENIAL = (
+    r" (?:not|never|no longer|isn t)(?: be| been)? "
+    r"(?:licensed|released|distributed|available|covered|under|in the public)\b.*?(?= but |$)"
+)
 
 # From the freest terms to the strictest.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial")

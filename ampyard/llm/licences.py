@@ -35,7 +35,9 @@ def _normalised(sentence: Column) -> Column:
 def _identifiers(sentence: Column) -> Column:
     """The known sentences in a normalised one, in order; there are several where full stops are missing."""
     places = F.array(*(F.regexp_instr(sentence, F.lit(f" (?:{wording}) ")) for wording in SENTENCES.values()))
-    found = F.zip_with(places, F.lit(list(SENTENCES)), lambda at, name: F.struct(at.alias("at"), name.alias("name")))
+    found = F.zip_with(
+        places, F.lit(list(SENTENCES)), lambda at, name: F.struct(at.alias("at"), name.alias("name"))
+    )
     return F.sort_array(F.filter(found, lambda match: match["at"] > 0))["name"]
 
 
@@ -47,7 +49,7 @@ def _sentence_ids(lower_text: Column) -> Column:
 
 
 def _matching_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
-    """The numbers of the rules that match, in the order of the text. A rule puts its number for its sentences."""
+    """The numbers of the rules that match, in text order. A rule puts its number for its sentences."""
     sequence = F.array_join(sentence_ids, " ")
     for number, rule in enumerate(rules):
         sequence = F.regexp_replace(sequence, rf"\b{rule.sentences}\b", f"#{number}")

@@ -10,7 +10,7 @@ null, or its vector is null, zero, not of the table's commonest length, or has a
 
 import logging
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ampyard.llm.arrays import blocks
 from ampyard.llm.centroids import CentroidGraph, assign, balanced_centroids, distances
-from ampyard.llm.corpus import every_share, share_of, stored
+from ampyard.llm.corpus import broadcast, every_share, share_of, stored
 from ampyard.session import Scratch, small_table
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `postings` (`list`, `vec_id`, `vector`), the graph and sizes of the lists, and the pruning ratio."""
+    """The `postings` (`list`, `vec_id`, `vector`), the lists' graph and sizes, and the pruning ratio."""
 
     settings: IndexSettings
     postings: DataFrame
@@ -60,13 +60,15 @@ class VectorIndex:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = rows.select(
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two. That keeps cosines exact and squares from overflowing."""
+    """The vectors as rows, each scaled by a power of two, which keeps cosines exact and sums finite."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = lists.flatten().to_numpy().reshape(len(lists), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -85,7 +87,7 @@ def _components(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _best_in_tile(queries: pa.Table, postings: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """Each query's best postings. A matrix product shortlists them, and each pair is then scored on its own."""
+    """Each query's best postings. A matrix product shortlists them; each pair is then scored on its own."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if queries.num_rows and postings.num_rows:
         ids, vectors = postings["vec_id"].to_numpy(), _scaled(postings["vector"])
@@ -99,7 +101,8 @@ def _best_in_tile(queries: pa.Table, postings: pa.Table | pa.RecordBatch, count:
             shortlisted = others & (rough >= np.partition(rough, -depth, axis=1)[:, [-depth]] - 1e-12)
             for query_id, query, row in zip(asking, asked, shortlisted):
                 near, near_ids = vectors[row], ids[row]
-                scores = (near * query).sum(axis=1) / (np.sqrt((near * near).sum(axis=1)) * np.sqrt((query * query).sum()))
+                lengths = np.sqrt((near * near).sum(axis=1)) * np.sqrt((query * query).sum())
+                scores = (near * query).sum(axis=1) / lengths
                 best = np.lexsort((near_ids, -scores))[:depth]
                 found.append((np.full(len(best), query_id), near_ids[best], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
@@ -124,13 +127,16 @@ def _calibrated_ratio(
             yield from _best_in_tile(shared.value, block, settings.neighbours).to_batches()
 
     truth = _ranked(vectors.mapInArrow(brute_force, _HITS), settings.neighbours)
-    homes = postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.collect_set("list"))
+    posted = postings.join(F.broadcast(truth), "vec_id")
+    homes = posted.groupBy("query_id", "vec_id").agg(F.collect_set("list"))
     ratios = distances(_directions(trials["query"]), graph.centroids)
     ratios /= ratios.min(axis=1, keepdims=True)
     by_query = dict(zip(trials["query_id"].to_pylist(), ratios))
     needed = np.array([by_query[query_id][lists].min() for query_id, _, lists in homes.collect()] or [1.0])
     ratio = float(np.quantile(needed, settings.recall, method="higher")) * (1 + 1e-4)
-    log.info("A pruning ratio of %.3f gives a recall of %.3f on trial queries.", ratio, np.mean(needed <= ratio))
+    log.info(
+        "A pruning ratio of %.3f gives a recall of %.3f on trial queries.", ratio, np.mean(needed <= ratio)
+    )
     return ratio
 
 
@@ -141,13 +147,16 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> V
     `neighbours` + 1 smallest ids of a group of copies stand for all of it without changing any answer.
     """
     spark, usable = rows.sparkSession, _usable(rows)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    lengths = usable.groupBy(F.size("vector").alias("length")).count()
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return None
     turn = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     vectors = usable.where(F.size("vector") == commonest.length).withColumn("turn", turn)
     with Scratch(spark) as scratch:
-        vectors = stored(vectors.where(F.col("turn") <= settings.neighbours + 1).drop("turn").distinct(), scratch)
+        vectors = stored(
+            vectors.where(F.col("turn") <= settings.neighbours + 1).drop("turn").distinct(), scratch
+        )
         total, room = vectors.count(), max(settings.sample_numbers // commonest.length, 1)
         draw = F.shiftrightunsigned(F.xxhash64("vec_id", "vector"), 1)
         likely = vectors.where(draw / 2.0**63 <= (1.1 * room + 100) / total)
@@ -158,24 +167,27 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> V
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _CELLS_AT_ONCE, _components):
-                row, home = assign(_directions(block["vector"]), centroids.value, settings.replicas, settings.boundary_ratio)
+                row, home = assign(
+                    _directions(block["vector"]), centroids.value, settings.replicas, settings.boundary_ratio
+                )
                 yield block.take(row).append_column("list", pa.array(home, pa.int32()))
 
         postings = stored(vectors.mapInArrow(post, "vec_id long, vector array<double>, list int"))
-        trials = sample.slice(0, settings.trial_queries).select(["vec_id", "vector"]).rename_columns(["query_id", "query"])
-        ratio = _calibrated_ratio(trials.take(np.arange(trials.num_rows)), vectors, postings, graph, settings)
+        first = sample.take(np.arange(min(settings.trial_queries, sample.num_rows)))
+        trials = pa.table({"query_id": first["vec_id"], "query": first["vector"]})
+        ratio = _calibrated_ratio(trials, vectors, postings, graph, settings)
     tally = postings.groupBy("list").count().toArrow()
     sizes = np.bincount(tally["list"].to_numpy(), tally["count"].to_numpy(), count).astype(np.int64)
     return VectorIndex(settings, postings, graph, sizes, ratio)
 
 
 def _probes(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    """Each query with the `lists` that it reads: those within the ratio, and more until one has enough rows."""
-    shared = queries.sparkSession.sparkContext.broadcast((astuple(index.graph), index.list_sizes))
+    """Each query with the `lists` to read: those within the ratio, and more until one has enough rows."""
+    shared = broadcast(queries.sparkSession, (index.graph, index.list_sizes))
     ratio, enough = index.ratio, index.settings.neighbours + 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph, sizes = CentroidGraph(*shared.value[0]), shared.value[1]
+        graph, sizes = shared.value
         for block in blocks(batches, 1 << 16, _components):
             chosen = []
             for query in _directions(block["vector"]):
@@ -191,8 +203,8 @@ def _probes(index: VectorIndex, queries: DataFrame) -> DataFrame:
 def search(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and the exact cosine `score` of each query's nearest rows found.
 
-    A query never finds its own id, and ties go to the smaller id. Rows that share an id count as one, with its
-    best score. Without usable queries or without an index, the result is empty.
+    A query never finds its own id, and ties go to the smaller id. Rows that share an id count as one, with
+    its best score. Without usable queries or without an index, the result is empty.
     """
     spark = queries.sparkSession
     if index is None:
@@ -202,7 +214,8 @@ def search(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
         F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode("lists").alias("list")
     )
     demand = probes.groupBy("list").count().collect()
-    grid = [(home, -(-asking // tile_rows), int(index.list_sizes[home]) // tile_rows + 1) for home, asking in demand]
+    columns = (index.list_sizes // tile_rows + 1).tolist()
+    grid = [(home, asking // tile_rows + 1, columns[home]) for home, asking in demand]
 
     def tiled(rows: DataFrame, row: Column, column: Column) -> GroupedData:
         shapes = F.broadcast(small_table(spark, grid, "list int, rows int, columns int"))
@@ -212,4 +225,6 @@ def search(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
     tiles = tiled(probes, share_of("query_id", "rows"), every_share("columns")).cogroup(
         tiled(index.postings, every_share("rows"), share_of("vec_id", "columns"))
     )
-    return _ranked(tiles.applyInArrow(lambda asking, posted: _best_in_tile(asking, posted, count), _HITS), count)
+    return _ranked(
+        tiles.applyInArrow(lambda asking, posted: _best_in_tile(asking, posted, count), _HITS), count
+    )

@@ -1,4 +1,4 @@
-"""A quality classifier that asks whether good or bad text is the better dictionary for compressing a document.
+"""A quality classifier that asks whether good or bad text is the better dictionary to compress with.
 
 One zstandard dictionary is built from each class. The difference between the two compressed sizes, per byte
 of text, becomes a probability through a logistic curve, which is fitted on texts that the dictionaries didn't
@@ -45,7 +45,7 @@ def _dictionaries(texts: np.ndarray, labels: np.ndarray) -> tuple[bytes, bytes]:
 
 
 def _features(texts: Iterable[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """For each text: 1, what the good dictionary saves over the bad one, and the smaller size, both per byte."""
+    """For each text 1 and, per byte, what the good dictionary saves over the bad and the smaller size."""
     compressors = [
         zstandard.ZstdCompressor(
             LEVEL, zstandard.ZstdCompressionDict(content), write_content_size=False, write_dict_id=False
@@ -97,13 +97,17 @@ class QualityModel:
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 features = _features((each.as_py() for each in texts), self.dictionaries)
-                yield pa.array(np.where(features[:, 2] > 0, _logistic((features * self.slopes).sum(axis=1)), 0.0))
+                chances = _logistic((features * self.slopes).sum(axis=1))
+                yield pa.array(np.where(features[:, 2] > 0, chances, 0.0))
 
         return quality(text.cast("binary"))
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, bytes_per_class: int = BYTES_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = ROWS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `label` 1 for good), on at most so many rows and bytes of each class.
 

@@ -61,7 +61,9 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Say for every document how much of it lies in repeated 400-byte strings, and digest what is left."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"]
+    )
     return find_repeats(read_table(spark, source, "documents")).select(
         "doc_id",
         "n_bytes",

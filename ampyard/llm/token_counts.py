@@ -62,8 +62,8 @@ class Vocabulary:
         width = max(map(len, endings))
         table = np.array([row + [(1, -np.inf)] * (width - len(row)) for row in endings])
         self.lengths, self.scores = table[:, :, 0].astype(np.int32), table[:, :, 1].copy()
-        edges = [(states[suffix[1:]] * (_END + 1) + ord(suffix[0]), state) for suffix, state in states.items() if suffix]
-        self._edges, self._targets = pa.array(edge for edge, _ in edges), np.array([state for _, state in edges])
+        # The edge with number n reads one character backwards and leads to state n + 1.
+        self._edges = pa.array(states[tail[1:]] * (_END + 1) + ord(tail[0]) for tail in states if tail)
         self._piece_at = np.zeros(len(states), np.int32)
         self._piece_at[[states[piece] for piece in pieces]] = np.arange(1, len(pieces) + 1)
 
@@ -73,8 +73,8 @@ class Vocabulary:
         searching, back = np.arange(len(ends)), 0
         while searching.size:
             wanted = state * (_END + 1) + characters[ends[searching] - back]
-            edge = pc.index_in(wanted, self._edges).fill_null(-1).to_numpy()
-            searching, state, back = searching[edge >= 0], self._targets[edge[edge >= 0]], back + 1
+            edge = pc.index_in(wanted, self._edges).fill_null(-1).to_numpy().astype(np.int64)
+            searching, state, back = searching[edge >= 0], edge[edge >= 0] + 1, back + 1
             piece = self._piece_at[state]
             longest[searching[piece > 0]] = piece[piece > 0]
         return longest
@@ -84,7 +84,8 @@ class PretokenTrie:
     """The trie of some distinct pre-tokens, with its nodes numbered level by level from the root, 0.
 
     Pre-tokens are inserted in sorted order, where each follows the path of the one before it up to the first
-    character that differs. `node_at` gives the node of every character, and `terminals` that of every pre-token.
+    character that differs. `node_at` gives the node of every character, and `terminals` that of every
+    pre-token.
     """
 
     def __init__(self, pretokens: pa.Array):

@@ -11,7 +11,10 @@ BYTES_PER_CLASS = 24 << 20
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, bytes_per_class: int = BYTES_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = ROWS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
 ) -> DataFrame:
     """Whole texts for `labels` (`doc_id`, `label` 0 or 1), at most so many rows and bytes for each class.
 

@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, drop the documents that this empties, and recount `n_chars`."""
+    """Cut out every passage that repeats, drop the documents that this empties, and recount `n_chars`."""
     stripped = strip_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return stripped

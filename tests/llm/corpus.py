@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (906, prose(907, 80)),
         (908, prose(908, 80)),
         (908, prose(908, 80)),
-        (909, "Ünï çödé İß ΟΔΟΣ 日本語のテキスト 🙂\x00﻿ é x\x1cy z"),
+        (909, "Ünï çödé İß ΟΔΟΣ 日本語のテキスト 🙂\x00\ufeff e\u0301\u2028x\x1cy\u00a0z"),
     ]
 
 

@@ -1,4 +1,4 @@
-"""Benchmark items in documents, verbatim and with other parameters. The questions are made up for the test."""
+"""Benchmark items in texts, verbatim and with other parameters. All items are made up for the test."""
 
 import pytest
 
@@ -11,7 +11,9 @@ QUESTION = "{} walks {} {} to meet {} and then {} walks {} more before lunch. Ho
 ASKED = QUESTION.format("Alice", 12, "miles", "Bob", "Alice", 12)
 SHORT = "Which river flows through Paris?"
 SUMS = "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11 + 12 + 13 = 91"
-ITEMS = [(1, ASKED), (1, ASKED), (2, SHORT), (3, SUMS), (4, prose(4, 60)), (5, None), (6, ""), (7, "Yes or no")]
+ITEMS = [
+    (1, ASKED), (1, ASKED), (2, SHORT), (3, SUMS), (4, prose(4, 60)), (5, None), (6, ""), (7, "Yes or no")
+]
 # A passage, the items that it holds, and whether with other parameters.
 CASES = {
     "verbatim": (ASKED, [1], False),
@@ -31,7 +33,9 @@ CASES = {
     "too short an item": ("Yes or no", [], False),
     "at the end of a long text": (f"{prose(0, 30_000)} {ASKED}", [1], False),
 }
-ROWS = [(key, f"{prose(key + 10, 20)} {case[0]} {prose(key + 50, 20)}") for key, case in enumerate(CASES.values())]
+ROWS = [
+    (key, f"{prose(key + 10, 20)} {case[0]} {prose(key + 50, 20)}") for key, case in enumerate(CASES.values())
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -40,7 +44,9 @@ def benchmark(spark, items=ITEMS):
 
 @pytest.fixture(scope="module")
 def found(spark_at_scale):
-    return find_contamination(documents(spark_at_scale, ROWS + odd_rows()), benchmark(spark_at_scale)).collect()
+    return find_contamination(
+        documents(spark_at_scale, ROWS + odd_rows()), benchmark(spark_at_scale)
+    ).collect()
 
 
 @pytest.mark.parametrize(("key", "name"), enumerate(CASES))

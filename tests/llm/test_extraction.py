@@ -21,7 +21,9 @@ SEMANTIC = """<!DOCTYPE html><head><title>{title}</title><script>x = "</p>"</scr
 
 
 def pages(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id long, url string, html string").repartition(2))
+    return with_clashing_columns(
+        small_table(spark, rows, "page_id long, url string, html string").repartition(2)
+    )
 
 
 def page(template, number, host, seed):
@@ -30,7 +32,9 @@ def page(template, number, host, seed):
     paragraphs += ["That is all for today."] * (seed % 2)
     body = "".join(f"<p>{each}" for each in paragraphs)
     offer, url = ("tea", "tea", "jam")[number % 3], f"https://{host}/{number}"
-    html = template.format(title=title, paragraphs=body, number=number, offer=offer, comment=prose(-number, 90))
+    html = template.format(
+        title=title, paragraphs=body, number=number, offer=offer, comment=prose(-number, 90)
+    )
     return (number, url, html), (number, url, "\n".join([title, *paragraphs]))
 
 
@@ -45,7 +49,9 @@ def test_templates_and_furniture_go_and_articles_stay(spark_at_scale, max_broadc
     for key, url, html, text in [(90, None, None, ""), (None, "junk", "", ""), (90, "", f"<p>{long}", long)]:
         cases.append(((key, url, html), (key, url, text)))
     rows, expected = zip(*cases)
-    assert_rows(extract_main_text(pages(spark_at_scale, rows), max_broadcast_nodes=max_broadcast_nodes), expected)
+    assert_rows(
+        extract_main_text(pages(spark_at_scale, rows), max_broadcast_nodes=max_broadcast_nodes), expected
+    )
 
 
 def test_a_template_has_low_importance_and_varied_content_high(spark):
@@ -63,7 +69,10 @@ def test_a_template_has_low_importance_and_varied_content_high(spark):
         ("<p title='>'>1 < 2<!-- <p>no --></p></div><style>p{}</style><ul><li>x<li>y", "1 < 2\nx\ny"),
         ("<div>before<p>inside</p>after<hr>end</div><script>unclosed <p>", "before\ninside\nafter\nend"),
         ("<p>seen</p><p hidden>no</p><div style='display: none'><p>no</div>", "seen"),
-        ("<form><div class=sidebar-layout><article><header>Head</header><p>Body</article></form>", "Head\nBody"),
+        (
+            "<form><div class=sidebar-layout><article><header>Head</header><p>Body</article></form>",
+            "Head\nBody",
+        ),
         ("<div><a>Home</a> <a>About</a></div><p>Read <a>this</a> with care", "Read this with care"),
         ("<p>An icon <svg><text>x</text></svg> in a line", "An icon in a line"),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -75,7 +84,13 @@ def test_a_page_on_its_own(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/&#;\"'= x9\n", "<p>", "</p>", "<a ", "<td>", "<svg>", "</h2>", "<!--", "9" * 5000])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/&#;\"'= x9\n", "<p>", "</p>", "<a ", "<td>", "<svg>", "</h2>", "<!--", "9" * 5000]
+        )
+    )
+)
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(Page("&#" + "".join(parts), "host"), {})
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -58,7 +58,9 @@ def test_recall_against_brute_force_with_a_third_of_the_rows_alike(spark_at_scal
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (2, [1e200, 1e200]), (1, [1e200, 1e200]), (1, [1e200, 1e200]), (3, [-2.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (2, [1e200, 1e200]), (1, [1e200, 1e200]), (1, [1e200, 1e200]), (3, [-2.0, 0.0])
+    ]
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *zip(range(50, 500, 50), broken)])
     found = search(build_index(table), table.where("vec_id % 50 = 0"))

@@ -22,7 +22,8 @@ LEADING_COLUMNS = {
     queries.unigram_token_counts: "doc_id:bigint,n_pretokens:bigint,n_tokens:bigint",
     queries.nearest_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     queries.bpe_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
-    queries.repeated_passages: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
+    queries.repeated_passages: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,"
+    "kept_sha256:string",
     queries.quality_scores: SCORES,
     queries.toxicity_scores: SCORES,
     queries.benchmark_contamination: "doc_id:bigint,contaminated:boolean",
@@ -49,11 +50,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = {key: prose(key, 150) for key in range(80)}
     junk = {key: "### ".join(prose(key, 150).upper().split()) for key in range(100, 140)}
     passage, item = prose(1000, 55), prose(1001, 20)
-    sharing = {203: (prose(203, 60) + ".", "?" + prose(-1, 9)), 204: (prose(204, 60) + "!", ";" + prose(-2, 9))}
+    sharing = {
+        203: (prose(203, 60) + ".", "?" + prose(-1, 9)), 204: (prose(204, 60) + "!", ";" + prose(-2, 9))
+    }
     planted = {200: clean[0], 201: clean[1] + " tail", 202: f"{prose(202, 90)} {item}", 205: None, 206: ""}
     planted |= {key: passage.join(sides) for key, sides in sharing.items()}
     quality = dict.fromkeys(clean, 1) | dict.fromkeys(junk, 0)
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, clean | junk | planted, quality, [item]))
+    result = corpus_pipeline.run(
+        spark, write_corpus(spark, tmp_path, clean | junk | planted, quality, [item])
+    )
 
     kept = clean | {key: "".join(sides) for key, sides in sharing.items()}
     encoded = {key: TOKENIZER.encode(text).ids for key, text in kept.items()}
@@ -83,7 +88,7 @@ def test_failed_tasks_change_no_result(spark):
 @pytest.fixture(scope="module")
 def results(spark):
     def run(job):
-        rows = job(spark, SAMPLE)
+        rows = job(spark.newSession(), SAMPLE)
         return rows.schema.simpleString(), rows.toPandas()
 
     return concurrently(spark, run, LEADING_COLUMNS)
@@ -95,23 +100,31 @@ def test_a_job_covers_its_whole_table(spark, results, job):
     name = {queries.nearest_neighbours: "embeddings", queries.page_texts: "pages"}.get(job, "documents")
     table = spark.read.parquet(f"{SAMPLE}/{name}.parquet")
     assert schema.startswith(f"struct<{LEADING_COLUMNS[job]}")
-    assert len(rows) == (5 * table.where("vec_id % 50 = 0").count() if name == "embeddings" else table.count())
+    assert len(rows) == (
+        5 * table.where("vec_id % 50 = 0").count() if name == "embeddings" else table.count()
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "label", "modulus", "remainder", "threshold"),
     [(queries.quality_scores, "quality", 3, 1, 0.5), (queries.toxicity_scores, "toxic", 4, 2, 0.3)],
 )
-def test_the_classifiers_are_accurate_on_held_out_labels(spark, results, job, label, modulus, remainder, threshold):
+def test_the_classifiers_are_accurate_on_held_out_labels(
+    spark, results, job, label, modulus, remainder, threshold
+):
     scores = results[job][1]
-    assert list(scores["held_out"]) == [zlib.crc32(b"%d" % key) % modulus == remainder for key in scores["doc_id"]]
+    assert list(scores["held_out"]) == [
+        zlib.crc32(b"%d" % key) % modulus == remainder for key in scores["doc_id"]
+    ]
     assert list(scores["predicted"]) == list(scores["score"] >= threshold)
     unseen = scores[scores["held_out"]].merge(spark.read.parquet(f"{SAMPLE}/labels.parquet").toPandas())
     assert (unseen["predicted"] == unseen[label]).mean() > 0.9
 
 
 def test_the_round_trip_reports_the_digests_of_ids_and_text(spark, results):
-    rows = results[queries.bpe_round_trip][1].merge(spark.read.parquet(f"{SAMPLE}/documents.parquet").toPandas())
+    rows = results[queries.bpe_round_trip][1].merge(
+        spark.read.parquet(f"{SAMPLE}/documents.parquet").toPandas()
+    )
     for row, encoding in zip(rows.itertuples(), TOKENIZER.encode_batch(list(rows["text"]))):
         texts = " ".join(map(str, encoding.ids)), TOKENIZER.decode(encoding.ids, skip_special_tokens=False)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]

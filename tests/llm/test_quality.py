@@ -1,4 +1,4 @@
-"""The compression classifier on held-out texts. The junk is deliberately corrupted text, made up for the test."""
+"""The compression classifier on held-out texts. The corrupted text is made up for the test."""
 
 import pytest
 
@@ -34,7 +34,9 @@ def model(spark):
 
 
 def test_held_out_texts_get_calibrated_scores(spark, model):
-    scores = score_quality(documents(spark, [(key, text_of(key)) for key in range(1000, 1200)]), model).collect()
+    scores = score_quality(
+        documents(spark, [(key, text_of(key)) for key in range(1000, 1200)]), model
+    ).collect()
     assert sum((score - (key % 4 > 0)) ** 2 for key, score in scores) / len(scores) < 0.01
 
 

@@ -29,12 +29,22 @@ def by_counting_windows(rows, length):
 
 def planted_rows():
     passage, draw = prose(0, 400), random.Random(1)
-    texts = [f"<{passage[:400]}>", f"[{passage[1000:1399]}]", passage, prose(1, 30) * 9, "ab" * 201, "xy" * 200]
-    texts += [prose(2, 200)[:300], prose(2, 200)[300:600], prose(2, 200), "é" + prose(3, 90), "©" + prose(3, 90)]
-    texts += [prose(4, 99)[:400] + prose(5, 99)[:400], prose(4, 99), prose(5, 99), prose(903, 30_000)[65_300:65_900]]
+    texts = [
+        f"<{passage[:400]}>", f"[{passage[1000:1399]}]", passage, prose(1, 30) * 9, "ab" * 201, "xy" * 200
+    ]
+    texts += [
+        prose(2, 200)[:300], prose(2, 200)[300:600], prose(2, 200), "é" + prose(3, 90), "©" + prose(3, 90)
+    ]
+    texts += [
+        prose(4, 99)[:400] + prose(5, 99)[:400], prose(4, 99), prose(5, 99), prose(903, 30_000)[65_300:65_900]
+    ]
     for number in range(25):
         start = draw.randrange(1500, 1700)
-        texts.append(prose(10 + number, 40) + passage[start : start + draw.randrange(350, 700)] + prose(50 + number, 40))
+        texts.append(
+            prose(
+                10 + number, 40
+            ) + passage[start : start + draw.randrange(350, 700)] + prose(50 + number, 40)
+        )
     return [*enumerate(texts + [prose(6, 100)] * 20), *odd_rows()]
 
 
@@ -44,7 +54,9 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None, max_examples=60)
 @given(
-    st.lists(st.sampled_from([b"\x00" * 70, b"ab" * 45, b"\xff", b" " * 64, b"a" * 130]), min_size=8, max_size=20),
+    st.lists(
+        st.sampled_from([b"\x00" * 70, b"ab" * 45, b"\xff", b" " * 64, b"a" * 130]), min_size=8, max_size=20
+    ),
     st.sampled_from([128, 191, 250, 400]),
 )
 def test_the_buckets_make_up_the_suffix_array(parts, depth):
@@ -64,7 +76,7 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark_at_scale, lengt
 
 def test_stripping_keeps_whole_characters_and_all_columns(spark):
     passage = prose(0, 90)
-    untouched = [(4, None), (5, ""), (6, "�" + prose(1, 90))]
+    untouched = [(4, None), (5, ""), (6, "\ufffd" + prose(1, 90))]
     rows = [(1, f"one é{passage}à two"), (2, f"©{passage}á"), (3, f" {passage}\n"), *untouched]
     assert_rows(strip_repeats(documents(spark, rows)), as_given([(1, "one  two"), *untouched]))
 

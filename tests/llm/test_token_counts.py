@@ -53,7 +53,9 @@ def test_ranked_pieces_get_probabilities_that_add_up_to_one():
 def test_counts_equal_those_of_the_tokenizers_library(spark):
     path = tokenizer_file(UNIGRAM_MODEL)
     scores = piece_scores(SentencePieceProcessor(model_file=path))
-    extra = [(piece, min(scores.values())) for piece in ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]]
+    extra = [
+        (piece, min(scores.values())) for piece in ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]
+    ]
     other = Tokenizer(models.Unigram([*extra, *scores.items()], unk_id=0, byte_fallback=True))
     other.pre_tokenizer = pre_tokenizers.Split(Regex(" +"), "merged_with_next")
 

@@ -32,7 +32,7 @@ DISGUISES = {
     "loooooserrr": "loser",
     "w0rthle55": "worthless",
     "worthlesssss": "worthless",
-    "wor​thless": "worthless",
+    "wor\u200bthless": "worthless",
 }
 
 
