@@ -1,48 +1,71 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk 2018)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.corpus import per_key, stored
 from ampyard.session import Scratch
 
+# Contraction goes on until at most this many links are left between the contracted nodes.
+LAST_LINKS = 200_000
+
+
+def _parents(links: DataFrame, level: int) -> DataFrame:
+    """For each node `at`, the first among itself and its neighbours as `parent`.
+
+    The first level goes by number, which collapses a star around its least node. Later ones go by a hash,
+    which shrinks a graph of any shape by a constant factor.
+    """
+
+    def order(node: str) -> Column:
+        return F.xxhash64(node, F.lit(level)) if level else F.col(node)
+
+    first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("at"), first.alias("first"))
+    return per_key(ends, "at", F.min_by("first", order("first")).alias("parent"))
+
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = ("node", "root"), ("root", "node")
-    arcs = (F.struct(F.col(tail).alias("at"), F.col(head).alias("to")) for tail, head in ends)
-    return edges.select(F.inline(F.array(*arcs)))
+def _contracted(links: DataFrame, parents: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = links.join(parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
+    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node with several neighbours is smaller than all of them."""
-    around = _both_ways(edges).groupBy("at").agg(F.count("*").alias("degree"), F.min("to").alias("least"))
-    return around.where("degree > 1 and least < at").count() == 0
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    leader: dict[int, int] = {}
 
+    def find(node: int) -> int:
+        while leader.setdefault(node, node) != node:
+            leader[node] = node = leader[leader[node]]
+        return node
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Hang first each node's larger neighbours, then its smaller ones, on the least node in sight."""
-    arcs = _both_ways(edges)
-    least = per_key(arcs, "at", F.min(F.least("at", "to")).alias("root"))
-    large = arcs.where("to > at").join(least, "at").select(F.col("to").alias("node"), "root")
-    least = per_key(large, "node", F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    small = large.join(least, "node")
-    return small.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            leader[find(b)] = find(a)
+    if leader:
+        yield pa.record_batch({"node": list(leader), "root": list(map(find, leader))})
 
 
-def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """`node` and `root`, the least node of its component, for every linked node that isn't a root itself.
+def connected_components(
+    links: DataFrame, scratch: Scratch | None = None, last_links: int = LAST_LINKS
+) -> DataFrame:
+    """`node` and `root`, one node of its component, for every linked node that isn't a root itself.
 
-    `links` has two columns of node numbers. The rounds grow with the logarithm of a component's size, a
-    node's neighbours are only ever aggregated, and each round's table replaces that of the round before.
+    `links` has two columns of node numbers. Each level merges neighbours with an aggregate and two joins, so
+    a hub's links are never gathered. Only the bounded remainder of the contracted graph meets in one task.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    current = Scratch(links.sparkSession)
-    edges = stored(edges.where("node != root").distinct(), current)
-    while not _is_forest_of_stars(edges):
-        with current:
-            current = Scratch(links.sparkSession)
-            edges = stored(_contract(edges), current)
-    with current:
-        return stored(edges, scratch)
+    with Scratch(links.sparkSession) as own:
+        links, levels = stored(links.toDF("a", "b"), own), []
+        while not levels or links.count() > last_links:
+            levels.append(_parents(links, len(levels)))
+            links = stored(_contracted(links, levels[-1]), own)
+        roots = links.coalesce(1).mapInArrow(_union_find, "node long, root long")
+        while levels:
+            rooted = levels.pop().join(roots.toDF("parent", "root"), "parent", "left")
+            roots = rooted.select(F.col("at").alias("node"), F.coalesce("root", "parent").alias("root"))
+            roots = stored(roots.where("node != root"), own if levels else scratch)
+        return roots

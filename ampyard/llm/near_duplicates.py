@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampyard.llm.arrays import blocks, lists_of, mix, text_bytes
@@ -101,7 +101,7 @@ def _verify(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame
 
     probing, size = F.col("probing"), F.col("size")
     shape = lines_for(F.when(probing, size)).alias("rows"), lines_for(size).alias("columns")
-    members = members.join(per_key(members, "group", *shape), "group")
+    members = members.join(per_key(members, "group", *shape).where("rows > 0"), "group")
     own_row, own_column = share_of("node", "rows"), share_of("node", "columns")
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own_row, column))
@@ -151,7 +151,7 @@ def _may_have_partner(members: DataFrame, texts: DataFrame, rule: Similarity, sc
     shingles = stored(nodes.mapInArrow(unpack, "node long, class long, element long, share float"), scratch)
     common = per_key(shingles, "element", (F.min("class") < F.max("class")).alias("common")).where("common")
     shared = shingles.join(common, "element").groupBy("node").agg(F.sum("share").alias("share"))
-    return stored(shared.where(F.col("share") >= rule.threshold - 1e-6).select("node"), scratch)
+    return shared.where(F.col("share") >= rule.threshold - 1e-6).select("node")
 
 
 def _roots(nodes: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
@@ -166,7 +166,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratc
     rest = members.where("members > 2 and node != pivot").join(roots, "node", "left")
     rest = stored(_mixed(rest.withColumn("class", F.coalesce("root", "node"))), scratch)
     if not rest.isEmpty():
-        rest = stored(_mixed(rest.join(_may_have_partner(rest, texts, rule, scratch), "node")), scratch)
+        rest = stored(rest.join(_may_have_partner(rest, texts, rule, scratch), "node"), scratch)
     if rest.isEmpty():
         return roots
     return connected_components(roots.unionByName(_verify(rest, texts, rule)), scratch)
