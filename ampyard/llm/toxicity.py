@@ -1,104 +1,131 @@
-"""Toxicity scores of restored text: disguises are undone first (see `deobfuscation`), then cues are looked for.
+"""Toxicity scores of restored text: disguises are undone (see `deobfuscation`), then cues are looked for.
 
-A cue is a word or the beginning of one, learnt from labelled texts. The score is a noisy-or: every cue in a
-text is one independent chance of it being toxic. One insult is thus enough in a text of any length, and no
-amount of harmless words adds up to a verdict.
+A cue is that a word, or words with one beginning, occur so many times; cues are learnt from labelled texts.
+The score is a noisy-or: every cue in a text is one independent chance of it being toxic. One insult is thus
+enough in a text of any length, while a stem that is harmless once can count when it keeps coming.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ampyard.llm.arrays import blocks
+from ampyard.llm.arrays import blocks, indexed_words, lists_of, offsets_of, owners_of, ranges
 from ampyard.llm.character_model import CharacterModel, fit_character_model
-from ampyard.llm.corpus import stored, texts_of
+from ampyard.llm.corpus import broadcast, stored, texts_of
 from ampyard.llm.deobfuscation import restore
 from ampyard.llm.training import BYTES_PER_CLASS, ROWS_PER_CLASS, labelled_sample
 from ampyard.session import Scratch, task_count
 
-STEM_LENGTHS = (4, 5, 6, 7, 8)
-LONGEST_CUE = 40
+# A word's stems are its first so many characters, counting a space for its end.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 40)
+MOST_TIMES = 3
+# In a longer text, repeats of a stem count per so many words, or length alone would bring them about.
+WORDS_PER_COUNT = 400
 CANDIDATE_CUES = 4000
-# Every cue is taken to have been seen in this many more harmless texts, which starves those that aren't needed.
-SCEPTICISM = 1.0
+# Every cue is taken to have been seen in this many more harmless texts, which starves those that aren't
+# needed.
+SCEPTICISM = 3.0
 EM_STEPS = 200
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_TRAINING_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language model that restores texts, each cue's chance, and the chance of a text without a cue."""
+    """The language model that restores texts, the `cues` (`stem`, `times`, `chance`), and the base rate."""
 
     characters: CharacterModel
-    cues: dict[str, float]
+    cues: pa.Table
     base_rate: float
 
 
-def _restored(rows: DataFrame, characters: CharacterModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(characters))
-    place = rows.columns.index("text")
+def _on_restored(
+    rows: DataFrame,
+    characters: CharacterModel,
+    schema: str | StructType,
+    then: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda block: block,
+) -> DataFrame:
+    """Restore `text`, and pass each block through `then` in the same Python worker."""
+    shared, place = broadcast(rows.sparkSession, characters), rows.columns.index("text")
 
     def undo(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
-            yield block.set_column(place, "text", restore(block["text"], CharacterModel(*shared.value)))
+            yield then(block.set_column(place, "text", restore(block["text"], shared.value)))
 
-    return rows.mapInArrow(undo, rows.schema)
+    return rows.mapInArrow(undo, schema)
 
 
 def deobfuscate(docs: DataFrame, characters: CharacterModel) -> DataFrame:
     """`doc_id` and the restored `text` of every document, in lower case; a null text comes back empty."""
-    return _restored(texts_of(docs), characters)
-
-
-def _spaced_words(rows: DataFrame, characters: CharacterModel) -> DataFrame:
-    """The rows with `text` restored and reduced to its words, each of which stands between spaces."""
-    padded = F.concat(F.lit(" "), F.regexp_replace("text", r"[^a-z \p{L}\p{M}]++", " "), F.lit(" "))
-    return _restored(rows, characters).withColumn("text", padded)
-
-
-def _with_cues(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """The rows with the numbers of the cues `found` in `text` in its place, by one pass over each text."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for number, cue in enumerate(cues):
-            automaton.add_word(cue, number)
-        automaton.make_automaton()
-        for batch in batches:
-            matches = (automaton.iter(text.as_py()) if cues else () for text in batch["text"])
-            found = [sorted({number for _, number in each}) for each in matches]
-            yield batch.drop_columns("text").append_column("found", pa.array(found, pa.list_(pa.int32())))
-
-    return rows.mapInArrow(find, f"{rows.drop('text').schema.toDDL()}, found array<int>")
+    return _on_restored(texts_of(docs), characters, "doc_id long, text string")
+
+
+def _cues_in(restored: pa.Array, only_stems: pa.ChunkedArray | None = None) -> pa.Table:
+    """All cues of some texts: the text in `row` has `stem` at least so many `times`."""
+    tokens, codes, offsets = indexed_words(pc.split_pattern(restored, " "))
+    words = pc.split_pattern_regex(tokens, r"[^\pL\pM]+")
+    ended = pc.binary_join_element_wise(words.flatten(), "", " ")
+    sizes, token_of_word = pc.utf8_length(ended).to_numpy(), words.value_parent_indices().to_numpy()
+    stems, owners = [], []
+    for shorter, length in zip((1, *STEM_LENGTHS), STEM_LENGTHS):
+        cut, wanted = pc.utf8_slice_codeunits(ended, 0, length), sizes > shorter
+        if only_stems is not None:
+            wanted &= pc.is_in(cut, only_stems).to_numpy(zero_copy_only=False)
+        stems.append(cut.filter(wanted))
+        owners.append(token_of_word[wanted])
+    stems, owners = pa.concat_arrays(stems).dictionary_encode(), np.concatenate(owners)
+    per_token = offsets_of(np.bincount(owners, minlength=len(tokens)))
+    found = lists_of(stems.indices.take(np.argsort(owners, kind="stable")), per_token).take(codes)
+    row = owners_of(np.diff(found.offsets.to_numpy()[offsets]))
+    pairs, counts = np.unique(row << 32 | found.flatten().to_numpy(), return_counts=True)
+    counts = counts * WORDS_PER_COUNT // np.maximum(np.diff(offsets), WORDS_PER_COUNT)[pairs >> 32]
+    counts = np.clip(counts, 1, MOST_TIMES)
+    row, stem = np.divmod(np.repeat(pairs, counts), 1 << 32)
+    return pa.table({"row": row, "stem": stems.dictionary.take(stem), "times": ranges(1, counts)})
+
+
+def _found(restored: pa.Array, cues: pa.Table) -> pa.ListArray:
+    """For each text, the ascending numbers of those `cues` that it has."""
+    numbered = cues.select(["stem", "times"]).append_column("cue", pa.array(np.arange(cues.num_rows)))
+    hits = _cues_in(restored, cues["stem"]).join(
+        numbered, ["stem", "times"], join_type="inner", use_threads=False
+    )
+    row, cue = hits["row"].to_numpy(), hits["cue"].to_numpy()
+    return lists_of(cue[np.lexsort((cue, row))], offsets_of(np.bincount(row, minlength=len(restored))))
 
 
-def _candidate_cues(sample: DataFrame, toxic_share: float) -> list[str]:
-    """The words and stems that most surprisingly keep to toxic texts. A space marks a word's start or end."""
-    words = sample.select("label", "weight", F.array_distinct(F.split("text", " ")).alias("words"))
+def _candidate_cues(sample: DataFrame, toxic_share: float) -> pa.Table:
+    """The cues that most surprisingly keep to toxic texts."""
 
-    def cues_of(word: Column) -> Column:
-        padded = F.concat(F.lit(" "), word, F.lit(" "))
-        return F.array(*(F.substring(padded, 1, length + 1) for length in (*STEM_LENGTHS, LONGEST_CUE)))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, _TRAINING_BLOCK_BYTES):
+            cues = _cues_in(block["text"])
+            for name in ("label", "weight"):
+                cues = cues.append_column(name, block[name].take(cues["row"]))
+            by_class = cues.group_by(["stem", "times", "label", "weight"], use_threads=False)
+            yield from by_class.aggregate([("row", "count")]).to_batches()
 
-    cues = F.array_distinct(F.flatten(F.transform(F.array_remove("words", ""), cues_of)))
-    tallies = (
-        words.select("label", "weight", F.explode(cues).alias("cue"))
-        .groupBy("cue")
-        .agg(F.sum("label").alias("toxic"), (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("share"))
+    partial = sample.mapInArrow(tally, "stem string, times long, label int, weight double, row_count long")
+    tallies = partial.groupBy("stem", "times").agg(
+        F.expr("sum(label * row_count) as toxic"),
+        F.expr("sum(label * weight * row_count) / sum(weight * row_count) as share"),
     )
-    share = F.col("share")
+    share = F.round("share", 9)
     surprise = F.col("toxic") * share * F.log(share / toxic_share)
     telling = tallies.where((F.col("toxic") >= 2) & (share >= toxic_share + (1 - toxic_share) / 3))
-    return [row.cue for row in telling.orderBy(surprise.desc(), "cue").limit(CANDIDATE_CUES).collect()]
+    best = telling.orderBy(surprise.desc(), "stem", "times").limit(CANDIDATE_CUES)
+    return best.select("stem", "times").toArrow()
 
 
-def _noisy_or(found: pa.ListArray, labels: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+def _noisy_or(
+    found: pa.ListArray, labels: np.ndarray, weights: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
     """The chance of each of `size` cues and the base rate, by expectation-maximisation."""
     text, cue = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     exposure = np.bincount(cue, weights[text], size) + SCEPTICISM * weights.max()
@@ -112,36 +139,58 @@ def _noisy_or(found: pa.ListArray, labels: np.ndarray, weights: np.ndarray, size
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, bytes_per_class: int = BYTES_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = ROWS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
 ) -> ToxicityModel:
     """Learn the language model from all texts, and the cues from `labels` (`doc_id`, `label` 1 for toxic).
 
-    The cues are fitted on at most so many rows and bytes of each class. Without a toxic label, all scores are 0.
+    The cues are fitted on at most so many rows and bytes of each class. Without a toxic label, all scores are
+    0.
     """
     spark, characters = docs.sparkSession, fit_character_model(docs)
     sample = labelled_sample(docs, labels, rows_per_class, bytes_per_class)
     with Scratch(spark) as scratch:
-        sample = stored(_spaced_words(sample.repartition(task_count(spark), "draw"), characters), scratch)
+        dealt = sample.repartition(task_count(spark), "draw")
+        sample = stored(_on_restored(dealt, characters, sample.schema), scratch)
         toxic, everything = sample.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first()
-        if not toxic:
-            return ToxicityModel(characters, {}, 0.0)
-        cues = _candidate_cues(sample, toxic / everything)
-        table = _with_cues(sample, cues).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    found, classes, weights = (table[name].combine_chunks() for name in ("found", "label", "weight"))
-    chances, base_rate = _noisy_or(found, classes.to_numpy(), weights.to_numpy(), len(cues))
-    needed = {cue: chance for cue, chance in zip(cues, chances.tolist()) if chance > 1e-3}
+        cues = _candidate_cues(sample, toxic / everything if toxic else 1.0)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, _BLOCK_BYTES):
+                yield block.drop_columns("text").append_column("found", _found(block["text"], cues))
+
+        table = sample.mapInArrow(
+            describe, "draw long, label int, weight double, found array<long>"
+        ).toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    chances, base_rate = np.zeros(0), 0.0
+    if toxic:
+        classes, weights = table["label"].to_numpy(), table["weight"].to_numpy()
+        chances, base_rate = _noisy_or(table["found"].combine_chunks(), classes, weights, cues.num_rows)
+    needed = cues.append_column("chance", pa.array(chances)).filter(chances > 1e-3)
     return ToxicityModel(characters, needed, float(base_rate))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id`, `score` (the probability of being toxic) and the `cues` found, for every document.
+    """`doc_id`, `score` (the probability of being toxic) and the stems of its `cues`, for every document.
 
     Only the text counts, and all of it. Null and empty texts get the base rate, and equal texts score alike.
     Each input row gives one row, whether or not its id is null or repeats; other columns are ignored.
     """
-    rows = _with_cues(_spaced_words(texts_of(docs), model.characters), list(model.cues))
-    names = F.from_json(F.lit(json.dumps([cue.strip() for cue in model.cues])), "array<string>")
-    chances = F.from_json(F.lit(json.dumps(list(model.cues.values()))), "array<double>")
-    harmless = F.aggregate("found", F.lit(1 - model.base_rate), lambda rest, cue: rest * (1 - chances[cue]))
-    cues = F.sort_array(F.array_distinct(F.transform("found", lambda cue: names[cue])))
-    return rows.select("doc_id", (1 - harmless).alias("score"), cues.alias("cues"))
+    cues, base_rate = model.cues, model.base_rate
+
+    def score(block: pa.RecordBatch) -> pa.RecordBatch:
+        found = _found(block["text"], cues)
+        own = cues.take(found.flatten())
+        harmless = np.bincount(found.value_parent_indices(), np.log1p(-own["chance"].to_numpy()), len(found))
+        stems = lists_of(pc.utf8_rtrim(own["stem"].combine_chunks(), " "), found.offsets).to_pylist()
+        listed = pa.array([sorted(set(each)) for each in stems], pa.list_(pa.string()))
+        return pa.record_batch(
+            {"doc_id": block["doc_id"], "score": 1 - (1 - base_rate) * np.exp(harmless), "cues": listed}
+        )
+
+    return _on_restored(
+        texts_of(docs), model.characters, "doc_id long, score double, cues array<string>", score
+    )
