@@ -39,8 +39,12 @@ def row_key() -> Column:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document as its `key` and one struct `row`, which carries columns of any name through a join."""
-    return docs.select(row_key(), F.struct("*").alias("row"))
+    """Each document as its `key` and one struct `row`, which carries columns of any name through a join.
+
+    The key has the type that it has when stored. A cast in the join would hide the partitioning from later
+    steps.
+    """
+    return docs.select(row_key().cast(ROW_KEY).alias("key"), F.struct("*").alias("row"))
 
 
 def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

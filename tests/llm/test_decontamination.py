@@ -49,7 +49,7 @@ def found(spark_at_scale):
     ).collect()
 
 
-@pytest.mark.parametrize(("key", "name"), enumerate(CASES))
+@pytest.mark.parametrize(("key", "name"), list(enumerate(CASES)))
 def test_a_passage_is_judged_by_its_template_and_its_slots(found, key, name):
     _, items, changed = CASES[name]
     (row,) = (row for row in found if row.doc_id == key)
