@@ -39,16 +39,29 @@ class SuffixSorter:
     def _strings(self, starts: np.ndarray, width: int) -> np.ndarray:
         return np.ndarray(len(self._text) - width + 1, f"S{width}", self._text, strides=1)[starts]
 
+    def _by_head(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sort suffixes by one period of text; also tells whether each differs from the one before.
+
+        A fast sort of their first eight bytes as numbers leaves little for the sort of strings to do.
+        """
+        starts = starts[np.argsort(self._strings(starts, 8).view(">u8").astype(np.uint64))]
+        heads = self._strings(starts, PERIOD)
+        order = np.argsort(heads, kind="stable")
+        return starts[order], run_starts(heads[order])
+
     def _rank_sample(self, size: int) -> np.ndarray:
         """Rank the sampled suffixes by prefix doubling, which stays in the sample as it moves by periods."""
-        sample = np.flatnonzero(np.resize(_SAMPLED, size))
+        sample = np.add.outer(np.arange(0, size, PERIOD), COVER).ravel()
+        sample, first = self._by_head(sample[sample < size])
         ranks = np.zeros(len(self._text), np.int32)
-        ranks[sample] = np.unique(self._strings(sample, PERIOD), return_inverse=True)[1]
+        ranks[sample] = np.cumsum(first)
         known = PERIOD
         while known < self._ranked:
             step = min(known, self._ranked - known)
             pairs = ranks[sample].astype(np.int64) << 32 | ranks[sample + step]
-            ranks[sample] = np.unique(pairs, return_inverse=True)[1]
+            order = np.argsort(pairs, kind="stable")
+            sample = sample[order]
+            ranks[sample] = np.cumsum(run_starts(pairs[order]))
             known += step
         return ranks
 
@@ -64,10 +77,8 @@ class SuffixSorter:
         return order
 
     def _sort_bucket(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort by one period of text, then resolve all ties at once by three-way quicksort on sample ranks."""
-        heads = self._strings(starts, PERIOD)
-        order = np.argsort(heads, kind="stable")
-        starts, first = starts[order], run_starts(heads[order])
+        """Sort by one period of text, then resolve all ties by three-way quicksort on sample ranks."""
+        starts, first = self._by_head(starts)
         unsettled = np.flatnonzero(in_ties(first))
         while unsettled.size:
             members, leads = starts[unsettled], np.flatnonzero(first[unsettled])
@@ -80,12 +91,14 @@ class SuffixSorter:
             unsettled = unsettled[(side != 0) & in_ties(first[unsettled])]
         return starts, first
 
-    def buckets(self, starts: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def buckets(
+        self, starts: np.ndarray, size: int = BUCKET_SUFFIXES
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The suffix array of `starts` in consecutive buckets of about `size`, split by the first two bytes.
 
         With each bucket comes whether an entry differs, within the depth, from the one before it.
         """
-        leading = np.ndarray(len(self._text) - 1, ">u2", self._text, strides=1)[starts].astype(np.uint16)
+        leading = self._strings(starts, 2).view(">u2").astype(np.uint16)
         order = np.argsort(leading, kind="stable")
         leading = leading[order]
         splitters = np.unique(np.searchsorted(leading, leading[::size]))

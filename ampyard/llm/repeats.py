@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.arrays import GOLDEN, offsets_of, ranges, run_starts
-from ampyard.llm.corpus import keyed_rows, row_key, share_of, stored, whole_text
+from ampyard.llm.corpus import keyed_rows, per_key, row_key, share_of, stored, whole_text
 from ampyard.llm.difference_cover import MIN_DEPTH, SuffixSorter, in_ties
 from ampyard.session import Scratch
 
 MIN_BYTES = 400
 PIECES_PER_ANCHOR = 2048
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 256 << 10
 _WINDOWS_AT_ONCE = 1 << 16
 
 
@@ -74,7 +74,9 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pa.array((list(_cut(data.as_py(), length, reach)) for data in batch["data"]), pa.list_(layout))
+            pieces = pa.array(
+                (list(_cut(data.as_py(), length, reach)) for data in batch["data"]), pa.list_(layout)
+            )
             rows = pa.RecordBatch.from_struct_array(pieces.flatten())
             yield rows.append_column("key", batch["key"].take(pieces.value_parent_indices()))
 
@@ -83,7 +85,7 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
 
 
 def _repeats_in_block(pieces: pa.Table, length: int) -> pa.Table:
-    """Sort the suffixes of some distinct pieces, and give the bytes that each run of repeated windows covers."""
+    """Sort the suffixes of some distinct pieces; gives the bytes that runs of repeated windows cover."""
     sizes = pc.binary_length(pieces["data"]).to_numpy()
     offsets = offsets_of(sizes)
     sorter = SuffixSorter(b"".join(pieces["data"].to_pylist()), length)
@@ -106,15 +108,14 @@ def _covered(texts: DataFrame, length: int, reach: int, crowd: int, scratch: Scr
     """`key`, `begin` and `end` of the byte ranges that repeated windows cover in `texts` (`key`, `data`)."""
     with Scratch(texts.sparkSession) as brief:
         pieces = stored(_pieces(texts, length, reach), brief)
-        recurring = pieces.groupBy("anchor").agg(F.sum("hits").alias("total")).where("total > 1")
+        recurring = per_key(pieces, "anchor", F.sum("hits").alias("total")).where("total > 1")
         pieces = stored(pieces.join(recurring, "anchor", "left_semi"), scratch)
     distinct = pieces.groupBy("anchor", "digest", "size").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
     )
     distinct = stored(distinct.select("anchor", "digest", "size", "copies", "origin.*"), scratch)
-    anchors = distinct.groupBy("anchor").agg(
-        ((F.count("*") > crowd) & F.lit(reach > 1)).alias("crowded"), F.sum("size").alias("bytes")
-    )
+    is_crowded = (F.count("*") > crowd) & F.lit(reach > 1)
+    anchors = per_key(distinct, "anchor", is_crowded.alias("crowded"), F.sum("size").alias("bytes"))
     any_crowded, total_bytes = anchors.agg(F.max("crowded"), F.sum("bytes")).first()
 
     filled = distinct.join(texts, "key").select(
@@ -141,8 +142,13 @@ def _covered(texts: DataFrame, length: int, reach: int, crowd: int, scratch: Scr
 
 def _merged(covered: Column) -> Column:
     """Maximal runs from sorted byte ranges, none of which lies inside another."""
-    gap_before = lambda span, index: (index == 0) | (span["begin"] > F.get(covered, index - 1)["end"])
-    gap_after = lambda span, index: F.coalesce(span["end"] < F.get(covered, index + 1)["begin"], F.lit(True))
+
+    def gap_before(span: Column, index: Column) -> Column:
+        return (index == 0) | (span["begin"] > F.get(covered, index - 1)["end"])
+
+    def gap_after(span: Column, index: Column) -> Column:
+        return F.coalesce(span["end"] < F.get(covered, index + 1)["begin"], F.lit(True))
+
     return F.zip_with(
         F.filter(covered, gap_before),
         F.filter(covered, gap_after),
@@ -151,13 +157,15 @@ def _merged(covered: Column) -> Column:
 
 
 def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) -> DataFrame:
-    """Each document as `row`, with its repeated `spans` and the `parts` between them, which may split characters."""
+    """Each document as `row`, its repeated `spans`, and the `parts` between them, cut at any byte."""
     if min_bytes < MIN_DEPTH:
         raise ValueError(f"min_bytes must be at least {MIN_DEPTH}.")
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
         covered = _covered(texts, min_bytes, min_bytes * 4 // 5, pieces_per_anchor, scratch)
-        ordered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("all"))
+        ordered = covered.groupBy("key").agg(
+            F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("all")
+        )
         spans = stored(ordered.select("key", _merged(F.col("all")).alias("spans")))
     rows = keyed_rows(docs).join(spans, "key", "left")
     rows = rows.select(
@@ -166,9 +174,9 @@ def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) ->
         F.coalesce("row.text", F.lit("")).cast("binary").alias("data"),
     )
     parts = F.zip_with(
-        F.array_prepend("spans.end", F.lit(0).cast("long")),
-        F.array_append("spans.begin", F.length("data").cast("long")),
-        lambda begin, end: F.substring("data", (begin + 1).cast("int"), (end - begin).cast("int")).cast("string"),
+        F.array_prepend(F.col("spans.end").cast("array<int>"), 0),
+        F.array_append(F.col("spans.begin").cast("array<int>"), F.length("data")),
+        lambda begin, end: F.substring("data", begin + 1, end - begin).cast("string"),
     )
     return rows.select("row", "spans", F.length("data").cast("long").alias("n_bytes"), parts.alias("parts"))
 
@@ -176,12 +184,13 @@ def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) ->
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_anchor: int = PIECES_PER_ANCHOR
 ) -> DataFrame:
-    """`doc_id`, `n_bytes`, the removed `spans` (`begin`, exclusive `end`) and the `kept` bytes of every document.
+    """`doc_id`, `n_bytes`, the removed `spans` (`begin`, exclusive `end`) and `kept` bytes per document.
 
-    A byte of the UTF-8 text is removed if it lies in a string of `min_bytes` that also starts anywhere else, in
-    the same document or another. No occurrence is spared, so ties can't arise, and repeated rows repeat each
-    other. Null texts are empty, and long ones are read in full. Each input row gives one row, whether or not
-    its id is null or repeats; other columns are ignored. `pieces_per_anchor` only decides how work is split.
+    A byte of the UTF-8 text is removed if it lies in a string of `min_bytes` that also starts anywhere else,
+    in the same document or another. No occurrence is spared, so ties can't arise, and repeated rows repeat
+    each other. Null texts are empty, and long ones are read in full. Each input row gives one row, whether or
+    not its id is null or repeats; other columns are ignored. `pieces_per_anchor` only decides how work is
+    split.
     """
     return _with_kept_parts(docs.select("doc_id", "text"), min_bytes, pieces_per_anchor).select(
         "row.doc_id", "n_bytes", "spans", F.array_join("parts", "").cast("binary").alias("kept")
@@ -195,7 +204,8 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Documents without a repeat, null and empty ones among them, pass unchanged.
     """
     rows = _with_kept_parts(docs, min_bytes, PIECES_PER_ANCHOR)
-    whole_characters = F.transform("parts", lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    whole_characters = F.transform("parts", lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     rows = rows.select("row", F.when(F.size("spans") > 0, F.array_join(whole_characters, "")).alias("rest"))
     rows = rows.where(F.coalesce(F.col("rest").rlike(r"\S"), F.lit(True)))
-    return rows.select(F.col("row").withField("text", F.coalesce("rest", "row.text")).alias("row")).select("row.*")
+    stripped = F.col("row").withField("text", F.coalesce("rest", "row.text"))
+    return rows.select(stripped.alias("row")).select("row.*")
