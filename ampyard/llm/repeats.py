@@ -127,7 +127,8 @@ def _covered(texts: DataFrame, length: int, reach: int, crowd: int, scratch: Scr
         crowded, filled = filled.where("crowded"), filled.where("not crowded")
         up_to_twice = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
         apart = crowded.select(F.col("digest").alias("key"), up_to_twice.alias("data"))
-        found_apart = _covered(apart, length, max(reach // 16, 1), crowd, scratch).distinct()
+        # Merged first, or every copy of a piece would be joined to each of its many small ranges.
+        found_apart = _spans(_covered(apart, length, max(reach // 16, 1), crowd, scratch))
 
     block_count = F.lit((total_bytes or 0) // BLOCK_BYTES + 1)
     by_block = filled.select(share_of("anchor", block_count).alias("block"), "digest", "copies", "data")
@@ -135,7 +136,7 @@ def _covered(texts: DataFrame, length: int, reach: int, crowd: int, scratch: Scr
         lambda block: _repeats_in_block(block, length), "digest binary, begin long, end long"
     )
     if found_apart is not None:
-        found = found.unionByName(found_apart.withColumnRenamed("key", "digest"))
+        found = found.unionByName(found_apart.select(F.col("key").alias("digest"), F.inline("spans")))
     begin, end = ((F.col("start") + F.col(edge)).alias(edge) for edge in ("begin", "end"))
     return pieces.join(found, "digest").select("key", begin, end)
 
@@ -156,6 +157,12 @@ def _merged(covered: Column) -> Column:
     )
 
 
+def _spans(covered: DataFrame) -> DataFrame:
+    """For each `key`, its byte ranges merged into maximal `spans`."""
+    ordered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("all"))
+    return ordered.select("key", _merged(F.col("all")).alias("spans"))
+
+
 def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) -> DataFrame:
     """Each document as `row`, its repeated `spans`, and the `parts` between them, cut at any byte."""
     if min_bytes < MIN_DEPTH:
@@ -163,10 +170,7 @@ def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) ->
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
         covered = _covered(texts, min_bytes, min_bytes * 4 // 5, pieces_per_anchor, scratch)
-        ordered = covered.groupBy("key").agg(
-            F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("all")
-        )
-        spans = stored(ordered.select("key", _merged(F.col("all")).alias("spans")))
+        spans = stored(_spans(covered))
     rows = keyed_rows(docs).join(spans, "key", "left")
     rows = rows.select(
         "row",
