@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, even where their numbers, names or units have been changed.
 
 Both sides become templates, in which such words are typed placeholders, and windows of the templates are
-joined by hash. An alignment of an item with a document counts only if its slots are filled consistently: what
-was one value in the item is one value in the document, and different names stay different. Everything runs
-as Spark SQL functions, and only the windows that pass a Bloom filter of the benchmark are ever shuffled.
+joined by hash. An alignment of an item with a document counts in full if its slots are filled consistently:
+what was one value in the item is one value in the document, and different names stay different. Otherwise
+only its windows that agree word for word count. Everything runs as Spark SQL functions, and only the windows
+that pass a Bloom filter of the benchmark are ever shuffled.
 """
 
 from functools import reduce
@@ -97,9 +98,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of all items, each under three hashes, as copies with changed case show no names."""
     key = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")).alias("key")
     items = _templates(benchmark.select("item_id", "text").distinct(), key)
-    items = items.where(F.size("words") >= MIN_PLAIN_WORDS).withColumn(
-        "nameless", F.transform("words", _plain)
-    )
+    items = items.where(F.size("words") >= MIN_PLAIN_WORDS)
+    items = items.withColumn("nameless", F.transform("words", _plain))
     hashes = F.array(
         *(_template_hash(_slice(each), window) for each in ("template", "nameless")), _verbatim_hash()
     )
@@ -114,14 +114,17 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _matched_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each alignment (`key`, `item`, `shift`), the item's matched words and what stands there."""
+    """For each alignment (`key`, `item`, `shift`), the item's matched words and what stands there.
+
+    A window with a name is also looked up word for word, since the item may have its capitals elsewhere.
+    """
     widths = sorted(width for (width,) in items.select(F.size("asked")).distinct().collect()) or [window]
     bloom = items.withColumns(_filter_entry()).groupBy("block").agg(F.bit_or("bits").alias("set_bits"))
     windows = _windows(_templates(docs, row_key()), F.lit(widths)).withColumn("symbols", _slice("template"))
-    windows = windows.withColumn("hash", _template_hash(F.col("symbols"), window))
-    likely = windows.withColumns(_filter_entry()).join(
-        F.broadcast(bloom), "block"
-    ).where("bits & set_bits = bits")
+    has_name = F.array_contains("symbols", NAME)
+    hashes = F.array(_template_hash(F.col("symbols"), window), F.when(has_name, _verbatim_hash()))
+    probes = windows.withColumn("hash", F.explode(hashes)).withColumns(_filter_entry())
+    likely = probes.join(F.broadcast(bloom), "block").where("bits & set_bits = bits")
     hits = likely.select("key", "start", "hash", _slice("words").alias("found")).join(items, "hash")
     words = hits.select("*", F.posexplode(F.arrays_zip("asked", "found", "kinds")).alias("step", "word"))
     return words.select(
@@ -130,6 +133,7 @@ def _matched_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         "item_words",
         (F.col("start") - F.col("offset")).alias("shift"),
         (F.col("offset") + F.col("step")).alias("position"),
+        (F.col("asked") == F.col("found")).alias("is_verbatim"),
         F.struct("word.asked", "word.found", F.col("word.kinds").alias("kind")).alias("slot"),
     )
 
@@ -150,13 +154,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -
         words = _matched_words(docs, stored(_item_windows(benchmark, window), scratch), window)
         alignments = words.groupBy("key", "item", "item_words", "shift").agg(
             F.collect_set("position").alias("positions"),
+            F.collect_set(F.when(F.col("is_verbatim"), F.col("position"))).alias("verbatim"),
             F.collect_set(F.when(F.col("slot.kind").isin(NUMBER, NAME, UNIT), F.col("slot"))).alias("slots"),
         )
-        changed = F.exists("slots", lambda slot: slot["asked"] != slot["found"]).alias("changed")
-        consistent = alignments.where(_is_consistent(F.col("slots")))
-        accepted = consistent.select("key", "item", "item_words", "positions", changed)
+        consistent = _is_consistent(F.col("slots"))
+        changed = consistent & F.exists("slots", lambda slot: slot["asked"] != slot["found"])
+        accepted = F.when(consistent, F.col("positions")).otherwise(F.col("verbatim"))
         matches = (
-            accepted.withColumn("position", F.explode("positions"))
+            alignments.withColumn("changed", changed)
+            .withColumn("position", F.explode(accepted))
             .groupBy("key", "item", "item_words")
             .agg(F.size(F.collect_set("position")).alias("matched"), F.max("changed").alias("changed"))
             .where(F.col("matched") >= F.least("item_words", F.lit(min_words)))
@@ -175,9 +181,10 @@ def find_contamination(
 ) -> DataFrame:
     """For every document `doc_id`, `contaminated`, `item_ids`, `coverage` and `reparameterised`.
 
-    A document holds an item of `benchmark` (`item_id`, `text`) if consistent alignments match at least
-    `min_words` of its words, or all of a shorter one. Case, spacing and punctuation don't matter. `coverage`
-    is the largest matched share of an item, and `reparameterised` says that a slot had another value.
+    A document holds an item of `benchmark` (`item_id`, `text`) if verbatim windows and consistent alignments
+    match at least `min_words` of its words, or all of a shorter one. Case, spacing and punctuation don't
+    matter. `coverage` is the largest matched share of an item, and `reparameterised` says that a slot had
+    another value.
 
     Null and empty texts match nothing, nor does an empty benchmark; repeated items count once, and long texts
     are read in full. Each input row gives one row, whether or not its id is null or repeats; other columns

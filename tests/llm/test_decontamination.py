@@ -11,15 +11,16 @@ QUESTION = "{} walks {} {} to meet {} and then {} walks {} more before lunch. Ho
 ASKED = QUESTION.format("Alice", 12, "miles", "Bob", "Alice", 12)
 SHORT = "Which river flows through Paris?"
 SUMS = "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11 + 12 + 13 = 91"
-ITEMS = [
-    (1, ASKED), (1, ASKED), (2, SHORT), (3, SUMS), (4, prose(4, 60)), (5, None), (6, ""), (7, "Yes or no")
-]
+STORY = f"The {prose(8, 19)}. The {prose(9, 19)}."
+TEXTS = [ASKED, SHORT, SUMS, prose(4, 60), None, "", "Yes or no", STORY]
+ITEMS = [(1, ASKED), *enumerate(TEXTS, 1)]
 # A passage, the items that it holds, and whether with other parameters.
 CASES = {
     "verbatim": (ASKED, [1], False),
     "upper case": (ASKED.upper(), [1], False),
     "lower case and wrapped": (ASKED.lower().replace(" ", "\n"), [1], False),
     "title case": (ASKED.title(), [1], False),
+    "only some capitals kept": ("which river flows through Paris?", [2], False),
     "other parameters": (QUESTION.format("Zoë", "1,500.5", "km", "Omar", "Zoë", "1,500.5"), [1], True),
     "numbers in words": (QUESTION.format("Ann", "seven", "yards", "Bob", "Ann", "seven"), [1], True),
     "one name for two": (QUESTION.format("Ann", 3, "km", "Ann", "Ann", 3), [], False),
@@ -36,6 +37,7 @@ CASES = {
 ROWS = [
     (key, f"{prose(key + 10, 20)} {case[0]} {prose(key + 50, 20)}") for key, case in enumerate(CASES.values())
 ]
+BROKEN_OFF = (100, f"The {prose(8, 19)}. Another {prose(10, 19)}.")
 
 
 def benchmark(spark, items=ITEMS):
@@ -44,9 +46,8 @@ def benchmark(spark, items=ITEMS):
 
 @pytest.fixture(scope="module")
 def found(spark_at_scale):
-    return find_contamination(
-        documents(spark_at_scale, ROWS + odd_rows()), benchmark(spark_at_scale)
-    ).collect()
+    rows = documents(spark_at_scale, [*ROWS, BROKEN_OFF, *odd_rows()])
+    return find_contamination(rows, benchmark(spark_at_scale)).collect()
 
 
 @pytest.mark.parametrize(("key", "name"), list(enumerate(CASES)))
@@ -57,6 +58,10 @@ def test_a_passage_is_judged_by_its_template_and_its_slots(found, key, name):
     assert row.coverage == (13 / 60 if items == [4] else float(bool(items)))
 
 
+def test_a_verbatim_passage_counts_though_the_next_word_contradicts_a_slot(found):
+    assert [tuple(row) for row in found if row.doc_id == 100] == [(100, True, [8], 0.5, False)]
+
+
 def test_odd_rows_are_clean_and_keep_their_number(found):
     odd = [row for row in found if row.doc_id is None or row.doc_id >= 900]
     assert len(odd) == len(odd_rows()) and not any(row.contaminated for row in odd)
