@@ -4,18 +4,19 @@ The DOM trees of a host are merged by aggregating their nodes, so a host of any
 Each merged node gets two entropy-based importances from 0 to 1:
 
 - presentation: how much the layout of its children varies from page to page;
-- content: how little its blocks of text are spread over pages.
+- content: how little its blocks of text are spread over pages with different articles.
 
 A template shows the same things in the same way on every page and is low in both. Each page is then pruned of
 the branches whose importance is low beside that of its main text. Entropy can't tell comments or changing
 adverts from the article, and says nothing about a host with one page, so text counts for nothing where the
-markup itself calls it furniture, and for less where it is links.
+markup calls it furniture, under the site's caption for comments, and after the page's one article element.
+Links count for less.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import repeat
+from collections.abc import Container, Iterable, Iterator, Mapping
+from itertools import pairwise, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,13 +31,19 @@ from ampyard.llm.page_tree import ARTICLE_TAGS, HEADINGS, Page, signed_hash
 NOISE_THRESHOLD = 0.5
 # The weight of a node's own presentation in the importance of its branch.
 PRESENTATION_WEIGHT = 0.1
-# A text on this many pages has all the entropy that counts, so a rotating advert is as low as a fixed menu.
-TEMPLATE_PAGES = 5
+# A text beside this many articles has all the entropy that counts, so a rotating advert is as low as a menu.
+TEMPLATE_ARTICLES = 5
 MAX_BROADCAST_NODES = 250_000
 
 _BLOCK_BYTES = 4 << 20
 _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _DIGITS = re.compile(r"[0-9]+")
+# How a thread of reader comments is headed, in English, German, French and Spanish.
+_THREAD_CAPTION = re.compile(
+    r"[\W\d]*+(?:readers?'? )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+_ARTICLE_BITS = 63
 # Presentation and content importance of a node that only one page has.
 _UNIQUE = (1.0, 1.0)
 
@@ -55,33 +62,49 @@ def _parsed(block: pa.RecordBatch) -> Iterator[Page]:
     return (Page(html.as_py(), host.as_py()) for html, host in zip(block["text"], block["host"]))
 
 
+def _article_bit(page: Page) -> int:
+    """One bit, the same for all pages with this article. The union of such bits counts a few articles."""
+    furniture = _furniture(page)
+    own = [block for block in page.blocks if not furniture[block.node]]
+    article = [block for block in own if page.nodes[block.node].in_article] or own
+    return 1 << signed_hash("\n".join(block.text for block in article)) % _ARTICLE_BITS
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each node has each style (`size` 0) and each block of text, whatever its numbers."""
+    """On how many pages each node has each style (`size` 0) and each block of text, whatever its numbers.
+
+    `articles` has the bits of the articles beside which a text stands.
+    """
     for block in blocks(batches, _BLOCK_BYTES):
-        tally = Counter()
+        tally, articles = Counter(), Counter()
         for page in _parsed(block):
             styles = {node.key: node.children for node in page.nodes}
             tally.update((key, signed_hash(str(children)), 0) for key, children in styles.items())
             masked = ((page.nodes[each.node].key, _DIGITS.sub("0", each.text)) for each in page.blocks)
-            tally.update({(key, signed_hash(text), len(text)) for key, text in masked})
-        yield pa.record_batch(
-            [*map(list, zip(*tally)), list(tally.values())], ["node", "feature", "size", "pages"]
-        )
+            bit = _article_bit(page)
+            for feature in {(key, signed_hash(text), len(text)) for key, text in masked}:
+                tally[feature] += 1
+                articles[feature] |= bit
+        columns = [*map(list, zip(*tally)), list(tally.values()), [articles[feature] for feature in tally]]
+        yield pa.record_batch(columns, ["node", "feature", "size", "pages", "articles"])
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """`node`, its `pages`, and its `presentation` and `content` importance, for nodes that pages share."""
     documents = _hosted(pages).select("host", "text")
-    partial = documents.mapInArrow(_features, "node long, feature long, size long, pages long")
-    features = partial.groupBy("node", "feature", "size").agg(F.sum("pages").alias("pages"))
-    pages, size = F.col("pages"), F.col("size")
+    partial = documents.mapInArrow(_features, "node long, feature long, size long, pages long, articles long")
+    features = partial.groupBy("node", "feature", "size").agg(
+        F.sum("pages").alias("pages"), F.bit_count(F.bit_or("articles")).alias("articles")
+    )
+    pages, size, articles = F.col("pages"), F.col("size"), F.col("articles")
     styled = F.when(size == 0, pages)
-    # A feature that is spread over n pages has the entropy log(n).
-    text_entropy = F.log(float(TEMPLATE_PAGES), F.least(pages, F.lit(TEMPLATE_PAGES)))
+    # A feature that is spread over n pages or articles has the entropy log(n).
+    text_entropy = F.log(float(TEMPLATE_ARTICLES), F.least(articles, F.lit(TEMPLATE_ARTICLES)))
+    weight = size * F.when(articles < TEMPLATE_ARTICLES, articles).otherwise(pages)
     nodes = features.groupBy("node").agg(
         F.sum(styled).alias("pages"),
         (F.sum(styled * F.log(pages)) / F.sum(styled)).alias("style_spread"),
-        F.try_divide(F.sum(size * pages * text_entropy), F.sum(size * pages)).alias("text_spread"),
+        F.try_divide(F.sum(weight * text_entropy), F.sum(weight)).alias("text_spread"),
     )
     return nodes.where(pages > 1).select(
         "node",
@@ -91,8 +114,19 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Whether each node lies in furniture. What wraps the article is none, whatever it is called."""
+def _threads(page: Page, tree: Importances) -> set[int]:
+    """The nodes that follow other text and open with the site's standing caption for reader comments."""
+    threads = set()
+    for before, block in pairwise(page.blocks):
+        node = page.nodes[block.node]
+        is_caption = node.tag in HEADINGS and before.node < node.parent
+        if is_caption and _THREAD_CAPTION.fullmatch(block.text) and tree.get(node.key, _UNIQUE)[1] < 0.5:
+            threads.add(node.parent)
+    return threads
+
+
+def _furniture(page: Page, threads: Container[int] = ()) -> list[bool]:
+    """Whether each node lies in furniture or one of the `threads`. What wraps the article never does."""
     nodes, furniture, sizes = page.nodes, [], [0] * len(page.nodes)
     for block in page.blocks:
         sizes[block.node] += len(block.text)
@@ -104,13 +138,24 @@ def _furniture(page: Page) -> list[bool]:
         while number := nodes[number].parent:
             wrappers.add(number)
     for number, node in enumerate(nodes):
-        furniture.append(number > 0 and (furniture[node.parent] or node.furniture and number not in wrappers))
+        is_marked = (node.furniture or number in threads) and number not in wrappers
+        furniture.append(number > 0 and (furniture[node.parent] or is_marked))
     return furniture
 
 
+def _article_end(page: Page, spine: Container[int], noisy: list[bool]) -> int:
+    """The first node after the article element, if just one is left and it has the weightiest text."""
+    nodes = page.nodes
+    articles = [number for number, node in enumerate(nodes) if node.tag == "article" and not noisy[number]]
+    if len(articles) != 1 or articles[0] not in spine:
+        return len(nodes)
+    later = range(articles[0] + 1, len(nodes))
+    return next((number for number in later if nodes[number].parent < articles[0]), len(nodes))
+
+
 def main_text(page: Page, tree: Importances, threshold: float = NOISE_THRESHOLD) -> str:
     """The blocks of a page that lie on no noisy branch. The way to its weightiest text is never cut."""
-    nodes, furniture = page.nodes, _furniture(page)
+    nodes, furniture = page.nodes, _furniture(page, _threads(page, tree))
     size, worth = [0] * len(nodes), [0.0] * len(nodes)
     for number, text, link_share in page.blocks:
         if not furniture[number]:
@@ -136,7 +181,8 @@ def main_text(page: Page, tree: Importances, threshold: float = NOISE_THRESHOLD)
             noisy[number] |= branch < size[number] * limit / 2
     for number, node in enumerate(nodes[1:], 1):
         noisy[number] |= noisy[node.parent]
-    return "\n".join(block.text for block in page.blocks if not noisy[block.node])
+    end = _article_end(page, spine, noisy)
+    return "\n".join(block.text for block in page.blocks if block.node < end and not noisy[block.node])
 
 
 def _with_own_nodes(hosted: DataFrame, tree: DataFrame) -> DataFrame:

@@ -18,12 +18,14 @@ SEMANTIC = """<!DOCTYPE html><head><title>{title}</title><script>x = "</p>"</scr
 <header>Site {offer}</header><nav><a href=/>Home</a></nav><div class="top-ad">{comment}</div>
 <article><h1>{title}</h1>{paragraphs}<section id=readerComments><p>{comment}</section></article>
 <aside>{comment}</aside><form><label>Mail</label></form><footer>&copy; {number}</footer>"""
+# Reader comments that only their caption, or only their place after the article, gives away.
+CAPTIONED = "<div><h1>{title}</h1>{paragraphs}</div><div><h3>{number} Comments</h3><div>{comment}</div></div>"
+TRAILED = "<main><h1>{title}</h1><article>{paragraphs}</article><div><p>{comment:.150}</div></main>"
 
 
 def pages(spark, rows):
-    return with_clashing_columns(
-        small_table(spark, rows, "page_id long, url string, html string").repartition(2)
-    )
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    return with_clashing_columns(table.repartition(2))
 
 
 def page(template, number, host, seed):
@@ -49,9 +51,26 @@ def test_templates_and_furniture_go_and_articles_stay(spark_at_scale, max_broadc
     for key, url, html, text in [(90, None, None, ""), (None, "junk", "", ""), (90, "", f"<p>{long}", long)]:
         cases.append(((key, url, html), (key, url, text)))
     rows, expected = zip(*cases)
-    assert_rows(
-        extract_main_text(pages(spark_at_scale, rows), max_broadcast_nodes=max_broadcast_nodes), expected
-    )
+    found = extract_main_text(pages(spark_at_scale, rows), max_broadcast_nodes=max_broadcast_nodes)
+    assert_rows(found, expected)
+
+
+def test_copies_of_an_article_do_not_turn_its_parts_into_template(spark):
+    quotation = prose(99, 12)
+    quoting = SEMANTIC.replace("{paragraphs}", f"{{paragraphs}}<blockquote>{quotation}</blockquote>")
+    cases = [page(SEMANTIC, number, "news.example", number) for number in range(1, 21)]
+    for number in range(30, 40):
+        row, (_, url, text) = page(quoting, number, "news.example", 30)
+        cases.append((row, (number, url, f"{text}\n{quotation}")))
+    rows, expected = zip(*cases)
+    assert_rows(extract_main_text(pages(spark, rows)), expected)
+
+
+def test_comments_go_without_telling_names(spark):
+    cases = [page(CAPTIONED, number, "captioned.example", number) for number in range(1, 9)]
+    cases += [page(TRAILED, 10, "trailed.example", 10)]
+    rows, expected = zip(*cases)
+    assert_rows(extract_main_text(pages(spark, rows)), expected)
 
 
 def test_a_template_has_low_importance_and_varied_content_high(spark):
@@ -76,21 +95,21 @@ def test_a_template_has_low_importance_and_varied_content_high(spark):
         ("<div><a>Home</a> <a>About</a></div><p>Read <a>this</a> with care", "Read this with care"),
         ("<p>An icon <svg><text>x</text></svg> in a line", "An icon in a line"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>Syntax</p><div><h2>Comments</h2><p>They start with #", "Syntax\nComments\nThey start with #"),
+        ("<article>The longer post</article><article>Another</article>", "The longer post\nAnother"),
+        ("<article>A teaser</article><div>The text of the page</div>", "A teaser\nThe text of the page"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(Page(html, "host"), {}) == text
 
 
+SCRAPS = [*"<>/&#;\"'= x9\n", "<p>", "</p>", "<a ", "<td>", "<svg>", "</h2>", "<article>", "<!--", "9" * 5000]
+
+
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            [*"<>/&#;\"'= x9\n", "<p>", "</p>", "<a ", "<td>", "<svg>", "</h2>", "<!--", "9" * 5000]
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(Page("&#" + "".join(parts), "host"), {})
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
