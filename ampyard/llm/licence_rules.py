@@ -4,6 +4,7 @@ Patterns are regular expressions for a normalised sentence: lower case, American
 nothing but words, version numbers and single spaces.
 """
 
+import re
 from typing import NamedTuple
 
 # Every known sentence has one of these in its lower-case text; other texts and sentences are passed over.
@@ -38,17 +39,35 @@ _SHARE_ALIKE = r"(?:sa|share ?alike)"
 _NO_DERIVATIVES = r"(?:nd|no ?deriv\w*)"
 _GPL = r"(?:gnu general public|gpl)"
 _LGPL = r"(?:(?:lesser|library) general public|lgpl)"
+_AGPL = r"(?:affero general public|agpl)"
+
+
+def _versioned(name: str, version: str) -> str:
+    """A licence's name with its version, in either order; a final ".0" may be left out."""
+    number = re.escape(version).replace(r"\.0", r"(?:\.0)?")
+    return rf"(?:{name}){_VERSION}{number}|version {number} of the(?: gnu)? (?:{name})"
+
+
+def _unversioned(name: str) -> str:
+    return rf"{_UNDER}(?: gnu)? {name}(?!{_VERSION}\d)"
+
 
 # The wording that identifies each sentence, taken from the licences and their customary notices.
 SENTENCES = {
     "COPYRIGHT": r"copyright(?: c| copyright)? \d{4}",
     "RIGHTS_RESERVED": r"all rights reserved",
-    "MIT_NAME": rf"{_UNDER} mit|mit licensed?",
+    "MIT_NAME": rf"(?:{_UNDER}|(?:\d\.\d|clause) (?:or|and)) mit|mit licensed?",
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"the above copyright notice and this permission notice shall be included",
     "ISC_NAME": rf"{_UNDER} isc|isc licensed?",
     "ISC_GRANT": r"permission to use copy modify and(?: or)? distribute this software "
     r"for any purpose with or without fee",
+    "ISC_NOTICE": r"provided that the above copyright notice and this permission notice appear in all copies",
+    "ZLIB_NAME": rf"{_UNDER} zlib|zlib licensed?",
+    "ZLIB_GRANT": r"permission is granted to anyone to use this software for any purpose",
+    "ZLIB_ORIGIN": r"the origin of this software must not be misrepresented",
+    "BOOST_NAME": _versioned("boost software|bsl", "1.0"),
+    "BSD_0_NAME": r"0bsd|zero clause bsd|bsd zero clause",
     "BSD_3_NAME": r"bsd 3 clause|(?:3 clause|new|revised|modified) bsd",
     "BSD_2_NAME": r"bsd 2 clause|(?:2 clause|simplified) bsd",
     "BSD_GRANT": r"redistribution and use in source and binary forms",
@@ -56,18 +75,28 @@ SENTENCES = {
     "BSD_BINARY": r"redistributions in binary form must reproduce",
     "BSD_ADVERTISING": r"all advertising materials mentioning features",
     "BSD_ENDORSEMENT": r"be used to endorse or promote products derived from this software",
-    "APACHE_2_NAME": rf"apache(?: software)?{_VERSION}2(?:\.0)?",
+    "APACHE_2_NAME": _versioned("apache(?: software)?", "2.0"),
     "APACHE_COMPLIANCE": r"you may not use this file except in compliance with the license",
     "APACHE_COPY": r"you may obtain a copy of the license at",
     "APACHE_SEE": r"see the license for the specific language governing permissions",
-    "MPL_2_NAME": rf"(?:mozilla public|mpl){_VERSION}2(?:\.0)?",
-    "EPL_2_NAME": rf"(?:eclipse public|epl){_VERSION}2(?:\.0)?",
+    "MPL_2_NAME": _versioned("mozilla public|mpl", "2.0"),
+    "MPL_1_NAME": _versioned("mozilla public|mpl", "1.1"),
+    "EPL_2_NAME": _versioned("eclipse public|epl", "2.0"),
+    "EPL_1_NAME": _versioned("eclipse public|epl", "1.0"),
+    "CDDL_NAME": _versioned("common development and distribution|cddl", "1.0"),
+    "EUPL_NAME": _versioned("european union public|eupl", "1.2"),
+    "ODBL_NAME": r"open database license|odbl",
     "GNU_GRANT": r"is free software you can redistribute it and or modify it",
-    "AGPL_3_NAME": rf"(?:affero general public|agpl){_VERSION}3(?:\.0)?",
-    "LGPL_3_NAME": rf"{_LGPL}{_VERSION}3(?:\.0)?",
-    "LGPL_2_NAME": rf"{_LGPL}{_VERSION}2\.1",
-    "GPL_3_NAME": rf"{_GPL}{_VERSION}3(?:\.0)?",
-    "GPL_2_NAME": rf"{_GPL}{_VERSION}2(?:\.0)?",
+    "AGPL_3_NAME": _versioned(_AGPL, "3.0"),
+    "AGPL_NAME": _unversioned(_AGPL),
+    "LGPL_3_NAME": _versioned(_LGPL, "3.0"),
+    "LGPL_2_1_NAME": _versioned(_LGPL, "2.1"),
+    "LGPL_2_NAME": _versioned(_LGPL, "2.0"),
+    "LGPL_NAME": _unversioned(_LGPL),
+    "GPL_3_NAME": _versioned(_GPL, "3.0"),
+    "GPL_2_NAME": _versioned(_GPL, "2.0"),
+    "GPL_NAME": _unversioned(_GPL),
+    "GFDL_NAME": _versioned("free documentation|gfdl", "1.3"),
     "OR_LATER": r"or(?: at your option)? any later version|or later",
     "GNU_NO_WARRANTY": r"is distributed in the hope that it will be useful",
     "GNU_COPY": r"you should have received a copy of the gnu"
@@ -87,6 +116,8 @@ SENTENCES = {
     "AS_IS": r"is provided(?: by [\w ]{1,60})? as is|is distributed on an as is basis",
     "NO_LIABILITY": r"in no event shall [\w ]{1,80} be liable",
 }
+# These only qualify the sentence before them, and say nothing on their own.
+QUALIFIERS = ("OR_LATER", "CC_VERSION_4", "CC_VERSION_3")
 
 # What follows these words up to a "but" is denied, and identifies nothing.
 DENIAL = (
@@ -111,7 +142,9 @@ _GNU = {
     "GPL-3.0": ("copyleft", "GPL_3_NAME"),
     "GPL-2.0": ("copyleft", "GPL_2_NAME"),
     "LGPL-3.0": ("weak_copyleft", "LGPL_3_NAME"),
-    "LGPL-2.1": ("weak_copyleft", "LGPL_2_NAME"),
+    "LGPL-2.1": ("weak_copyleft", "LGPL_2_1_NAME"),
+    "LGPL-2.0": ("weak_copyleft", "LGPL_2_NAME"),
+    "GFDL-1.3": ("copyleft", "GFDL_NAME"),
 }
 _CREATIVE_COMMONS = {
     "CC-BY": "permissive",
@@ -132,11 +165,24 @@ RULES = (
     Rule("MIT", "permissive", "MIT_GRANT MIT_NOTICE"),
     Rule("MIT-0", "permissive", "MIT_GRANT AS_IS"),
     Rule("MIT", "permissive", "MIT_NAME"),
-    Rule("ISC", "permissive", "ISC_GRANT AS_IS"),
+    Rule("ISC", "permissive", "ISC_GRANT ISC_NOTICE"),
     Rule("ISC", "permissive", "ISC_NAME"),
+    Rule("0BSD", "permissive", "ISC_GRANT AS_IS"),
+    Rule("0BSD", "permissive", "BSD_0_NAME"),
+    Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN"),
+    Rule("Zlib", "permissive", "ZLIB_NAME"),
+    Rule("BSL-1.0", "permissive", "BOOST_NAME"),
     Rule("Apache-2.0", "permissive", "APACHE_2_NAME"),
     Rule("MPL-2.0", "weak_copyleft", "MPL_2_NAME"),
+    Rule("MPL-1.1", "weak_copyleft", "MPL_1_NAME"),
     Rule("EPL-2.0", "weak_copyleft", "EPL_2_NAME"),
+    Rule("EPL-1.0", "weak_copyleft", "EPL_1_NAME"),
+    Rule("CDDL-1.0", "weak_copyleft", "CDDL_NAME"),
+    Rule("EUPL-1.2", "copyleft", "EUPL_NAME"),
+    Rule("ODbL-1.0", "copyleft", "ODBL_NAME"),
+    Rule("AGPL", "copyleft", "AGPL_NAME"),
+    Rule("GPL", "copyleft", "GPL_NAME"),
+    Rule("LGPL", "weak_copyleft", "LGPL_NAME"),
     *(
         Rule(name + suffix, category, sentence + sequel)
         for name, (category, sentence) in _GNU.items()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.corpus import doc_id, whole_text
-from ampyard.llm.licence_rules import CATEGORIES, DENIAL, KEYWORDS, RULES, SENTENCES, Rule
+from ampyard.llm.licence_rules import CATEGORIES, DENIAL, KEYWORDS, QUALIFIERS, RULES, SENTENCES, Rule
 
 UNKNOWN = "UNKNOWN"
 RESERVED = "All-Rights-Reserved"
@@ -27,6 +27,7 @@ def _sounds_legal(text: Column) -> Column:
 def _normalised(sentence: Column) -> Column:
     """A lower-case sentence as plain words between single spaces, without what it denies."""
     spelt = F.replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit(" copyright "))
+    spelt = F.regexp_replace(spelt, r"(?<=\d)\+", " or later ")
     without_stops = F.regexp_replace(spelt, r"(?<!\d)\.|\.(?!\d)", " ")
     words = F.regexp_replace(F.concat(F.lit(" "), without_stops, F.lit(" ")), r"[^\p{L}\p{N}.]++", " ")
     return F.regexp_replace(words, DENIAL, " ")
@@ -60,10 +61,11 @@ def _matching_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
 def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For every document `doc_id`, its `licences`, their strictest `category`, and the `sentence_ids` found.
 
-    Licences have their SPDX names and are sorted. "All rights reserved" counts, as category `reserved`, only
-    if no licence grants anything, since it also heads most BSD notices. Known sentences that satisfy no rule
-    give the category `unclear`; without any it is `none`, as for null and empty texts. Long texts are read in
-    full. Each input row gives one row, whether or not its id is null or repeats; other columns are ignored.
+    Licences have their SPDX names, less the version if the text gives none, and are sorted. "All rights
+    reserved" counts, as category `reserved`, only if no licence grants anything, since it also heads most BSD
+    notices. Known sentences that satisfy no rule give the category `unclear`; without any it is `none`, as
+    for null and empty texts. Long texts are read in full. Each input row gives one row, whether or not its id
+    is null or repeats; other columns are ignored.
     """
     lowered = docs.select(doc_id(), F.lower(whole_text()).alias("lower_text"))
     labelled = lowered.select("doc_id", _sentence_ids(F.col("lower_text")).alias("sentence_ids"))
@@ -80,7 +82,7 @@ def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     category = (
         F.when(granted, F.lit(list(CATEGORIES))[strictest])
         .when(reserved, "reserved")
-        .when(F.size(known) > 0, "unclear")
+        .when(F.size(F.array_except(known, F.lit(list(QUALIFIERS)))) > 0, "unclear")
         .otherwise("none")
     )
     return matched.select(

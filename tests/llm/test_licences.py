@@ -24,6 +24,11 @@ MIT = [
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms of the
 # GNU {}General Public License as published by the Free Software Foundation; either version {} of the License,
 # or (at your option) any later version."""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies"
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these restrictions:
+
+1. The origin of this software must not be misrepresented."""
 CASES = [
     ("\n".join(BSD), ["BSD-3-Clause"], "permissive"),
     ("\n".join(BSD[:4]), ["BSD-2-Clause"], "permissive"),
@@ -31,6 +36,18 @@ CASES = [
     ("\n".join([*BSD[1:3], "Commercial distribution is forbidden.", BSD[3]]), [], "unclear"),
     ("\n\n".join(MIT), ["MIT"], "permissive"),
     (" ".join(MIT[::2]), ["MIT-0"], "permissive"),
+    (f"{ISC} is hereby granted, {ISC_CONDITION}. {MIT[2]}", ["ISC"], "permissive"),
+    (f"{ISC} is hereby granted. {MIT[2]}", ["0BSD"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"], "permissive"),
+    ("License GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
+    ("Use it under the terms of version 2 of the GNU General Public License.", ["GPL-2.0"], "copyleft"),
+    ("This plugin is released under the GNU GPL.", ["GPL"], "copyleft"),
+    ("It is under the GNU Lesser General Public License.", ["LGPL"], "weak_copyleft"),
+    ("Text under the GNU Free Documentation License, Version 1.3.", ["GFDL-1.3"], "copyleft"),
+    ("Made available under the terms of the Eclipse Public License v1.0.", ["EPL-1.0"], "weak_copyleft"),
+    ("The software needs Python 3.8 or later. Under it, sales rose by 4.0 percent.", [], "none"),
     (GNU.format("", 2), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
     ("This work is licenced under the GNU General Public Licence, version 3.", ["GPL-3.0"], "copyleft"),
