@@ -6,9 +6,10 @@ Every public function of a package's `queries` module is a job, and its paramete
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,8 @@ PACKAGES = (
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name."""
-    modules = [import_module(f"ampyard.{package}.queries") for package in PACKAGES]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules
@@ -46,6 +46,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def jobs() -> dict[str, Job]:
+    """Every job of the charging network by name."""
+    return jobs_in(*(import_module(f"ampyard.{package}.queries") for package in PACKAGES))
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.name != "spark"]
 
@@ -66,16 +71,17 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def parser_for(offered: Mapping[str, Job], program: str, purpose: str) -> argparse.ArgumentParser:
+    """A command line with one subcommand for each job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="where Spark runs; by default as spark-submit decides")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark NAME=VALUE")
     common.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many result rows to print")
     common.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
 
-    parser = argparse.ArgumentParser(prog="ampyard", description="Analytics for a vehicle-charging network.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
@@ -85,9 +91,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job; the exit status is 1 if it stopped at a failed stage or check."""
-    chosen = build_parser().parse_args(arguments)
+def build_parser() -> argparse.ArgumentParser:
+    return parser_for(jobs(), "ampyard", "Analytics for a vehicle-charging network.")
+
+
+def run(chosen: argparse.Namespace) -> int:
+    """Run the chosen job; the exit status is 1 if it stopped at a failed stage or check."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(chosen.master, dict(chosen.conf))
@@ -102,3 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if chosen.show:
         result.show(chosen.show, truncate=40)
     return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    return run(build_parser().parse_args(arguments))
