@@ -7,23 +7,31 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampyard.session import is_small
+from ampyard.session import input_bytes, is_small, task_count
 
-SALTS = 8
+MIN_SALTS = 8
+# Beyond that, the copies of a salted table may come to this share of the rows that it is joined to.
+COPIES_SHARE = 0.5
 # So many keys at either end of a delivery are looked up one by one, lest they stretch its range of keys.
 OUTLYING_KEYS = 16
 
 
+def salt_count(rows: DataFrame, table: DataFrame) -> int:
+    """Over how many tasks to spread a key: all that there are, as far as copying the table is cheap."""
+    affordable = int(COPIES_SHARE * input_bytes(rows) / max(input_bytes(table), 1))
+    return max(min(affordable, task_count(rows.sparkSession)), MIN_SALTS)
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int | None = None
 ) -> DataFrame:
     """Left-join `table` onto `rows` by the `keys` and a salt that is drawn from the column `spread_by`.
 
     That splits a hot key over `salts` tasks, scatters null keys over all tasks, and puts a plain shuffle
     under both sides, which lets adaptive execution split whatever is still too large. The table is copied
-    once per salt, so one that is nearly as long as `rows` should get few.
+    once per salt, so one that is nearly as long as `rows` should get fewer than the default, `salt_count`.
     """
-    spread = F.hash(spread_by)
+    spread, salts = F.hash(spread_by), salts or salt_count(rows, table)
     unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
     salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, F.lit(salts)))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -36,7 +44,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: str | None,
     only: Column | None = None,
-    salts: int = SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Left-join a `table` with one row per `keys`: broadcast if it passes the size check, else salted.
 

@@ -133,6 +133,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).table(rows)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The summed size of everything that `rows` reads."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads is, in sum, within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -140,9 +146,7 @@ def is_small(rows: DataFrame) -> bool:
     joined inputs, and so shuffles the large side of a join before it learns that the other was tiny.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    return input_bytes(rows) <= limit
 
 
 def task_count(spark: SparkSession) -> int:
