@@ -51,14 +51,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     junk = {key: "### ".join(prose(key, 150).upper().split()) for key in range(100, 140)}
     passage, item = prose(1000, 55), prose(1001, 20)
     sharing = {
-        203: (prose(203, 60) + ".", "?" + prose(-1, 9)), 204: (prose(204, 60) + "!", ";" + prose(-2, 9))
+        203: (prose(203, 60) + ".", "?" + prose(-1, 9)),
+        204: (prose(204, 60) + "!", ";" + prose(-2, 9)),
     }
     planted = {200: clean[0], 201: clean[1] + " tail", 202: f"{prose(202, 90)} {item}", 205: None, 206: ""}
     planted |= {key: passage.join(sides) for key, sides in sharing.items()}
     quality = dict.fromkeys(clean, 1) | dict.fromkeys(junk, 0)
-    result = corpus_pipeline.run(
-        spark, write_corpus(spark, tmp_path, clean | junk | planted, quality, [item])
-    )
+    folder = write_corpus(spark, tmp_path, clean | junk | planted, quality, [item])
+    result = corpus_pipeline.run(spark, folder)
 
     kept = clean | {key: "".join(sides) for key, sides in sharing.items()}
     encoded = {key: TOKENIZER.encode(text).ids for key, text in kept.items()}
