@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ampyard.functions.dates import day_of, parse_billing_time
 from ampyard.functions.numbers import rounded_quotient, to_decimal
 from ampyard.functions.text import canonical_label
-from ampyard.operators.copies import earliest_copy, surplus_copies
+from ampyard.operators.copies import earliest_copy, sift_repeats, surplus_copies, worth_sifting
 from ampyard.operators.filters import where_parsed
 from ampyard.operators.joins import lookup
 from ampyard.operators.ranking import with_position
@@ -122,10 +122,21 @@ def clean_sessions(raw: DataFrame, stations: DataFrame, detail: Detail = Detail.
 def rejected_sessions(raw: DataFrame) -> DataFrame:
     """Every raw record that `clean_sessions` doesn't keep, with the `reason`.
 
-    The few sessions that are repeated or unusable are found first, and only their copies are compared.
-    Copies may agree in every column, so it is their place in the scan of `raw` that spreads them over tasks.
+    A record that is known to have no copy is judged where it is read.
     """
     shown = ["session_id", "station_id", "start_time", "duration_min", "cost_eur", "ingested_at"]
+    if not worth_sifting(raw):
+        return _rejected_among_copies(raw, shown)
+    lone, suspects = sift_repeats(raw.drop(*Detail.AMOUNTS.value), "session_id")
+    unusable = lone.select(*shown, drop_reason().alias("reason")).dropna(subset="reason")
+    return _rejected_among_copies(materialize(suspects), shown).unionByName(unusable)
+
+
+def _rejected_among_copies(raw: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """The few sessions that are repeated or unusable are found first, and only their copies are compared.
+
+    Copies may agree in every column, so it is their place in the scan of `raw` that spreads them over tasks.
+    """
     chosen = first_copies(raw.drop(*Detail.AMOUNTS.value), "copies").withColumn("reason", drop_reason())
     troubled = materialize(chosen.where("copies > 1 or reason is not null"))
     repeated = troubled.where("copies > 1")

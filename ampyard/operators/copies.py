@@ -9,9 +9,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampyard.session import task_count
+from ampyard.session import broadcast_limit, is_small, task_count
 
 _COPIES_PER_BLOCK = 10_000
+# A row of the filter of repeated keys is a word's number and its 64 bits, of which each key sets three.
+_BYTES_PER_WORD = 16
+_BIT_CHOICES = 64**3
+_WORD = f"fingerprint div {_BIT_CHOICES}"
+_BITS = " | ".join(f"shiftleft(1L, int(fingerprint div {64**place} % 64))" for place in range(3))
+
+
+def worth_sifting(rows: DataFrame) -> bool:
+    """Whether `sift_repeats` pays: `rows` are many and cheap to scan again, and broadcasts are allowed."""
+    if broadcast_limit(rows.sparkSession) < _BYTES_PER_WORD or is_small(rows):
+        return False
+    return {path.rpartition(".")[2] for path in rows.inputFiles()} == {"parquet"}
+
+
+def sift_repeats(rows: DataFrame, key: str, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those whose `key` surely comes once and those that may have copies.
+
+    Only fingerprints of the keys are shuffled and counted. The repeated ones make a Bloom filter that stays
+    within the broadcast limit; the fuller it gets, the more lone rows end up in the second part.
+    `keys` is a table with the same keys, equally often, that is cheaper to read.
+    """
+    words = max(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, 1)
+    fingerprint = F.pmod(F.xxhash64(key), F.lit(words * _BIT_CHOICES)).alias("fingerprint")
+    repeated = (rows if keys is None else keys).groupBy(fingerprint).count().where("count > 1")
+    marks = repeated.groupBy(F.expr(_WORD).alias("word")).agg(F.bit_or(F.expr(_BITS)).alias("marks"))
+    marked = rows.select("*", fingerprint).join(F.broadcast(marks), F.expr(f"word = {_WORD}"), "left")
+    suspect = F.expr(f"(coalesce(marks, 0L) & ({_BITS})) = ({_BITS})")
+    return marked.where(~suspect).select(*rows.columns), marked.where(suspect).select(*rows.columns)
 
 
 def copy_order(columns: Sequence[str], key: str, time: str) -> Column:

@@ -20,7 +20,7 @@ OUTLYING_KEYS = 16
 
 def salt_count(rows: DataFrame, table: DataFrame) -> int:
     """Over how many tasks to spread a key: all that there are, as far as copying the table is cheap."""
-    if (size := input_bytes(rows)) >= _UNKNOWN_BYTES:
+    if (size := input_bytes(rows, once=True)) >= _UNKNOWN_BYTES:
         return MIN_SALTS
     affordable = int(COPIES_SHARE * size / max(input_bytes(table), 1))
     return max(min(affordable, task_count(rows.sparkSession)), MIN_SALTS)

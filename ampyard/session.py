@@ -133,10 +133,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).table(rows)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The summed size of everything that `rows` reads."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+def input_bytes(rows: DataFrame, once: bool = False) -> int:
+    """The summed size of everything that `rows` reads; with `once`, reading an input again adds nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    if once:
+        inputs = {each.semanticHash(): each for each in inputs}.values()
+    return sum(int(each.computeStats().sizeInBytes()) for each in inputs)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative where nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -145,8 +153,7 @@ def is_small(rows: DataFrame) -> bool:
     That bounds a table with at most one row per input row. Spark's own estimate multiplies the sizes of
     joined inputs, and so shuffles the large side of a join before it learns that the other was tiny.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:
