@@ -19,7 +19,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing = threading.Lock()
 
 WRITE_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {"timestampNTZFormat": _MICROSECONDS},
     # A CSV file with line breaks inside values can't be split for reading, so files are kept moderate.
     "csv": {
