@@ -121,18 +121,19 @@ def ev_market_growth(registrations: DataFrame) -> DataFrame:
 
 
 def city_daily_demand(
-    sessions: DataFrame,
-    stations: DataFrame,
+    station_days: DataFrame,
     cities: DataFrame,
     calendar: DataFrame,
     weather: DataFrame,
     traffic: DataFrame,
     prices: DataFrame,
 ) -> DataFrame:
-    """Each city-day that has weather, with its demand, congestion, wholesale price and weekday."""
+    """Each city-day that has weather, with its demand, congestion, wholesale price and weekday.
+
+    `station_days` is `station_utilization`, so a warehouse groups and locates its sessions once for both.
+    """
     city_day = ["city_key", "date"]
-    station_days = sessions.groupBy("station_id", F.col("session_date").alias("date")).agg(*demand_totals())
-    located = lookup(station_days, stations.select("station_id", "city_key"), ["station_id"], spread_by=None)
+    located = station_days.withColumnRenamed("session_date", "date")
     sums = (F.sum(name).cast(located.schema[name].dataType).alias(name) for name in DEMAND_TOTALS)
     demand = located.groupBy(*city_day).agg(*sums)
     days = weather.join(demand, city_day, "left").join(traffic, city_day, "left")

@@ -103,6 +103,7 @@ def export_bi_tables(
     Those are looked for in `results`, by default the folder of that name in `source`.
     """
     warehouse = Warehouse.over(spark, source).materialize("stg_stations", "stg_charging_sessions")
+    warehouse.materialize("station_utilization", "fct_weather_daily", "fct_traffic_daily")
     saved, output = Results(spark, results or f"{source}/results"), output_folder(spark, output)
     build.export_results(saved.for_reporting_tool(), output)
     return build.export_tables(warehouse, output)
