@@ -7,22 +7,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampyard.session import input_bytes, is_small, task_count
+from ampyard.session import has_known_size, input_bytes, is_small, task_count
 
 MIN_SALTS = 8
 # Beyond that, the copies of a salted table may come to this share of the rows that it is joined to.
 COPIES_SHARE = 0.5
-# The size that Spark gives to an input of which it knows nothing.
-_UNKNOWN_BYTES = 2**63 - 1
 # So many keys at either end of a delivery are looked up one by one, lest they stretch its range of keys.
 OUTLYING_KEYS = 16
 
 
 def salt_count(rows: DataFrame, table: DataFrame) -> int:
     """Over how many tasks to spread a key: all that there are, as far as copying the table is cheap."""
-    if (size := input_bytes(rows, once=True)) >= _UNKNOWN_BYTES:
+    if not has_known_size(rows):
         return MIN_SALTS
-    affordable = int(COPIES_SHARE * size / max(input_bytes(table), 1))
+    affordable = int(COPIES_SHARE * input_bytes(rows, once=True) / max(input_bytes(table), 1))
     return max(min(affordable, task_count(rows.sparkSession)), MIN_SALTS)
 
 

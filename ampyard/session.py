@@ -21,6 +21,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The size that Spark gives to an input of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # These only affect speed and housekeeping: every job gives the same rows on a plain session.
 DEFAULT_SETTINGS = {
@@ -142,6 +144,11 @@ def input_bytes(rows: DataFrame, once: bool = False) -> int:
     return sum(int(each.computeStats().sizeInBytes()) for each in inputs)
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether Spark can tell the size of everything that `rows` reads."""
+    return input_bytes(rows) < _UNKNOWN_BYTES
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative where nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

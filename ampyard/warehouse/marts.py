@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ampyard.functions.dates import month_of
 from ampyard.functions.numbers import or_zero, rounded_quotient, total
 from ampyard.operators.joins import lookup
+from ampyard.session import has_known_size, input_bytes, is_small, task_count
 from ampyard.sources.schemas import as_struct
 
 MINUTES_PER_DAY = 1440
 DEMAND_TOTALS = ("sessions_count", "total_energy_kwh", "total_revenue_eur")
+# Daily readings take a few bytes each in a file or a shuffle, and some hundred in a task that joins them.
+READING_BYTES_PER_TASK = 2**20
 
 # What is known about a group of sessions, in figures that can be added and subtracted.
 SUBTOTALS = """sessions bigint, minutes decimal(18,1), energy decimal(18,2), with_energy bigint,
@@ -120,6 +123,14 @@ def ev_market_growth(registrations: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_size(weather: DataFrame, traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The weather in tasks that grow in number with both feeds, and that adaptive execution won't merge."""
+    if is_small(weather):
+        return weather
+    size = sum(input_bytes(feed) for feed in (weather, traffic) if has_known_size(feed))
+    return weather.repartition(max(task_count(weather.sparkSession), size // READING_BYTES_PER_TASK), *keys)
+
+
 def city_daily_demand(
     station_days: DataFrame,
     cities: DataFrame,
@@ -136,7 +147,8 @@ def city_daily_demand(
     located = station_days.withColumnRenamed("session_date", "date")
     sums = (F.sum(name).cast(located.schema[name].dataType).alias(name) for name in DEMAND_TOTALS)
     demand = located.groupBy(*city_day).agg(*sums)
-    days = weather.join(demand, city_day, "left").join(traffic, city_day, "left")
+    days = _dealt_by_size(weather, traffic, city_day)
+    days = days.join(demand, city_day, "left").join(traffic, city_day, "left")
 
     places = cities.select("city_key", "city_name", "country", "country_code")
     weekdays = calendar.select(F.col("date_day").alias("date"), "day_of_week", "is_weekend")
