@@ -73,7 +73,7 @@ def run_daily_load(
     landed = _land(lake, raw, run_date or newest_arrival(*(raw[source] for source in DELIVERIES)))
     silver = _merge(lake, landed, raw["cities_raw"])
     draft = lake.gold.draft()
-    gold = build_models(Warehouse(lake.spark, silver | _context_sources(lake, raw)), draft)
+    gold = build_models(Warehouse(lake.spark, silver | _context_sources(lake, raw)), draft, by_date=True)
     failed = signal_failures(run_data_tests(gold), stop_on_failure)
     if failed:
         log.warning("Gold stays as it was; the rejected build is in %s", draft)
