@@ -123,12 +123,18 @@ def ev_market_growth(registrations: DataFrame) -> DataFrame:
     )
 
 
-def _dealt_by_size(weather: DataFrame, traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The weather in tasks that grow in number with both feeds, and that adaptive execution won't merge."""
-    if is_small(weather):
-        return weather
-    size = sum(input_bytes(feed) for feed in (weather, traffic) if has_known_size(feed))
-    return weather.repartition(max(task_count(weather.sparkSession), size // READING_BYTES_PER_TASK), *keys)
+def _join_days(weather: DataFrame, demand: DataFrame, traffic: DataFrame, keys: list[str]) -> DataFrame:
+    """Join in tasks that grow in number with both feeds, and that adaptive execution won't merge.
+
+    Spark would keep the default number of tasks if any side still had it.
+    """
+    if not is_small(weather):
+        size = sum(input_bytes(feed) for feed in (weather, traffic) if has_known_size(feed))
+        tasks = max(task_count(weather.sparkSession), size // READING_BYTES_PER_TASK)
+        weather = weather.repartition(tasks, *keys)
+        if tasks > int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            demand, traffic = (side.repartition(tasks, *keys) for side in (demand, traffic))
+    return weather.join(demand, keys, "left").join(traffic, keys, "left")
 
 
 def city_daily_demand(
@@ -147,8 +153,7 @@ def city_daily_demand(
     located = station_days.withColumnRenamed("session_date", "date")
     sums = (F.sum(name).cast(located.schema[name].dataType).alias(name) for name in DEMAND_TOTALS)
     demand = located.groupBy(*city_day).agg(*sums)
-    days = _dealt_by_size(weather, traffic, city_day)
-    days = days.join(demand, city_day, "left").join(traffic, city_day, "left")
+    days = _join_days(weather, demand, traffic, city_day)
 
     places = cities.select("city_key", "city_name", "country", "country_code")
     weekdays = calendar.select(F.col("date_day").alias("date"), "day_of_week", "is_weekend")
