@@ -1,6 +1,6 @@
 """Each corpus operator as a job over the whole tables of a folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.llm import bpe
@@ -21,7 +21,7 @@ from ampyard.llm.near_duplicates import near_duplicate_classes
 from ampyard.llm.neighbours import build_index, search
 from ampyard.llm.quality import THRESHOLD as QUALITY_THRESHOLD
 from ampyard.llm.quality import fit_quality, score_quality
-from ampyard.llm.repeats import find_repeats
+from ampyard.llm.repeats import PASSAGE_BYTES, find_repeats
 from ampyard.llm.token_counts import count_tokens
 from ampyard.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -35,6 +35,10 @@ def _predictions(scores: DataFrame, fold: Fold, threshold: float) -> DataFrame:
     return scores.select("doc_id", fold.held_out().alias("held_out"), "score", predicted, *others)
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+
+
 def unigram_token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the tokens of every document under a unigram model."""
     return count_tokens(read_table(spark, source, "documents"), tokenizer_file(UNIGRAM_MODEL, tokenizer_dir))
@@ -60,16 +64,18 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """Say for every document how much of it lies in repeated 400-byte strings, and digest what is left."""
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"]
-    )
-    return find_repeats(read_table(spark, source, "documents")).select(
+    """Say for every document how much of it lies in repeated 400-byte strings, and digest what is left.
+
+    Fifty words are often shorter than that, so `n_repeated` counts the bytes in repeated 250-byte strings,
+    whether they are removed or not.
+    """
+    return find_repeats(read_table(spark, source, "documents"), passage_bytes=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _bytes_in("passages").alias("n_repeated"),
     )
 
 

@@ -25,6 +25,8 @@ from ampyard.llm.difference_cover import MIN_DEPTH, SuffixSorter, in_ties
 from ampyard.session import Scratch
 
 MIN_BYTES = 400
+# Fifty short words. A passage of this length doesn't repeat by chance.
+PASSAGE_BYTES = 250
 PIECES_PER_ANCHOR = 2048
 BLOCK_BYTES = 256 << 10
 _WINDOWS_AT_ONCE = 1 << 16
@@ -163,16 +165,20 @@ def _spans(covered: DataFrame) -> DataFrame:
     return ordered.select("key", _merged(F.col("all")).alias("spans"))
 
 
+def _repeated_spans(docs: DataFrame, length: int, pieces_per_anchor: int) -> DataFrame:
+    """`key` and `spans` of the documents that hold a repeated string of `length` bytes."""
+    with Scratch(docs.sparkSession) as scratch:
+        texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
+        return stored(_spans(_covered(texts, length, length * 4 // 5, pieces_per_anchor, scratch)))
+
+
 def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) -> DataFrame:
-    """Each document as `row`, its repeated `spans`, and the `parts` between them, cut at any byte."""
+    """Each document as `key` and `row`, its repeated `spans` and the `parts` between, cut at any byte."""
     if min_bytes < MIN_DEPTH:
         raise ValueError(f"min_bytes must be at least {MIN_DEPTH}.")
-    with Scratch(docs.sparkSession) as scratch:
-        texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
-        covered = _covered(texts, min_bytes, min_bytes * 4 // 5, pieces_per_anchor, scratch)
-        spans = stored(_spans(covered))
-    rows = keyed_rows(docs).join(spans, "key", "left")
+    rows = keyed_rows(docs).join(_repeated_spans(docs, min_bytes, pieces_per_anchor), "key", "left")
     rows = rows.select(
+        "key",
         "row",
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("row.text", F.lit("")).cast("binary").alias("data"),
@@ -182,11 +188,15 @@ def _with_kept_parts(docs: DataFrame, min_bytes: int, pieces_per_anchor: int) ->
         F.array_append(F.col("spans.begin").cast("array<int>"), F.length("data")),
         lambda begin, end: F.substring("data", begin + 1, end - begin).cast("string"),
     )
-    return rows.select("row", "spans", F.length("data").cast("long").alias("n_bytes"), parts.alias("parts"))
+    n_bytes = F.length("data").cast("long")
+    return rows.select("key", "row", "spans", n_bytes.alias("n_bytes"), parts.alias("parts"))
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_anchor: int = PIECES_PER_ANCHOR
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    pieces_per_anchor: int = PIECES_PER_ANCHOR,
+    passage_bytes: int | None = None,
 ) -> DataFrame:
     """`doc_id`, `n_bytes`, the removed `spans` (`begin`, exclusive `end`) and `kept` bytes per document.
 
@@ -195,10 +205,20 @@ def find_repeats(
     each other. Null texts are empty, and long ones are read in full. Each input row gives one row, whether or
     not its id is null or repeats; other columns are ignored. `pieces_per_anchor` only decides how work is
     split.
+
+    With `passage_bytes`, a second search adds `passages`: the spans that repeated strings of that length
+    cover. They show repeats that are too short to be removed, and change no other column.
     """
-    return _with_kept_parts(docs.select("doc_id", "text"), min_bytes, pieces_per_anchor).select(
-        "row.doc_id", "n_bytes", "spans", F.array_join("parts", "").cast("binary").alias("kept")
-    )
+    if passage_bytes is not None and passage_bytes < MIN_DEPTH:
+        raise ValueError(f"passage_bytes must be at least {MIN_DEPTH}.")
+    docs = docs.select("doc_id", "text")
+    rows = _with_kept_parts(docs, min_bytes, pieces_per_anchor)
+    columns = ["row.doc_id", "n_bytes", "spans", F.array_join("parts", "").cast("binary").alias("kept")]
+    if passage_bytes is not None:
+        passages = _repeated_spans(docs, passage_bytes, pieces_per_anchor)
+        rows = rows.join(passages.withColumnRenamed("spans", "passages"), "key", "left")
+        columns.append(F.coalesce("passages", F.array()).alias("passages"))
+    return rows.select(*columns)
 
 
 def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

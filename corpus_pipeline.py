@@ -13,12 +13,9 @@ from ampyard.llm.decontamination import drop_contaminated
 from ampyard.llm.inputs import QUALITY_FOLD, WORD_TOKENIZER, read_table, tokenizer_file, training_labels
 from ampyard.llm.near_duplicates import drop_near_duplicates
 from ampyard.llm.quality import fit_quality, keep_good
-from ampyard.llm.repeats import strip_repeats
+from ampyard.llm.repeats import PASSAGE_BYTES, strip_repeats
 from ampyard.session import Scratch
 
-# Fifty short words. A passage of this length doesn't repeat by chance.
-PASSAGE_BYTES = 250
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts; it rejects null and empty texts."""

@@ -1,5 +1,6 @@
 """The suffix sorter against plain sorting, and the removal of repeats against a count of all windows."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ampyard.llm.difference_cover import COVER, PERIOD, SuffixSorter
+from ampyard.llm.queries import repeated_passages
 from ampyard.llm.repeats import find_repeats, strip_repeats
 from tests.llm.corpus import as_given, documents, odd_rows, prose
 from tests.support import assert_rows
@@ -74,6 +76,29 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark_at_scale, lengt
     assert_rows(found, by_counting_windows(planted_rows(), length))
 
 
+def test_shorter_passages_are_marked_without_changing_what_is_removed(spark_at_scale):
+    rows = planted_rows()
+    found = find_repeats(documents(spark_at_scale, rows), passage_bytes=250)
+    passages = [spans for _, _, spans, _ in by_counting_windows(rows, 250)]
+    assert_rows(found, [(*row, spans) for row, spans in zip(by_counting_windows(rows, 400), passages)])
+
+
+def test_the_job_reports_repeats_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    short, long, clean = prose(0, 51), prose(1, 90), prose(2, 90)
+    assert len(short) < 400 < len(long)
+    texts = [f"<{short}>", f"[{short}] ({long})", f"-{long}-", clean, None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [
+        (0, len(texts[0]), 0, 0, digest(texts[0]), len(short)),
+        (1, len(texts[1]), len(long), 1, digest(f"[{short}] ()"), len(short) + len(long)),
+        (2, len(texts[2]), len(long), 1, digest("--"), len(long)),
+        (3, len(clean), 0, 0, digest(clean), 0),
+        (4, 0, 0, 0, digest(""), 0),
+    ]
+    assert_rows(repeated_passages(spark, str(tmp_path)), expected)
+
+
 def test_stripping_keeps_whole_characters_and_all_columns(spark):
     passage = prose(0, 90)
     untouched = [(4, None), (5, ""), (6, "\ufffd" + prose(1, 90))]
